@@ -69,13 +69,8 @@ def rounded_ratio(dividend: Column, divisor: Column | int, places: int) -> Colum
 
 def percent_change(new: Column | str, old: Column | str, places: int = 2) -> Column:
     """``100 * (new / old - 1)`` for two prices, rounded to ``places`` (at most 4)."""
-    return tick_percent_change(ticks(new), ticks(old), places)
-
-
-def tick_percent_change(new: Column, old: Column, places: int) -> Column:
-    """:func:`percent_change` for prices that are counted in ticks already."""
-    scale = 10**places
-    return nearest_quotient((new - old) * (100 * scale), old) / scale
+    scale, base = 10**places, ticks(old)
+    return nearest_quotient((ticks(new) - base) * (100 * scale), base) / scale
 
 
 def percent_share(part: Column, total: Column) -> Column:

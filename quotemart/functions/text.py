@@ -12,10 +12,10 @@ from pyspark.sql.types import DecimalType
 
 _ISO_DATE = r"\A(?!0000)\d{4}-\d\d-\d\d\z"
 _DIGITS = r"[+-]?(?:\d++\.?\d*+|\.\d++)"
-_EXPONENT = r"[eE][+-]?\d++"
-_PLAIN_NUMBER = rf"\A{_DIGITS}\z"
-_SCIENTIFIC_NUMBER = rf"\A{_DIGITS}{_EXPONENT}\z"
-_NUMBER = rf"\A{_DIGITS}(?:{_EXPONENT})?\z"
+_NUMBER = rf"\A{_DIGITS}(?:[eE][+-]?\d++)?\z"
+# A cast to decimal refuses 0e99, and spells out all the zeros of 1e-999999999 before it rounds.
+_CASTABLE_NUMBER = rf"\A(?![+-]?[0.]++[eE]){_DIGITS}(?:[eE][+-]?0*\d{{1,3}})?\z"
+_VANISHING_NUMBER = rf"(?={_NUMBER})\A(?:[+-]?[0.]++[eE]|.*[eE]-)"
 _WHOLE_NUMBER = r"\A[+-]?\d++(?:\.0*+)?\z"
 _WORD_OR_GAP = r"[\p{L}\p{N}]+|[^\p{L}\p{N}]+"
 
@@ -42,37 +42,29 @@ def finite_or_null(number: Column) -> Column:
     return F.when(F.abs(number) < float("inf"), number)
 
 
-def is_number(text: Column) -> Column:
-    """Whether the text is a decimal number, with optional sign and exponent."""
-    return text.rlike(_NUMBER)
-
-
 def parse_date(text: Column) -> Column:
     """A real date written as yyyy-MM-dd."""
     return F.when(text.rlike(_ISO_DATE), text.try_cast("date"))
 
 
 def parse_double(text: Column) -> Column:
-    """A finite number, unrounded."""
-    return F.when(is_number(text), finite_or_null(text.try_cast("double")))
+    """A finite decimal number, with optional sign and exponent, unrounded."""
+    return finite_or_null(F.when(text.rlike(_NUMBER), text.try_cast("double")))
 
 
 def parse_decimal(text: Column, kind: DecimalType) -> Column:
     """A number rounded to the scale of ``kind``, halves away from zero; null if it doesn't fit."""
-    # A cast would spell out all the zeros of 1e-999999999 before rounding them away.
-    vanishing = F.abs(text.try_cast("double")) < 10.0 ** -(kind.scale + 1)
-    scientific = F.when(vanishing, "0").otherwise(text)
-    checked = F.when(text.rlike(_PLAIN_NUMBER), text).when(
-        text.rlike(_SCIENTIFIC_NUMBER), scientific
-    )
-    return checked.try_cast(kind)
+    castable = F.when(text.rlike(_CASTABLE_NUMBER), text).when(text.rlike(_VANISHING_NUMBER), "0")
+    return castable.try_cast(kind)
 
 
 def parse_whole(text: Column) -> Column:
     """A whole 64-bit number, also when written as ``1200.0`` or ``1.2e3``."""
-    number = parse_decimal(text, DecimalType(38, 19))
-    return F.when(text.rlike(_WHOLE_NUMBER), F.substring_index(text, ".", 1).try_cast("long")).when(
-        number % 1 == 0, number.try_cast("long")
+    integer_part = F.substring_index(text, ".", 1).try_cast("long")
+    rounded = parse_decimal(text, DecimalType(19, 0))
+    is_scaled_whole = text.rlike("[eE]") & (rounded == text.try_cast("double"))
+    return F.when(text.rlike(_WHOLE_NUMBER), integer_part).when(
+        is_scaled_whole, rounded.try_cast("long")
     )
 
 

@@ -16,6 +16,7 @@ from quotemart.operators import companies, facts
 from quotemart.operators.bars import first_bars
 from quotemart.operators.calendar import missing_dates
 from quotemart.operators.constraints import missing_values
+from quotemart.operators.indicators import BAR_INDICATORS
 from quotemart.operators.merge import changed_rows, stack
 from quotemart.operators.profiling import duplicate_keys, orphan_keys
 from quotemart.schemas import (
@@ -36,8 +37,6 @@ UNUSED_PRICES = Table("unused_prices")
 UNUSED_OVERVIEWS = Table("unused_overviews")
 REPAIRS = Table("repaired_indicators")
 
-WINDOW_MEASURES = ("daily_return_pct", "sma_20", "volatility_20")
-
 
 class IntegrityError(RuntimeError):
     """A load would break the warehouse's rules. ``violations`` counts the offences per rule."""
@@ -57,10 +56,6 @@ class LoadReport:
     dim_date_rows: int
 
 
-def _load_no(warehouse: Store) -> int:
-    return warehouse.version + 1
-
-
 def create_warehouse(spark: SparkSession, root: str, dimension: DataFrame | None = None) -> None:
     """Publish the empty star schema where it is absent, optionally adopting a company dimension."""
     warehouse = Store(spark, root)
@@ -75,7 +70,7 @@ def create_warehouse(spark: SparkSession, root: str, dimension: DataFrame | None
 def extend_calendar(warehouse: Store, prices: DataFrame) -> None:
     """Add the days that the date dimension lacks to cover ``prices``."""
     stored = warehouse.read(DIM_DATE)
-    added = missing_dates(stored, prices).withColumn("load_no", F.lit(_load_no(warehouse)))
+    added = missing_dates(stored, prices).withColumn("load_no", F.lit(warehouse.next_version))
     # A century is 36,525 rows: rewriting them is cheaper than collecting a file for every load.
     warehouse.replace(DIM_DATE, stored.unionByName(added).hint("rebalance"))
 
@@ -91,15 +86,17 @@ def merge_companies(
 
 
 def merge_facts(warehouse: Store, bars: DataFrame, versions: DataFrame) -> None:
-    """Insert the unseen facts of some company ``versions`` and bring their EMA up to date.
+    """Insert the unseen facts of whole histories of ``bars``, and bring every EMA up to date.
 
-    ``bars`` must hold the whole history of their symbols. Only years that change are rewritten.
+    Only years in which a stored EMA moves are rewritten.
     """
-    incoming = facts.build_facts(bars, versions, _load_no(warehouse))
+    load_no = warehouse.next_version
     if warehouse.paths(FACTS):
-        stored = warehouse.read(FACTS).join(versions, "company_key", "left_semi")
-        incoming = facts.fact_changes(stored, incoming)
-    warehouse.upsert(FACTS, incoming)
+        incoming = facts.as_facts(facts.derive_quotes(bars, versions, BAR_INDICATORS), load_no)
+        changes = facts.fact_changes(warehouse.read(FACTS), incoming)
+        warehouse.upsert(FACTS, changes, updates=F.col("load_no") < load_no)
+    else:
+        warehouse.replace(FACTS, facts.as_facts(facts.derive_quotes(bars, versions), load_no))
 
 
 def restate_ema(warehouse: Store) -> None:
@@ -112,7 +109,7 @@ def repair_measures(store: Store, table: Table, fresh: DataFrame) -> DataFrame:
 
     The repaired rows, with their ``old_`` values, are kept for audit and returned.
     """
-    stale = changed_rows(store.read(table), fresh, table.key, WINDOW_MEASURES)
+    stale = changed_rows(store.read(table), fresh, table.key, BAR_INDICATORS)
     repairs = store.replace(REPAIRS, stale)
     store.upsert(table, repairs)
     return repairs
@@ -172,7 +169,8 @@ def load_warehouse(
     counted = (prices, warehouse.read(FACTS), versions, warehouse.read(DIM_DATE))
     _, *counts = concurrently(spark, [lambda: verify(warehouse), *(rows.count for rows in counted)])
     report = LoadReport(*counts)
-    warehouse.notes["last_load"] = {"run_date": run_date.isoformat(), **asdict(report)}
+    stamp = {"load_no": warehouse.next_version, "run_date": run_date.isoformat()}
+    warehouse.notes["last_load"] = stamp | asdict(report)
     warehouse.publish()
     return report
 

@@ -40,7 +40,7 @@ def oversized_values(rows: DataFrame, limits: Mapping[str, int]) -> DataFrame:
     def size(name: str) -> Column:
         if isinstance(rows.schema[name].dataType, StringType):
             return F.length(name)
-        return F.length(F.ltrim(F.col(name).cast("string"), F.lit("-")))
+        return F.length(F.col(name).cast("string")) - (F.col(name) < 0).cast("int")
 
     measured = (
         F.struct(

@@ -8,18 +8,31 @@ it only while it is under the session's size threshold.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from quotemart.functions.dates import calendar_columns
 from quotemart.operators.bars import first_bars, is_complete
-from quotemart.operators.indicators import with_bar_measures, with_ema, with_indicators
-from quotemart.operators.merge import absent_from, side_by_side, stack
-from quotemart.schemas import BAR_COLUMNS, BAR_KEY, FACTS, PRICE
+from quotemart.operators.indicators import (
+    EMA,
+    INDICATORS,
+    UNROUNDED_EMA,
+    with_bar_measures,
+    with_ema,
+    with_indicators,
+)
+from quotemart.operators.merge import absent_from, side_by_side
+from quotemart.schemas import BAR_KEY, FACTS
 
 # A company key implies its symbol. Naming both lets a window reuse a shuffle by symbol.
 VERSION = ("symbol", "company_key")
 
+_EMA_COLUMNS = (EMA, UNROUNDED_EMA)
+# The same average differs by about this much, relatively, when it is resumed at another fact.
+_FLOAT_NOISE = 1e-14
+
 
 def by_version() -> WindowSpec:
     """The quotes of one company version in date order."""
@@ -34,50 +47,64 @@ def join_valid_versions(bars: DataFrame, companies: DataFrame, how: str = "inner
     return paired.drop("_version_symbol")
 
 
-def derive_quotes(bars: DataFrame, companies: DataFrame) -> DataFrame:
+def derive_quotes(
+    bars: DataFrame, companies: DataFrame, indicators: Sequence[str] = INDICATORS
+) -> DataFrame:
     """The quotes that loading ``bars`` into an empty warehouse gives, without storing any.
 
     Return, SMA and volatility come before the join and run on across a symbol's versions. The EMA
     comes after it and restarts with each version.
     """
-    paired = join_valid_versions(with_indicators(bars.select(*BAR_COLUMNS)), companies)
-    measured = with_ema(with_bar_measures(paired), VERSION, "trade_date")
-    return measured.withColumns(calendar_columns(F.col("trade_date"))).drop("trade_date")
-
-
-def build_facts(bars: DataFrame, companies: DataFrame, load_no: int) -> DataFrame:
-    """Fact rows, with all their measures, for whole histories of bars."""
-    quotes = derive_quotes(bars, companies)
+    bars = bars.drop("row_id", "load_ts", "source_name")
+    paired = join_valid_versions(with_indicators(bars) if indicators else bars, companies)
+    if EMA in indicators:
+        paired = with_ema(paired, VERSION, "trade_date")
+    dated = paired.withColumns(calendar_columns(F.col("trade_date"))).drop("trade_date")
+    return with_bar_measures(dated)
+
+
+def as_facts(quotes: DataFrame, load_no: int) -> DataFrame:
+    """Quotes as rows of the fact table. If they have no EMA yet, it is null."""
+    if EMA not in quotes.columns:
+        blanks = {name: F.lit(None).cast(FACTS.schema[name].dataType) for name in _EMA_COLUMNS}
+        quotes = quotes.withColumns(blanks)
     return quotes.withColumn("load_no", F.lit(load_no)).select(*FACTS.columns)
 
 
-def without_ema(facts: DataFrame) -> DataFrame:
-    """The facts with their EMA still to be computed."""
-    return facts.withColumn("ema_20", F.lit(None).cast(PRICE))
-
+def ema_corrections(facts: DataFrame, anchors: DataFrame | None = None) -> DataFrame:
+    """The facts whose EMA is missing or wrong, with the right one.
 
-def ema_corrections(facts: DataFrame) -> DataFrame:
-    """The facts whose EMA is missing or wrong, with the right one. It restarts with each version."""
-    restated = with_ema(facts.withColumn("_stored", F.col("ema_20")), ["company_key"], "date_key")
-    return restated.where(~F.col("ema_20").eqNullSafe(F.col("_stored"))).drop("_stored")
-
-
-def fact_changes(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    ``facts`` holds all facts of a version, or all after its *anchor*, a fact whose EMA is right.
+    """
+    rows = facts.withColumn("_seed", F.lit(None).cast("double"))
+    if anchors is not None:
+        rows = rows.unionByName(anchors.withColumn("_seed", F.col(UNROUNDED_EMA)))
+    rows = rows.withColumns({f"_old_{name}": F.col(name) for name in _EMA_COLUMNS})
+    restated = with_ema(rows, ["company_key"], "date_key", seed=F.col("_seed"))
+    drift = F.abs(F.col(UNROUNDED_EMA) - F.col(f"_old_{UNROUNDED_EMA}"))
+    moved = drift > _FLOAT_NOISE * (1 + F.abs(UNROUNDED_EMA))
+    return restated.where(moved | ~F.col(EMA).eqNullSafe(F.col(f"_old_{EMA}"))).select(facts.columns)
+
+
+def fact_changes(
+    stored: DataFrame, incoming: DataFrame, anchors: DataFrame | None = None
+) -> DataFrame:
     """What a load writes: its unseen facts, and stored ones whose EMA a late bar has moved.
 
-    No other value of a stored fact is ever corrected.
+    ``incoming`` facts have no EMA yet. No other value of a stored fact is ever corrected.
     """
-    unseen = absent_from(incoming, stored, FACTS.key)
-    return ema_corrections(stored.unionByName(without_ema(unseen)))
+    return ema_corrections(stored.unionByName(absent_from(incoming, stored, FACTS.key)), anchors)
 
 
 def unused_prices(prices: DataFrame, companies: DataFrame) -> DataFrame:
     """The staged rows that become no fact, each with its ``reason``."""
-    bars = first_bars(prices)
-    reason = F.when(is_complete(), "repeated").otherwise("incomplete")
-    passed_over = absent_from(prices, bars, ["row_id"]).withColumn("reason", reason)
-    unmatched = join_valid_versions(bars, companies, "left_anti")
-    return stack([passed_over, unmatched.withColumn("reason", F.lit("no_company"))])
+    loaded = F.col("loaded")
+    bars = join_valid_versions(first_bars(prices), companies, "left").select(
+        "row_id", F.col("company_key").isNotNull().alias("loaded")
+    )
+    reason = F.when(~loaded, "no_company").when(is_complete(), "repeated").otherwise("incomplete")
+    unused = prices.join(bars, "row_id", "left").where(loaded.isNull() | ~loaded)
+    return unused.select(*prices.columns, reason.alias("reason"))
 
 
 def load_counts(prices: DataFrame, companies: DataFrame) -> DataFrame:

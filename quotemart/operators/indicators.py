@@ -1,7 +1,7 @@
 """Technical indicators over series that have one row per date.
 
-All frames count rows, not days, and everything is a window expression: the indicators share one
-shuffle, stay in the JVM, and drop out of any plan that doesn't use them.
+All frames count rows, not days. Everything is a window expression in the same order, so the
+indicators share one shuffle, stay in the JVM, and drop out of any plan that doesn't use them.
 """
 
 from __future__ import annotations
@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from quotemart.functions.exact import (
     nearest_quotient,
+    percent_change,
     price_of,
     quotient,
     round_double,
-    tick_percent_change,
     ticks,
 )
 from quotemart.schemas import MONEY
@@ -25,6 +25,12 @@ from quotemart.schemas import MONEY
 MONTH_BARS = 20
 YEAR_BARS = 252
 
+# The stored indicators. The first three run over a symbol's bars, the EMA over a version's facts.
+RETURN, SMA, VOLATILITY, EMA = "daily_return_pct", "sma_20", "volatility_20", "ema_20"
+BAR_INDICATORS = (RETURN, SMA, VOLATILITY)
+INDICATORS = (*BAR_INDICATORS, EMA)
+UNROUNDED_EMA = "ema_unrounded"
+
 # Weights within one block of the exponential average span at most this many powers of e.
 _BLOCK_LOG_RANGE = 400
 
@@ -46,26 +52,28 @@ def with_indicators(bars: DataFrame, length: int = MONTH_BARS) -> DataFrame:
     """
     series = by_symbol()
     frame = series.rowsBetween(1 - length, 0)
-    close, previous, change = F.col("_close"), F.col("_previous"), F.col("_change")
-    warmed_up = F.row_number().over(series) >= length
-    mean = nearest_quotient(F.col("_total"), length)
-    deviation = F.when(F.col("_changes") == 1, 0.0).otherwise(F.col("_deviation"))
+    close, previous = ticks("close_price"), ticks("_previous")
+    warmed_up = F.col("_bars") >= length
+    mean = price_of(nearest_quotient(F.col("_total"), length))
+    deviation = F.when(F.col("_changes") == 1, 0.0).otherwise(round_double(F.col("_deviation"), 4))
+    looking_back = {
+        "_previous": F.lag("close_price").over(series),
+        "_bars": F.row_number().over(series),
+    }
+    over_frame = {
+        "_total": F.sum(close).over(frame),
+        "_changes": F.count("_change").over(frame),
+        "_deviation": F.stddev_samp("_change").over(frame),
+    }
     return (
-        bars.withColumn("_close", ticks("close_price"))
-        .withColumns({"_previous": F.lag(close).over(series), "_warm": warmed_up})
+        bars.withColumns(looking_back)
         .withColumn("_change", F.try_divide((close - previous) * 100, previous))
-        .withColumns(
-            {
-                "_total": F.sum(close).over(frame),
-                "_changes": F.count(change).over(frame),
-                "_deviation": F.stddev_samp(change).over(frame),
-            }
-        )
+        .withColumns(over_frame)
         .select(
             *bars.columns,
-            tick_percent_change(close, previous, 4).alias("daily_return_pct"),
-            F.when(F.col("_warm"), price_of(mean)).alias(f"sma_{length}"),
-            F.when(F.col("_warm"), round_double(deviation, 4)).alias(f"volatility_{length}"),
+            percent_change("close_price", "_previous", 4).alias(RETURN),
+            F.when(warmed_up, mean).alias(f"sma_{length}"),
+            F.when(warmed_up, deviation).alias(f"volatility_{length}"),
         )
     )
 
@@ -122,12 +130,19 @@ def with_exponential_mean(
 
 
 def with_ema(
-    rows: DataFrame, series: Sequence[str], order: str, span: int = MONTH_BARS
+    rows: DataFrame,
+    series: Sequence[str],
+    order: str,
+    span: int = MONTH_BARS,
+    seed: Column | None = None,
 ) -> DataFrame:
-    """Set ``ema_<span>``: the exponential mean of the series' closes, rounded only at the end."""
-    name = f"ema_{span}"
-    averaged = with_exponential_mean(rows, series, order, F.col("close_price"), name, span)
-    return averaged.withColumn(name, price_of(ticks(name)))
+    """Set ``ema_<span>``, the exponential mean of the series' closes, and ``ema_unrounded``.
+
+    A series whose first row has a ``seed`` carries on from that mean instead of its close.
+    """
+    value = F.coalesce(F.lit(seed), F.col("close_price").cast("double"))
+    averaged = with_exponential_mean(rows, series, order, value, UNROUNDED_EMA, span)
+    return averaged.withColumn(f"ema_{span}", price_of(ticks(UNROUNDED_EMA)))
 
 
 def with_rolling_extremes(

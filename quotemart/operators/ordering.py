@@ -1,4 +1,4 @@
-"""Positions, ranks, medians and sliding sums within groups of any size.
+"""Positions, ranks and sliding sums within groups of any size.
 
 A window function sorts each of its partitions in one task. That suits one symbol's bars, which
 the calendar bounds, but not a sector, a year or a whole table. These operators cut the order into
@@ -11,9 +11,10 @@ twice. Calling these operators therefore runs a job.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from quotemart.functions.exact import quotient
@@ -25,23 +26,28 @@ Order = Sequence[Column | str]
 STRETCH_ROWS = 16_384
 
 
-def _sliced(rows: DataFrame, group: Sequence[str], order: Order) -> DataFrame:
-    """Add ``_slice``, which follows the order, and ``_place``, which counts up within a slice."""
-    ranged = rows.repartitionByRange(*group, *order).sortWithinPartitions(*group, *order)
-    marks = {"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
-    return materialize(ranged.withColumns(marks), "ordered")
+def _offsets_in_table(sliced: DataFrame) -> DataFrame:
+    """Without groups there is one number per slice, and those go into the plan as a literal."""
+    offsets, total = {}, 0
+    slices = sliced.groupBy("_slice").agg(F.count("*"), F.max("_place"))
+    for number, size, last_place in sorted(slices.collect()):
+        total += size
+        offsets[number] = total - last_place
+    listed = json.dumps([offsets.get(number) for number in range(max(offsets, default=0) + 1)])
+    offset = F.get(F.from_json(F.lit(listed), "array<long>"), "_slice")
+    return sliced.withColumns({"_offset": offset, "group_size": F.lit(total).cast("long")})
 
 
-def _with_offsets(slices: DataFrame, group: Sequence[str]) -> DataFrame:
-    """From each slice's ``_size``, the amount ``_before`` it and its group's ``group_size``."""
+def _offsets_in_groups(sliced: DataFrame, group: Sequence[str]) -> DataFrame:
+    slice_key, size = [*group, "_slice"], F.count("*")
     in_order = Window.partitionBy(*group).orderBy("_slice")
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return slices.withColumns(
-        {
-            "_before": F.sum("_size").over(in_order) - F.col("_size"),
-            "group_size": F.sum("_size").over(whole),
-        }
+    offsets = sliced.groupBy(*slice_key).agg(
+        (F.sum(size).over(in_order) - F.max("_place")).alias("_offset"),
+        F.sum(size).over(whole).alias("group_size"),
     )
+    # Once stored, the offsets have a known size, and while that is small the join needs no shuffle.
+    return join_on(sliced, materialize(offsets, "offsets"), slice_key)
 
 
 def with_position(rows: DataFrame, order: Order, group: Sequence[str] = ()) -> DataFrame:
@@ -49,15 +55,12 @@ def with_position(rows: DataFrame, order: Order, group: Sequence[str] = ()) -> D
 
     ``order`` must tell all rows of a group apart.
     """
-    sliced = _sliced(rows, group, order)
-    slice_key = [*group, "_slice"]
-    slices = sliced.groupBy(*slice_key).agg(
-        F.count("*").alias("_size"), F.min("_place").alias("_first")
-    )
-    position = F.col("_before") + F.col("_place") - F.col("_first") + 1
-    return join_on(sliced, _with_offsets(slices, group), slice_key).select(
-        *rows.columns, position.alias("position"), "group_size"
-    )
+    ranged = rows.repartitionByRange(*group, *order).sortWithinPartitions(*group, *order)
+    marks = {"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+    sliced = materialize(ranged.withColumns(marks), "slices")
+    placed = _offsets_in_groups(sliced, group) if group else _offsets_in_table(sliced)
+    position = F.col("_place") + F.col("_offset")
+    return placed.select(*rows.columns, position.alias("position"), "group_size")
 
 
 def _nulls_largest(value: str, descending: bool) -> Column:
@@ -82,7 +85,7 @@ def with_rank(
         .agg(F.min("position").alias("rank"), F.max("position").alias("last_rank"))
         .where(F.col("rank") < F.col("last_rank"))
     )
-    return join_on(placed, ties, [*group, value], "left").withColumns(
+    return join_on(placed, materialize(ties, "ties"), [*group, value], "left").withColumns(
         {name: F.coalesce(name, "position") for name in ("rank", "last_rank")}
     )
 
@@ -107,54 +110,37 @@ def tile_number(position: Column, size: Column, tiles: int) -> Column:
     return (index + 1).cast("int")
 
 
-def middle_values(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
-    """Per group the ``lower_middle`` and ``upper_middle`` non-null value: their mean is the median.
-
-    The built-in ``median`` gathers all of a group's distinct values in one task's memory. Here
-    equal values are counted first, and only the slices that hold a middle are walked through.
-    """
-    counts = rows.where(F.col(value).isNotNull()).groupBy(*group, value).count()
-    sliced = _sliced(counts, group, [value])
-    slice_key = [*group, "_slice"]
-    slices = _with_offsets(sliced.groupBy(*slice_key).agg(F.sum("count").alias("_size")), group)
-    lower, upper = quotient(F.col("group_size") + 1, 2), quotient(F.col("group_size"), 2) + 1
-    before = F.col("_before")
-    central = slices.where((before < upper) & (before + F.col("_size") >= lower))
-    reached = before + F.sum("count").over(Window.partitionBy(*slice_key).orderBy(value))
-    return (
-        join_on(sliced, central, slice_key)
-        .withColumn("_reached", reached)
-        .groupBy(*group)
-        .agg(
-            F.min(F.when(F.col("_reached") >= lower, F.col(value))).alias("lower_middle"),
-            F.min(F.when(F.col("_reached") >= upper, F.col(value))).alias("upper_middle"),
-        )
-    )
-
-
-def trailing_sums(
+def with_trailing_sums(
     rows: DataFrame,
     group: Sequence[str],
     order: Order,
-    columns: Sequence[str],
+    amounts: Mapping[str, Column],
     length: int,
     stretch_rows: int = STRETCH_ROWS,
 ) -> DataFrame:
-    """Replace exact, non-null ``columns`` by their sums over the group's last ``length`` rows.
+    """Add the sums of exact, non-null ``amounts`` over the group's last ``length`` rows.
 
     A group's first ``length - 1`` rows have no full frame and give no output. Each group is cut
     into stretches, and the rows that a stretch needs from the one before are copied into it.
     """
-    stretch_rows = max(stretch_rows, length)
-    placed = with_position(rows, order, group)
-    home = quotient(F.col("position"), stretch_rows)
-    last_reached = quotient(F.col("position") + (length - 1), stretch_rows)
-    copies = placed.withColumn("_stretch", F.explode(F.sequence(home, last_reached)))
-    stretch = Window.partitionBy(*group, "_stretch").orderBy("position")
-    so_far = stretch.rowsBetween(Window.unboundedPreceding, 0)
+    stretch_rows, position = max(stretch_rows, length), F.col("position")
+    home = quotient(position, stretch_rows)
+    stretches = F.sequence(home, quotient(position + (length - 1), stretch_rows))
+    copies = with_position(rows, order, group).withColumn("_stretch", F.explode(stretches))
+    stretch = Window.partitionBy(*group, "_stretch").orderBy(position)
     return (
-        copies.withColumns({name: F.sum(name).over(so_far) for name in columns})
-        .withColumns({name: F.col(name) - F.lag(name, length, 0).over(stretch) for name in columns})
-        .where((F.col("_stretch") == home) & (F.col("position") >= length))
-        .select(*rows.columns)
+        with_frame_sums(copies, stretch, amounts, length)
+        .where((F.col("_stretch") == home) & (position >= length))
+        .drop("position", "group_size", "_stretch")
+    )
+
+
+def with_frame_sums(
+    rows: DataFrame, window: WindowSpec, amounts: Mapping[str, Column], length: int
+) -> DataFrame:
+    """Sliding sums within a bounded ``window``, as differences of running sums: one step a row."""
+    so_far = window.rowsBetween(Window.unboundedPreceding, 0)
+    running = rows.withColumns({name: F.sum(value).over(so_far) for name, value in amounts.items()})
+    return running.withColumns(
+        {name: F.col(name) - F.lag(name, length, 0).over(window) for name in amounts}
     )

@@ -29,6 +29,9 @@ from quotemart.session import send_with_tasks
 
 send_with_tasks(__name__)
 
+# Full scoring copies each series once per block of the market. From here on hashing copies less.
+HASH_ABOVE_SYMBOLS = 20_000
+
 _QUARTERS = 4
 _QUARTER_DAYS = 92
 # How often a pair right at the threshold may go unnoticed in any one quarter that it shares.
@@ -98,19 +101,19 @@ def approx_correlated_pairs(
     threshold: float = STRONG_CORRELATION,
     min_days: int = MIN_SHARED_DAYS,
     block_series: int = BLOCK_SERIES,
+    hash_above: int = HASH_ABOVE_SYMBOLS,
 ) -> DataFrame:
     """Nearly all pairs of symbols whose returns correlate at ``threshold`` or more within a year.
 
-    Full scoring copies each series once per block of the market. A year is hashed as soon as that
-    takes fewer copies; smaller years are scored in full and lose nothing.
+    Years with no more than ``hash_above`` symbols are scored in full and lose nothing.
     """
     labels = ["year_num", "symbol"]
     series = pack_series(quotes, labels, min_days)
-    hashings = {}
-    for year, symbols in series.groupBy("year_num").count().collect():
-        hashing = Hashing.for_market(symbols, block_series, threshold)
-        if hashing.copies < symbols / block_series:
-            hashings[year] = hashing
+    large_years = series.groupBy("year_num").count().where(F.col("count") > hash_above)
+    hashings = {
+        year: Hashing.for_market(symbols, block_series, threshold)
+        for year, symbols in large_years.collect()
+    }
     pairs = map_tiles(
         _bucketed(series, hashings),
         ["year_num", "bucket"],

@@ -6,11 +6,13 @@ Every row counts, repeated and incomplete ones too, and text is compared exactly
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemart.functions.exact import (
+    TICKS_PER_UNIT,
     floor_quotient,
     percent_share,
     quotient,
@@ -21,15 +23,13 @@ from quotemart.functions.exact import (
     wide,
 )
 from quotemart.operators.indicators import by_symbol
+from quotemart.operators.medians import middle_values
 from quotemart.operators.merge import all_filled
-from quotemart.operators.ordering import middle_values
 from quotemart.operators.rollups import ALL, is_total
+from quotemart.schemas import PRICE
 
 PERCENT_POINTS = (1, 25, 50, 75, 99)
 
-# Holds any price and any 64-bit count.
-_EXACT_NUMBER = "decimal(23,4)"
-
 
 def _with_share(groups: DataFrame, count: str, name: str) -> DataFrame:
     """Add each group's percentage of the total, for a fixed, small number of groups."""
@@ -64,35 +64,31 @@ def joined_frequencies(rows: DataFrame, lookup: DataFrame, on: str, field: str)
 
 
 def numeric_profile(rows: DataFrame, places: Mapping[str, int]) -> DataFrame:
-    """Exact range, mean, median, deviation and null count of each field, rounded to its places."""
-    exact = rows.select(*(F.col(name).cast(_EXACT_NUMBER).alias(name.upper()) for name in places))
-    values = exact.unpivot([], exact.columns, "field", "value")
-    statistics = (
-        F.struct(
+    """Exact range, mean, median, deviation and null count of price and whole-number fields.
+
+    ``places`` says for each field how far its mean, median and deviation are rounded.
+    """
+    is_price = {name: rows.schema[name].dataType == PRICE for name in places}
+    whole = {name: ticks(name) if is_price[name] else F.col(name).cast("long") for name in places}
+    middles = middle_values(rows.select(*(value.alias(name) for name, value in whole.items())))
+
+    def statistics(name: str, digits: int) -> Column:
+        both_middles = F.lit(Decimal(sum(middles[name])) if name in middles else None)
+        unit = TICKS_PER_UNIT if is_price[name] else 1
+        total = F.sum(wide(whole[name]))
+        return F.struct(
             F.lit(name.upper()).alias("field"),
             F.min(name).cast("double").alias("minimum"),
             F.max(name).cast("double").alias("maximum"),
-            rounded_ratio(F.sum(F.col(name).cast(_EXACT_NUMBER)), F.count(name), digits).alias(
-                "average"
-            ),
+            rounded_ratio(total, F.count(name) * unit, digits).alias("average"),
+            rounded_ratio(both_middles.cast("decimal(20,0)"), 2 * unit, digits).alias("median"),
             round_double(sample_deviation(name), digits).alias("std_dev"),
             F.count("*").alias("n"),
             F.count_if(F.col(name).isNull()).alias("null_count"),
         )
-        for name, digits in places.items()
-    )
-    both_middles = F.col("lower_middle") + F.col("upper_middle")
-    medians = (
-        F.when(F.col("field") == name.upper(), rounded_ratio(both_middles, 2, digits))
-        for name, digits in places.items()
-    )
-    return (
-        rows.agg(F.array(*statistics).alias("fields"))
-        .select(F.inline("fields"))
-        .join(middle_values(values, ["field"], "value"), "field", "left")
-        .withColumn("median", F.coalesce(*medians))
-        .select("field", "minimum", "maximum", "average", "median", "std_dev", "n", "null_count")
-    )
+
+    fields = F.array(*(statistics(name, digits) for name, digits in places.items()))
+    return rows.agg(fields.alias("fields")).select(F.inline("fields"))
 
 
 def approx_numeric_profile(

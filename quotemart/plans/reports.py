@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quotemart.jobs.reports import standard_reports, write_reports
 from quotemart.operators import patterns, rollups, sectors, timeseries
+from quotemart.operators.indicators import EMA, RETURN, SMA, VOLATILITY
 from quotemart.plans.defaults import CHART_SYMBOL, CHART_YEARS
 from quotemart.schemas import DIM_COMPANY
-from quotemart.sources.tables import read_bars, read_current_quotes, read_quotes, read_table
+from quotemart.sources.tables import all_quotes, current_quotes, read_bars, read_table
 from quotemart.storage.scratch import scratch_folder
 
 
@@ -22,7 +23,7 @@ def analytics_report_suite(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cumulative_return(spark: SparkSession, data_dir: str) -> DataFrame:
     """Growth of each company's close since its first quote, day by day."""
-    return timeseries.cumulative_return(read_quotes(spark, data_dir))
+    return timeseries.cumulative_return(all_quotes(spark, data_dir))
 
 
 def sma_slice(
@@ -32,117 +33,117 @@ def sma_slice(
     years: Sequence[int] = CHART_YEARS,
 ) -> DataFrame:
     """One symbol's daily 20-day moving average in chosen years, as for a chart."""
-    return timeseries.sma_slice(read_quotes(spark, data_dir), symbol, years)
+    return timeseries.sma_slice(all_quotes(spark, data_dir, SMA), symbol, years)
 
 
 def monthly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean close and total volume by year, month and symbol, with subtotals."""
-    return rollups.monthly_rollup(read_quotes(spark, data_dir))
+    return rollups.monthly_rollup(all_quotes(spark, data_dir))
 
 
 def year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's annual mean price and its change from the year before."""
-    return timeseries.year_over_year(read_quotes(spark, data_dir))
+    return timeseries.year_over_year(all_quotes(spark, data_dir))
 
 
 def best_worst_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each current company's best and worst quarter by mean daily return."""
-    return timeseries.best_worst_quarter(read_current_quotes(spark, data_dir))
+    return timeseries.best_worst_quarter(current_quotes(spark, data_dir, RETURN))
 
 
 def rolling_high_low(spark: SparkSession, data_dir: str) -> DataFrame:
     """52-week high and low close of each current company, marking the days that reach them."""
-    return timeseries.rolling_high_low(read_current_quotes(spark, data_dir))
+    return timeseries.rolling_high_low(current_quotes(spark, data_dir))
 
 
 def quarterly_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each current company's quarters, ranked by mean 20-day volatility."""
-    return timeseries.quarterly_volatility(read_current_quotes(spark, data_dir))
+    return timeseries.quarterly_volatility(current_quotes(spark, data_dir, VOLATILITY))
 
 
 def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each current company's deepest fall from an earlier peak, and when it was reached."""
-    return timeseries.max_drawdown(read_current_quotes(spark, data_dir))
+    return timeseries.max_drawdown(current_quotes(spark, data_dir))
 
 
 def company_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price, return, volatility and traded value statistics over each company's whole history."""
-    return timeseries.company_summary(read_quotes(spark, data_dir))
+    return timeseries.company_summary(all_quotes(spark, data_dir, RETURN, VOLATILITY))
 
 
 def latest_screener(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every current company's latest close, averages, 52-week range and fall from its peak."""
-    return timeseries.latest_screener(read_current_quotes(spark, data_dir))
+    return timeseries.latest_screener(current_quotes(spark, data_dir, SMA, EMA))
 
 
 def bullish_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three or more consecutive rising closes of current companies."""
-    return patterns.bullish_streaks(read_current_quotes(spark, data_dir))
+    return patterns.bullish_streaks(current_quotes(spark, data_dir))
 
 
 def bearish_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three or more consecutive falling closes of current companies."""
-    return patterns.bearish_streaks(read_current_quotes(spark, data_dir))
+    return patterns.bearish_streaks(current_quotes(spark, data_dir))
 
 
 def v_recoveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """At least three falling closes followed at once by at least three rising ones."""
-    return patterns.v_recoveries(read_current_quotes(spark, data_dir))
+    return patterns.v_recoveries(current_quotes(spark, data_dir))
 
 
 def golden_cross(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days when a current company's simple average rises above its exponential average."""
-    return patterns.golden_cross(read_current_quotes(spark, data_dir))
+    return patterns.golden_cross(current_quotes(spark, data_dir, SMA, EMA))
 
 
 def death_cross(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days when a current company's simple average falls below its exponential average."""
-    return patterns.death_cross(read_current_quotes(spark, data_dir))
+    return patterns.death_cross(current_quotes(spark, data_dir, SMA, EMA))
 
 
 def cross_signal_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Golden and death crosses per sector, with what the price did over the next 20 days."""
-    return patterns.cross_signal_outcomes(read_current_quotes(spark, data_dir))
+    return patterns.cross_signal_outcomes(current_quotes(spark, data_dir, SMA, EMA))
 
 
 def gap_ups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days when a current company opened more than 2% above its previous close."""
-    return patterns.gap_ups(read_current_quotes(spark, data_dir))
+    return patterns.gap_ups(current_quotes(spark, data_dir))
 
 
 def volume_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume and traded value of current companies by sector, symbol and year, with subtotals."""
-    return rollups.volume_rollup(read_current_quotes(spark, data_dir))
+    return rollups.volume_rollup(current_quotes(spark, data_dir))
 
 
 def sector_year_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean price, return and volatility of current companies by sector and year, with all totals."""
-    return rollups.sector_year_cube(read_current_quotes(spark, data_dir))
+    return rollups.sector_year_cube(current_quotes(spark, data_dir, RETURN, VOLATILITY))
 
 
 def company_hierarchy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarterly traded value and return along the hierarchy in which companies stood each day."""
-    return rollups.company_hierarchy_rollup(read_quotes(spark, data_dir))
+    return rollups.company_hierarchy_rollup(all_quotes(spark, data_dir, RETURN))
 
 
 def return_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current companies in quartiles and percentiles of mean daily return within each year."""
-    return sectors.return_quartiles(read_current_quotes(spark, data_dir))
+    return sectors.return_quartiles(current_quotes(spark, data_dir, RETURN))
 
 
 def sector_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current companies ranked in their sector by total return, with their share of its value."""
-    return sectors.sector_ranking(read_current_quotes(spark, data_dir))
+    return sectors.sector_ranking(current_quotes(spark, data_dir))
 
 
 def sector_momentum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume-weighted mean return over each sector's last 60 company quotes, ranked per day."""
-    return sectors.sector_momentum(read_current_quotes(spark, data_dir))
+    return sectors.sector_momentum(current_quotes(spark, data_dir, RETURN))
 
 
 def sector_momentum_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which sectors lead: volume-weighted mean return over their last 60 trading days."""
-    return sectors.sector_momentum_by_day(read_current_quotes(spark, data_dir))
+    return sectors.sector_momentum_by_day(current_quotes(spark, data_dir, RETURN))
 
 
 def market_breadth(spark: SparkSession, data_dir: str) -> DataFrame:

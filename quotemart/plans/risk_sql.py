@@ -1,6 +1,6 @@
-"""The exact risk reports in DuckDB SQL."""
+"""The exact risk reports, and the exact parts of the models, in DuckDB SQL."""
 
-from quotemart.plans.shared_sql import CURRENT_FACTS, units
+from quotemart.plans.shared_sql import CURRENT_FACTS, MEASURED, units
 
 _RETURNS = f"""{CURRENT_FACTS}, version_returns AS (
     SELECT company_key, symbol, sector, industry, year_num, full_date, daily_return_pct AS r
@@ -55,3 +55,13 @@ SELECT company_key, symbol, sector, count(*) AS days,
        CASE WHEN min(market) < max(market) AND min(r) < max(r)
             THEN round(regr_r2(r, market), 4) END AS r_squared
 FROM paired GROUP BY company_key, symbol, sector HAVING count(*) >= 100"""
+
+QUARTERLY_MEAN_VOLATILITY = f"""WITH {MEASURED}
+SELECT symbol, year(trade_date) AS year_num, quarter(trade_date) AS quarter_num,
+       avg(volatility_20) AS avg_volatility
+FROM measured GROUP BY ALL HAVING avg_volatility > 0"""
+
+VOLATILITY_OUTCOMES = f"""WITH {MEASURED}
+SELECT symbol, trade_date, volatility_20,
+       lead(volatility_20, 20) OVER (PARTITION BY symbol ORDER BY trade_date) AS actual
+FROM measured QUALIFY trade_date >= DATE '2026-01-01' AND volatility_20 + actual IS NOT NULL"""

@@ -35,8 +35,8 @@ def billions(value: str, places: int) -> str:
     return ratio(f"({value}) * 100", "100000000000", places)
 
 
-def deviation(value: str, over: str = "") -> str:
-    return f"CASE WHEN count({value}) {over} = 1 THEN 0 ELSE stddev_samp({value}) {over} END"
+def deviation(value: str) -> str:
+    return f"CASE WHEN count({value}) = 1 THEN 0 ELSE stddev_samp({value}) END"
 
 
 def date_key(day: str) -> str:
@@ -67,7 +67,10 @@ def bars(name: str = "bars", condition: str = "true") -> str:
 
 
 def measured(name: str = "measured", source: str = "bars") -> str:
-    """Bars with their previous close, return, SMA and volatility."""
+    """Bars with their previous close, return, SMA and volatility.
+
+    The deviation is taken of a list, since as a window it varies with where the frame lies.
+    """
     total = f"sum({units('close_price')}) OVER last_20"
     return f"""{name}_changes AS (
     SELECT *, lag(close_price) OVER (PARTITION BY symbol ORDER BY trade_date) AS previous_close,
@@ -78,8 +81,8 @@ def measured(name: str = "measured", source: str = "bars") -> str:
            CASE WHEN count(*) OVER last_20 = 20 THEN
                CAST(CAST({nearest(total, "20")} AS DECIMAL(18, 0)) * 0.0001 AS DECIMAL(12, 4))
            END AS sma_20,
-           CASE WHEN count(*) OVER last_20 = 20 THEN round({deviation("raw", "OVER last_20")}, 4)
-           END AS volatility_20,
+           CASE WHEN count(*) OVER last_20 < 20 THEN NULL WHEN count(raw) OVER last_20 = 1 THEN 0
+                ELSE round(list_stddev_samp(list(raw) OVER last_20), 4) END AS volatility_20,
            CAST(round(CAST(close_price AS DECIMAL(38, 4)) * volume, 2) AS DECIMAL(30, 2))
                AS traded_value,
            CAST(high_price AS DECIMAL(13, 4)) - low_price AS intraday_range

@@ -54,7 +54,7 @@ def stream_signal_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_weekly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly open, high, low, close and volume per symbol after all prices have arrived."""
     store = _replayed(spark, data_dir, STAGED_PRICES, weekly_bars.start)
-    return store.read(weekly_bars.WEEKLY_BARS).drop("day_bits", "year_num")
+    return store.read(weekly_bars.WEEKLY_BARS).drop("day_bits", "is_revised", "year_num")
 
 
 def stream_load_monitor(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,9 @@ from quotemart.plans.shared_sql import (
     BARS,
     COMPLETE,
     IMPOSSIBLE,
+    MEASURED,
     USABLE,
+    facts,
     measured,
     smoothed,
     title,
@@ -15,6 +17,15 @@ _EARLIER_ARRIVALS = (
     "PARTITION BY symbol ORDER BY row_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 )
 
+# A streamed SMA is fixed when its fact is inserted, so it is only certain if no earlier bar came later.
+FACTS_WITH_ARRIVAL_ORDER = f"""WITH RECURSIVE {MEASURED}, flagged AS (
+    SELECT *, row_id = max(row_id) OVER (PARTITION BY symbol ORDER BY trade_date ROWS 19 PRECEDING)
+               AS arrived_in_order
+    FROM measured
+), {facts(source="flagged")}, {smoothed()}
+SELECT date_key, company_key, close_price, volume, traded_value, ema_20, sma_20, arrived_in_order
+FROM smoothed"""
+
 STREAM_COMPANY_VERSIONS = f"""WITH in_time AS (
     SELECT row_id, symbol, snapshot_date, {title("company_name")} AS company_name,
            {title("sector")} AS sector, {title("industry")} AS industry

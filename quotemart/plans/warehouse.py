@@ -12,7 +12,7 @@ from quotemart.jobs.chain import Layout, run_chain
 from quotemart.jobs.extraction import restore_price_cache
 from quotemart.operators import companies, facts
 from quotemart.operators.bars import first_bars
-from quotemart.operators.indicators import with_bar_measures, with_indicators
+from quotemart.operators.indicators import BAR_INDICATORS, with_bar_measures, with_indicators
 from quotemart.plans.defaults import CUTOFF, RUN_DATE
 from quotemart.schemas import (
     BAR_KEY,
@@ -31,11 +31,11 @@ from quotemart.schemas import (
     Table,
     struct_of,
 )
-from quotemart.sources.tables import quotes_of, read_bars, read_quotes, read_table, read_tables
+from quotemart.sources.tables import all_quotes, quotes_of, read_bars, read_table, read_tables
 from quotemart.storage.scratch import scratch_folder
 from quotemart.storage.store import Store, scratch_store
 
-BAR_INDICATORS = Table(
+STORED_INDICATORS = Table(
     "bar_indicators",
     struct_of(
         symbol=TEXT, trade_date=DATE, daily_return_pct=DOUBLE, sma_20=PRICE, volatility_20=DOUBLE
@@ -77,7 +77,7 @@ def warehouse_rebuild(spark: SparkSession, data_dir: str, run_date: date = RUN_D
     jobs.load_warehouse(spark, data_dir, root, run_date, rebuild=True)
     stored, versions = read_tables(spark, root, FACTS, DIM_COMPANY)
     named = stored.join(versions, "company_key").select("symbol", *FACTS.columns)
-    return named.drop("load_no", "year_num")
+    return named.drop("ema_unrounded", "load_no", "year_num")
 
 
 def warehouse_daily_run(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
@@ -126,8 +126,8 @@ def ema_restate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the facts without their EMA, fill it in by an update, and return it."""
     versions = read_table(spark, data_dir, DIM_COMPANY)
     warehouse = scratch_store(spark, "warehouse")
-    inserted = facts.build_facts(read_bars(spark, data_dir), versions, load_no=1)
-    warehouse.replace(FACTS, facts.without_ema(inserted))
+    quotes = facts.derive_quotes(read_bars(spark, data_dir), versions, BAR_INDICATORS)
+    warehouse.replace(FACTS, facts.as_facts(quotes, load_no=1))
     jobs.restate_ema(warehouse)
     warehouse.publish()
     return warehouse.read(FACTS).select("date_key", "company_key", "close_price", "ema_20")
@@ -171,15 +171,15 @@ def company_history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return, moving average, volatility, traded value and range of every bar, with a company or not."""
     measured = with_bar_measures(with_indicators(read_bars(spark, data_dir)))
-    return measured.select(*BAR_INDICATORS.columns, "traded_value", "intraday_range")
+    return measured.select(*STORED_INDICATORS.columns, "traded_value", "intraday_range")
 
 
 def stale_indicator_repair(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
     """The indicators stored before ``cutoff`` that later bars have made stale, old and restated."""
     bars = read_bars(spark, data_dir)
     store = scratch_store(spark, "indicators")
-    store.replace(BAR_INDICATORS, with_indicators(_delivered_before(bars, cutoff)))
-    repairs = jobs.repair_measures(store, BAR_INDICATORS, with_indicators(bars))
+    store.replace(STORED_INDICATORS, with_indicators(_delivered_before(bars, cutoff)))
+    repairs = jobs.repair_measures(store, STORED_INDICATORS, with_indicators(bars))
     store.publish()
     return repairs.select(
         *BAR_KEY,
@@ -199,7 +199,7 @@ def load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def star_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each daily quote with its calendar attributes and the company as it was on that day."""
-    return read_quotes(spark, data_dir).select(
+    return all_quotes(spark, data_dir).select(
         "date_key",
         "company_key",
         "full_date",

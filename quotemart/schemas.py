@@ -131,7 +131,8 @@ OVERVIEW_SNAPSHOTS = Table(
     "overview_snapshots", struct_of(row_id=LONG, snapshot_date=DATE, **_COMPANY_TYPES)
 )
 
-# The star schema. ``load_no`` is the warehouse version that inserted a row.
+# The star schema. ``load_no`` is the warehouse version that inserted a row, and
+# ``ema_unrounded`` lets a later load carry the average on from any fact.
 
 DIM_DATE = Table(
     "dim_date",
@@ -204,6 +205,7 @@ FACTS = Table(
         sma_20=PRICE,
         ema_20=PRICE,
         volatility_20=DOUBLE,
+        ema_unrounded=DOUBLE,
         load_no=INT,
         year_num=INT,
     ),

@@ -3,23 +3,26 @@
 from __future__ import annotations
 
 import sys
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
 CONCURRENT_ACTIONS = 6
+SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    # Recording the Python call site of every column expression doubles the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 
 
 def build_session(name: str = "quotemart", settings: dict[str, str] | None = None) -> SparkSession:
-    """A session in UTC. Master, memory and partition counts are left to ``spark-submit``."""
-    defaults = {"spark.sql.session.timeZone": "UTC"}
-    return SparkSession.builder.appName(name).config(map=defaults | (settings or {})).getOrCreate()
+    """A session for the jobs. Master, memory and partition counts are left to ``spark-submit``."""
+    return SparkSession.builder.appName(name).config(map=SETTINGS | (settings or {})).getOrCreate()
 
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
@@ -32,16 +35,6 @@ def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -
     return [future.result() for future in running]
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` for the actions in the block; blocks of a lost executor are recomputed."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 def send_with_tasks(module_name: str) -> None:
     """Serialise a module's functions by value, so executors need no copy of this package."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

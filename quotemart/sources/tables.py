@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from quotemart.operators.bars import first_bars
 from quotemart.operators.companies import is_current
 from quotemart.operators.facts import derive_quotes, star_join
+from quotemart.operators.indicators import INDICATORS
 from quotemart.schemas import (
     DIM_COMPANY,
     DIM_DATE,
@@ -46,24 +49,30 @@ def read_bars(spark: SparkSession, folder: str) -> DataFrame:
     return first_bars(read_table(spark, folder, STAGED_PRICES))
 
 
-def quotes_of(store: Store, current_only: bool = False) -> DataFrame:
-    """The quotes of a loaded warehouse, or else those of staged prices and a company dimension."""
+def quotes_of(
+    store: Store, indicators: Sequence[str] = INDICATORS, current_only: bool = False
+) -> DataFrame:
+    """The quotes of a loaded warehouse, or else those of staged prices and a company dimension.
+
+    They have at least the given ``indicators``. With ``current_only``, what a company traded
+    before its last change is left out.
+    """
     companies = table_of(store, DIM_COMPANY)
     if current_only:
         companies = companies.where(is_current())
     if store.has(FACTS):
         return star_join(store.read(FACTS), companies, store.read(DIM_DATE))
-    return derive_quotes(first_bars(table_of(store, STAGED_PRICES)), companies)
+    return derive_quotes(first_bars(table_of(store, STAGED_PRICES)), companies, indicators)
 
 
-def read_quotes(spark: SparkSession, folder: str) -> DataFrame:
-    """The quotes of all company versions."""
-    return quotes_of(Store(spark, folder))
+def all_quotes(spark: SparkSession, folder: str, *indicators: str) -> DataFrame:
+    """The quotes of all company versions in a folder, with at least the given indicators."""
+    return quotes_of(Store(spark, folder), indicators)
 
 
-def read_current_quotes(spark: SparkSession, folder: str) -> DataFrame:
-    """The quotes of current versions only; what a company traded before its last change is left out."""
-    return quotes_of(Store(spark, folder), current_only=True)
+def current_quotes(spark: SparkSession, folder: str, *indicators: str) -> DataFrame:
+    """As :func:`all_quotes`, for current company versions only."""
+    return quotes_of(Store(spark, folder), indicators, current_only=True)
 
 
 def register_views(spark: SparkSession, folder: str) -> None:

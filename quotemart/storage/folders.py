@@ -30,6 +30,14 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def count_matching(spark: SparkSession, path: str, pattern: str) -> int:
+    """How many entries at ``path`` match a glob, including the empty files that Spark skips."""
+    system, location = _locate(spark, path)
+    if not system.exists(location):
+        return 0
+    return len(system.listStatus(location, spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern)))
+
+
 def make(spark: SparkSession, folder: str) -> None:
     system, location = _locate(spark, folder)
     system.mkdirs(location)

@@ -14,10 +14,12 @@ reader keeps the version it opened. One job at a time may write to a root.
 from __future__ import annotations
 
 import json
+from collections import Counter
+from collections.abc import Collection
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -26,6 +28,8 @@ from quotemart.schemas import Table
 from quotemart.storage import folders
 from quotemart.storage.scratch import scratch_folder
 
+MAX_FOLDERS = 30
+
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty frame that the optimiser knows to be empty."""
@@ -33,6 +37,11 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select(*nulls).limit(0)
 
 
+def partitions_of(table: Table, rows: DataFrame) -> list[int]:
+    """The partitions, such as years, into which ``rows`` fall."""
+    return rows.agg(F.collect_set(table.partition)).first()[0]
+
+
 def _partition_of(part: str) -> str:
     return part.partition("/")[2]
 
@@ -55,6 +64,10 @@ class Store:
             self.notes, self._parts = state["notes"], state["tables"]
         self._published = dict(self._parts)
 
+    @property
+    def next_version(self) -> int:
+        return self.version + 1
+
     @property
     def table_names(self) -> list[str]:
         return sorted(self._parts)
@@ -64,25 +77,22 @@ class Store:
 
     def paths(self, table: Table) -> list[str]:
         """The folders that hold the table's files."""
-        return [self._path(table, part) for part in self._parts.get(table.name, [])]
+        return [self._path(table, part) for part in self._parts_of(table)]
 
     def read(self, table: Table) -> DataFrame:
         """The table's rows; none if a declared table was never written."""
-        return self._scan(table, self._parts.get(table.name, []), table.schema)
+        return self._scan(table, self._parts_of(table), table.schema)
 
-    def read_near(self, table: Table, rows: DataFrame) -> DataFrame:
-        """The stored rows of those partitions into which ``rows`` fall."""
-        if not self._parts.get(table.name):
-            return self.read(table)
-        wanted = rows.agg(F.collect_set(table.partition)).first()[0]
-        return self.read(table).where(F.col(table.partition).isin(wanted))
+    def read_partitions(self, table: Table, values: Collection[int]) -> DataFrame:
+        """The rows of some partitions. The folders of the others are not even listed."""
+        wanted = {f"{table.partition}={value}" for value in values}
+        return self._scan(table, self._parts_in(table, wanted), table.schema)
 
     def read_changed(self, table: Table) -> DataFrame:
         """All rows of those partitions that have unpublished changes."""
-        parts = self._parts.get(table.name, [])
-        unpublished = set(parts).difference(self._published.get(table.name, []))
+        unpublished = set(self._parts_of(table)) - set(self._published.get(table.name, []))
         changed = {_partition_of(part) for part in unpublished}
-        return self._scan(table, [p for p in parts if _partition_of(p) in changed], table.schema)
+        return self._scan(table, self._parts_in(table, changed), table.schema)
 
     def create(self, *tables: Table) -> None:
         """Add empty tables where they are absent."""
@@ -99,29 +109,31 @@ class Store:
         return self._scan(table, self._parts[table.name], table.schema or rows.schema)
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add ``rows`` without touching stored files, and return them as stored."""
+        """Add ``rows`` to a declared table, and return them as stored."""
+        self._rewrite(table, self._scattered(table))
         written = self._write(table, rows)
-        self._parts[table.name] = self._parts.get(table.name, []) + written
-        return self._scan(table, written, table.schema or rows.schema)
+        self._parts[table.name] = self._parts_of(table) + written
+        return self._scan(table, written, table.schema)
 
-    def upsert(self, table: Table, rows: DataFrame) -> None:
+    def upsert(self, table: Table, rows: DataFrame, updates: Column | None = None) -> None:
         """Insert ``rows`` in place of stored rows with their keys.
 
-        Only partitions that receive a row are read and rewritten.
+        Only partitions that may hold such a key are rewritten. A caller that knows which of the
+        rows are ``updates`` can say so, and spare the partitions that merely gain rows.
         """
-        stored = self._parts.get(table.name, [])
         written = self._write(table, rows)
-        touched = {_partition_of(part) for part in written}
-        affected = [part for part in stored if _partition_of(part) in touched]
-        if affected:
-            old, new = (self._scan(table, parts, table.schema) for parts in (affected, written))
-            written += self._write(table, absent_from(old, new, table.key))
-        self._parts[table.name] = [part for part in stored if part not in affected] + written
+        incoming = self._scan(table, written, table.schema)
+        touched = set(map(_partition_of, written))
+        if updates is not None and table.partition and self.paths(table):
+            incoming = incoming.where(updates)
+            touched = {f"{table.partition}={value}" for value in partitions_of(table, incoming)}
+        self._rewrite(table, touched | self._scattered(table), without=incoming)
+        self._parts[table.name] = self._parts_of(table) + written
 
     def new_folder(self, table: Table, keep_stored: bool = False) -> str:
         """A path for the caller to fill in another format, as the table's content or part of it."""
         part = self._new_part()
-        kept = self._parts.get(table.name, []) if keep_stored else []
+        kept = self._parts_of(table) if keep_stored else []
         self._parts[table.name] = [*kept, part]
         return self._path(table, part)
 
@@ -130,7 +142,7 @@ class Store:
         draft = f"{self.root}/_versions/_{uuid4().hex}"
         state = {"tables": self._parts, "notes": self.notes}
         folders.write_text(self.spark, draft, json.dumps(state, indent=1, sort_keys=True))
-        folders.move(self.spark, draft, self._version_file(self.version + 1))
+        folders.move(self.spark, draft, self._version_file(self.next_version))
         self.version += 1
         self._published = dict(self._parts)
 
@@ -155,7 +167,24 @@ class Store:
         return f"{self.root}/{table.name}/{part}"
 
     def _new_part(self) -> str:
-        return f"load=v{self.version + 1}-{uuid4().hex[:12]}"
+        return f"load=v{self.next_version}-{uuid4().hex[:12]}"
+
+    def _parts_of(self, table: Table) -> list[str]:
+        return self._parts.get(table.name, [])
+
+    def _parts_in(self, table: Table, partitions: Collection[str]) -> list[str]:
+        return [part for part in self._parts_of(table) if _partition_of(part) in partitions]
+
+    def _scattered(self, table: Table) -> set[str]:
+        """The partitions that loads have split into so many folders that they should be merged."""
+        counts = Counter(map(_partition_of, self._parts_of(table)))
+        return {partition for partition, count in counts.items() if count >= MAX_FOLDERS}
+
+    def _rewrite(self, table: Table, partitions: set[str], without: DataFrame | None = None) -> None:
+        if old := self._parts_in(table, partitions):
+            rows = self._scan(table, old, table.schema)
+            new = self._write(table, rows if without is None else absent_from(rows, without, table.key))
+            self._parts[table.name] = [p for p in self._parts[table.name] if p not in old] + new
 
     def _write(self, table: Table, rows: DataFrame) -> list[str]:
         part = self._new_part()

@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import ArrayType
 
-from quotemart.functions.exact import price_of, ticks
 from quotemart.operators.bars import first_bars
 from quotemart.operators.indicators import (
     MONTH_BARS,
+    UNROUNDED_EMA,
     by_symbol,
-    with_exponential_mean,
+    with_ema,
     with_indicators,
 )
 from quotemart.operators.merge import stack
@@ -38,7 +38,9 @@ ALERTS = Table(
 AVERAGES = Table(
     "running_averages",
     struct_of(
-        symbol=TEXT, ema=DOUBLE, recent=ArrayType(struct_of(trade_date=DATE, close_price=PRICE))
+        symbol=TEXT,
+        ema_unrounded=DOUBLE,
+        recent=ArrayType(struct_of(trade_date=DATE, close_price=PRICE)),
     ),
     key=("symbol",),
 )
@@ -56,7 +58,7 @@ def _continued_series(prices: DataFrame, averages: DataFrame) -> DataFrame:
     arrival = F.struct(F.col("row_id").isNotNull(), "row_id")
     overtaken = F.min(arrival).over(later_dates) < arrival
     return (
-        stack([remembered.select("symbol", "ema", F.inline("recent")), bars])
+        stack([remembered.select("symbol", UNROUNDED_EMA, F.inline("recent")), bars])
         .withColumn("overtaken", F.coalesce(overtaken, F.lit(False)))
         .where(~F.col("overtaken"))
     )
@@ -64,39 +66,31 @@ def _continued_series(prices: DataFrame, averages: DataFrame) -> DataFrame:
 
 def _with_signals(series: DataFrame) -> DataFrame:
     # Remembered rows all enter with the remembered EMA, which therefore is their mean as well.
-    value = F.coalesce("ema", F.col("close_price").cast("double"))
-    averaged = with_exponential_mean(
-        with_indicators(series), ["symbol"], "trade_date", value, "ema"
-    )
+    averaged = with_ema(series, ["symbol"], "trade_date", seed=F.col(UNROUNDED_EMA))
     spread, in_order = F.col("sma_20") - F.col("ema_20"), by_symbol()
     gap_up = is_gap_up(F.col("open_price"), F.col("previous_close"))
     signals = F.array(cross_signal(spread, F.col("previous_spread")), F.when(gap_up, "gap_up"))
-    return (
-        averaged.withColumn("ema_20", price_of(ticks("ema")))
-        .withColumns(
-            {
-                "previous_spread": F.lag(spread).over(in_order),
-                "previous_close": F.lag("close_price").over(in_order),
-                "is_recent": F.lead("trade_date", MONTH_BARS).over(in_order).isNull(),
-            }
-        )
-        .withColumn("signals", F.when(F.col("row_id").isNotNull(), F.array_compact(signals)))
-    )
+    neighbours = {
+        "previous_spread": F.lag(spread).over(in_order),
+        "previous_close": F.lag("close_price").over(in_order),
+        "is_recent": F.lead("trade_date", MONTH_BARS).over(in_order).isNull(),
+    }
+    of_new_bars = F.when(F.col("row_id").isNotNull(), F.array_compact(signals))
+    return averaged.withColumns(neighbours).withColumn("signals", of_new_bars)
 
 
 def raise_alerts(store: Store, prices: DataFrame) -> None:
     """Append one batch's alerts, and remember where its symbols now stand."""
-    series = _with_signals(_continued_series(prices, store.read(AVERAGES)))
-    of_interest = series.where(F.col("is_recent") | (F.size("signals") > 0)).select(
-        "symbol", "trade_date", "close_price", "sma_20", "ema_20", "ema", "signals", "is_recent"
-    )
-    of_interest = materialize(of_interest, "signals")
+    series = _with_signals(with_indicators(_continued_series(prices, store.read(AVERAGES))))
+    columns = ("symbol", "trade_date", "close_price", "sma_20", "ema_20", UNROUNDED_EMA)
+    of_interest = series.where(F.col("is_recent") | (F.size("signals") > 0))
+    of_interest = materialize(of_interest.select(*columns, "signals", "is_recent"), "signals")
     alerts = of_interest.withColumn("signal", F.explode("signals"))
     averages = (
         of_interest.where("is_recent")
         .groupBy("symbol")
         .agg(
-            F.max_by("ema", "trade_date").alias("ema"),
+            F.max_by(UNROUNDED_EMA, "trade_date").alias(UNROUNDED_EMA),
             F.sort_array(F.collect_list(F.struct("trade_date", "close_price"))).alias("recent"),
         )
     )

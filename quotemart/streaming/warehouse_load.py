@@ -2,16 +2,23 @@
 
 There is no watermark, because a bar must be loaded however late it comes. The price history is
 the state: it tells new bars from repeated ones, and supplies the past that indicators look at.
+
+The work of a batch follows its size, not the warehouse's. Each symbol is recomputed only ``since``
+its earliest new bar, from the twenty bars and the one fact before that. A count of bars per symbol
+and year says which years hold those, so older years are not read at all.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quotemart.jobs.warehouse import extend_calendar, merge_facts
+from quotemart.functions.dates import date_key
+from quotemart.jobs.warehouse import extend_calendar
 from quotemart.operators.bars import first_bars, is_complete
+from quotemart.operators.facts import as_facts, derive_quotes, fact_changes
+from quotemart.operators.indicators import BAR_INDICATORS, MONTH_BARS
 from quotemart.operators.merge import absent_from, first_per_key
 from quotemart.schemas import (
     BAR_KEY,
@@ -21,6 +28,7 @@ from quotemart.schemas import (
     DIM_DATE,
     FACTS,
     INT,
+    LONG,
     STAGED_PRICES,
     TEXT,
     Table,
@@ -28,7 +36,8 @@ from quotemart.schemas import (
 )
 from quotemart.session import concurrently
 from quotemart.sources.tables import quotes_of
-from quotemart.storage.store import Store
+from quotemart.storage.scratch import materialize
+from quotemart.storage.store import Store, partitions_of
 from quotemart.streaming.arrivals import Inbox, publish_batches
 
 PRICE_HISTORY = Table(
@@ -37,38 +46,97 @@ PRICE_HISTORY = Table(
     key=BAR_KEY,
     partition="year_num",
 )
+BARS_PER_YEAR = Table("bars_per_year", struct_of(symbol=TEXT, year_num=INT, bars=LONG))
 INCOMPLETE_PRICES = Table("incomplete_prices", STAGED_PRICES.schema)
 
+_SYMBOL_YEAR = ["symbol", "year_num"]
+_HIGHEST_KEY_NOTE = "streamed_company_key"
+_LOAD_NOTE = "streamed_after_load"
+
+
+def _extend_history(warehouse: Store, bars: DataFrame) -> DataFrame:
+    """Store the bars that the history lacks, and return them."""
+    bars = bars.withColumn("year_num", F.year("trade_date"))
+    counts = warehouse.read(BARS_PER_YEAR)
+    revisited = bars.select(*_SYMBOL_YEAR).distinct().join(counts, _SYMBOL_YEAR, "left_semi")
+    known = warehouse.read_partitions(PRICE_HISTORY, partitions_of(PRICE_HISTORY, revisited))
+    added = warehouse.append(PRICE_HISTORY, absent_from(bars, known, BAR_KEY))
+    counts = counts.unionByName(added.select(*_SYMBOL_YEAR, F.lit(1).alias("bars")))
+    warehouse.replace(BARS_PER_YEAR, counts.groupBy(*_SYMBOL_YEAR).agg(F.sum("bars").alias("bars")))
+    return added
+
 
-def _adopt_loaded_facts(warehouse: Store) -> None:
-    """Start the history from the facts, when the stream takes over from batch loads."""
-    quotes = quotes_of(warehouse).withColumnRenamed("full_date", "trade_date")
-    warehouse.replace(PRICE_HISTORY, first_per_key(quotes, BAR_KEY, "company_key"))
+def _catch_up_with_batch_loads(warehouse: Store) -> None:
+    """Take the bars of a batch load into the history, if there was one since the last batch."""
+    if warehouse.notes.get("last_load") != warehouse.notes.get(_LOAD_NOTE):
+        quotes = quotes_of(warehouse).withColumnRenamed("full_date", "trade_date")
+        _extend_history(warehouse, first_per_key(quotes, BAR_KEY, "company_key"))
+        warehouse.notes[_LOAD_NOTE] = warehouse.notes["last_load"]
+        warehouse.notes.pop(_HIGHEST_KEY_NOTE, None)
 
 
-def _load_bars(warehouse: Store, prices: DataFrame) -> None:
-    bars = first_bars(prices).withColumn("year_num", F.year("trade_date"))
-    known = warehouse.read_near(PRICE_HISTORY, prices.select(F.year("trade_date").alias("year_num")))
-    moved = warehouse.append(PRICE_HISTORY, absent_from(bars, known, BAR_KEY))
-    symbols = moved.select("symbol").distinct()
-    merge_facts(
-        warehouse,
-        warehouse.read(PRICE_HISTORY).join(symbols, "symbol", "left_semi"),
-        warehouse.read(DIM_COMPANY).join(symbols, "symbol", "left_semi"),
+def _versions_not_yet_loaded(warehouse: Store) -> DataFrame:
+    """Versions added since the last batch: bars that came before their company are due now."""
+    versions, seen = warehouse.read(DIM_COMPANY), warehouse.notes.get(_HIGHEST_KEY_NOTE)
+    warehouse.notes[_HIGHEST_KEY_NOTE] = versions.agg(F.max("company_key")).first()[0]
+    return versions if seen is None else versions.where(F.col("company_key") > seen)
+
+
+def _years_to_read(warehouse: Store, added: DataFrame) -> DataFrame:
+    """Per symbol, the date ``since`` which its facts may change, with each year that takes."""
+    starts = added.select("symbol", "trade_date").union(
+        _versions_not_yet_loaded(warehouse).select("symbol", "valid_from")
+    )
+    later_years = (
+        Window.partitionBy("symbol")
+        .orderBy(F.desc("year_num"))
+        .rowsBetween(Window.unboundedPreceding, -1)
     )
+    past_bars = F.when(F.col("year_num") < F.year("since"), F.col("bars"))
+    return (
+        warehouse.read(BARS_PER_YEAR)
+        .join(starts.groupBy("symbol").agg(F.min("trade_date").alias("since")), "symbol")
+        .withColumn("found", F.coalesce(F.sum(past_bars).over(later_years), F.lit(0)))
+        .where(F.col("found") < MONTH_BARS)
+        .select(*_SYMBOL_YEAR, "since")
+    )
+
+
+def _last_rows(rows: DataFrame, series: str, order: str, count: int) -> DataFrame:
+    """Each series' last rows. Spark applies such a limit before the shuffle, too."""
+    age = F.row_number().over(Window.partitionBy(series).orderBy(F.desc(order)))
+    return rows.withColumn("age", age).where(F.col("age") <= count).drop("age")
+
+
+def _update_facts(warehouse: Store, added: DataFrame) -> None:
+    wanted = materialize(_years_to_read(warehouse, added), "years-to-read")
+    years, load_no = partitions_of(FACTS, wanted), warehouse.next_version
+    versions, since = warehouse.read(DIM_COMPANY), F.col("since")
+
+    history = warehouse.read_partitions(PRICE_HISTORY, years).join(wanted, _SYMBOL_YEAR)
+    is_past = F.col("trade_date") < since
+    run_up = _last_rows(history.where(is_past), "symbol", "trade_date", MONTH_BARS)
+    quotes = derive_quotes(run_up.unionByName(history.where(~is_past)), versions, BAR_INDICATORS)
+    incoming = as_facts(quotes.where(F.col("full_date") >= since), load_no)
+
+    wanted_keys = wanted.join(versions, "symbol").select("company_key", "year_num", since)
+    stored = warehouse.read_partitions(FACTS, years).join(wanted_keys, ["company_key", "year_num"])
+    is_settled = F.col("date_key") < date_key(since)
+    anchors = _last_rows(stored.where(is_settled), "company_key", "date_key", 1)
+    changes = fact_changes(stored.where(~is_settled).drop(since), incoming, anchors.drop(since))
+    warehouse.upsert(FACTS, changes, updates=F.col("load_no") < load_no)
 
 
 def merge_prices(warehouse: Store, prices: DataFrame) -> None:
-    """Load one batch. Only symbols that gained a bar are recomputed."""
-    if warehouse.paths(FACTS) and not warehouse.has(PRICE_HISTORY):
-        _adopt_loaded_facts(warehouse)
+    """Load one batch of prices. Of two bars for one day, the stored one wins."""
+    _catch_up_with_batch_loads(warehouse)
     # The stored days are included so that a weekend between two batches is filled in as well.
     stored_days = warehouse.read(DIM_DATE).select(F.col("full_date").alias("trade_date"))
     days = stored_days.unionByName(prices.select("trade_date"))
     concurrently(
         warehouse.spark,
         [
-            lambda: _load_bars(warehouse, prices),
+            lambda: _update_facts(warehouse, _extend_history(warehouse, first_bars(prices))),
             lambda: extend_calendar(warehouse, days),
             lambda: warehouse.append(INCOMPLETE_PRICES, prices.where(~is_complete())),
         ],

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import BooleanType
 
 from quotemart.functions.dates import week_start
 from quotemart.operators.bars import first_bars
@@ -23,13 +24,19 @@ from quotemart.schemas import (
     Table,
     struct_of,
 )
-from quotemart.storage.store import Store
+from quotemart.storage.store import Store, partitions_of
 from quotemart.streaming.arrivals import Inbox, publish_batches
 
 WEEKLY_BARS = Table(
     "weekly_bars",
     struct_of(
-        symbol=TEXT, week_start=DATE, **BAR_TYPES, trading_days=LONG, day_bits=INT, year_num=INT
+        symbol=TEXT,
+        week_start=DATE,
+        **BAR_TYPES,
+        trading_days=LONG,
+        day_bits=INT,
+        is_revised=BooleanType(),
+        year_num=INT,
     ),
     key=("symbol", "week_start"),
     partition="year_num",
@@ -38,40 +45,41 @@ WEEKLY_BARS = Table(
 
 def changed_weeks(bars: DataFrame, weeks: DataFrame) -> DataFrame:
     """The ISO weeks to which ``bars`` add a day, with what the stored ``weeks`` hold included."""
-    key = list(WEEKLY_BARS.key)
-    day, bit, old = F.col("trade_date"), F.col("bit"), F.col("old")
-    stored = weeks.select(*key, F.struct(*BAR_VALUES, "day_bits").alias("old"))
+    key, day, bit = list(WEEKLY_BARS.key), F.col("trade_date"), F.col("bit")
+    old = {name: F.col(f"old_{name}") for name in (*BAR_VALUES, "day_bits")}
+    stored = weeks.select(*key, *(F.col(name).alias(f"old_{name}") for name in old))
     old_bits = F.coalesce(old["day_bits"], F.lit(0))
-    opens_week = old_bits.bitwiseAND(F.min(bit) - 1) == 0
-    closes_week = F.max(bit) > old_bits
+    new_open = F.when(old_bits.bitwiseAND(F.min(bit) - 1) == 0, F.min_by("open_price", bit))
+    new_close = F.when(F.max(bit) > old_bits, F.max_by("close_price", bit))
+    derived = {
+        "trading_days": F.bit_count("day_bits").cast("long"),
+        "is_revised": old_bits > 0,
+        "year_num": F.year("week_start"),
+    }
     return (
         bars.withColumns({"week_start": week_start(day), "bit": (2 ** F.weekday(day)).cast("int")})
         .join(stored, key, "left")
         .where(old_bits.bitwiseAND(bit) == 0)
-        .groupBy(*key, old)
+        .groupBy(*key, *old.values())
         .agg(
-            F.when(opens_week, F.min_by("open_price", bit))
-            .otherwise(old["open_price"])
-            .alias("open_price"),
+            F.coalesce(new_open, old["open_price"]).alias("open_price"),
             F.greatest(F.max("high_price"), old["high_price"]).alias("high_price"),
             F.least(F.min("low_price"), old["low_price"]).alias("low_price"),
-            F.when(closes_week, F.max_by("close_price", bit))
-            .otherwise(old["close_price"])
-            .alias("close_price"),
+            F.coalesce(new_close, old["close_price"]).alias("close_price"),
             (F.sum("volume") + F.coalesce(old["volume"], F.lit(0))).alias("volume"),
             old_bits.bitwiseOR(F.bit_or(bit)).alias("day_bits"),
         )
-        .withColumns(
-            {"trading_days": F.bit_count("day_bits").cast("long"), "year_num": F.year("week_start")}
-        )
+        .withColumns(derived)
+        .select(*WEEKLY_BARS.columns)
     )
 
 
 def merge_days(store: Store, prices: DataFrame) -> None:
     """Add one batch of prices to the stored weeks."""
     years = prices.select(F.year(week_start(F.col("trade_date"))).alias("year_num"))
-    weeks = store.read_near(WEEKLY_BARS, years)
-    store.upsert(WEEKLY_BARS, changed_weeks(first_bars(prices), weeks))
+    weeks = store.read_partitions(WEEKLY_BARS, partitions_of(WEEKLY_BARS, years))
+    changes = changed_weeks(first_bars(prices), weeks)
+    store.upsert(WEEKLY_BARS, changes, updates=F.col("is_revised"))
 
 
 def start(spark: SparkSession, inbox: Inbox, root: str) -> StreamingQuery:
