@@ -4,5 +4,3 @@
 ``jobs`` and ``streaming`` write results through ``storage``, and ``plans`` offers each of them as
 a named query over one folder of tables.
 """
-
-__version__ = "0.1.0"

@@ -63,8 +63,9 @@ def rounded_ratio(dividend: Column, divisor: Column | int, places: int) -> Colum
     """The ratio of two integers or decimals of any size, rounded to ``places``, as a double."""
     scale = 10**places
     estimate = F.try_divide(dividend.cast("double"), F.lit(divisor).cast("double"))
-    exact = nearest_quotient(dividend * F.lit(Decimal(scale)), divisor) / scale
-    return F.when(F.abs(estimate) < _EXACT_DOUBLE_LIMIT / scale, exact).otherwise(estimate)
+    has_such_places = F.abs(estimate) < _EXACT_DOUBLE_LIMIT / scale
+    scaled = F.when(has_such_places, dividend * F.lit(Decimal(scale)))
+    return F.coalesce(nearest_quotient(scaled, divisor) / scale, estimate)
 
 
 def percent_change(new: Column | str, old: Column | str, places: int = 2) -> Column:

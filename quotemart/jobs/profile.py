@@ -103,7 +103,7 @@ class StagingProfile:
 
 
 def write_profile(spark: SparkSession, staging: str, output_root: str) -> DataFrame:
-    """Publish every part of the profile as a table, in place of the last, and return the summary."""
+    """Publish each part of the profile as a table, in place of the last. Returns the summary."""
     profile = StagingProfile(Store(spark, staging))
     output = Store(spark, output_root)
     parts = (

@@ -176,7 +176,7 @@ def load_warehouse(
 
 
 def repair_warehouse(spark: SparkSession, staging: str, root: str) -> DataFrame:
-    """Restate the stored indicators that late bars have made stale, and return the repaired facts."""
+    """Restate the stored indicators that late bars have made stale. Returns the repaired facts."""
     warehouse = Store(spark, root)
     bars = first_bars(read_table(spark, staging, STAGED_PRICES))
     fresh = facts.derive_quotes(bars, warehouse.read(DIM_COMPANY))
@@ -187,7 +187,7 @@ def repair_warehouse(spark: SparkSession, staging: str, root: str) -> DataFrame:
 
 
 def backfill_companies(spark: SparkSession, snapshots: DataFrame, root: str) -> DataFrame:
-    """Start a warehouse with the company history that dated extracts tell, and return that history."""
+    """Start a warehouse with the company history that dated extracts tell. Returns that history."""
     history = materialize(companies.versions_from_snapshots(snapshots), "company-history")
     keyed = companies.assign_keys(history, ["symbol", "version_no"])
     create_warehouse(spark, root, keyed.withColumn("sub_industry", F.lit(None).cast("string")))

@@ -58,7 +58,7 @@ def oversized_values(rows: DataFrame, limits: Mapping[str, int]) -> DataFrame:
 
 
 def unresolved_bars(bars: DataFrame, companies: DataFrame) -> DataFrame:
-    """The bars that a load would lose or double, since not exactly one version is valid for them."""
+    """The bars that a load would lose or double, for want of exactly one valid version."""
     versions = F.col("valid_versions")
     known = companies.select("symbol", F.lit(True).alias("known")).distinct()
     problem = (

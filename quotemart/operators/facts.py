@@ -83,7 +83,8 @@ def ema_corrections(facts: DataFrame, anchors: DataFrame | None = None) -> DataF
     restated = with_ema(rows, ["company_key"], "date_key", seed=F.col("_seed"))
     drift = F.abs(F.col(UNROUNDED_EMA) - F.col(f"_old_{UNROUNDED_EMA}"))
     moved = drift > _FLOAT_NOISE * (1 + F.abs(UNROUNDED_EMA))
-    return restated.where(moved | ~F.col(EMA).eqNullSafe(F.col(f"_old_{EMA}"))).select(facts.columns)
+    differs = ~F.col(EMA).eqNullSafe(F.col(f"_old_{EMA}"))
+    return restated.where(moved | differs).select(*facts.columns)
 
 
 def fact_changes(

@@ -27,7 +27,7 @@ def _binned(name: str, low: int, high: int) -> Column:
 
 
 def _middle_bins(rows: DataFrame, ranges: Mapping[str, tuple[int, int]]) -> DataFrame:
-    """Per column, by its ``place`` in ``ranges``: the one or two ``bins`` with its middle values."""
+    """Per column, by its ``place`` in ``ranges``: the one or two ``bins`` that hold its middle."""
     binned = F.array(*(_binned(name, *bounds) for name, bounds in ranges.items()))
     size, through, total = F.col("size"), F.col("through"), F.col("total")
     of_column = Window.partitionBy("place")

@@ -212,7 +212,7 @@ def column_uniqueness(rows: DataFrame, column: str) -> DataFrame:
 
 
 def orphan_keys(child: DataFrame, parent: DataFrame, on: str) -> DataFrame:
-    """The distinct values of ``on`` in ``child`` that match nothing in ``parent``; null never does."""
+    """The distinct values of ``on`` in ``child`` with no match in ``parent``; null has none."""
     return child.select(on).distinct().join(parent.select(on).distinct(), on, "left_anti")
 
 

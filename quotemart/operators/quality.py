@@ -59,7 +59,7 @@ def missing_trading_days(bars: DataFrame) -> DataFrame:
 
 
 def reconcile_closes(cached: DataFrame, vendor: DataFrame) -> DataFrame:
-    """Per symbol that the vendor quotes: on how many days the two sources agree, differ or are silent.
+    """Per symbol of the vendor: on how many days two sources overlap, differ or stand alone.
 
     Both have one ``close`` per symbol and trade date. Cached days count as absent from the vendor
     only within the span that the vendor covers.

@@ -97,7 +97,7 @@ def volatility_regimes(bars: DataFrame, regimes: int = 3) -> DataFrame:
     level = F.ln("avg_volatility")
     centres = learn_centres(quarters, level, regimes)
     borders_passed = ((level > (low + high) / 2).cast("int") for low, high in pairwise(centres))
-    centre = F.element_at(F.lit(centres).cast("array<double>"), F.col("regime"))
+    centre = F.try_element_at(F.lit(centres).cast("array<double>"), F.col("regime"))
     return quarters.withColumn("regime", sum(borders_passed, F.lit(1))).withColumn("centre", centre)
 
 
@@ -130,7 +130,7 @@ def fit_linear(rows: DataFrame, features: list[Column], target: Column) -> Colum
 
 
 def volatility_forecast(bars: DataFrame, cutoff: date, horizon: int = MONTH_BARS) -> DataFrame:
-    """Forecast the volatility ``horizon`` bars ahead for bars from ``cutoff`` on, beside its outcome.
+    """For bars from ``cutoff`` on, the forecast and the actual volatility ``horizon`` bars later.
 
     The model is linear in ``ln(1 + volatility)`` and is trained only on outcomes known before
     ``cutoff``. Without any, the forecast is today's volatility.

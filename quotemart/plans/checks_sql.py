@@ -15,7 +15,8 @@ _DIGITS = "CAST(abs(CAST(volume AS HUGEINT)) AS VARCHAR)"
 CHECK_CAPACITY = "\nUNION ALL\n".join(
     f"""SELECT '{table.name}' AS table_name,
        {"row_id" if "row_id" in table.columns else "NULL"} AS row_id, symbol,
-       '{column}' AS column_name, length({_DIGITS if column == "volume" else column}) AS actual_size,
+       '{column}' AS column_name,
+       length({_DIGITS if column == "volume" else column}) AS actual_size,
        {limit} AS size_limit
 FROM {table.name} WHERE actual_size > size_limit"""
     for table in STAGING_TABLES

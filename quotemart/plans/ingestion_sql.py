@@ -30,7 +30,8 @@ def _bars_of(name: str, texts: str) -> str:
     SELECT response_id, line_no, symbol, {_date("f[1]")} AS trade_date,
            {_price(2)} AS open_price, {_price(3)} AS high_price,
            {_price(4)} AS low_price, {_price(5)} AS close_price,
-           CASE WHEN regexp_full_match(f[6], {_NUMBER}) AND try_cast(f[6] AS DECIMAL(38, 19)) % 1 = 0
+           CASE WHEN regexp_full_match(f[6], {_NUMBER})
+                     AND try_cast(f[6] AS DECIMAL(38, 19)) % 1 = 0
                 THEN try_cast(try_cast(f[6] AS DECIMAL(38, 19)) AS BIGINT) END AS volume,
            f[5] AS close_text
     FROM {name}_lines WHERE line_no > 1 AND len(f) = 6 AND trade_date IS NOT NULL
@@ -65,7 +66,8 @@ FIRST_OVERVIEWS = """objects AS (
     SELECT symbol AS requested_symbol, response_id, CASE WHEN json_valid(body) THEN body END AS j
     FROM api_responses WHERE endpoint = 'overview' AND symbol IN (SELECT symbol FROM watchlist)
 ), first_overviews AS (
-    SELECT requested_symbol, response_id, j ->> '$.Symbol' AS symbol, j ->> '$.Name' AS company_name,
+    SELECT requested_symbol, response_id,
+           j ->> '$.Symbol' AS symbol, j ->> '$.Name' AS company_name,
            j ->> '$.Exchange' AS exchange, j ->> '$.Sector' AS sector,
            j ->> '$.Industry' AS industry, j ->> '$.Country' AS country,
            j ->> '$.MarketCapitalization' AS market_cap, j ->> '$.Description' AS description

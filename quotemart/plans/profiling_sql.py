@@ -10,7 +10,8 @@ SELECT row_id, row_number() OVER (ORDER BY trade_date DESC NULLS FIRST, row_id)
 FROM stg_daily_prices"""
 
 VALUE_FREQUENCIES = "\nUNION ALL\n".join(
-    f"""SELECT '{field}' AS field, {field} AS field_value, count(*) AS abs_freq, {_SHARE} AS freq_pct
+    f"""SELECT '{field}' AS field, {field} AS field_value, count(*) AS abs_freq,
+       {_SHARE} AS freq_pct
 FROM {table} GROUP BY {field}"""
     for table, field in [
         ("stg_daily_prices", "symbol"),
@@ -81,7 +82,8 @@ CANDIDATE_KEY = f"""SELECT count(*) AS total_rows,
        (SELECT count(*) FROM ({DUPLICATE_KEYS})) AS duplicated_keys
 FROM stg_daily_prices"""
 
-COLUMN_UNIQUENESS = """SELECT count(*) AS overview_total, count(DISTINCT symbol) AS overview_distinct,
+COLUMN_UNIQUENESS = """
+SELECT count(*) AS overview_total, count(DISTINCT symbol) AS overview_distinct,
        (SELECT count(*) FROM stg_index_components) AS components_total,
        (SELECT count(DISTINCT symbol) FROM stg_index_components) AS components_distinct
 FROM stg_company_overview"""

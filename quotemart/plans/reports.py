@@ -1,4 +1,4 @@
-"""Analytical reports. ``data_dir`` is a loaded warehouse, or staged prices beside ``dim_company``."""
+"""Analytical reports, on a loaded warehouse or on staged prices beside a company dimension."""
 
 from __future__ import annotations
 
@@ -117,7 +117,7 @@ def volume_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sector_year_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean price, return and volatility of current companies by sector and year, with all totals."""
+    """Mean price, return and volatility of current companies by sector and year, with totals."""
     return rollups.sector_year_cube(current_quotes(spark, data_dir, RETURN, VOLATILITY))
 
 

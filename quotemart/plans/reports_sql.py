@@ -117,7 +117,8 @@ def _streaks(move: int, change_name: str) -> str:
     return f"""WITH {_RUNS}
 SELECT company_key, full_date AS start_date, symbol, end_date, last_nth - nth + 1 AS streak_days,
        close_price AS start_price, end_price, {change("end_price", "close_price")} AS {change_name}
-FROM steps JOIN runs USING (company_key, move, island) WHERE move = {move} AND last_nth - nth >= 2"""
+FROM steps JOIN runs USING (company_key, move, island)
+WHERE move = {move} AND last_nth - nth >= 2"""
 
 
 BULLISH_STREAKS = _streaks(1, "streak_gain_pct")

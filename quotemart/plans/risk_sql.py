@@ -31,7 +31,8 @@ TOP_CORRELATED_PEERS = f"""WITH {_RETURNS}, pairs AS (
     GROUP BY a.company_key, a.symbol, b.company_key, b.symbol HAVING count(*) >= 100
 )
 SELECT company_key,
-       row_number() OVER (PARTITION BY company_key ORDER BY correlation DESC, peer_key) AS peer_rank,
+       row_number() OVER (PARTITION BY company_key ORDER BY correlation DESC, peer_key)
+           AS peer_rank,
        symbol, peer_key, peer_symbol, common_days, correlation
 FROM pairs WHERE correlation IS NOT NULL QUALIFY peer_rank <= 5"""
 
@@ -43,7 +44,8 @@ CORRELATION_CLUSTERS = f"""WITH RECURSIVE {_PAIRS}, links AS MATERIALIZED (
     UNION
     SELECT symbol, target FROM reach JOIN links ON origin = reached
 )
-SELECT symbol, min(reached) AS cluster_symbol, count(*) AS cluster_size FROM reach GROUP BY symbol"""
+SELECT symbol, min(reached) AS cluster_symbol, count(*) AS cluster_size
+FROM reach GROUP BY symbol"""
 
 SECTOR_BETA = f"""WITH {_RETURNS}, paired AS (
     SELECT *, CAST(sum({units("r")}) OVER w AS DOUBLE) / (10000 * count(*) OVER w) AS market
@@ -51,7 +53,8 @@ SECTOR_BETA = f"""WITH {_RETURNS}, paired AS (
 )
 SELECT company_key, symbol, sector, count(*) AS days,
        CASE WHEN min(market) < max(market) THEN round(regr_slope(r, market), 4) + 0 END AS beta,
-       CASE WHEN min(market) < max(market) THEN round(regr_intercept(r, market), 4) + 0 END AS alpha,
+       CASE WHEN min(market) < max(market)
+            THEN round(regr_intercept(r, market), 4) + 0 END AS alpha,
        CASE WHEN min(market) < max(market) AND min(r) < max(r)
             THEN round(regr_r2(r, market), 4) END AS r_squared
 FROM paired GROUP BY company_key, symbol, sector HAVING count(*) >= 100"""

@@ -13,7 +13,8 @@ def units(value: str) -> str:
 def nearest(dividend: str, divisor: str) -> str:
     """Whole-number division, halves away from zero; null for a zero divisor."""
     top, bottom = f"CAST({dividend} AS HUGEINT)", f"nullif(CAST({divisor} AS HUGEINT), 0)"
-    return f"(sign({top}) * sign({bottom}) * ((2 * abs({top}) + abs({bottom})) // (2 * abs({bottom}))))"
+    size = f"(2 * abs({top}) + abs({bottom})) // (2 * abs({bottom}))"
+    return f"(sign({top}) * sign({bottom}) * ({size}))"
 
 
 def ratio(dividend: str, divisor: str, places: int) -> str:

@@ -1,4 +1,4 @@
-"""The streaming jobs, fed with a stored table in order of arrival. Each returns what it ends with."""
+"""The streaming jobs, fed with a stored table in order of arrival. Each returns its end state."""
 
 from __future__ import annotations
 

@@ -17,7 +17,7 @@ _EARLIER_ARRIVALS = (
     "PARTITION BY symbol ORDER BY row_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 )
 
-# A streamed SMA is fixed when its fact is inserted, so it is only certain if no earlier bar came later.
+# A streamed SMA is fixed on insertion, so it is only certain if no earlier bar arrived later.
 FACTS_WITH_ARRIVAL_ORDER = f"""WITH RECURSIVE {MEASURED}, flagged AS (
     SELECT *, row_id = max(row_id) OVER (PARTITION BY symbol ORDER BY trade_date ROWS 19 PRECEDING)
                AS arrived_in_order
@@ -37,7 +37,8 @@ STREAM_COMPANY_VERSIONS = f"""WITH in_time AS (
          OR sector <> lag(sector) OVER w OR industry IS DISTINCT FROM lag(industry) OVER w
 )
 SELECT row_id AS opened_by, symbol, company_name, sector, industry,
-       CASE WHEN row_number() OVER w = 1 THEN DATE '1900-01-01' ELSE snapshot_date END AS valid_from,
+       CASE WHEN row_number() OVER w = 1 THEN DATE '1900-01-01'
+            ELSE snapshot_date END AS valid_from,
        lead(snapshot_date - 1, 1, DATE '9999-12-31') OVER w AS valid_to,
        lead('N', 1, 'Y') OVER w AS is_current
 FROM changes WINDOW w AS (PARTITION BY symbol ORDER BY row_id)"""

@@ -72,7 +72,7 @@ def _versions_with_totals(warehouse: Store) -> DataFrame:
 
 
 def warehouse_rebuild(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
-    """Build the star schema from staging, starting empty, and return its facts with their symbols."""
+    """Build the star schema from staging, starting empty, and return its facts."""
     root = scratch_folder(spark, "warehouse")
     jobs.load_warehouse(spark, data_dir, root, run_date, rebuild=True)
     stored, versions = read_tables(spark, root, FACTS, DIM_COMPANY)
@@ -101,7 +101,7 @@ def warehouse_daily_run(spark: SparkSession, data_dir: str, run_date: date = RUN
 def sources_to_warehouse(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
 ) -> DataFrame:
-    """Run the whole chain from landed sources to a new warehouse, and sum up each company's facts."""
+    """Run the whole chain from landed sources to a new warehouse, and sum up facts per company."""
     layout = Layout.under(scratch_folder(spark, "chain"))
     restore_price_cache(read_table(spark, data_dir, PRICE_FILES), layout.cache)
     run_chain(spark, data_dir, layout, run_date, rebuild=True)
@@ -150,7 +150,7 @@ def conform_companies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def company_scd2_merge(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
-    """The company dimension after today's extract has closed changed versions and added new ones."""
+    """The company dimension after today's extract has ended changed versions and added new ones."""
     overviews, components, before = read_tables(
         spark, data_dir, STAGED_OVERVIEWS, STAGED_COMPONENTS, DIM_COMPANY
     )
@@ -169,7 +169,7 @@ def company_history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Return, moving average, volatility, traded value and range of every bar, with a company or not."""
+    """Return, moving average, volatility, value and range of every bar, with a company or not."""
     measured = with_bar_measures(with_indicators(read_bars(spark, data_dir)))
     return measured.select(*STORED_INDICATORS.columns, "traded_value", "intraday_range")
 

@@ -101,7 +101,8 @@ EMA_RESTATE = f"""WITH RECURSIVE {ALL_FACTS}, {smoothed()}
 SELECT date_key, company_key, close_price, ema_20 FROM smoothed"""
 
 DIM_DATE_EXTEND = f"""WITH days AS (
-    SELECT CAST(unnest(generate_series(min(trade_date), max(trade_date), INTERVAL 1 DAY)) AS DATE) AS d,
+    SELECT CAST(unnest(generate_series(min(trade_date), max(trade_date), INTERVAL 1 DAY)) AS DATE)
+               AS d,
            min(trade_date) FILTER ({EARLY}) AS early_from,
            max(trade_date) FILTER ({EARLY}) AS early_to
     FROM stg_daily_prices

@@ -5,6 +5,7 @@ from __future__ import annotations
 import sys
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -31,7 +32,10 @@ def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -
     Results come back in order. If an action fails, the others finish before its error is raised.
     """
     with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
     return [future.result() for future in running]
 
 

@@ -42,7 +42,8 @@ def parse_pages(pages: DataFrame) -> DataFrame:
         .when(F.exists("data_rows", lambda row: F.size(row) != len(CELLS)), "wrong_cell_count")
     )
     return (
-        pages.withColumn("table", F.regexp_substr(visible, F.lit(_element("table"))))
+        pages.repartition("page_id")
+        .withColumn("table", F.regexp_substr(visible, F.lit(_element("table"))))
         .withColumn("data_rows", F.filter(cells, lambda row: F.size(row) > 0))
         .select("page_id", "data_rows", reason.alias("reason"))
     )

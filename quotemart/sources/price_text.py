@@ -42,14 +42,19 @@ def _field(name: str) -> Column:
 
 
 def _parse_lines(texts: DataFrame, text: str, *kept: str) -> DataFrame:
-    """One row per non-blank line after the header. A bad number is null and rejects nothing."""
+    """One row per non-blank line after the header. A bad number is null and rejects nothing.
+
+    The ``kept`` columns identify a text. Texts compress so well that one input split can hold
+    minutes of parsing, and moving them costs little against that, so they are spread out first.
+    """
     lines = F.posexplode(F.split(text, r"\r?\n|\r\z")).alias("index", "line")
     typed = {field.name: _PARSERS[field.dataType](_field(field.name)) for field in LINE_SCHEMA}
     reason = F.when(F.size("fields") != len(LINE_SCHEMA), "wrong_field_count").when(
         F.col("trade_date").isNull(), "bad_date"
     )
     return (
-        texts.select(*kept, lines)
+        texts.repartition(*kept)
+        .select(*kept, lines)
         .where((F.col("index") > 0) & (F.col("line") != ""))
         .select(*kept, (F.col("index") + 1).alias("line_no"), "line")
         .withColumn("fields", F.split("line", ","))

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from uuid import uuid4
+
 from pyspark.sql import SparkSession
 
 
@@ -43,6 +47,27 @@ def make(spark: SparkSession, folder: str) -> None:
     system.mkdirs(location)
 
 
+def make_own(spark: SparkSession, parent: str, prefix: str) -> str:
+    """Create a subfolder with a random name, which Hadoop removes when the application ends."""
+    folder = f"{parent}/{prefix}-{uuid4().hex}"
+    system, location = _locate(spark, folder)
+    system.mkdirs(location)
+    system.deleteOnExit(location)
+    return folder
+
+
+@contextmanager
+def temporary(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new subfolder for the duration of a block."""
+    folder = make_own(spark, parent, "temporary")
+    try:
+        yield folder
+    finally:
+        system, location = _locate(spark, folder)
+        system.delete(location, True)
+        system.cancelDeleteOnExit(location)
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename ``source``, refusing to replace anything."""
     system, origin = _locate(spark, source)

@@ -3,14 +3,20 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from uuid import uuid4
 
-from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
+from quotemart.storage import folders
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def is_single_process(spark: SparkSession) -> bool:
     """Whether all tasks run inside this application's own JVM."""
@@ -28,22 +34,30 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 @cache
-def _application_folder(context: SparkContext, shared: str) -> str:
-    """Make this application's own subfolder, which Hadoop removes when the application ends."""
-    folder = f"{shared}/quotemart-{uuid4().hex}"
-    location = context._jvm.org.apache.hadoop.fs.Path(folder)
-    system = location.getFileSystem(context._jsc.hadoopConfiguration())
-    system.mkdirs(location)
-    system.deleteOnExit(location)
-    return folder
+def _application_folder(spark: SparkSession, shared: str) -> str:
+    return folders.make_own(spark, shared, "quotemart")
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path that all executors can reach and that lasts as long as the application."""
-    parent = _application_folder(spark.sparkContext, _shared_folder(spark))
+    """An unused path that all executors can reach.
+
+    It lasts as long as the enclosing :func:`scratch_scope`, or else as long as the application.
+    """
+    parent = _scope.get() or _application_folder(spark, _shared_folder(spark))
     return f"{parent}/{purpose}-{uuid4().hex[:12]}"
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables of a block when it ends, so that a stream doesn't pile them up."""
+    with folders.temporary(spark, _application_folder(spark, _shared_folder(spark))) as folder:
+        token = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(token)
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` now, once, into a scratch table and read them from there.
 

@@ -180,10 +180,15 @@ class Store:
         counts = Counter(map(_partition_of, self._parts_of(table)))
         return {partition for partition, count in counts.items() if count >= MAX_FOLDERS}
 
-    def _rewrite(self, table: Table, partitions: set[str], without: DataFrame | None = None) -> None:
+    def _rewrite(
+        self, table: Table, partitions: set[str], without: DataFrame | None = None
+    ) -> None:
+        """Write the partitions anew, each as one folder, leaving out the keys of ``without``."""
         if old := self._parts_in(table, partitions):
             rows = self._scan(table, old, table.schema)
-            new = self._write(table, rows if without is None else absent_from(rows, without, table.key))
+            if without is not None:
+                rows = absent_from(rows, without, table.key)
+            new = self._write(table, rows)
             self._parts[table.name] = [p for p in self._parts[table.name] if p not in old] + new
 
     def _write(self, table: Table, rows: DataFrame) -> list[str]:

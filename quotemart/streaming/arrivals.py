@@ -1,4 +1,4 @@
-"""What all streams share: reading an inbox, publishing each batch once, and replaying an archive."""
+"""What all streams share: reading an inbox, publishing each batch once, replaying an archive."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quotemart.schemas import Table
 from quotemart.storage import folders
-from quotemart.storage.scratch import scratch_folder
+from quotemart.storage.scratch import scratch_folder, scratch_scope
 from quotemart.storage.store import Store
 
 REPLAY_DELIVERIES = 3
@@ -57,7 +57,8 @@ def publish_batches(
             # A stream with state only saves it when its batch is computed.
             batch.write.format("noop").mode("append").save()
             return
-        merge(store, batch)
+        with scratch_scope(spark):
+            merge(store, batch)
         store.notes[name] = receipt
         store.publish()
 

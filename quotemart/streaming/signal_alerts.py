@@ -47,7 +47,7 @@ AVERAGES = Table(
 
 
 def _continued_series(prices: DataFrame, averages: DataFrame) -> DataFrame:
-    """Each arriving symbol's remembered closes, followed by its new bars, which have a ``row_id``."""
+    """Each arriving symbol's remembered closes, then its accepted bars, which have a ``row_id``."""
     later_dates = (
         Window.partitionBy("symbol")
         .orderBy(F.desc("trade_date"), F.asc_nulls_first("row_id"))
@@ -95,7 +95,8 @@ def raise_alerts(store: Store, prices: DataFrame) -> None:
         )
     )
     concurrently(
-        store.spark, [lambda: store.append(ALERTS, alerts), lambda: store.upsert(AVERAGES, averages)]
+        store.spark,
+        [lambda: store.append(ALERTS, alerts), lambda: store.upsert(AVERAGES, averages)],
     )
 
 

@@ -1,10 +1,13 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 
+from quotemart.plans.catalog import named_queries
 from quotemart.session import build_session
 from tests import odd_market
 from tests.support import write_tables
@@ -13,8 +16,6 @@ from tests.support import write_tables
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     logs = tmp_path_factory.mktemp("logs")
-    # Tiny inputs never repay the optimising compiler's work.
-    java_options = f"-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Dderby.system.home={logs}"
     session = build_session(
         "quotemart-tests",
         {
@@ -23,11 +24,14 @@ def spark(tmp_path_factory):
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.codegen.cache.maxEntries": "4000",
+            "spark.sql.ui.explainMode": "simple",
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": java_options,
+            "spark.driver.extraJavaOptions": f"-Dderby.system.home={logs}",
         },
     )
     session.sparkContext.setLogLevel("ERROR")
+    if not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
     return session
 
 
@@ -49,6 +53,33 @@ def empty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), dict.fromkeys(odd_market.TABLES, []))
 
 
+@pytest.fixture(params=["sample_dir", "odd_dir", "empty_dir"])
+def tables(request) -> str:
+    """Each folder of tables in turn."""
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="session")
+def query_runs(request, spark) -> dict[tuple[str, str], Future]:
+    """The queries of all selected tests, run side by side: on small tables each mostly waits."""
+    queries = named_queries()
+    tests = (item for item in request.session.items if "result" in item.fixturenames)
+    cases = [item.callspec.params for item in tests]
+    wanted = {(case["query"], request.getfixturevalue(case["tables"])) for case in cases}
+
+    def run(name: str, folder: str) -> pa.Table:
+        return queries[name](spark, folder).toArrow()
+
+    with ThreadPoolExecutor(5) as pool:
+        return {case: pool.submit(run, *case) for case in sorted(wanted, reverse=True)}
+
+
+@pytest.fixture
+def result(query_runs, query, tables) -> pa.Table:
+    """What the named ``query``, a parameter of the test, returns on ``tables``."""
+    return query_runs[query, tables].result()
+
+
 @pytest.fixture
 def settings(spark):
     """Change session settings for one test."""

@@ -104,7 +104,9 @@ def _versions() -> list[dict]:
         version(26, "FLAG", is_current="y"),
         version(27, "UPSIDE", valid_from=date(2026, 1, 1), valid_to=date(2025, 1, 1)),
         version(28, "RETIRED", valid_to=date(2025, 12, 1), is_current="N"),
-        version(29, "RETIRED", valid_from=date(2025, 3, 1), valid_to=date(2025, 3, 1), is_current="N"),
+        version(
+            29, "RETIRED", valid_from=date(2025, 3, 1), valid_to=date(2025, 3, 1), is_current="N"
+        ),
         version(30, "FLAT2", sector="Still"),
         version(-31, "WILD", sector="Wild"),
     ]

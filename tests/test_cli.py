@@ -24,7 +24,8 @@ def test_from_landed_sources_to_answers(spark, odd_dir, tmp_path, capsys):
 
 
 def test_a_stream_works_off_its_inbox_and_stops(spark, tmp_path):
-    inbox, output = write_tables(tmp_path / "in", {STAGED_PRICES: series(range(9))}), str(tmp_path / "out")
+    inbox = write_tables(tmp_path / "in", {STAGED_PRICES: series(range(9))})
+    output = str(tmp_path / "out")
     main(["stream", "weekly-bars", "--inbox", inbox, "--output", output, "--files-per-batch", "1"])
     assert Store(spark, output).read(WEEKLY_BARS).count() == 2
 

@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from quotemart.operators import correlation, pair_search
 from quotemart.operators.components import connected_components
-from quotemart.plans import risk, risk_sql
+from quotemart.plans import risk_sql
 from quotemart.sources.tables import current_quotes
 from tests.support import assert_same_rows, columns, rows_of, run_sql
 
 
 def market_of(spark, returns: np.ndarray):
-    """Quotes with a symbol for each row of ``returns``, on weekdays of one year; NaN is no quote."""
+    """Quotes on the weekdays of one year, a symbol per row of ``returns``; NaN is no quote."""
     rows, days = np.nonzero(~np.isnan(returns))
     weekdays = [date(2024, 1, 1) + timedelta(weeks=n // 5, days=n % 5) for n in range(260)]
     market = columns(
@@ -73,11 +73,10 @@ def test_components_of_a_long_chain_a_hub_and_loose_pairs(spark):
     )
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "odd_dir", "empty_dir"])
-def test_the_pair_search_misses_nothing_in_a_small_market(spark, request, tables):
-    folder = request.getfixturevalue(tables)
-    found = rows_of(risk.approx_correlated_pairs(spark, folder))
-    assert_same_rows(found, rows_of(run_sql(folder, risk_sql.STRONG_PAIRS_BY_YEAR)))
+@pytest.mark.parametrize("query", ["approx_correlated_pairs"])
+def test_the_pair_search_misses_nothing_in_a_small_market(result, tables):
+    found = rows_of(result)
+    assert_same_rows(found, rows_of(run_sql(tables, risk_sql.STRONG_PAIRS_BY_YEAR)))
 
 
 def test_hashing_finds_nine_in_ten_pairs_near_the_threshold_and_no_others(spark):

@@ -10,7 +10,7 @@ from pathlib import Path
 import pytest
 
 from quotemart.jobs import extraction
-from quotemart.plans import ingestion, ingestion_sql
+from quotemart.plans import ingestion_sql
 from quotemart.schemas import API_RESPONSES, INDEX_PAGES, PRICE_FILES, WATCHLIST, Table
 from quotemart.sources import exports
 from quotemart.sources.files import read_files, unpack_files
@@ -70,19 +70,17 @@ def exported_records(output: Store, export: exports.Export) -> list[tuple]:
     return in_order(records)
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "odd_dir", "empty_dir"])
-def test_index_members_equal_those_of_an_html_parser(spark, request, tables):
-    folder = request.getfixturevalue(tables)
-    assert rows_of(ingestion.extract_components(spark, folder)) == expected_members(folder)
+@pytest.mark.parametrize("query", ["extract_components"])
+def test_index_members_equal_those_of_an_html_parser(result, tables):
+    assert rows_of(result) == expected_members(tables)
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "odd_dir", "empty_dir"])
-def test_the_exports_hold_one_record_for_each_extracted_row(spark, request, tables):
-    folder = request.getfixturevalue(tables)
-    assert dict(ingestion.extract_all_sources(spark, folder).collect()) == {
-        "prices": run_sql(folder, ingestion_sql.EXTRACT_PRICES).num_rows,
-        "overviews": run_sql(folder, ingestion_sql.EXTRACT_OVERVIEWS).num_rows,
-        "components": len(expected_members(folder)),
+@pytest.mark.parametrize("query", ["extract_all_sources"])
+def test_the_exports_hold_one_record_for_each_extracted_row(result, tables):
+    assert dict(rows_of(result)) == {
+        "prices": run_sql(tables, ingestion_sql.EXTRACT_PRICES).num_rows,
+        "overviews": run_sql(tables, ingestion_sql.EXTRACT_OVERVIEWS).num_rows,
+        "components": len(expected_members(tables)),
     }
 
 
@@ -129,7 +127,8 @@ def test_the_cache_is_rewritten_newest_first_and_keeps_unwatched_files(two_runs)
 
 def test_awkward_text_survives_the_export(two_runs, odd_dir):
     companies = run_sql(odd_dir, ingestion_sql.EXTRACT_OVERVIEWS)
-    expected = ([value or "" for value in row] for row in rows_of(companies, *exports.OVERVIEWS.columns))
+    texts = rows_of(companies, *exports.OVERVIEWS.columns)
+    expected = ([value or "" for value in row] for row in texts)
     assert exported_records(two_runs[0][1], exports.OVERVIEWS) == in_order(expected)
 
 
@@ -141,13 +140,18 @@ def test_everything_unusable_is_set_aside_with_a_reason(two_runs):
 
     assert reasons(extraction.REJECTED_LINES) == {"bad_date": 4, "wrong_field_count": 2}
     assert reasons(extraction.REJECTED_DOWNLOADS) == {"bad_date": 2}
-    assert reasons(extraction.REJECTED_PAGES) == {"no_html": 1, "no_table": 2, "wrong_cell_count": 1}
+    assert reasons(extraction.REJECTED_PAGES) == {
+        "no_html": 1,
+        "no_table": 2,
+        "wrong_cell_count": 1,
+    }
     assert reasons(extraction.REJECTED_RESPONSES) == {
         "no_body": 1,
         "no_symbol": 3,
         "not_a_json_object": 9,
     }
-    assert rows_of(output.read(extraction.WITHOUT_PRICES)) == [("BLANK",), ("HEADER",), ("NOTHING",)]
+    without_prices = output.read(extraction.WITHOUT_PRICES)
+    assert rows_of(without_prices) == [("BLANK",), ("HEADER",), ("NOTHING",)]
     assert rows_of(output.read(extraction.WITHOUT_COMPANY)) == [("NOTHING",)]
 
 

@@ -75,7 +75,8 @@ def test_rounding_a_double_gives_no_negative_zero(spark):
     [
         (
             text.title_case,
-            {"CO-OP D'OR": "Co-Op D'Or", " 21ST éLAN_ТОРГ ": " 21st Élan_Торг ", "": "", None: None},
+            {"CO-OP D'OR": "Co-Op D'Or", " 21ST éLAN_ТОРГ ": " 21st Élan_Торг "}
+            | {"": "", None: None},
         ),
         (
             text.parse_date,
@@ -84,7 +85,8 @@ def test_rounding_a_double_gives_no_negative_zero(spark):
         ),
         (
             text.parse_double,
-            {"-.5e1": -5.0, "3.": 3.0} | dict.fromkeys(["12d", "NaN", "Infinity", "1e999", "", "."]),
+            {"-.5e1": -5.0, "3.": 3.0}
+            | dict.fromkeys(["12d", "NaN", "Infinity", "1e999", "", "."]),
         ),
         (
             text.parse_whole,

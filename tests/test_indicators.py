@@ -31,7 +31,8 @@ def test_the_first_complete_delivery_is_the_bar(spark):
 
 
 def test_warm_up_counts_bars_not_returns(spark):
-    rows = rows_of(quotes(spark, series(range(1, 22))), "full_date", "sma_20", "volatility_20", "ema_20")
+    rising = quotes(spark, series(range(1, 22)))
+    rows = rows_of(rising, "full_date", "sma_20", "volatility_20", "ema_20")
     assert [row[1:3] for row in rows] == [(None, None)] * 19 + [(10.5, 22.7452), (11.5, 22.3486)]
     assert [row[3] for row in rows[:3]] == [price(1), price(1.0952), price(1.2766)]
 
@@ -39,7 +40,8 @@ def test_warm_up_counts_bars_not_returns(spark):
 def test_zero_closes_leave_returns_out(spark):
     bars = frame(spark, STAGED_PRICES, series([0, 0, 0, 4, 5, 10]))
     measured = indicators.with_indicators(bars, length=3)
-    assert [row[1:] for row in rows_of(measured, "trade_date", "daily_return_pct", "volatility_3")] == [
+    rows = rows_of(measured, "trade_date", "daily_return_pct", "volatility_3")
+    assert [row[1:] for row in rows] == [
         *[(None, None)] * 4,
         (25.0, 0.0),
         (100.0, 53.033),

@@ -25,7 +25,9 @@ def lopsided(spark):
         spark,
         id=range(size),
         team=[dice.choice(["big"] * 8 + ["small", None]) for _ in range(size - 1)] + ["alone"],
-        value=[dice.choice([0, 0, 0, None, dice.randint(-9, 9), dice.random()]) for _ in range(size)],
+        value=[
+            dice.choice([0, 0, 0, None, dice.randint(-9, 9), dice.random()]) for _ in range(size)
+        ],
     )
 
 
@@ -85,7 +87,7 @@ def test_middle_values_equal_sorting(spark, size):
         "single": [-3] + [None] * (size - 1),
     }
     rows = columns(spark, **values).withColumn("unknown", F.lit(None).cast("long"))
-    known = {name: [value for value in column if value is not None] for name, column in values.items()}
+    known = {name: [x for x in column if x is not None] for name, column in values.items()}
     assert middle_values(rows) == {
         name: (statistics.median_low(column), statistics.median_high(column))
         for name, column in known.items()

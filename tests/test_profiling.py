@@ -6,7 +6,6 @@ import pytest
 
 from quotemart.jobs.profile import write_profile
 from quotemart.operators import constraints, profiling
-from quotemart.plans.profiling import approx_key_cardinality, approx_numeric_profile
 from quotemart.schemas import DIM_COMPANY, STAGED_PRICES, Table
 from quotemart.storage.store import Store
 from tests.support import columns, frame, rows_of, run_sql, series, stored_rows, version
@@ -37,7 +36,8 @@ def test_powers_of_ten_open_their_bins(spark):
 def test_return_bins_have_exact_edges(spark):
     closes = [89.9999, 90, 99.9999, 100, 101, 109.9999, 110]
     bars = frame(spark, STAGED_PRICES, [row for x in closes for row in series([100, x], str(x))])
-    assert rows_of(profiling.return_histogram(bars), "bin") == [(n,) for n in (0, 1, 10, 11, 12, 20, 21)]
+    bins = (0, 1, 10, 11, 12, 20, 21)
+    assert rows_of(profiling.return_histogram(bars)) == [(number, 1) for number in bins]
     assert rows_of(profiling.return_histogram(bars, 0, 10, 2)) == [(0, 3), (1, 2), (2, 1), (3, 1)]
 
 
@@ -57,14 +57,14 @@ def test_null_is_not_outside_a_domain(spark):
     assert rows_of(constraints.outside_domain(flags, "flag", constraints.FLAG_VALUES)) == [("y",)]
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "odd_dir", "empty_dir"])
-def test_approximate_percentiles_are_near_their_ranks(spark, request, tables):
-    folder = request.getfixturevalue(tables)
-    prices = stored_rows(folder, STAGED_PRICES)
-    estimates = rows_of(approx_numeric_profile(spark, folder))
+@pytest.mark.parametrize("query", ["approx_numeric_profile"])
+def test_approximate_percentiles_are_near_their_ranks(result, tables):
+    prices = stored_rows(tables, STAGED_PRICES)
+    estimates = rows_of(result)
     assert len(estimates) == 25
     for field, point, count, estimate in estimates:
-        values = sorted(float(row[field.lower()]) for row in prices if row[field.lower()] is not None)
+        column = (row[field.lower()] for row in prices)
+        values = sorted(float(value) for value in column if value is not None)
         assert count == len(values)
         if not values:
             assert estimate is None
@@ -75,17 +75,16 @@ def test_approximate_percentiles_are_near_their_ranks(spark, request, tables):
         assert first - slack <= count * point / 100 <= last + slack
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "odd_dir", "empty_dir"])
-def test_estimated_cardinalities_are_near_the_counts(spark, request, tables):
-    folder = request.getfixturevalue(tables)
+@pytest.mark.parametrize("query", ["approx_key_cardinality"])
+def test_estimated_cardinalities_are_near_the_counts(result, tables):
     exact = run_sql(
-        folder,
+        tables,
         """SELECT coalesce(CAST(year(trade_date) AS VARCHAR), '(ALL)'), count(*),
                   count(DISTINCT symbol), count(DISTINCT (symbol, trade_date))
            FROM stg_daily_prices WHERE symbol IS NOT NULL AND trade_date IS NOT NULL
            GROUP BY ROLLUP (year(trade_date)) HAVING count(*) > 0""",
     )
-    for estimated, counted in zip(rows_of(approx_key_cardinality(spark, folder)), rows_of(exact), strict=True):
+    for estimated, counted in zip(rows_of(result), rows_of(exact), strict=True):
         assert estimated[:2] == counted[:2]
         assert estimated[2:] == pytest.approx(counted[2:], rel=0.05, abs=2)
 

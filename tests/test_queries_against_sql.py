@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from concurrent.futures import Future, ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
@@ -10,36 +9,16 @@ import pytest
 from quotemart.plans.catalog import named_queries
 from tests.support import assert_same_rows, rows_of, run_sql
 
-QUERIES = named_queries()
 STATEMENTS = {
     name: statement
-    for name, query in QUERIES.items()
+    for name, query in named_queries().items()
     if (statement := getattr(import_module(f"{query.__module__}_sql"), name.upper(), None))
 }
 
 
-@pytest.fixture(scope="module")
-def results(request, spark) -> dict[tuple[str, str], Future]:
-    """The selected queries, run side by side: on small tables each one mostly waits."""
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
-
-    def run(name: str, folder: str):
-        return QUERIES[name](spark, folder).toArrow(), run_sql(folder, STATEMENTS[name])
-
-    with ThreadPoolExecutor(5) as pool:
-        return {
-            (case["name"], case["tables"]): pool.submit(
-                run, case["name"], request.getfixturevalue(case["tables"])
-            )
-            for case in cases
-        }
-
-
-@pytest.mark.parametrize("tables", ["sample_dir", "odd_dir", "empty_dir"])
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_statement(results, name, tables):
-    actual, expected = results[name, tables].result()
-    assert actual.column_names == expected.column_names
-    assert_same_rows(rows_of(actual), rows_of(expected))
-    if tables != "empty_dir":
-        assert actual.num_rows > 0
+@pytest.mark.parametrize("query", STATEMENTS)
+def test_query_matches_its_statement(result, query, tables, empty_dir):
+    expected = run_sql(tables, STATEMENTS[query])
+    assert result.column_names == expected.column_names
+    assert_same_rows(rows_of(result), rows_of(expected))
+    assert result.num_rows > 0 or tables == empty_dir

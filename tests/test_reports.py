@@ -34,7 +34,8 @@ def test_drawdown_keeps_every_tied_date(spark):
 def test_a_single_quote_has_no_spread_and_hits_both_extremes(spark):
     market = quotes(spark, series([1.005]))
     summary = timeseries.company_summary(market).first()
-    assert (summary.median_price, summary.price_std_dev, summary.avg_daily_return) == (1.01, 0, None)
+    assert (summary.median_price, summary.price_std_dev) == (1.01, 0)
+    assert summary.avg_daily_return is None
     hits = rows_of(timeseries.rolling_high_low(market), "hits_high", "hits_low")
     assert hits == [("HIGH_52W", "LOW_52W")]
 
@@ -61,7 +62,8 @@ def test_a_subtotal_is_no_mean_of_means(spark):
 def test_sector_ranking_by_the_busiest_day_or_by_all_days(spark, totals, value, share):
     bars = [row | {"volume": 10**9} for row in series([1, 3]) + series([0, 1], "ZERO")]
     ranking = sectors.sector_ranking(quotes(spark, bars), totals)
-    assert rows_of(ranking, "symbol", "sector_rank", "total_value_billions", "volume_share_pct") == [
+    shown = ("symbol", "sector_rank", "total_value_billions", "volume_share_pct")
+    assert rows_of(ranking, *shown) == [
         ("AAA", 2, value, share),
         ("ZERO", 1, 1.0, 100 - share),
     ]
@@ -75,7 +77,8 @@ def test_momentum_over_quotes_or_over_days(spark):
         (day(3), "AAA", 5.0, 1),
         (day(3), "BBB", -20.0, 2),
     ]
-    assert rows_of(sectors.sector_momentum_by_day(market, length=2)) == [("Energy", day(3), -7.5, 1)]
+    by_day = sectors.sector_momentum_by_day(market, length=2)
+    assert rows_of(by_day) == [("Energy", day(3), -7.5, 1)]
 
 
 @pytest.fixture(scope="module")
@@ -112,3 +115,9 @@ def test_written_reports_are_sorted_with_subtotals_last(written_reports):
     assert written_reports["volume_rollup"]["total_level"].to_pylist()[-4:] == [0, 1, 2, 3]
     coefficients = written_reports["return_correlation"]["correlation"].drop_null().to_pylist()
     assert coefficients == sorted(coefficients, key=abs, reverse=True)
+
+
+@pytest.mark.parametrize("query", ["analytics_report_suite"])
+@pytest.mark.parametrize("tables", ["odd_dir"], indirect=True)
+def test_the_suite_also_runs_straight_from_staging(result, written_reports):
+    assert dict(rows_of(result)) == {name: len(rows) for name, rows in written_reports.items()}

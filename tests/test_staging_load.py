@@ -25,11 +25,7 @@ from quotemart.sources.database import Database
 from quotemart.storage.store import Store
 from tests.support import in_order, rows_of, stored_rows
 
-LOADERS = {
-    exports.PRICES: ingestion.load_prices,
-    exports.OVERVIEWS: ingestion.load_overviews,
-    exports.COMPONENTS: ingestion.load_components,
-}
+LOADERS = {f"load_{export.kind}": export for export in exports.EXPORTS}
 
 
 def number(text: str, digits: int, places: int) -> Decimal | None:
@@ -71,18 +67,15 @@ def expected_load(folder: str, export: exports.Export) -> tuple[list[tuple], tup
     return in_order(loaded), (export.kind, len(files), len(loaded), rejected)
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "odd_dir", "empty_dir"])
-@pytest.mark.parametrize("export", exports.EXPORTS, ids=lambda export: export.kind)
-def test_loaded_rows(spark, request, export, tables):
-    folder = request.getfixturevalue(tables)
-    assert rows_of(LOADERS[export](spark, folder)) == expected_load(folder, export)[0]
+@pytest.mark.parametrize("query", LOADERS)
+def test_loaded_rows(result, query, tables):
+    assert rows_of(result) == expected_load(tables, LOADERS[query])[0]
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "odd_dir", "empty_dir"])
-def test_counts_of_a_load_from_a_folder(spark, request, tables):
-    folder = request.getfixturevalue(tables)
-    assert rows_of(ingestion.load_staging_tables(spark, folder)) == in_order(
-        expected_load(folder, export)[1] for export in exports.EXPORTS
+@pytest.mark.parametrize("query", ["load_staging_tables"])
+def test_counts_of_a_load_from_a_folder(result, tables):
+    assert rows_of(result) == in_order(
+        expected_load(tables, export)[1] for export in exports.EXPORTS
     )
 
 

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quotemart.schemas import INT, TEXT, Table, struct_of
+from quotemart.session import concurrently
 from quotemart.storage import scratch
 from quotemart.storage.store import Store
 from tests.support import columns, frame, rows_of
@@ -100,11 +101,25 @@ def test_an_unknown_table_without_a_schema_is_an_error(reopen):
 
 
 def test_scratch_tables_go_to_the_folder_that_the_session_names(spark):
-    shared = spark.conf.get(scratch.CHECKPOINT_SETTING)
+    shared = spark.conf.get(scratch.CHECKPOINT_SETTING, spark.sparkContext.getCheckpointDir())
     stored = scratch.materialize(columns(spark, x=[1]), "example")
     assert all(str(Path(shared.removeprefix("file:"))) in file for file in stored.inputFiles())
 
 
+def test_a_scope_removes_its_own_scratch_tables_only(spark):
+    def write() -> Path:
+        file = scratch.materialize(columns(spark, x=[1]), "example").inputFiles()[0]
+        return Path(file.removeprefix("file:"))
+
+    earlier = write()
+    with scratch.scratch_scope(spark):
+        inside = [write(), *concurrently(spark, [write])]
+        assert all(file.exists() for file in inside)
+    assert not any(file.exists() for file in inside)
+    assert earlier.exists()
+    assert write().exists()
+
+
 def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
     monkeypatch.setattr(scratch, "CHECKPOINT_SETTING", "spark.setting.that.is.unset")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)

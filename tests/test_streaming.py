@@ -6,7 +6,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from quotemart.jobs.warehouse import create_warehouse, load_warehouse
-from quotemart.plans import streams, streams_sql
+from quotemart.plans import streams_sql
 from quotemart.schemas import (
     DIM_COMPANY,
     DIM_DATE,
@@ -41,11 +41,10 @@ from tests.support import (
 )
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "odd_dir", "empty_dir"])
-def test_streamed_facts_equal_a_batch_load(spark, request, tables):
-    folder = request.getfixturevalue(tables)
-    streamed = rows_of(streams.stream_warehouse_load(spark, folder))
-    expected = rows_of(run_sql(folder, streams_sql.FACTS_WITH_ARRIVAL_ORDER))
+@pytest.mark.parametrize("query", ["stream_warehouse_load"])
+def test_streamed_facts_equal_a_batch_load(result, tables):
+    streamed = rows_of(result)
+    expected = rows_of(run_sql(tables, streams_sql.FACTS_WITH_ARRIVAL_ORDER))
     for fact, (*values, sma, arrived_in_order) in zip(streamed, expected, strict=True):
         assert fact[:-1] == tuple(values)
         assert fact[-1] == sma or not arrived_in_order
@@ -67,7 +66,7 @@ STREAMS = {
 
 
 @pytest.mark.parametrize("kind", STREAMS)
-def test_stops_before_and_after_publishing_lose_and_repeat_nothing(spark, tmp_path, monkeypatch, kind):
+def test_stops_around_publishing_lose_and_repeat_nothing(spark, tmp_path, monkeypatch, kind):
     stream, tables, sizes = STREAMS[kind]
     source, first, later = STAGED_PRICES, FIRST_PRICES, LATER_PRICES
     if stream is company_versions:
@@ -136,7 +135,11 @@ def test_late_days_find_their_place_in_a_stored_week(spark, tmp_path):
 
 def test_the_stream_takes_over_from_batch_loads(spark, tmp_path):
     history, root = series(range(10, 40)), str(tmp_path / "warehouse")
-    staging = {STAGED_PRICES: history[:25], STAGED_OVERVIEWS: [overview("AAA")], STAGED_COMPONENTS: []}
+    staging = {
+        STAGED_PRICES: history[:25],
+        STAGED_OVERVIEWS: [overview("AAA")],
+        STAGED_COMPONENTS: [],
+    }
     load_warehouse(spark, write_tables(tmp_path / "staging", staging), root, day(25))
     store = Store(spark, root)
     warehouse_load.merge_prices(store, frame(spark, STAGED_PRICES, history[23:]))

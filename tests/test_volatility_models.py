@@ -8,7 +8,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from quotemart.operators import volatility
-from quotemart.plans import risk
 from quotemart.plans.defaults import CUTOFF
 from quotemart.plans.risk_sql import QUARTERLY_MEAN_VOLATILITY, VOLATILITY_OUTCOMES
 from quotemart.schemas import STAGED_PRICES
@@ -28,11 +27,11 @@ def least_cost_of_three_centres(values: np.ndarray) -> float:
     return (cost(0, first) + cost(first, second) + cost(second, len(values))).min()
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "odd_dir"])
-def test_regimes_are_nearly_the_best_three_clusters(spark, request, tables):
-    folder = request.getfixturevalue(tables)
-    rows = rows_of(risk.volatility_regimes(spark, folder))
-    assert_same_rows([row[:4] for row in rows], rows_of(run_sql(folder, QUARTERLY_MEAN_VOLATILITY)))
+@pytest.mark.parametrize("query", ["volatility_regimes"])
+@pytest.mark.parametrize("tables", ["sample_dir", "odd_dir"], indirect=True)
+def test_regimes_are_nearly_the_best_three_clusters(result, tables):
+    rows = rows_of(result)
+    assert_same_rows([row[:4] for row in rows], rows_of(run_sql(tables, QUARTERLY_MEAN_VOLATILITY)))
 
     means, regimes, assigned = np.array([row[3:] for row in rows]).T
     levels, centres = np.log(means), np.unique(assigned)
@@ -62,14 +61,17 @@ def test_centres_do_not_depend_on_partitioning(spark):
     assert first == second
 
 
-def test_models_of_no_bars_give_no_rows(spark, empty_dir):
-    assert risk.volatility_regimes(spark, empty_dir).isEmpty()
-    assert risk.volatility_forecast(spark, empty_dir).isEmpty()
+@pytest.mark.parametrize("query", ["volatility_regimes", "volatility_forecast"])
+@pytest.mark.parametrize("tables", ["empty_dir"], indirect=True)
+def test_models_of_no_bars_give_no_rows(result):
+    assert result.num_rows == 0
 
 
-def test_the_forecast_beats_persistence_and_any_constant_on_held_out_bars(spark, sample_dir):
-    rows = rows_of(risk.volatility_forecast(spark, sample_dir))
-    assert_same_rows([row[:4] for row in rows], rows_of(run_sql(sample_dir, VOLATILITY_OUTCOMES)))
+@pytest.mark.parametrize("query", ["volatility_forecast"])
+@pytest.mark.parametrize("tables", ["sample_dir"], indirect=True)
+def test_the_forecast_beats_persistence_and_any_constant_on_held_out_bars(result, tables):
+    rows = rows_of(result)
+    assert_same_rows([row[:4] for row in rows], rows_of(run_sql(tables, VOLATILITY_OUTCOMES)))
     today, actual, forecast = np.log1p([row[2:] for row in rows]).T
     error = np.mean((forecast - actual) ** 2)
     assert len(rows) >= 5000

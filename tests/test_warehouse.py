@@ -128,12 +128,14 @@ def test_a_repair_restates_just_what_the_late_bar_made_stale(story):
 
 
 def test_a_rebuild_restarts_the_keys_and_takes_revised_values(story):
-    assert rows_of(story["rebuilt"].read(DIM_COMPANY), "company_key", "sector") == [(1, "Utilities")]
+    versions = story["rebuilt"].read(DIM_COMPANY)
+    assert rows_of(versions, "company_key", "sector") == [(1, "Utilities")]
     assert set(rows_of(story["rebuilt"].read(FACTS), "volume")) == {(999,)}
 
 
 def test_an_unsound_load_is_not_published(spark, tmp_path, monkeypatch):
-    staging, root = staged(tmp_path / "in", series([1, 2]), [overview("AAA")]), str(tmp_path / "out")
+    staging = staged(tmp_path / "in", series([1, 2]), [overview("AAA")])
+    root = str(tmp_path / "out")
     warehouse.load_warehouse(spark, staging, root, day(2))
     before = content(Store(spark, root))
     as_facts = facts.as_facts
