@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 
@@ -40,9 +41,6 @@ def _extract(spark: SparkSession, args: Arguments) -> None:
     """Turn landed sources into the three staging CSVs."""
     extraction.run_extraction(spark, args.landing, args.cache, args.exports)
     extraction.export_sizes(spark, args.exports).show()
-    published = Store(spark, args.exports)
-    for table in (extraction.WITHOUT_PRICES, extraction.WITHOUT_COMPANY):
-        print(f"{table.name}: {published.read(table).count()}")
 
 
 def _load_staging(spark: SparkSession, args: Arguments) -> None:
@@ -164,4 +162,6 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     args.run(build_session(), args)

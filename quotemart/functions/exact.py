@@ -16,6 +16,7 @@ from quotemart.schemas import PRICE
 
 TICK_PLACES = 4
 TICKS_PER_UNIT = 10**TICK_PLACES
+MILLION, BILLION = 10**6, 10**9
 
 # Doubles hold every whole number up to this one.
 _EXACT_DOUBLE_LIMIT = float(2**53)

@@ -7,10 +7,12 @@ caller. Whatever a step cannot use goes to a ``rejected_*`` or ``symbols_without
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemart.operators.merge import absent_from, first_per_key, stack
+from quotemart.operators.merge import absent_from, as_lookup, first_per_key, stack
 from quotemart.operators.profiling import orphan_keys
 from quotemart.schemas import (
     API_RESPONSES,
@@ -24,11 +26,13 @@ from quotemart.session import concurrently
 from quotemart.sources import exports, price_text
 from quotemart.sources.index_pages import index_members, parse_pages
 from quotemart.sources.overviews import OVERVIEW_SCHEMA, parse_overviews
-from quotemart.sources.price_text import accepted, rejected
+from quotemart.sources.rejects import accepted, rejected
 from quotemart.sources.tables import read_tables
 from quotemart.storage.scratch import materialize
 from quotemart.storage.store import Store, no_rows
 
+log = logging.getLogger(__name__)
+
 STORED_OVERVIEWS = Table("overviews_json")
 REJECTED_LINES = Table("rejected_lines")
 REJECTED_DOWNLOADS = Table("rejected_downloads")
@@ -40,6 +44,18 @@ WITHOUT_COMPANY = Table("symbols_without_company")
 VENDOR_BARS = Table("vendor_bars")
 
 
+def _watched(watchlist: DataFrame) -> DataFrame:
+    return as_lookup(watchlist.select("symbol").distinct())
+
+
+def _report_missing(output: Store, table: Table, watched: DataFrame, found: DataFrame) -> None:
+    """A watched symbol without data is an error, but not one that holds up all the others."""
+    missing = output.replace(table, orphan_keys(watched, found, "symbol")).count()
+    output.notes[table.name] = missing
+    if missing:
+        log.error("%d %s, listed in %s", missing, table.name.replace("_", " "), output.root)
+
+
 def cached_price_files(cache: Store) -> DataFrame:
     """The price cache, one row per file.
 
@@ -62,7 +78,7 @@ def extract_prices(
     watchlist: DataFrame, downloads: DataFrame, cache: Store, output: Store
 ) -> DataFrame:
     """Add downloads to the watched symbols' cache files, export their bars, and return those."""
-    watched = watchlist.select("symbol").distinct()
+    watched = _watched(watchlist)
     files = price_text.with_symbol(cached_price_files(cache))
     lines = price_text.parse_price_files(files.join(watched, "symbol", "left_semi"))
     fetched = price_text.normalize_bars(downloads.join(watched, "symbol", "left_semi"))
@@ -79,7 +95,7 @@ def extract_prices(
             lambda: exports.write_export(output, exports.PRICES, bars),
             lambda: output.replace(REJECTED_LINES, bad_lines),
             lambda: output.replace(REJECTED_DOWNLOADS, rejected(fetched)),
-            lambda: output.replace(WITHOUT_PRICES, orphan_keys(watched, bars, "symbol")),
+            lambda: _report_missing(output, WITHOUT_PRICES, watched, bars),
         ],
     )
     return bars
@@ -97,7 +113,7 @@ def extract_overviews(
 ) -> DataFrame:
     """Store each watched company's first good response for good, export them, and return them."""
     key = ["requested_symbol"]
-    watched = watchlist.select("symbol").distinct()
+    watched = _watched(watchlist)
     parsed = parse_overviews(responses.join(watched, "symbol", "left_semi"))
     first = first_per_key(accepted(parsed).drop("body"), key, "response_id")
     unseen = absent_from(first, stored_overviews(cache), key)
@@ -111,7 +127,7 @@ def extract_overviews(
         [
             lambda: exports.write_export(output, exports.OVERVIEWS, companies),
             lambda: output.replace(REJECTED_RESPONSES, bad_responses),
-            lambda: output.replace(WITHOUT_COMPANY, orphan_keys(watched, answered, "symbol")),
+            lambda: _report_missing(output, WITHOUT_COMPANY, watched, answered),
         ],
     )
     return companies

@@ -29,9 +29,9 @@ def missing_values(rows: DataFrame, required: Sequence[str]) -> DataFrame:
     return rows.where(~all_filled(required)).withColumn("column_name", _each_true(nulls))
 
 
-def outside_domain(rows: DataFrame, column: str, allowed: Sequence[object]) -> DataFrame:
-    """The rows whose ``column`` is neither null nor one of the allowed values."""
-    return rows.where(~F.col(column).isin(*allowed))
+def outside_domain(column: str, allowed: Sequence[object]) -> Column:
+    """Whether a column is neither null nor one of the allowed values."""
+    return ~F.col(column).isin(*allowed)
 
 
 def oversized_values(rows: DataFrame, limits: Mapping[str, int]) -> DataFrame:
@@ -83,30 +83,27 @@ def version_problems(companies: DataFrame) -> DataFrame:
     reduced to one row per symbol and start date, so the calendar bounds the window.
     """
     key, start, end = F.col("company_key"), F.col("valid_from"), F.col("valid_to")
-    symbols = companies.groupBy("symbol").agg(
-        F.count_if(is_current()).alias("current_versions"), F.max(key).alias("highest_key")
-    )
-    earlier = Window.partitionBy("symbol").orderBy(start).rowsBetween(Window.unboundedPreceding, -1)
-    starts = (
-        companies.where(start <= end)
-        .groupBy("symbol", "valid_from")
-        .agg(F.min(key).alias("first_key"), F.max(end).alias("longest_end"))
-        .withColumn("covered_until", F.max("longest_end").over(earlier))
+    is_upright, of_symbol = start <= end, Window.partitionBy("symbol")
+    earlier = of_symbol.orderBy(start).rowsBetween(Window.unboundedPreceding, -1)
+    starts = companies.groupBy("symbol", "valid_from").agg(
+        F.min(F.when(is_upright, key)).alias("first_key"),
+        F.max(F.max(F.when(is_upright, end))).over(earlier).alias("covered_until"),
+        F.sum(F.count_if(is_current())).over(of_symbol).alias("current_versions"),
+        F.max(F.max(key)).over(of_symbol).alias("highest_key"),
     )
     covered_until, comes_first = F.col("covered_until"), key == F.col("first_key")
     problems = {
         "missing_value": ~all_filled(DIM_COMPANY.required),
         "repeated_key": F.col("occurrences").isNotNull(),
-        "bad_flag": ~F.col("is_current").isin(*FLAG_VALUES),
+        "bad_flag": outside_domain("is_current", FLAG_VALUES),
         "inverted": end < start,
         "several_current": is_current() & (F.col("current_versions") > 1),
         "no_current": (F.col("current_versions") == 0) & (key == F.col("highest_key")),
-        "overlap": (start <= end) & (~comes_first | (start <= covered_until)),
-        "gap": (start <= end) & comes_first & (F.datediff(start, covered_until) > 1),
+        "overlap": is_upright & (~comes_first | (start <= covered_until)),
+        "gap": is_upright & comes_first & (F.datediff(start, covered_until) > 1),
     }
     return (
         companies.join(duplicate_keys(companies, DIM_COMPANY.key), "company_key", "left")
-        .join(symbols, "symbol", "left")
         .join(starts, ["symbol", "valid_from"], "left")
         .select(key, _each_true(problems).alias("problem"), "symbol")
     )

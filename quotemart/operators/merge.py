@@ -16,6 +16,15 @@ def join_on(left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "i
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def as_lookup(totals: DataFrame) -> DataFrame:
+    """Prepare an aggregate to be joined, on its own key, to rows in which one key may dominate.
+
+    Adaptive execution splits a hot key over many tasks only if both sides of the join come straight
+    from a shuffle, and an aggregate that is already partitioned by the key does not.
+    """
+    return totals.hint("rebalance")
+
+
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Column | str) -> DataFrame:
     """Of the rows that share a key, the one with the lowest ``order``, which must be unique.
 

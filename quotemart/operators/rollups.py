@@ -9,10 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotemart.functions.exact import mean_of_ticks, rounded_ratio, tick_sum, wide
-from quotemart.operators.timeseries import BILLION
+from quotemart.functions.exact import BILLION, MILLION, mean_of_ticks, rounded_ratio, tick_sum, wide
 
-MILLION = 10**6
 ALL = "(ALL)"
 
 

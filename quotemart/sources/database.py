@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quotemart.storage.scratch import is_single_process
 
-URL_SETTING = "spark.quotemart.jdbc.url"
+SETTINGS_PREFIX = "spark.quotemart.jdbc."
 INSERT_BATCH_ROWS = 500
 
 _EMBEDDED_URL = "jdbc:derby:memory:quotemart;create=true"
@@ -23,16 +23,22 @@ class Database:
     max_connections: int = 8
 
     @classmethod
-    def of_session(cls, spark: SparkSession) -> Database:
-        """The database that the session names.
+    def of_session(cls, spark: SparkSession, or_embedded: bool = False) -> Database:
+        """The database in the session's ``spark.quotemart.jdbc.url``, ``.user`` and so on.
 
-        For trial runs in local mode it defaults to an in-memory one inside Spark's own process,
-        which executors elsewhere could not reach.
+        For a trial run in local mode, ``or_embedded`` falls back on an in-memory database inside
+        Spark's own process. Executors elsewhere could not reach that.
         """
-        url = spark.conf.get(URL_SETTING, None)
-        if not url and not is_single_process(spark):
-            raise RuntimeError(f"set {URL_SETTING} to a database that every executor can reach")
-        return cls(url or _EMBEDDED_URL)
+        options = {
+            name.removeprefix(SETTINGS_PREFIX): value
+            for name, value in spark.conf.getAll.items()
+            if name.startswith(SETTINGS_PREFIX)
+        }
+        if "url" in options:
+            return cls(options.pop("url"), options)
+        if or_embedded and is_single_process(spark):
+            return cls(_EMBEDDED_URL)
+        raise RuntimeError(f"set {SETTINGS_PREFIX}url to a database that every executor can reach")
 
     def replace_table(self, name: str, rows: DataFrame) -> None:
         """Empty a table, or create it, and insert ``rows`` in batches over parallel connections.

@@ -20,6 +20,7 @@ from quotemart.functions.text import (
 from quotemart.operators.merge import first_per_key
 from quotemart.schemas import BAR_COLUMNS, BAR_KEY, DATE, DOUBLE, LONG, PRICE_COLUMNS, struct_of
 from quotemart.sources.files import read_files
+from quotemart.sources.rejects import accepted, rejected
 
 # The name of a cache file around its symbol, its header, and the fields of each later line.
 FILE_PREFIX, FILE_SUFFIX = "prices_", ".csv"
@@ -29,14 +30,6 @@ LINE_SCHEMA = struct_of(trade_date=DATE, **dict.fromkeys(PRICE_COLUMNS, DOUBLE),
 _PARSERS = {DATE: parse_date, DOUBLE: parse_double, LONG: parse_whole}
 
 
-def accepted(rows: DataFrame) -> DataFrame:
-    return rows.where(F.col("reason").isNull()).drop("reason")
-
-
-def rejected(rows: DataFrame) -> DataFrame:
-    return rows.where(F.col("reason").isNotNull())
-
-
 def _field(name: str) -> Column:
     return F.get("fields", LINE_SCHEMA.fieldNames().index(name))
 

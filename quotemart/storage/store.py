@@ -14,6 +14,7 @@ reader keeps the version it opened. One job at a time may write to a root.
 from __future__ import annotations
 
 import json
+import logging
 from collections import Counter
 from collections.abc import Collection
 from typing import Any
@@ -28,6 +29,9 @@ from quotemart.schemas import Table
 from quotemart.storage import folders
 from quotemart.storage.scratch import scratch_folder
 
+log = logging.getLogger(__name__)
+
+# A partition that has gathered this many folders is merged into one by the next write.
 MAX_FOLDERS = 30
 
 
@@ -145,6 +149,7 @@ class Store:
         folders.move(self.spark, draft, self._version_file(self.next_version))
         self.version += 1
         self._published = dict(self._parts)
+        log.info("published version %d of %s", self.version, self.root)
 
     def unused_folders(self) -> list[str]:
         """Folders of earlier versions and stopped runs, for a retention policy to act on."""

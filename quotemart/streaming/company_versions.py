@@ -34,24 +34,29 @@ COMPANY_VERSIONS = Table(
 
 CHUNK_IDS = 2**16
 
+_STREAM = "companies"
+
 
 def _not_overtaken(rows: DataFrame, current: DataFrame) -> DataFrame:
-    """The rows that did not arrive after a later-dated row of their symbol."""
-    later_dates = (
-        Window.partitionBy("symbol")
-        .orderBy(F.desc("snapshot_date"))
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
+    """The rows that did not arrive after a later-dated row of their symbol.
+
+    Each is ``confirmed_on`` its symbol's newest date.
+    """
     day, overtaken_by = F.col("snapshot_date"), F.col("overtaken_by")
+    newest_first = Window.partitionBy("symbol").orderBy(day.desc())
+    later_dates = newest_first.rowsBetween(Window.unboundedPreceding, -1)
     open_dates = (
         rows.groupBy("symbol", day)
-        .agg(F.min("row_id").alias("first_row"))
-        .select("symbol", day, F.min("first_row").over(later_dates).alias("overtaken_by"))
-        .join(current.select("symbol", "confirmed_on"), "symbol", "left")
-        .where(day >= F.coalesce("confirmed_on", day))
+        .agg(
+            F.min(F.min("row_id")).over(later_dates).alias("overtaken_by"),
+            F.first(day).over(newest_first).alias("confirmed_on"),
+        )
+        .join(current.select("symbol", F.col("confirmed_on").alias("seen")), "symbol", "left")
+        .where(day >= F.coalesce("seen", day))
     )
     in_time = overtaken_by.isNull() | (F.col("row_id") < overtaken_by)
-    return rows.join(open_dates, ["symbol", "snapshot_date"]).where(in_time).select(*rows.columns)
+    dated = rows.join(open_dates, ["symbol", "snapshot_date"])
+    return dated.where(in_time).select(*rows.columns, "confirmed_on")
 
 
 def _changes(states: DataFrame, chunk_ids: int) -> DataFrame:
@@ -74,7 +79,7 @@ def _changes(states: DataFrame, chunk_ids: int) -> DataFrame:
 
     newest_first = Window.partitionBy("symbol").orderBy(F.desc("company_key"))
     previous = F.col("previous")
-    first_ever = previous.isNull() & F.col("confirmed_on").isNull()
+    first_ever = previous.isNull() & ~F.col("is_stored")
     continues = opens_chunk & attributes.eqNullSafe(previous)
     change_date = F.when(continues, F.col("next_start")).otherwise(start)
     later_rows = newest_first.rowsBetween(Window.unboundedPreceding, -1)
@@ -94,20 +99,19 @@ def merge_extracts(store: Store, extracts: DataFrame, chunk_ids: int = CHUNK_IDS
     current = store.read(COMPANY_VERSIONS).where(is_current())
     rows = _not_overtaken(standardized(extracts.where(is_usable())), current)
     rows = materialize(rows, "extracts")
-    newest = rows.groupBy("symbol").agg(F.max("snapshot_date").alias("newest"))
-    arrived = rows.withColumnsRenamed({"row_id": "company_key", "snapshot_date": "valid_from"})
-    states = stack([current.join(newest, "symbol", "left_semi"), arrived])
-    next_start = F.col("next_start")
-    versions = (
-        _changes(states, chunk_ids)
-        .join(newest, "symbol")
-        .withColumns(validity_until(next_start))
-        .withColumn("confirmed_on", F.when(next_start.isNull(), F.col("newest")))
+    confirmed = current.drop("confirmed_on").join(
+        rows.select("symbol", "confirmed_on").distinct(), "symbol"
     )
+    arrived = rows.withColumnsRenamed({"row_id": "company_key", "snapshot_date": "valid_from"})
+    states = stack([confirmed, arrived]).withColumn("is_stored", F.col("is_current").isNotNull())
+    versions = _changes(states, chunk_ids).withColumns(validity_until(F.col("next_start")))
     store.upsert(COMPANY_VERSIONS, versions)
 
 
 def start(spark: SparkSession, inbox: Inbox, root: str) -> StreamingQuery:
-    """Maintain the dimension at ``root`` from arriving company extracts."""
+    """Maintain the dimension at ``root``, which only this stream may have written."""
+    store = Store(spark, root)
+    if store.paths(COMPANY_VERSIONS) and _STREAM not in store.notes:
+        raise ValueError(f"{root} has company keys from a batch load, which row ids could repeat")
     extracts = inbox.rows(spark, OVERVIEW_SNAPSHOTS)
-    return publish_batches(extracts, inbox, root, "companies", merge_extracts)
+    return publish_batches(extracts, inbox, root, _STREAM, merge_extracts)

@@ -153,6 +153,7 @@ def test_everything_unusable_is_set_aside_with_a_reason(two_runs):
     without_prices = output.read(extraction.WITHOUT_PRICES)
     assert rows_of(without_prices) == [("BLANK",), ("HEADER",), ("NOTHING",)]
     assert rows_of(output.read(extraction.WITHOUT_COMPANY)) == [("NOTHING",)]
+    assert output.notes == {"symbols_without_prices": 3, "symbols_without_company": 1}
 
 
 def test_a_stored_company_is_never_refreshed(spark, two_runs, tmp_path):

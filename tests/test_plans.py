@@ -5,9 +5,11 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from quotemart.jobs.warehouse import load_warehouse
 from quotemart.operators.indicators import INDICATORS
+from quotemart.operators.merge import as_lookup
 from quotemart.plans import reports
 from quotemart.plans.catalog import named_queries
 from quotemart.plans.defaults import RUN_DATE
@@ -72,6 +74,16 @@ def test_prices_are_reduced_first_and_then_shuffled_once(spark, odd_dir, setting
     assert plan.count("Exchange") == of_repeats + of_bars + of_companies
 
 
+def test_a_hot_key_is_split_when_it_is_joined_to_its_own_total(spark, settings, plan_of):
+    settings("spark.sql.autoBroadcastJoinThreshold", -1)
+    settings("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    settings("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    rows = spark.range(0, 40_000, 1, 8).withColumn("key", F.expr("if(id % 9 > 0, -1, id)"))
+    joined = rows.join(as_lookup(rows.groupBy("key").count()), "key")
+    assert joined.toArrow().num_rows == 40_000
+    assert "skew=true" in plan_of(joined)
+
+
 def test_unused_indicators_and_columns_drop_out(spark, odd_dir, plan_of):
     plan = plan_of(reports.monthly_rollup(spark, odd_dir), "formatted")
     assert not re.search("Window|source_name|company_name", plan)

@@ -54,7 +54,8 @@ def test_the_dimension_audit_also_finds_repeated_keys_and_missing_values(spark):
 
 def test_null_is_not_outside_a_domain(spark):
     flags = columns(spark, flag=["Y", "N", "y", None])
-    assert rows_of(constraints.outside_domain(flags, "flag", constraints.FLAG_VALUES)) == [("y",)]
+    is_bad = constraints.outside_domain("flag", constraints.FLAG_VALUES)
+    assert rows_of(flags.where(is_bad)) == [("y",)]
 
 
 @pytest.mark.parametrize("query", ["approx_numeric_profile"])

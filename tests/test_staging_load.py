@@ -151,5 +151,16 @@ def test_database_tables_are_replaced_or_skipped(spark, sample_dir, odd_dir, emp
             expected_load(folder, export)[1] for export in exports.EXPORTS
         )
     for export in exports.EXPORTS:
-        stored = Database.of_session(spark).read_table(spark, export.table.name)
+        stored = Database.of_session(spark, or_embedded=True).read_table(spark, export.table.name)
         assert rows_of(stored) == in_order(row[1:] for row in expected_load(odd_dir, export)[0])
+
+
+def test_the_database_comes_from_the_session(spark):
+    session = spark.newSession()
+    with pytest.raises(RuntimeError, match="jdbc.url"):
+        Database.of_session(session)
+    # The address and the account are made up for the test.
+    session.conf.set("spark.quotemart.jdbc.url", "jdbc:postgresql://db.example/mart")
+    session.conf.set("spark.quotemart.jdbc.user", "loader")
+    expected = Database("jdbc:postgresql://db.example/mart", {"user": "loader"})
+    assert Database.of_session(session, or_embedded=True) == expected

@@ -124,6 +124,12 @@ def test_versions_do_not_depend_on_chunks(spark, odd_dir, tmp_path, chunk_ids):
     assert rows_of(stored, *expected.column_names) == rows_of(expected)
 
 
+def test_the_company_stream_refuses_a_dimension_with_other_keys(spark, tmp_path):
+    create_warehouse(spark, str(tmp_path), frame(spark, DIM_COMPANY, [version(1, "AAA")]))
+    with pytest.raises(ValueError, match="batch load"):
+        company_versions.start(spark, Inbox(str(tmp_path / "inbox")), str(tmp_path))
+
+
 def test_late_days_find_their_place_in_a_stored_week(spark, tmp_path):
     store = Store(spark, str(tmp_path))
     for closes in ({3: 30}, {1: 10, 3: 99}, {7: 70}, {2: 5}):
