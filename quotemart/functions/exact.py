@@ -60,12 +60,16 @@ def nearest_quotient(dividend: Column, divisor: Column | int) -> Column:
     return halves - quotient(halves, 2)
 
 
-def rounded_ratio(dividend: Column, divisor: Column | int, places: int) -> Column:
-    """The ratio of two integers or decimals of any size, rounded to ``places``, as a double."""
-    scale = 10**places
+def _power_of_ten(exponent: Column | int) -> Column | int:
+    return 10**exponent if isinstance(exponent, int) else (10**exponent).cast("long")
+
+
+def rounded_ratio(dividend: Column, divisor: Column | int, places: Column | int) -> Column:
+    """The ratio of two integers or decimals, rounded to at most 6 ``places``, as a double."""
+    scale = F.lit(_power_of_ten(places))
     estimate = F.try_divide(dividend.cast("double"), F.lit(divisor).cast("double"))
-    has_such_places = F.abs(estimate) < _EXACT_DOUBLE_LIMIT / scale
-    scaled = F.when(has_such_places, dividend * F.lit(Decimal(scale)))
+    has_such_places = F.abs(estimate) * scale < _EXACT_DOUBLE_LIMIT
+    scaled = F.when(has_such_places, dividend * scale.cast("decimal(7,0)"))
     return F.coalesce(nearest_quotient(scaled, divisor) / scale, estimate)
 
 
@@ -100,9 +104,9 @@ def sample_deviation(value: Column | str) -> Column:
     return F.when(F.count(value) == 1, 0.0).otherwise(F.stddev_samp(value))
 
 
-def round_double(value: Column, places: int) -> Column:
+def round_double(value: Column, places: Column | int) -> Column:
     """Round a statistic that has no exact form. Unlike ``round`` it builds no decimal per row."""
-    scale = 10**places
+    scale = _power_of_ten(places)
     shifted = F.abs(value) * scale + 0.5
     # Adding zero turns a negative zero into a plain one.
     return F.signum(value) * (shifted - shifted % 1) / scale + 0.0

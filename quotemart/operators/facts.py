@@ -23,13 +23,12 @@ from quotemart.operators.indicators import (
     with_ema,
     with_indicators,
 )
-from quotemart.operators.merge import absent_from, side_by_side
-from quotemart.schemas import BAR_KEY, FACTS
+from quotemart.operators.merge import absent_from, side_by_side, stack
+from quotemart.schemas import BAR_KEY, FACTS, PRICE
 
 # A company key implies its symbol. Naming both lets a window reuse a shuffle by symbol.
 VERSION = ("symbol", "company_key")
 
-_EMA_COLUMNS = (EMA, UNROUNDED_EMA)
 # The same average differs by about this much, relatively, when it is resumed at another fact.
 _FLOAT_NOISE = 1e-14
 
@@ -66,35 +65,29 @@ def derive_quotes(
 def as_facts(quotes: DataFrame, load_no: int) -> DataFrame:
     """Quotes as rows of the fact table. If they have no EMA yet, it is null."""
     if EMA not in quotes.columns:
-        blanks = {name: F.lit(None).cast(FACTS.schema[name].dataType) for name in _EMA_COLUMNS}
+        blanks = {EMA: F.lit(None).cast(PRICE), UNROUNDED_EMA: F.lit(None).cast("double")}
         quotes = quotes.withColumns(blanks)
     return quotes.withColumn("load_no", F.lit(load_no)).select(*FACTS.columns)
 
 
-def ema_corrections(facts: DataFrame, anchors: DataFrame | None = None) -> DataFrame:
+def ema_corrections(facts: DataFrame, seed: Column | None = None) -> DataFrame:
     """The facts whose EMA is missing or wrong, with the right one.
 
-    ``facts`` holds all facts of a version, or all after its *anchor*, a fact whose EMA is right.
+    ``facts`` holds all facts of a version, or all from one whose EMA is known as its ``seed``.
     """
-    rows = facts.withColumn("_seed", F.lit(None).cast("double"))
-    if anchors is not None:
-        rows = rows.unionByName(anchors.withColumn("_seed", F.col(UNROUNDED_EMA)))
-    rows = rows.withColumns({f"_old_{name}": F.col(name) for name in _EMA_COLUMNS})
-    restated = with_ema(rows, ["company_key"], "date_key", seed=F.col("_seed"))
-    drift = F.abs(F.col(UNROUNDED_EMA) - F.col(f"_old_{UNROUNDED_EMA}"))
+    old = {"_old": F.col(EMA), "_old_unrounded": F.col(UNROUNDED_EMA)}
+    restated = with_ema(facts.withColumns(old), ["company_key"], "date_key", seed=seed)
+    drift = F.abs(F.col(UNROUNDED_EMA) - F.col("_old_unrounded"))
     moved = drift > _FLOAT_NOISE * (1 + F.abs(UNROUNDED_EMA))
-    differs = ~F.col(EMA).eqNullSafe(F.col(f"_old_{EMA}"))
-    return restated.where(moved | differs).select(*facts.columns)
+    return restated.where(moved | ~F.col(EMA).eqNullSafe(F.col("_old"))).select(*FACTS.columns)
 
 
-def fact_changes(
-    stored: DataFrame, incoming: DataFrame, anchors: DataFrame | None = None
-) -> DataFrame:
+def fact_changes(stored: DataFrame, incoming: DataFrame, seed: Column | None = None) -> DataFrame:
     """What a load writes: its unseen facts, and stored ones whose EMA a late bar has moved.
 
     ``incoming`` facts have no EMA yet. No other value of a stored fact is ever corrected.
     """
-    return ema_corrections(stored.unionByName(absent_from(incoming, stored, FACTS.key)), anchors)
+    return ema_corrections(stack([stored, absent_from(incoming, stored, FACTS.key)]), seed)
 
 
 def unused_prices(prices: DataFrame, companies: DataFrame) -> DataFrame:

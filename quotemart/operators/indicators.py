@@ -88,17 +88,19 @@ def with_bar_measures(bars: DataFrame) -> DataFrame:
     )
 
 
-def with_exponential_mean(
+def with_ema(
     rows: DataFrame,
     series: Sequence[str],
     order: str,
-    value: Column,
-    name: str,
     span: int = MONTH_BARS,
+    seed: Column | None = None,
 ) -> DataFrame:
-    """Add the unrounded mean ``e[1] = x[1]``, ``e[t] = a*x[t] + (1-a)*e[t-1]``, ``a = 2/(span+1)``.
+    """Set ``ema_unrounded``, the exponential mean of the closes, and ``ema_<span>``, to 4 places.
 
-    Unrolled, the recurrence is a running sum of values divided by ``(1-a)**t``, multiplied by
+    On a series' first row the mean is its ``seed``, if it has one, or else its close. From there
+    ``e[t] = a * close[t] + (1 - a) * e[t-1]``, with ``a = 2 / (span + 1)``.
+
+    Unrolled, the recurrence is a running sum of closes divided by ``(1-a)**t``, multiplied by
     ``(1-a)**t`` again. That power would leave the range of a double in a long series, so it starts
     again in each block of rows, and a block adds the decayed end of the block before it. Anything
     older has shrunk by ``exp(-400)``, far below the last bit that the recurrence itself keeps.
@@ -109,10 +111,10 @@ def with_exponential_mean(
     decay = 1 - weight
     block_rows = int(_BLOCK_LOG_RANGE / -math.log(decay))
     index, faded, own = F.col("_index"), F.col("_faded"), F.col("_own")
-    step = index % block_rows
+    step, close = index % block_rows, F.col("close_price").cast("double")
 
     in_block = Window.partitionBy(*series, "_block").orderBy(order)
-    term = value.cast("double") * F.when(index == 0, 1.0).otherwise(weight) / faded
+    term = F.when(index == 0, F.coalesce(F.lit(seed), close)).otherwise(close * weight) / faded
     block_sum = F.sum(term).over(in_block.rowsBetween(Window.unboundedPreceding, 0))
 
     across_blocks = Window.partitionBy(*series).orderBy("_block", order)
@@ -124,27 +126,12 @@ def with_exponential_mean(
         rows.withColumn("_index", numbered - 1)
         .withColumns({"_block": quotient(index, block_rows), "_faded": F.pow(F.lit(decay), step)})
         .withColumn("_own", block_sum * faded)
-        .withColumn(name, own + F.coalesce(carried, F.lit(0.0)) * faded * decay)
+        .withColumn(UNROUNDED_EMA, own + F.coalesce(carried, F.lit(0.0)) * faded * decay)
+        .withColumn(f"ema_{span}", price_of(ticks(UNROUNDED_EMA)))
         .drop("_index", "_block", "_faded", "_own")
     )
 
 
-def with_ema(
-    rows: DataFrame,
-    series: Sequence[str],
-    order: str,
-    span: int = MONTH_BARS,
-    seed: Column | None = None,
-) -> DataFrame:
-    """Set ``ema_<span>``, the exponential mean of the series' closes, and ``ema_unrounded``.
-
-    A series whose first row has a ``seed`` carries on from that mean instead of its close.
-    """
-    value = F.coalesce(F.lit(seed), F.col("close_price").cast("double"))
-    averaged = with_exponential_mean(rows, series, order, value, UNROUNDED_EMA, span)
-    return averaged.withColumn(f"ema_{span}", price_of(ticks(UNROUNDED_EMA)))
-
-
 def with_rolling_extremes(
     rows: DataFrame, series: WindowSpec, length: int = YEAR_BARS
 ) -> DataFrame:

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from quotemart.functions.exact import quotient
 
+Ranges = Mapping[str, tuple[int, int]]
+
 _BIN_BITS = 16
 
 
@@ -26,7 +28,7 @@ def _binned(name: str, low: int, high: int) -> Column:
     return F.struct(number.alias("bin"), value.alias("value"))
 
 
-def _middle_bins(rows: DataFrame, ranges: Mapping[str, tuple[int, int]]) -> DataFrame:
+def _middle_bins(rows: DataFrame, ranges: Ranges) -> DataFrame:
     """Per column, by its ``place`` in ``ranges``: the one or two ``bins`` that hold its middle."""
     binned = F.array(*(_binned(name, *bounds) for name, bounds in ranges.items()))
     size, through, total = F.col("size"), F.col("through"), F.col("total")
@@ -45,13 +47,11 @@ def _middle_bins(rows: DataFrame, ranges: Mapping[str, tuple[int, int]]) -> Data
     )
 
 
-def middle_values(rows: DataFrame) -> dict[str, tuple[int, int]]:
-    """The two middle non-null values of each whole-number column that has any.
+def middle_values(rows: DataFrame, ranges: Ranges) -> Ranges:
+    """The two middle non-null values of whole-number columns, given their extremes by name.
 
-    Their mean is the median. For an odd count they are the same value.
+    The mean of the two is the median. For an odd count they are the same value.
     """
-    extremes = rows.agg(*(F.array(F.min(name), F.max(name)) for name in rows.columns)).first()
-    ranges = {name: bounds for name, bounds in zip(rows.columns, extremes) if None not in bounds}
     middles = {}
     while ranges:
         names, found = list(ranges), _middle_bins(rows, ranges).collect()

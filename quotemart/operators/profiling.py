@@ -5,8 +5,8 @@ Every row counts, repeated and incomplete ones too, and text is compared exactly
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
-from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +27,7 @@ from quotemart.operators.medians import middle_values
 from quotemart.operators.merge import all_filled
 from quotemart.operators.rollups import ALL, is_total
 from quotemart.schemas import PRICE
+from quotemart.storage.scratch import materialize
 
 PERCENT_POINTS = (1, 25, 50, 75, 99)
 
@@ -63,32 +64,51 @@ def joined_frequencies(rows: DataFrame, lookup: DataFrame, on: str, field: str)
     return groups.withColumn("pct", percent_share(F.col("pairs"), total))
 
 
+def _field_totals(rows: DataFrame) -> DataFrame:
+    """Extremes, sum, deviation and counts of each whole-number column, from one pass."""
+    totals = (
+        F.struct(
+            F.lit(name).alias("field"),
+            F.min(name).alias("low"),
+            F.max(name).alias("high"),
+            F.sum(wide(name)).alias("total"),
+            sample_deviation(name).alias("deviation"),
+            F.count(name).alias("filled"),
+        )
+        for name in rows.columns
+    )
+    one_row = rows.agg(F.array(*totals).alias("fields"), F.count("*").alias("n"))
+    return one_row.select(F.inline("fields"), "n")
+
+
 def numeric_profile(rows: DataFrame, places: Mapping[str, int]) -> DataFrame:
     """Exact range, mean, median, deviation and null count of price and whole-number fields.
 
     ``places`` says for each field how far its mean, median and deviation are rounded.
     """
-    is_price = {name: rows.schema[name].dataType == PRICE for name in places}
-    whole = {name: ticks(name) if is_price[name] else F.col(name).cast("long") for name in places}
-    middles = middle_values(rows.select(*(value.alias(name) for name, value in whole.items())))
-
-    def statistics(name: str, digits: int) -> Column:
-        both_middles = F.lit(Decimal(sum(middles[name])) if name in middles else None)
-        unit = TICKS_PER_UNIT if is_price[name] else 1
-        total = F.sum(wide(whole[name]))
-        return F.struct(
-            F.lit(name.upper()).alias("field"),
-            F.min(name).cast("double").alias("minimum"),
-            F.max(name).cast("double").alias("maximum"),
-            rounded_ratio(total, F.count(name) * unit, digits).alias("average"),
-            rounded_ratio(both_middles.cast("decimal(20,0)"), 2 * unit, digits).alias("median"),
-            round_double(sample_deviation(name), digits).alias("std_dev"),
-            F.count("*").alias("n"),
-            F.count_if(F.col(name).isNull()).alias("null_count"),
-        )
-
-    fields = F.array(*(statistics(name, digits) for name, digits in places.items()))
-    return rows.agg(fields.alias("fields")).select(F.inline("fields"))
+    prices = [name for name in places if rows.schema[name].dataType == PRICE]
+    counted = {name: ticks(name) if name in prices else F.col(name).cast("long") for name in places}
+    whole = rows.withColumns(counted).select(*places)
+    totals = materialize(_field_totals(whole), "field-totals")
+    ranges = {row.field: (row.low, row.high) for row in totals.collect() if row.filled}
+    middles = middle_values(whole, ranges)
+
+    def of_field(values: Mapping[str, object], kind: str) -> Column:
+        return F.from_json(F.lit(json.dumps(values)), f"map<string, {kind}>")[F.col("field")]
+
+    unit = F.when(F.col("field").isin(prices), TICKS_PER_UNIT).otherwise(1)
+    digits = of_field(places, "int")
+    both_middles = of_field({name: sum(pair) for name, pair in middles.items()}, "decimal(20,0)")
+    return totals.select(
+        F.upper("field").alias("field"),
+        (F.col("low") / unit).alias("minimum"),
+        (F.col("high") / unit).alias("maximum"),
+        rounded_ratio(F.col("total"), F.col("filled") * unit, digits).alias("average"),
+        rounded_ratio(both_middles, unit * 2, digits).alias("median"),
+        round_double(F.col("deviation") / unit, digits).alias("std_dev"),
+        "n",
+        (F.col("n") - F.col("filled")).alias("null_count"),
+    )
 
 
 def approx_numeric_profile(

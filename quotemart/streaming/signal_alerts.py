@@ -1,9 +1,9 @@
 """Alerts for golden crosses, death crosses and gap-ups, raised as bars arrive.
 
 An alert is never taken back, so a symbol's series only grows at its end: a bar that is not newer
-than all before it is ignored. Between batches each symbol is remembered by its last closes and its
-unrounded EMA. That state is a table rather than a keyed state store, so that a symbol's repeats
-are reduced before they are shuffled, and the batch indicators can be used as they are.
+than all before it is ignored. Between batches each symbol is remembered by its last closes and the
+unrounded EMA at the first of them. That state is a table rather than a keyed state store, so that
+a symbol's repeats are reduced before they are shuffled, and the batch indicators apply as they are.
 """
 
 from __future__ import annotations
@@ -55,6 +55,7 @@ def _continued_series(prices: DataFrame, averages: DataFrame) -> DataFrame:
     )
     bars = first_bars(prices).select("row_id", "symbol", "trade_date", "open_price", "close_price")
     remembered = averages.join(prices.select("symbol").distinct(), "symbol", "left_semi")
+    # Remembered bars came before all that are in the batch.
     arrival = F.struct(F.col("row_id").isNotNull(), "row_id")
     overtaken = F.min(arrival).over(later_dates) < arrival
     return (
@@ -65,7 +66,6 @@ def _continued_series(prices: DataFrame, averages: DataFrame) -> DataFrame:
 
 
 def _with_signals(series: DataFrame) -> DataFrame:
-    # Remembered rows all enter with the remembered EMA, which therefore is their mean as well.
     averaged = with_ema(series, ["symbol"], "trade_date", seed=F.col(UNROUNDED_EMA))
     spread, in_order = F.col("sma_20") - F.col("ema_20"), by_symbol()
     gap_up = is_gap_up(F.col("open_price"), F.col("previous_close"))
@@ -90,7 +90,7 @@ def raise_alerts(store: Store, prices: DataFrame) -> None:
         of_interest.where("is_recent")
         .groupBy("symbol")
         .agg(
-            F.max_by(UNROUNDED_EMA, "trade_date").alias(UNROUNDED_EMA),
+            F.min_by(UNROUNDED_EMA, "trade_date").alias(UNROUNDED_EMA),
             F.sort_array(F.collect_list(F.struct("trade_date", "close_price"))).alias("recent"),
         )
     )

@@ -18,7 +18,7 @@ from quotemart.functions.dates import date_key
 from quotemart.jobs.warehouse import extend_calendar
 from quotemart.operators.bars import first_bars, is_complete
 from quotemart.operators.facts import as_facts, derive_quotes, fact_changes
-from quotemart.operators.indicators import BAR_INDICATORS, MONTH_BARS
+from quotemart.operators.indicators import BAR_INDICATORS, MONTH_BARS, UNROUNDED_EMA
 from quotemart.operators.merge import absent_from, first_per_key
 from quotemart.schemas import (
     BAR_KEY,
@@ -102,10 +102,14 @@ def _years_to_read(warehouse: Store, added: DataFrame) -> DataFrame:
     )
 
 
-def _last_rows(rows: DataFrame, series: str, order: str, count: int) -> DataFrame:
-    """Each series' last rows. Spark applies such a limit before the shuffle, too."""
-    age = F.row_number().over(Window.partitionBy(series).orderBy(F.desc(order)))
-    return rows.withColumn("age", age).where(F.col("age") <= count).drop("age")
+def _tail(rows: DataFrame, series: str, time: Column, start: Column, run_up: int) -> DataFrame:
+    """Each series' rows from ``start`` on, and at least its last ``run_up`` rows before that.
+
+    All rows from ``start`` on tie for the first rank. Spark applies a limit on a rank before the
+    shuffle as well, so the rest of the past is dropped where it is read.
+    """
+    age = F.dense_rank().over(Window.partitionBy(series).orderBy(F.least(time, start).desc()))
+    return rows.withColumn("age", age).where(F.col("age") <= run_up + 1).drop("age")
 
 
 def _update_facts(warehouse: Store, added: DataFrame) -> None:
@@ -114,16 +118,14 @@ def _update_facts(warehouse: Store, added: DataFrame) -> None:
     versions, since = warehouse.read(DIM_COMPANY), F.col("since")
 
     history = warehouse.read_partitions(PRICE_HISTORY, years).join(wanted, _SYMBOL_YEAR)
-    is_past = F.col("trade_date") < since
-    run_up = _last_rows(history.where(is_past), "symbol", "trade_date", MONTH_BARS)
-    quotes = derive_quotes(run_up.unionByName(history.where(~is_past)), versions, BAR_INDICATORS)
-    incoming = as_facts(quotes.where(F.col("full_date") >= since), load_no)
+    bars = _tail(history, "symbol", F.col("trade_date"), since, MONTH_BARS)
+    quotes = derive_quotes(bars, versions, BAR_INDICATORS).where(F.col("full_date") >= since)
 
     wanted_keys = wanted.join(versions, "symbol").select("company_key", "year_num", since)
-    stored = warehouse.read_partitions(FACTS, years).join(wanted_keys, ["company_key", "year_num"])
-    is_settled = F.col("date_key") < date_key(since)
-    anchors = _last_rows(stored.where(is_settled), "company_key", "date_key", 1)
-    changes = fact_changes(stored.where(~is_settled).drop(since), incoming, anchors.drop(since))
+    facts = warehouse.read_partitions(FACTS, years).join(wanted_keys, ["company_key", "year_num"])
+    stored = _tail(facts, "company_key", F.col("date_key"), date_key(since), 1)
+    settled_ema = F.when(F.col("date_key") < date_key(since), F.col(UNROUNDED_EMA))
+    changes = fact_changes(stored, as_facts(quotes, load_no), seed=settled_ema)
     warehouse.upsert(FACTS, changes, updates=F.col("load_no") < load_no)
 
 

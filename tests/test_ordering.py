@@ -86,9 +86,9 @@ def test_middle_values_equal_sorting(spark, size):
         "constant": [7] * size,
         "single": [-3] + [None] * (size - 1),
     }
-    rows = columns(spark, **values).withColumn("unknown", F.lit(None).cast("long"))
     known = {name: [x for x in column if x is not None] for name, column in values.items()}
-    assert middle_values(rows) == {
+    ranges = {name: (min(column), max(column)) for name, column in known.items()}
+    assert middle_values(columns(spark, **values), ranges) == {
         name: (statistics.median_low(column), statistics.median_high(column))
         for name, column in known.items()
     }
