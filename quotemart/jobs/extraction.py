@@ -27,7 +27,7 @@ from quotemart.sources import exports, price_text
 from quotemart.sources.index_pages import index_members, parse_pages
 from quotemart.sources.overviews import OVERVIEW_SCHEMA, parse_overviews
 from quotemart.sources.rejects import accepted, rejected
-from quotemart.sources.tables import read_tables
+from quotemart.sources.tables import has_table, table_of
 from quotemart.storage.scratch import materialize
 from quotemart.storage.store import Store, no_rows
 
@@ -56,30 +56,26 @@ def _report_missing(output: Store, table: Table, watched: DataFrame, found: Data
         log.error("%d %s, listed in %s", missing, table.name.replace("_", " "), output.root)
 
 
-def cached_price_files(cache: Store) -> DataFrame:
+def cached_price_files(cache: Store, archive: DataFrame | None = None) -> DataFrame:
     """The price cache, one row per file.
 
-    A cache starts as a plain folder of ``prices_<symbol>.csv`` files. The first run packs their
-    texts into a Parquet table, since millions of small files cannot be listed or replaced at once.
+    A cache starts from the ``prices_<symbol>.csv`` files in its folder, and from an ``archive``
+    table of such files. The first run packs their texts into a Parquet table, since millions of
+    small files can neither be listed quickly nor be replaced all at once.
     """
     if cache.has(PRICE_FILES):
         return cache.read(PRICE_FILES)
-    return price_text.read_price_files(cache.spark, cache.root)
-
-
-def restore_price_cache(files: DataFrame, root: str) -> None:
-    """Publish an archive table of price files as the cache at ``root``."""
-    cache = Store(files.sparkSession, root)
-    cache.replace(PRICE_FILES, files)
-    cache.publish()
+    loose = price_text.read_price_files(cache.spark, cache.root)
+    if archive is None:
+        return loose
+    return loose.unionByName(absent_from(archive, loose, PRICE_FILES.key))
 
 
 def extract_prices(
-    watchlist: DataFrame, downloads: DataFrame, cache: Store, output: Store
+    watchlist: DataFrame, files: DataFrame, downloads: DataFrame, cache: Store, output: Store
 ) -> DataFrame:
-    """Add downloads to the watched symbols' cache files, export their bars, and return those."""
-    watched = _watched(watchlist)
-    files = price_text.with_symbol(cached_price_files(cache))
+    """Add downloads to the watched symbols' cache ``files``; export and return their bars."""
+    watched, files = _watched(watchlist), price_text.with_symbol(files)
     lines = price_text.parse_price_files(files.join(watched, "symbol", "left_semi"))
     fetched = price_text.normalize_bars(downloads.join(watched, "symbol", "left_semi"))
     bars = price_text.merge_price_history(accepted(lines), accepted(fetched))
@@ -169,14 +165,15 @@ def run_extraction(spark: SparkSession, landing: str, cache_root: str, output_ro
     The cache is published first. A run that stops before the exports are published can simply be
     repeated, because cached rows win over landed ones.
     """
-    watchlist, downloads, responses, pages = read_tables(
-        spark, landing, WATCHLIST, PRICE_DOWNLOADS, API_RESPONSES, INDEX_PAGES
-    )
-    cache, output = Store(spark, cache_root), Store(spark, output_root)
+    landed, cache, output = (Store(spark, root) for root in (landing, cache_root, output_root))
+    sources = (WATCHLIST, PRICE_DOWNLOADS, API_RESPONSES, INDEX_PAGES)
+    watchlist, downloads, responses, pages = (table_of(landed, table) for table in sources)
+    archive = table_of(landed, PRICE_FILES) if has_table(landed, PRICE_FILES) else None
+    files = cached_price_files(cache, archive)
     concurrently(
         spark,
         [
-            lambda: extract_prices(watchlist, downloads, cache, output),
+            lambda: extract_prices(watchlist, files, downloads, cache, output),
             lambda: extract_overviews(watchlist, responses, cache, output),
             lambda: extract_components(pages, output),
         ],

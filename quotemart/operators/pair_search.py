@@ -24,13 +24,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quotemart.operators.correlation import MIN_SHARED_DAYS, STRONG_CORRELATION, in_symbol_order
-from quotemart.operators.pair_tiles import BLOCK_SERIES, Points, map_tiles, pack_series, pair_schema
+from quotemart.operators.pair_tiles import Strip, map_tiles, pack_series, pair_schema
 from quotemart.session import send_with_tasks
 
 send_with_tasks(__name__)
 
-# Full scoring copies each series once per block of the market. From here on hashing copies less.
-HASH_ABOVE_SYMBOLS = 20_000
+# Up to this many symbols in a year, scoring all pairs is cheaper than copying series to buckets.
+HASH_ABOVE_SYMBOLS = 30_000
+BUCKET_SERIES = 256
 
 _QUARTERS = 4
 _QUARTER_DAYS = 92
@@ -59,11 +60,8 @@ class Hashing:
 
 def _bucket_lists(series: pa.RecordBatch, year: int, hashing: Hashing) -> pa.Array:
     """For each of a year's series, its buckets in the quarters in which it moved."""
-    points = Points(series)
-    new_year = np.datetime64(f"{year:04d}-01-01").astype(int)
-    returns, known = np.zeros((2, points.count, _QUARTERS, _QUARTER_DAYS))
-    cells = (points.owner, *np.divmod(points.day - new_year, _QUARTER_DAYS))
-    returns[cells], known[cells] = points.value, 1.0
+    days = np.datetime64(f"{year:04d}-01-01").astype(int) + np.arange(_QUARTERS * _QUARTER_DAYS)
+    returns, known = (part.reshape(-1, _QUARTERS, _QUARTER_DAYS) for part in Strip(series).on(days))
     means = returns.sum(axis=2, keepdims=True) / known.sum(axis=2, keepdims=True).clip(min=1)
     centred = returns - means * known
 
@@ -100,7 +98,7 @@ def approx_correlated_pairs(
     quotes: DataFrame,
     threshold: float = STRONG_CORRELATION,
     min_days: int = MIN_SHARED_DAYS,
-    block_series: int = BLOCK_SERIES,
+    bucket_series: int = BUCKET_SERIES,
     hash_above: int = HASH_ABOVE_SYMBOLS,
 ) -> DataFrame:
     """Nearly all pairs of symbols whose returns correlate at ``threshold`` or more within a year.
@@ -111,7 +109,7 @@ def approx_correlated_pairs(
     series = pack_series(quotes, labels, min_days)
     large_years = series.groupBy("year_num").count().where(F.col("count") > hash_above)
     hashings = {
-        year: Hashing.for_market(symbols, block_series, threshold)
+        year: Hashing.for_market(symbols, bucket_series, threshold)
         for year, symbols in large_years.collect()
     }
     pairs = map_tiles(
@@ -120,7 +118,6 @@ def approx_correlated_pairs(
         min_days,
         lambda tile: tile.pairs(tile.eligible & (tile.correlation >= threshold), labels),
         pair_schema(series, labels),
-        block_series,
     )
     return (
         in_symbol_order(pairs)

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from quotemart.jobs import warehouse as jobs
 from quotemart.jobs.chain import Layout, run_chain
-from quotemart.jobs.extraction import restore_price_cache
 from quotemart.operators import companies, facts
 from quotemart.operators.bars import first_bars
 from quotemart.operators.indicators import BAR_INDICATORS, with_bar_measures, with_indicators
@@ -23,7 +22,6 @@ from quotemart.schemas import (
     FACTS,
     OVERVIEW_SNAPSHOTS,
     PRICE,
-    PRICE_FILES,
     STAGED_COMPONENTS,
     STAGED_OVERVIEWS,
     STAGED_PRICES,
@@ -103,7 +101,6 @@ def sources_to_warehouse(
 ) -> DataFrame:
     """Run the whole chain from landed sources to a new warehouse, and sum up facts per company."""
     layout = Layout.under(scratch_folder(spark, "chain"))
-    restore_price_cache(read_table(spark, data_dir, PRICE_FILES), layout.cache)
     run_chain(spark, data_dir, layout, run_date, rebuild=True)
     return _versions_with_totals(Store(spark, layout.warehouse)).select(
         "symbol", "fact_rows", "first_date", "last_date", "last_close", "total_volume"

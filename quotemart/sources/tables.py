@@ -27,6 +27,10 @@ def _plain_path(store: Store, table: Table) -> str:
     return f"{store.root}/{table.name}.parquet"
 
 
+def has_table(store: Store, table: Table) -> bool:
+    return store.has(table) or folders.exists(store.spark, _plain_path(store, table))
+
+
 def table_of(store: Store, table: Table) -> DataFrame:
     """The table as published in the store, or else the ``<name>.parquet`` under its root."""
     if store.has(table):
@@ -79,5 +83,5 @@ def register_views(spark: SparkSession, folder: str) -> None:
     """Make the folder's staging and warehouse tables available to ``spark.sql`` by name."""
     store = Store(spark, folder)
     for table in (*STAGING_TABLES, *WAREHOUSE_TABLES):
-        if store.has(table) or folders.exists(spark, _plain_path(store, table)):
+        if has_table(store, table):
             table_of(store, table).createOrReplaceTempView(table.name)

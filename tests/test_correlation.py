@@ -4,6 +4,7 @@ import random
 from datetime import date, timedelta
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -39,7 +40,7 @@ def market_of(spark, returns: np.ndarray):
     ids=["matrix", "peers", "clusters"],
 )
 def test_results_do_not_depend_on_the_tiling(spark, odd_dir, operator, statement):
-    result = operator(current_quotes(spark, odd_dir, "daily_return_pct"), block_series=3)
+    result = operator(current_quotes(spark, odd_dir, "daily_return_pct"), block_returns=800)
     assert_same_rows(rows_of(result), rows_of(run_sql(odd_dir, statement)))
 
 
@@ -60,6 +61,20 @@ def test_a_series_is_judged_on_the_shared_days_only(spark):
     ]
 
 
+def test_blocks_of_many_tiles_equal_pandas(spark, monkeypatch):
+    monkeypatch.setattr("quotemart.operators.pair_tiles._TILE_SERIES", 7)
+    dice = np.random.default_rng(9)
+    returns = np.full((40, 250), np.nan)
+    for row in returns:
+        first, last = np.sort(dice.integers(250, size=2))
+        row[first:last] = dice.normal(size=last - first).round(4)
+    matrix = pd.DataFrame(returns.T).corr(min_periods=20).round(4).stack()
+    result = correlation.return_correlation(market_of(spark, returns), min_days=20)
+    assert rows_of(result, "symbol_a", "symbol_b", "correlation") == [
+        (f"S{a:05}", f"S{b:05}", value) for (a, b), value in matrix.items() if a < b
+    ]
+
+
 def test_components_of_a_long_chain_a_hub_and_loose_pairs(spark):
     dice = random.Random(5)
     nodes = dice.sample(range(1000), 400)
@@ -89,14 +104,17 @@ def test_hashing_finds_nine_in_ten_pairs_near_the_threshold_and_no_others(spark)
     market = market_of(spark, returns)
 
     strong = correlation.return_correlation(market).where("correlation >= 0.8")
-    hashed = pair_search.approx_correlated_pairs(market, block_series=8, hash_above=100)
+    hashed = pair_search.approx_correlated_pairs(market, bucket_series=8, hash_above=100)
     exact, found = set(rows_of(strong)), set(rows_of(hashed.drop("year_num")))
     assert len(exact) > 150
     assert found <= exact
     assert len(found) >= 0.9 * len(exact)
 
 
-def test_hashing_makes_far_fewer_copies_than_full_scoring_in_a_large_market():
-    for symbols in (10**6, 10**8):
-        hashing = pair_search.Hashing.for_market(symbols, 1024, 0.8)
-        assert hashing.copies < 3 * (symbols / 1024) ** 0.5
+def test_hashing_scores_an_ever_smaller_share_of_a_growing_market():
+    def share_of_unrelated_pairs(symbols: int) -> float:
+        hashing = pair_search.Hashing.for_market(symbols, pair_search.BUCKET_SERIES, 0.8)
+        return hashing.copies / 2**hashing.bits
+
+    assert share_of_unrelated_pairs(10**6) < 0.04
+    assert share_of_unrelated_pairs(10**8) < 0.002

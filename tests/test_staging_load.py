@@ -128,6 +128,11 @@ def test_a_load_replaces_tables_but_leaves_those_without_files(spark, loaded, tm
     assert rows_of(store.read(STAGED_OVERVIEWS), "symbol") == [("A1",)]
 
 
+def test_a_missing_export_folder_is_an_error(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        staging.load_staging(spark, str(tmp_path / "mistyped"), str(tmp_path / "staging"))
+
+
 def test_a_failed_load_leaves_all_tables_as_they_were(spark, loaded, monkeypatch):
     folder, root = loaded
     before = [rows_of(Store(spark, root).read(table)) for table in STAGING_TABLES]

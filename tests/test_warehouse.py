@@ -15,13 +15,11 @@ from quotemart.schemas import (
     FACTS,
     LATEST_DATE,
     OVERVIEW_SNAPSHOTS,
-    PRICE_FILES,
     STAGED_COMPONENTS,
     STAGED_OVERVIEWS,
     STAGED_PRICES,
     WAREHOUSE_TABLES,
 )
-from quotemart.sources.files import unpack_files
 from quotemart.sources.tables import quotes_of, read_table
 from quotemart.storage.store import Store
 from tests.support import bar, day, frame, overview, rows_of, series, version, write_tables
@@ -196,8 +194,6 @@ def test_a_chain_that_stops_before_each_publication_ends_like_one_that_does_not(
     spark, odd_dir, tmp_path, monkeypatch
 ):
     smooth, bumpy = (chain.Layout.under(str(tmp_path / name)) for name in ("smooth", "bumpy"))
-    for layout in (smooth, bumpy):
-        unpack_files(read_table(spark, odd_dir, PRICE_FILES), layout.cache)
     chain.run_chain(spark, odd_dir, smooth, day(900))
 
     publish, stops = Store.publish, [bumpy.exports, bumpy.staging, bumpy.warehouse]
