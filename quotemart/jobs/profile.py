@@ -6,7 +6,8 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property, partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quotemart.operators import profiling
 from quotemart.operators.bars import first_bars, has_impossible_value
@@ -106,24 +107,25 @@ def write_profile(spark: SparkSession, staging: str, output_root: str) -> DataFr
     """Publish each part of the profile as a table, in place of the last. Returns the summary."""
     profile = StagingProfile(Store(spark, staging))
     output = Store(spark, output_root)
-    parts = (
-        profile.summary,
-        profile.numeric_profile,
-        profile.return_histogram,
-        profile.duplicate_keys,
-        profile.value_frequencies,
-        profile.joined_frequencies,
-        profile.group_profile,
-        profile.close_histogram,
-        profile.volume_histogram,
-        profile.orphan_symbols,
-        profile.calendar_coverage,
-        profile.hierarchy_counts,
-    )
-
-    def write(part: Callable[[], DataFrame]) -> DataFrame:
-        return output.replace(Table(part.__name__), part())
-
-    summary, *_ = concurrently(spark, [partial(write, part) for part in parts])
+    parts_and_orders = {
+        profile.summary: [],
+        profile.numeric_profile: [],
+        profile.return_histogram: ["bin"],
+        profile.duplicate_keys: [],
+        profile.value_frequencies: ["field", F.desc("abs_freq")],
+        profile.joined_frequencies: [F.desc("price_rows")],
+        profile.group_profile: [F.asc_nulls_last("symbol")],
+        profile.close_histogram: [F.asc_nulls_last("bin")],
+        profile.volume_histogram: [F.asc_nulls_last("log10_bin")],
+        profile.orphan_symbols: [],
+        profile.calendar_coverage: [F.asc_nulls_last("approx_coverage")],
+        profile.hierarchy_counts: ["g_sector", "sector", "g_industry", "industry"],
+    }
+
+    def write(part: Callable[[], DataFrame], order: list[Column | str]) -> DataFrame:
+        return output.replace(Table(part.__name__), part().orderBy(*order) if order else part())
+
+    writes = [partial(write, *entry) for entry in parts_and_orders.items()]
+    summary, *_ = concurrently(spark, writes)
     output.publish()
     return summary

@@ -94,7 +94,7 @@ def merge_facts(warehouse: Store, bars: DataFrame, versions: DataFrame) -> None:
     if warehouse.paths(FACTS):
         incoming = facts.as_facts(facts.derive_quotes(bars, versions, BAR_INDICATORS), load_no)
         changes = facts.fact_changes(warehouse.read(FACTS), incoming)
-        warehouse.upsert(FACTS, changes, updates=F.col("load_no") < load_no)
+        warehouse.upsert(FACTS, changes, updates="is_stored")
     else:
         warehouse.replace(FACTS, facts.as_facts(facts.derive_quotes(bars, versions), load_no))
 

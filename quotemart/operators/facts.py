@@ -79,15 +79,17 @@ def ema_corrections(facts: DataFrame, seed: Column | None = None) -> DataFrame:
     restated = with_ema(facts.withColumns(old), ["company_key"], "date_key", seed=seed)
     drift = F.abs(F.col(UNROUNDED_EMA) - F.col("_old_unrounded"))
     moved = drift > _FLOAT_NOISE * (1 + F.abs(UNROUNDED_EMA))
-    return restated.where(moved | ~F.col(EMA).eqNullSafe(F.col("_old"))).select(*FACTS.columns)
+    return restated.where(moved | ~F.col(EMA).eqNullSafe(F.col("_old"))).select(*facts.columns)
 
 
 def fact_changes(stored: DataFrame, incoming: DataFrame, seed: Column | None = None) -> DataFrame:
     """What a load writes: its unseen facts, and stored ones whose EMA a late bar has moved.
 
-    ``incoming`` facts have no EMA yet. No other value of a stored fact is ever corrected.
+    The latter are marked by ``is_stored``; none of their other values is ever corrected.
+    ``incoming`` facts have no EMA yet.
     """
-    return ema_corrections(stack([stored, absent_from(incoming, stored, FACTS.key)]), seed)
+    unseen = absent_from(incoming, stored, FACTS.key).withColumn("is_stored", F.lit(False))
+    return ema_corrections(stack([stored.withColumn("is_stored", F.lit(True)), unseen]), seed)
 
 
 def unused_prices(prices: DataFrame, companies: DataFrame) -> DataFrame:

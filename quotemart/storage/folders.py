@@ -34,6 +34,14 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths, relative to ``folder``, that match a glob."""
+    system, location = _locate(spark, f"{folder}/{pattern}")
+    depth = pattern.count("/") + 1
+    paths = (status.getPath().toString() for status in system.globStatus(location))
+    return ["/".join(path.split("/")[-depth:]) for path in paths]
+
+
 def count_matching(spark: SparkSession, path: str, pattern: str) -> int:
     """How many entries at ``path`` match a glob, including the empty files that Spark skips."""
     system, location = _locate(spark, path)

@@ -20,9 +20,9 @@ from collections.abc import Collection
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 from quotemart.operators.merge import absent_from
 from quotemart.schemas import Table
@@ -46,7 +46,12 @@ def partitions_of(table: Table, rows: DataFrame) -> list[int]:
     return rows.agg(F.collect_set(table.partition)).first()[0]
 
 
+def _partition_names(table: Table, values: Collection[int]) -> set[str]:
+    return {f"{table.partition}={value}" for value in values}
+
+
 def _partition_of(part: str) -> str:
+    """A *part* is a folder of a table: ``load=<id>``, then a partition name if there is one."""
     return part.partition("/")[2]
 
 
@@ -85,18 +90,17 @@ class Store:
 
     def read(self, table: Table) -> DataFrame:
         """The table's rows; none if a declared table was never written."""
-        return self._scan(table, self._parts_of(table), table.schema)
+        return self._scan(table, self._parts_of(table))
 
     def read_partitions(self, table: Table, values: Collection[int]) -> DataFrame:
         """The rows of some partitions. The folders of the others are not even listed."""
-        wanted = {f"{table.partition}={value}" for value in values}
-        return self._scan(table, self._parts_in(table, wanted), table.schema)
+        return self._scan(table, self._parts_in(table, _partition_names(table, values)))
 
     def read_changed(self, table: Table) -> DataFrame:
         """All rows of those partitions that have unpublished changes."""
         unpublished = set(self._parts_of(table)) - set(self._published.get(table.name, []))
         changed = {_partition_of(part) for part in unpublished}
-        return self._scan(table, self._parts_in(table, changed), table.schema)
+        return self._scan(table, self._parts_in(table, changed))
 
     def create(self, *tables: Table) -> None:
         """Add empty tables where they are absent."""
@@ -117,21 +121,24 @@ class Store:
         self._rewrite(table, self._scattered(table))
         written = self._write(table, rows)
         self._parts[table.name] = self._parts_of(table) + written
-        return self._scan(table, written, table.schema)
+        return self._scan(table, written)
 
-    def upsert(self, table: Table, rows: DataFrame, updates: Column | None = None) -> None:
+    def upsert(self, table: Table, rows: DataFrame, updates: str | None = None) -> None:
         """Insert ``rows`` in place of stored rows with their keys.
 
-        Only partitions that may hold such a key are rewritten. A caller that knows which of the
-        rows are ``updates`` can say so, and spare the partitions that merely gain rows.
+        Only partitions that may hold such a key are rewritten. If a boolean column of ``rows``
+        marks the ``updates``, partitions that merely gain rows are spared as well.
         """
-        written = self._write(table, rows)
-        incoming = self._scan(table, written, table.schema)
-        touched = set(map(_partition_of, written))
-        if updates is not None and table.partition and self.paths(table):
-            incoming = incoming.where(updates)
-            touched = {f"{table.partition}={value}" for value in partitions_of(table, incoming)}
-        self._rewrite(table, touched | self._scattered(table), without=incoming)
+        if updates and table.partition and self.paths(table):
+            marked = StructType([*table.schema, StructField(updates, BooleanType())])
+            written = self._write(table, rows, marked)
+            replacing = self._scan(table, written, marked).where(updates)
+            touched = _partition_names(table, partitions_of(table, replacing))
+        else:
+            written = self._write(table, rows)
+            replacing = self._scan(table, written)
+            touched = set(map(_partition_of, written))
+        self._rewrite(table, touched | self._scattered(table), without=replacing)
         self._parts[table.name] = self._parts_of(table) + written
 
     def new_folder(self, table: Table, keep_stored: bool = False) -> str:
@@ -153,17 +160,14 @@ class Store:
 
     def unused_folders(self) -> list[str]:
         """Folders of earlier versions and stopped runs, for a retention policy to act on."""
+        in_use = {f"{name}/{part}" for name, parts in self._parts.items() for part in parts}
         unused = []
-        for name, parts in sorted(self._parts.items()):
-            for load in folders.names_in(self.spark, f"{self.root}/{name}"):
-                folder = f"{self.root}/{name}/{load}"
-                in_use = {_partition_of(part) for part in parts if part.startswith(load)}
-                if not in_use:
-                    unused.append(folder)
-                elif load not in parts:
-                    entries = folders.names_in(self.spark, folder)
-                    unused += [f"{folder}/{entry}" for entry in entries if entry not in in_use]
-        return unused
+        for load in folders.matching(self.spark, self.root, "*/load=v*"):
+            if load not in in_use:
+                names = folders.names_in(self.spark, f"{self.root}/{load}")
+                entries = {f"{load}/{name}" for name in names}
+                unused += entries - in_use if entries & in_use else [load]
+        return [f"{self.root}/{folder}" for folder in sorted(unused)]
 
     def _version_file(self, version: int) -> str:
         return f"{self.root}/_versions/{version:010d}.json"
@@ -190,17 +194,17 @@ class Store:
     ) -> None:
         """Write the partitions anew, each as one folder, leaving out the keys of ``without``."""
         if old := self._parts_in(table, partitions):
-            rows = self._scan(table, old, table.schema)
+            rows = self._scan(table, old)
             if without is not None:
                 rows = absent_from(rows, without, table.key)
             new = self._write(table, rows)
             self._parts[table.name] = [p for p in self._parts[table.name] if p not in old] + new
 
-    def _write(self, table: Table, rows: DataFrame) -> list[str]:
+    def _write(self, table: Table, rows: DataFrame, schema: StructType | None = None) -> list[str]:
         part = self._new_part()
         folder = self._path(table, part)
-        if table.schema:
-            rows = rows.select(*table.columns)
+        if schema := schema or table.schema:
+            rows = rows.select(*schema.names)
         if not table.partition:
             rows.write.parquet(folder)
             return [part]
@@ -210,7 +214,8 @@ class Store:
         ordered.write.partitionBy(table.partition).parquet(folder)
         return [f"{part}/{name}" for name in folders.names_in(self.spark, folder)]
 
-    def _scan(self, table: Table, parts: list[str], schema: StructType | None) -> DataFrame:
+    def _scan(self, table: Table, parts: list[str], schema: StructType | None = None) -> DataFrame:
+        schema = schema or table.schema
         if not parts:
             if schema is None:
                 raise LookupError(f"{self.root} has no table {table.name}")

@@ -126,7 +126,7 @@ def _update_facts(warehouse: Store, added: DataFrame) -> None:
     stored = _tail(facts, "company_key", F.col("date_key"), date_key(since), 1)
     settled_ema = F.when(F.col("date_key") < date_key(since), F.col(UNROUNDED_EMA))
     changes = fact_changes(stored, as_facts(quotes, load_no), seed=settled_ema)
-    warehouse.upsert(FACTS, changes, updates=F.col("load_no") < load_no)
+    warehouse.upsert(FACTS, changes, updates="is_stored")
 
 
 def merge_prices(warehouse: Store, prices: DataFrame) -> None:

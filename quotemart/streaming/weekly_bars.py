@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import BooleanType
 
 from quotemart.functions.dates import week_start
 from quotemart.operators.bars import first_bars
@@ -30,13 +29,7 @@ from quotemart.streaming.arrivals import Inbox, publish_batches
 WEEKLY_BARS = Table(
     "weekly_bars",
     struct_of(
-        symbol=TEXT,
-        week_start=DATE,
-        **BAR_TYPES,
-        trading_days=LONG,
-        day_bits=INT,
-        is_revised=BooleanType(),
-        year_num=INT,
+        symbol=TEXT, week_start=DATE, **BAR_TYPES, trading_days=LONG, day_bits=INT, year_num=INT
     ),
     key=("symbol", "week_start"),
     partition="year_num",
@@ -53,7 +46,7 @@ def changed_weeks(bars: DataFrame, weeks: DataFrame) -> DataFrame:
     new_close = F.when(F.max(bit) > old_bits, F.max_by("close_price", bit))
     derived = {
         "trading_days": F.bit_count("day_bits").cast("long"),
-        "is_revised": old_bits > 0,
+        "is_stored": old_bits > 0,
         "year_num": F.year("week_start"),
     }
     return (
@@ -70,7 +63,7 @@ def changed_weeks(bars: DataFrame, weeks: DataFrame) -> DataFrame:
             old_bits.bitwiseOR(F.bit_or(bit)).alias("day_bits"),
         )
         .withColumns(derived)
-        .select(*WEEKLY_BARS.columns)
+        .select(*WEEKLY_BARS.columns, "is_stored")
     )
 
 
@@ -79,7 +72,7 @@ def merge_days(store: Store, prices: DataFrame) -> None:
     years = prices.select(F.year(week_start(F.col("trade_date"))).alias("year_num"))
     weeks = store.read_partitions(WEEKLY_BARS, partitions_of(WEEKLY_BARS, years))
     changes = changed_weeks(first_bars(prices), weeks)
-    store.upsert(WEEKLY_BARS, changes, updates=F.col("is_revised"))
+    store.upsert(WEEKLY_BARS, changes, updates="is_stored")
 
 
 def start(spark: SparkSession, inbox: Inbox, root: str) -> StreamingQuery:

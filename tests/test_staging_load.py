@@ -128,6 +128,13 @@ def test_a_load_replaces_tables_but_leaves_those_without_files(spark, loaded, tm
     assert rows_of(store.read(STAGED_OVERVIEWS), "symbol") == [("A1",)]
 
 
+def test_a_file_with_only_a_header_empties_its_table(spark, loaded, tmp_path):
+    (tmp_path / "stg_daily_prices.csv").write_text("SYMBOL\n")
+    summaries = staging.load_staging(spark, str(tmp_path), loaded[1])
+    assert summaries[0] == staging.LoadSummary("prices", file_count=1)
+    assert Store(spark, loaded[1]).read(STAGED_PRICES).isEmpty()
+
+
 def test_a_missing_export_folder_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         staging.load_staging(spark, str(tmp_path / "mistyped"), str(tmp_path / "staging"))

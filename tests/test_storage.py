@@ -48,6 +48,13 @@ def test_a_reader_keeps_the_version_it_opened(reopen, rows):
     assert reopen().unused_folders() == reader.paths(PLAIN)
 
 
+def test_only_folders_that_a_store_wrote_are_listed_as_unused(reopen, rows):
+    store = reopen()
+    store.replace(YEARLY, rows(("a", 1, 2024)))
+    Path(store.root, YEARLY.name, "notes.txt").write_text("kept by hand")
+    assert reopen().unused_folders() == [str(Path(*store.paths(YEARLY)).parent)]
+
+
 def test_the_slower_of_two_writers_is_refused(reopen):
     first, second = reopen(), reopen()
     first.publish()
@@ -81,7 +88,8 @@ def test_partitions_that_only_gain_rows_are_not_rewritten(reopen, rows):
     store = reopen()
     store.replace(YEARLY, rows(("a", 1, 2023), ("a", 2, 2024)))
     old_2023, old_2024 = store.paths(YEARLY)
-    store.upsert(YEARLY, rows(("b", 3, 2023), ("a", 20, 2024)), updates=F.col("name") == "a")
+    changes = rows(("b", 3, 2023), ("a", 20, 2024)).withColumn("is_known", F.col("name") == "a")
+    store.upsert(YEARLY, changes, updates="is_known")
     assert {old_2023, old_2024} & set(store.paths(YEARLY)) == {old_2023}
     assert rows_of(store.read(YEARLY), "value") == [(1,), (3,), (20,)]
 

@@ -98,7 +98,7 @@ def test_stops_around_publishing_lose_and_repeat_nothing(spark, tmp_path, monkey
     run(smooth)
 
     def content(root: str) -> list:
-        store, bookkeeping = Store(spark, root), ("load_no", "ema_unrounded", "is_revised")
+        store, bookkeeping = Store(spark, root), ("load_no", "ema_unrounded")
         return [rows_of(store.read(table).drop(*bookkeeping)) for table in tables]
 
     assert content(bumpy) == content(smooth)
@@ -135,7 +135,7 @@ def test_late_days_find_their_place_in_a_stored_week(spark, tmp_path):
     for closes in ({3: 30}, {1: 10, 3: 99}, {7: 70}, {2: 5}):
         batch = [bar("AAA", day(number), close) for number, close in closes.items()]
         weekly_bars.merge_days(store, frame(spark, STAGED_PRICES, batch))
-    weeks = store.read(weekly_bars.WEEKLY_BARS).drop("day_bits", "is_revised", "year_num")
+    weeks = store.read(weekly_bars.WEEKLY_BARS).drop("day_bits", "year_num")
     assert rows_of(weeks) == [("AAA", day(1), 10, 70, 5, 70, 400, 4)]
 
 
