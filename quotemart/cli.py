@@ -60,6 +60,12 @@ def _load_warehouse(spark: SparkSession, args: Arguments) -> None:
     print(warehouse.load_warehouse(spark, args.staging, args.warehouse, args.date, args.rebuild))
 
 
+def _load_companies(spark: SparkSession, args: Arguments) -> None:
+    """Load only the company extract, for a warehouse whose prices are streamed."""
+    versions = warehouse.load_companies(spark, args.staging, args.warehouse, args.date)
+    print(f"company versions: {versions.count()}")
+
+
 def _repair(spark: SparkSession, args: Arguments) -> None:
     """Restate stored indicators that late bars have made stale."""
     repaired = warehouse.repair_warehouse(spark, args.staging, args.warehouse)
@@ -102,7 +108,7 @@ def _query(spark: SparkSession, args: Arguments) -> None:
 
 
 def _sql(spark: SparkSession, args: Arguments) -> None:
-    """Run a Spark SQL statement on staging or warehouse tables."""
+    """Run a Spark SQL statement on the tables of a folder."""
     register_views(spark, args.tables)
     _deliver(spark.sql(args.statement), args.output)
 
@@ -132,13 +138,17 @@ def build_parser() -> argparse.ArgumentParser:
     stage = job("load-staging", _load_staging, "exports", "staging")
     stage.add_argument("--source-name", default=staging.DEFAULT_SOURCE_NAME)
     job("load-database", _load_database, "exports", "rejects")
-    for load in (
+    companies = job("load-companies", _load_companies, "staging", "warehouse")
+    full_loads = (
         job("load-warehouse", _load_warehouse, "staging", "warehouse"),
         job("run-all", _run_all, "landing", "home"),
-    ):
+    )
+    for load in (companies, *full_loads):
         load.add_argument("--date", type=date.fromisoformat, default=date.today(), help="run date")
+    for load in full_loads:
         load.add_argument("--rebuild", action="store_true", help="start from empty tables")
-    job("repair", _repair, "staging", "warehouse")
+    repair = job("repair", _repair, "warehouse")
+    repair.add_argument("--staging", metavar="FOLDER", help="needed unless all bars were streamed")
     job("profile", _profile, "staging", "output")
 
     report = job("report", _report, "warehouse", "output")

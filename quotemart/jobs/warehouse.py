@@ -17,19 +17,21 @@ from quotemart.operators.bars import first_bars
 from quotemart.operators.calendar import missing_dates
 from quotemart.operators.constraints import missing_values
 from quotemart.operators.indicators import BAR_INDICATORS
-from quotemart.operators.merge import changed_rows, stack
+from quotemart.operators.merge import absent_from, changed_rows, stack
 from quotemart.operators.profiling import duplicate_keys, orphan_keys
 from quotemart.schemas import (
     DIM_COMPANY,
     DIM_DATE,
     FACTS,
-    STAGED_PRICES,
+    PRICE_HISTORY,
+    STAGED_COMPONENTS,
+    STAGED_OVERVIEWS,
     STAGING_TABLES,
     WAREHOUSE_TABLES,
     Table,
 )
 from quotemart.session import concurrently
-from quotemart.sources.tables import read_table, read_tables
+from quotemart.sources.tables import read_bars, read_tables
 from quotemart.storage.scratch import materialize
 from quotemart.storage.store import Store
 
@@ -175,11 +177,28 @@ def load_warehouse(
     return report
 
 
-def repair_warehouse(spark: SparkSession, staging: str, root: str) -> DataFrame:
-    """Restate the stored indicators that late bars have made stale. Returns the repaired facts."""
+def load_companies(spark: SparkSession, staging: str, root: str, run_date: date) -> DataFrame:
+    """Apply only the company extract, as when prices are streamed. Returns the new dimension."""
+    overviews, components = read_tables(spark, staging, STAGED_OVERVIEWS, STAGED_COMPONENTS)
     warehouse = Store(spark, root)
-    bars = first_bars(read_table(spark, staging, STAGED_PRICES))
-    fresh = facts.derive_quotes(bars, warehouse.read(DIM_COMPANY))
+    versions = merge_companies(warehouse, overviews, components, run_date)
+    verify(warehouse)
+    warehouse.publish()
+    return versions
+
+
+def repair_warehouse(spark: SparkSession, staging: str | None, root: str) -> DataFrame:
+    """Restate the stored indicators that late bars have made stale. Returns the repaired facts.
+
+    The bars are those that were streamed into the warehouse, and any others in ``staging``.
+    """
+    warehouse = Store(spark, root)
+    bars = warehouse.read(PRICE_HISTORY)
+    if staging:
+        bars = stack([bars, absent_from(read_bars(spark, staging), bars, PRICE_HISTORY.key)])
+    elif not warehouse.has(PRICE_HISTORY):
+        raise ValueError(f"{root} has no streamed history, so a repair needs its staging tables")
+    fresh = facts.derive_quotes(bars, warehouse.read(DIM_COMPANY), BAR_INDICATORS)
     repairs = repair_measures(warehouse, FACTS, fresh)
     verify(warehouse)
     warehouse.publish()

@@ -8,58 +8,77 @@ middle. Prices and volumes take two passes; no 64-bit values take more than four
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotemart.functions.exact import quotient
-
-Ranges = Mapping[str, tuple[int, int]]
+from quotemart.operators.merge import any_of
 
 _BIN_BITS = 16
 
 
-def _binned(name: str, low: int, high: int) -> Column:
-    """A column's value and bin. All values to one side of the range share a bin."""
-    value = F.col(name)
-    shift = max(0, (high - low).bit_length() - _BIN_BITS)
-    inside = F.shiftright(value, shift) - (low >> shift)
-    number = F.when(value < low, -1).when(value > high, 2**_BIN_BITS + 1).otherwise(inside)
-    return F.struct(number.alias("bin"), value.alias("value"))
+@dataclass(frozen=True)
+class Search:
+    """A range of a column's values, and the ranks within it of the column's two middle values."""
+
+    low: int
+    high: int
+    lower_rank: int
+    upper_rank: int
+
+    @classmethod
+    def of_column(cls, low: int, high: int, count: int) -> Search:
+        """The start, from the extremes and the number of a column's non-null values."""
+        return cls(low, high, (count + 1) // 2, count // 2 + 1)
+
+    def covers(self, value: Column) -> Column:
+        return value.between(self.low, self.high)
+
+    def cell(self, value: Column) -> Column:
+        """The value with its bin, which is null outside the range."""
+        shift = max(0, (self.high - self.low).bit_length() - _BIN_BITS)
+        number = F.when(self.covers(value), F.shiftright(value, shift))
+        return F.struct(number.alias("bin"), value.alias("value"))
 
 
-def _middle_bins(rows: DataFrame, ranges: Ranges) -> DataFrame:
-    """Per column, by its ``place`` in ``ranges``: the one or two ``bins`` that hold its middle."""
-    binned = F.array(*(_binned(name, *bounds) for name, bounds in ranges.items()))
-    size, through, total = F.col("size"), F.col("through"), F.col("total")
-    of_column = Window.partitionBy("place")
+def _middle_bins(rows: DataFrame, searches: Mapping[str, Search]) -> DataFrame:
+    """Per column, by its ``place`` in ``searches``: the one or two ``bins`` with its middle."""
+    cells = F.array(*(search.cell(F.col(name)) for name, search in searches.items()))
+    ranks = F.lit([[search.lower_rank, search.upper_rank] for search in searches.values()])
+    size, before, wanted = F.count("*"), F.col("before"), F.get(ranks, "place")
     return (
-        rows.select(F.posexplode(binned).alias("place", "cell"))
+        rows.where(any_of(search.covers(F.col(name)) for name, search in searches.items()))
+        .select(F.posexplode(cells).alias("place", "cell"))
         .select("place", "cell.*")
-        .where(F.col("value").isNotNull())
+        .where(F.col("bin").isNotNull())
         .groupBy("place", "bin")
-        .agg(F.count("*").alias("size"), F.struct(F.min("value"), F.max("value")).alias("bounds"))
-        .withColumn("through", F.sum(size).over(of_column.orderBy("bin")))
-        .withColumn("total", F.sum(size).over(of_column))
-        .where((through >= quotient(total + 1, 2)) & (through - size <= quotient(total, 2)))
+        .agg(
+            F.min("value").alias("low"),
+            F.max("value").alias("high"),
+            size.alias("size"),
+            (F.sum(size).over(Window.partitionBy("place").orderBy("bin")) - size).alias("before"),
+        )
+        .where((before + F.col("size") >= wanted[0]) & (before < wanted[1]))
         .groupBy("place")
-        .agg(F.sort_array(F.collect_list("bounds")).alias("bins"))
+        .agg(F.sort_array(F.collect_list(F.struct("low", "high", before))).alias("bins"))
     )
 
 
-def middle_values(rows: DataFrame, ranges: Ranges) -> Ranges:
-    """The two middle non-null values of whole-number columns, given their extremes by name.
+def middle_values(rows: DataFrame, searches: Mapping[str, Search]) -> dict[str, tuple[int, int]]:
+    """The two middle values of the whole-number columns that ``searches`` names.
 
     The mean of the two is the median. For an odd count they are the same value.
     """
     middles = {}
-    while ranges:
-        names, found = list(ranges), _middle_bins(rows, ranges).collect()
-        ranges = {}
+    while searches:
+        asked, found = list(searches.items()), _middle_bins(rows, searches).collect()
+        searches = {}
         for place, bins in found:
-            (low, first_high), (last_low, high) = bins[0], bins[-1]
+            (name, search), (low, high, before) = asked[place], bins[0]
             if len(bins) == 2 or low == high:
-                middles[names[place]] = (first_high, last_low)
+                middles[name] = (high, bins[-1].low)
             else:
-                ranges[names[place]] = (low, high)
+                ranks = search.lower_rank - before, search.upper_rank - before
+                searches[name] = Search(low, high, *ranks)
     return middles

@@ -23,7 +23,7 @@ from quotemart.functions.exact import (
     wide,
 )
 from quotemart.operators.indicators import by_symbol
-from quotemart.operators.medians import middle_values
+from quotemart.operators.medians import Search, middle_values
 from quotemart.operators.merge import all_filled
 from quotemart.operators.rollups import ALL, is_total
 from quotemart.schemas import PRICE
@@ -90,8 +90,8 @@ def numeric_profile(rows: DataFrame, places: Mapping[str, int]) -> DataFrame:
     counted = {name: ticks(name) if name in prices else F.col(name).cast("long") for name in places}
     whole = rows.withColumns(counted).select(*places)
     totals = materialize(_field_totals(whole), "field-totals")
-    ranges = {row.field: (row.low, row.high) for row in totals.collect() if row.filled}
-    middles = middle_values(whole, ranges)
+    extents = totals.where(F.col("filled") > 0).select("field", "low", "high", "filled").collect()
+    middles = middle_values(whole, {name: Search.of_column(*extent) for name, *extent in extents})
 
     def of_field(values: Mapping[str, object], kind: str) -> Column:
         return F.from_json(F.lit(json.dumps(values)), f"map<string, {kind}>")[F.col("field")]

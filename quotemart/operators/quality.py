@@ -25,6 +25,32 @@ def pending_ranges(watchlist: DataFrame, history: DataFrame, today: date) -> Dat
     )
 
 
+def _trading_calendar(bars: DataFrame) -> DataFrame:
+    """For each date with a bar: the trading days before and through it, and the nearest two.
+
+    All dates fit into one array, however many symbols there are.
+    """
+    day, dates, open_days = F.col("trade_date"), F.col("dates"), F.col("open_days")
+    days_through = F.when(is_weekday(day), F.array_position(open_days, day)).otherwise(
+        F.col("index") + 1 - F.array_position("weekends", day)
+    )
+    return (
+        bars.agg(F.sort_array(F.collect_set(day)).alias("dates"))
+        .withColumn("open_days", F.filter(dates, is_weekday))
+        .withColumn("weekends", F.array_except(dates, open_days))
+        .select(open_days, "weekends", F.posexplode(dates).alias("index", "trade_date"))
+        .withColumn("days_through", days_through.cast("int"))
+        .withColumn("days_before", F.col("days_through") - is_weekday(day).cast("int"))
+        .select(
+            day,
+            "days_before",
+            "days_through",
+            F.get(open_days, F.col("days_before") - 1).alias("last_open"),
+            F.get(open_days, "days_through").alias("next_open"),
+        )
+    )
+
+
 def missing_trading_days(bars: DataFrame) -> DataFrame:
     """Each run of trading days that lies between two consecutive bars of a symbol.
 
@@ -32,21 +58,11 @@ def missing_trading_days(bars: DataFrame) -> DataFrame:
     are measured by looking up both their ends in a numbered calendar, not by listing their days.
     """
     day = F.col("trade_date")
-    trading_day = F.when(is_weekday(day), day)
-    # One row per date whatever the number of symbols, so a single window can number them.
-    forwards, backwards = Window.orderBy(day), Window.orderBy(day.desc())
-    passed = (Window.unboundedPreceding, -1)
-    calendar = bars.select(day).distinct()
-    calendar = calendar.select(
-        day,
-        F.count(trading_day).over(forwards.rowsBetween(*passed)).alias("days_before"),
-        F.count(trading_day).over(forwards).alias("days_through"),
-        F.max(trading_day).over(forwards.rowsBetween(*passed)).alias("last_missing"),
-        F.min(trading_day).over(backwards.rowsBetween(*passed)).alias("first_missing"),
+    calendar = materialize(_trading_calendar(bars), "trading-calendar")
+    starts = calendar.select(
+        day.alias("previous_date"), "days_through", F.col("next_open").alias("first_missing")
     )
-    calendar = materialize(calendar, "trading-calendar")
-    starts = calendar.select(day.alias("previous_date"), "days_through", "first_missing")
-    ends = calendar.select(day, "days_before", "last_missing")
+    ends = calendar.select(day, "days_before", F.col("last_open").alias("last_missing"))
     return (
         bars.select("symbol", day, F.lag(day).over(by_symbol()).alias("previous_date"))
         .where(F.datediff(day, "previous_date") > 1)

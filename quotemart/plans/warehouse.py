@@ -148,13 +148,10 @@ def conform_companies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def company_scd2_merge(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """The company dimension after today's extract has ended changed versions and added new ones."""
-    overviews, components, before = read_tables(
-        spark, data_dir, STAGED_OVERVIEWS, STAGED_COMPONENTS, DIM_COMPANY
-    )
-    warehouse = scratch_store(spark, "warehouse")
-    warehouse.replace(DIM_COMPANY, before)
-    after = jobs.merge_companies(warehouse, overviews, components, run_date)
-    warehouse.publish()
+    root = scratch_folder(spark, "warehouse")
+    before = read_table(spark, data_dir, DIM_COMPANY)
+    jobs.create_warehouse(spark, root, before)
+    after = jobs.load_companies(spark, data_dir, root, run_date)
     attributes = (name for name in DIM_COMPANY.columns if name != "symbol")
     return _with_stored_key(after, before).select("symbol", "stored_key", *attributes)
 

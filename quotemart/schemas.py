@@ -214,5 +214,13 @@ FACTS = Table(
     partition="year_num",
 )
 
+# All bars that a streamed warehouse has received, whether or not they have a company.
+PRICE_HISTORY = Table(
+    "price_history",
+    struct_of(symbol=TEXT, trade_date=DATE, **BAR_TYPES, year_num=INT),
+    key=BAR_KEY,
+    partition="year_num",
+)
+
 STAGING_TABLES = (STAGED_PRICES, STAGED_OVERVIEWS, STAGED_COMPONENTS)
 WAREHOUSE_TABLES = (DIM_DATE, DIM_COMPANY, FACTS)

@@ -66,6 +66,7 @@ def index_members(good_pages: DataFrame) -> DataFrame:
     texts = (_cell_text(F.get("cells", place)).alias(name) for place, name in enumerate(CELLS))
     return (
         rows.where(F.col("index").isNotNull())
+        .repartition("page_id", "index")
         .select("page_id", (F.col("index") + 1).alias("row_no"), *texts)
         .withColumns({name: empty_to_null(F.col(name)) for name in CELLS})
     )

@@ -28,28 +28,40 @@ HEADER = "timestamp,open,high,low,close,volume"
 LINE_SCHEMA = struct_of(trade_date=DATE, **dict.fromkeys(PRICE_COLUMNS, DOUBLE), volume=LONG)
 
 _PARSERS = {DATE: parse_date, DOUBLE: parse_double, LONG: parse_whole}
+_RUN_LINES = 1000
 
 
 def _field(name: str) -> Column:
     return F.get("fields", LINE_SCHEMA.fieldNames().index(name))
 
 
-def _parse_lines(texts: DataFrame, text: str, *kept: str) -> DataFrame:
-    """One row per non-blank line after the header. A bad number is null and rejects nothing.
+def _numbered_lines(texts: DataFrame, text: str, *identity: str) -> DataFrame:
+    """Each ``line`` with its ``line_no``.
 
-    The ``kept`` columns identify a text. Texts compress so well that one input split can hold
-    minutes of parsing, and moving them costs little against that, so they are spread out first.
+    Texts compress so well that one input split, or one text, can hold minutes of parsing. Moving
+    them costs little against that, so they are first spread over all tasks in runs of lines.
     """
-    lines = F.posexplode(F.split(text, r"\r?\n|\r\z")).alias("index", "line")
+    lines = F.col("lines")
+    starts = F.sequence(F.lit(1), F.size(lines), F.lit(_RUN_LINES))
+    runs = F.transform(starts, lambda start: F.slice(lines, start, _RUN_LINES))
+    return (
+        texts.select(*identity, F.split(text, r"\r?\n|\r\z").alias("lines"))
+        .select(*identity, F.posexplode(runs).alias("run", "lines"))
+        .repartition(*identity, "run")
+        .select(*identity, "run", F.posexplode(lines).alias("nth", "line"))
+        .select(*identity, (F.col("run") * _RUN_LINES + F.col("nth") + 1).alias("line_no"), "line")
+    )
+
+
+def _parse_lines(texts: DataFrame, text: str, *identity: str) -> DataFrame:
+    """One row per non-blank line after the header. A bad number is null and rejects nothing."""
     typed = {field.name: _PARSERS[field.dataType](_field(field.name)) for field in LINE_SCHEMA}
     reason = F.when(F.size("fields") != len(LINE_SCHEMA), "wrong_field_count").when(
         F.col("trade_date").isNull(), "bad_date"
     )
     return (
-        texts.repartition(*kept)
-        .select(*kept, lines)
-        .where((F.col("index") > 0) & (F.col("line") != ""))
-        .select(*kept, (F.col("index") + 1).alias("line_no"), "line")
+        _numbered_lines(texts, text, *identity)
+        .where((F.col("line_no") > 1) & (F.col("line") != ""))
         .withColumn("fields", F.split("line", ","))
         .withColumns(typed)
         .withColumn("reason", reason)

@@ -80,8 +80,12 @@ def current_quotes(spark: SparkSession, folder: str, *indicators: str) -> DataFr
 
 
 def register_views(spark: SparkSession, folder: str) -> None:
-    """Make the folder's staging and warehouse tables available to ``spark.sql`` by name."""
+    """Make a folder's Parquet tables, rejects and reports included, known to ``spark.sql``."""
     store = Store(spark, folder)
-    for table in (*STAGING_TABLES, *WAREHOUSE_TABLES):
+    declared = {table.name: table for table in (*STAGING_TABLES, *WAREHOUSE_TABLES)}
+    for table in declared.values():
         if has_table(store, table):
             table_of(store, table).createOrReplaceTempView(table.name)
+    for table in store.parquet_tables():
+        if table.name not in declared:
+            store.read(table).createOrReplaceTempView(table.name)

@@ -81,6 +81,15 @@ class Store:
     def table_names(self) -> list[str]:
         return sorted(self._parts)
 
+    def parquet_tables(self) -> list[Table]:
+        """Descriptions, without schemas, of all tables that have Parquet files to read."""
+        tables = []
+        for name, part in ((name, parts[0]) for name, parts in self._parts.items() if parts):
+            table = Table(name, partition=_partition_of(part).partition("=")[0] or None)
+            if folders.count_matching(self.spark, self._path(table, part), "*.parquet"):
+                tables.append(table)
+        return tables
+
     def has(self, table: Table) -> bool:
         return table.name in self._parts
 

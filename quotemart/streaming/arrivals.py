@@ -32,6 +32,8 @@ class Inbox:
 
     def rows(self, spark: SparkSession, table: Table) -> DataFrame:
         reader = spark.readStream.schema(table.schema).option("recursiveFileLookup", True)
+        # By default Spark ignores a file that was written a week before the newest one it has seen.
+        reader = reader.option("maxFileAge", "36500d")
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         return reader.parquet(self.folder)

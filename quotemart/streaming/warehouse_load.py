@@ -3,14 +3,14 @@
 There is no watermark, because a bar must be loaded however late it comes. The price history is
 the state: it tells new bars from repeated ones, and supplies the past that indicators look at.
 
-The work of a batch follows its size, not the warehouse's. Each symbol is recomputed only ``since``
-its earliest new bar, from the twenty bars and the one fact before that. A count of bars per symbol
-and year says which years hold those, so older years are not read at all.
+Each symbol is recomputed only ``since`` its earliest new bar, from the twenty bars and the one fact
+before that. A count of bars per symbol and year says which years hold those, so older years are
+not read at all.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -22,13 +22,12 @@ from quotemart.operators.indicators import BAR_INDICATORS, MONTH_BARS, UNROUNDED
 from quotemart.operators.merge import absent_from, first_per_key
 from quotemart.schemas import (
     BAR_KEY,
-    BAR_TYPES,
-    DATE,
     DIM_COMPANY,
     DIM_DATE,
     FACTS,
     INT,
     LONG,
+    PRICE_HISTORY,
     STAGED_PRICES,
     TEXT,
     Table,
@@ -40,12 +39,6 @@ from quotemart.storage.scratch import materialize
 from quotemart.storage.store import Store, partitions_of
 from quotemart.streaming.arrivals import Inbox, publish_batches
 
-PRICE_HISTORY = Table(
-    "price_history",
-    struct_of(symbol=TEXT, trade_date=DATE, **BAR_TYPES, year_num=INT),
-    key=BAR_KEY,
-    partition="year_num",
-)
 BARS_PER_YEAR = Table("bars_per_year", struct_of(symbol=TEXT, year_num=INT, bars=LONG))
 INCOMPLETE_PRICES = Table("incomplete_prices", STAGED_PRICES.schema)
 
@@ -72,6 +65,7 @@ def _catch_up_with_batch_loads(warehouse: Store) -> None:
         quotes = quotes_of(warehouse).withColumnRenamed("full_date", "trade_date")
         _extend_history(warehouse, first_per_key(quotes, BAR_KEY, "company_key"))
         warehouse.notes[_LOAD_NOTE] = warehouse.notes["last_load"]
+        # The load may have been a rebuild, which numbers the companies anew.
         warehouse.notes.pop(_HIGHEST_KEY_NOTE, None)
 
 

@@ -171,6 +171,7 @@ def _price_files() -> list[dict]:
         "prices_AHEAD.csv": "h\n2026-07-04,1,1,1,1,1\r\n",
         "prices_HEADER.csv": "timestamp,open,high,low,close,volume\n",
         "prices_BLANK.csv": "",
+        "prices_LONG.csv": "\n".join(f"2026-06-01,1,1,1,1,{line}" for line in range(1, 2002)),
         "notes.csv": _PRICE_TEXT,
     }
     return [{"file_name": name, "content": content} for name, content in contents.items()]

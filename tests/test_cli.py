@@ -1,5 +1,8 @@
 from __future__ import annotations
 
+import re
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -7,8 +10,6 @@ from quotemart.cli import main
 from quotemart.plans.catalog import named_queries
 from quotemart.plans.warehouse_sql import SOURCES_TO_WAREHOUSE
 from quotemart.schemas import STAGED_PRICES
-from quotemart.storage.store import Store
-from quotemart.streaming.weekly_bars import WEEKLY_BARS
 from tests.support import run_sql, series, write_tables
 
 
@@ -23,15 +24,19 @@ def test_from_landed_sources_to_answers(spark, odd_dir, tmp_path, capsys):
     main(["sql", "--tables", warehouse, "SELECT sum(volume) AS v FROM fact_daily_quote"])
     assert f"|{volume}|" in capsys.readouterr().out
 
+    main(["sql", "--tables", f"{home}/exports", "SELECT * FROM symbols_without_company"])
+    assert "|NOTHING|" in capsys.readouterr().out
+
     main(["query", "cumulative_return", "--tables", warehouse, "--output", result])
     assert pq.read_table(result).num_rows == facts
 
 
-def test_a_stream_works_off_its_inbox_and_stops(spark, tmp_path):
+def test_a_stream_works_off_its_inbox_and_stops(spark, tmp_path, capsys):
     inbox = write_tables(tmp_path / "in", {STAGED_PRICES: series(range(9))})
     output = str(tmp_path / "out")
     main(["stream", "weekly-bars", "--inbox", inbox, "--output", output, "--files-per-batch", "1"])
-    assert Store(spark, output).read(WEEKLY_BARS).count() == 2
+    main(["sql", "--tables", output, "SELECT year_num, trading_days AS n FROM weekly_bars"])
+    assert sorted(re.findall(r"2024 *\|(\d)", capsys.readouterr().out)) == ["2", "7"]
 
 
 def test_the_help_says_what_every_query_does(capsys):
@@ -39,3 +44,8 @@ def test_the_help_says_what_every_query_does(capsys):
         main(["query", "--help"])
     text = capsys.readouterr().out
     assert all(f"{name}: {query.__doc__[:20]}" in text for name, query in named_queries().items())
+
+
+def test_the_documentation_lists_every_query():
+    text = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert sorted(re.findall(r"^\| `(\w+)`", text, re.MULTILINE)) == sorted(named_queries())

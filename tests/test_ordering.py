@@ -10,7 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from quotemart.operators import ordering
-from quotemart.operators.medians import middle_values
+from quotemart.operators.medians import Search, middle_values
 from tests.support import columns, rows_of
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
@@ -87,8 +87,8 @@ def test_middle_values_equal_sorting(spark, size):
         "single": [-3] + [None] * (size - 1),
     }
     known = {name: [x for x in column if x is not None] for name, column in values.items()}
-    ranges = {name: (min(column), max(column)) for name, column in known.items()}
-    assert middle_values(columns(spark, **values), ranges) == {
+    searches = {name: Search.of_column(min(xs), max(xs), len(xs)) for name, xs in known.items()}
+    assert middle_values(columns(spark, **values), searches) == {
         name: (statistics.median_low(column), statistics.median_high(column))
         for name, column in known.items()
     }

@@ -1,11 +1,14 @@
 from __future__ import annotations
 
+import os
+import time
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from quotemart.jobs.warehouse import create_warehouse, load_warehouse
+from quotemart.jobs.warehouse import create_warehouse, load_warehouse, repair_warehouse
 from quotemart.plans import streams_sql
 from quotemart.schemas import (
     DIM_COMPANY,
@@ -105,6 +108,17 @@ def test_stops_around_publishing_lose_and_repeat_nothing(spark, tmp_path, monkey
     assert [len(rows) for rows in content(bumpy)] == sizes
 
 
+def test_a_file_that_was_written_long_ago_is_still_read(spark, tmp_path):
+    inbox, root = tmp_path / "inbox", str(tmp_path / "weeks")
+    for name, age_in_days in (("fresh", 0), ("held-up", 400)):
+        folder = write_tables(inbox / name, {STAGED_PRICES: series([1], name)})
+        written = time.time() - age_in_days * 86_400
+        os.utime(f"{folder}/{STAGED_PRICES.name}.parquet", (written, written))
+        weekly_bars.start(spark, Inbox(str(inbox)), root).awaitTermination()
+    weeks = Store(spark, root).read(weekly_bars.WEEKLY_BARS)
+    assert rows_of(weeks, "symbol") == [("fresh",), ("held-up",)]
+
+
 def test_alerts_do_not_depend_on_the_number_of_batches(spark, odd_dir, tmp_path):
     prices = read_table(spark, odd_dir, STAGED_PRICES)
     store = replay(prices, signal_alerts.start, str(tmp_path), deliveries=7)
@@ -176,6 +190,20 @@ def test_a_batch_reads_only_the_years_that_it_needs(spark, tmp_path, monkeypatch
     assert rows_of(store.read(FACTS), *MEASURES) == rows_of(quotes(spark, history), *MEASURES)
 
 
+def test_a_streamed_warehouse_is_repaired_from_its_own_history(spark, tmp_path):
+    history, root = series(10 + n * n % 13 for n in range(50)), str(tmp_path)
+    create_warehouse(spark, root, frame(spark, DIM_COMPANY, [version(1, "AAA")]))
+    with pytest.raises(ValueError, match="staging"):
+        repair_warehouse(spark, None, root)
+    store = Store(spark, root)
+    for batch in (history[:22] + history[23:], [history[22]]):
+        warehouse_load.merge_prices(store, frame(spark, STAGED_PRICES, batch))
+        store.publish()
+    assert repair_warehouse(spark, None, root).count() == 20
+    repaired = read_table(spark, root, FACTS)
+    assert rows_of(repaired, *MEASURES) == rows_of(quotes(spark, history), *MEASURES)
+
+
 def test_bars_that_came_before_their_company_are_loaded_once_it_is_known(spark, tmp_path):
     history, store = series(range(10, 40)), Store(spark, str(tmp_path))
     for versions, batch in (([version(1, "BBB")], history), ([version(2, "AAA")], [])):
