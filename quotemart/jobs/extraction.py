@@ -111,6 +111,7 @@ def extract_overviews(
     key = ["requested_symbol"]
     watched = _watched(watchlist)
     parsed = parse_overviews(responses.join(watched, "symbol", "left_semi"))
+    parsed = materialize(parsed, "overviews")
     first = first_per_key(accepted(parsed).drop("body"), key, "response_id")
     unseen = absent_from(first, stored_overviews(cache), key)
     unseen.write.json(cache.new_folder(STORED_OVERVIEWS, keep_stored=True))

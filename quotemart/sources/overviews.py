@@ -28,7 +28,7 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def parse_overviews(responses: DataFrame) -> DataFrame:
-    """The members of each ``overview`` response as text, or the ``reason`` why it has none."""
+    """Each ``overview`` response's members as text; a reject has its ``reason`` and ``body``."""
     body, parsed = F.col("body"), F.col("parsed")
     # Spark stops reading after the first value. Inside brackets, text after it is an error too.
     values = F.from_json(F.format_string("[%s]", body), ArrayType(BODY_SCHEMA), _STRICT_JSON)
@@ -41,12 +41,13 @@ def parse_overviews(responses: DataFrame) -> DataFrame:
     )
     return (
         responses.where(F.col("endpoint") == "overview")
+        .repartition("response_id")
         .withColumn("parsed", values)
         .select(
             F.col("symbol").alias("requested_symbol"),
             "response_id",
             *(company[member].alias(column) for member, column in MEMBERS.items()),
-            body,
+            F.when(reason.isNotNull(), body).alias("body"),
             reason.alias("reason"),
         )
     )

@@ -41,11 +41,13 @@ def _numbered_lines(texts: DataFrame, text: str, *identity: str) -> DataFrame:
     Texts compress so well that one input split, or one text, can hold minutes of parsing. Moving
     them costs little against that, so they are first spread over all tasks in runs of lines.
     """
+    # Splitting at one character is several times faster than at a pattern that also takes CRLF.
+    plain_endings = F.replace(F.concat(text, F.lit("\n")), F.lit("\r\n"), F.lit("\n"))
     lines = F.col("lines")
     starts = F.sequence(F.lit(1), F.size(lines), F.lit(_RUN_LINES))
     runs = F.transform(starts, lambda start: F.slice(lines, start, _RUN_LINES))
     return (
-        texts.select(*identity, F.split(text, r"\r?\n|\r\z").alias("lines"))
+        texts.select(*identity, F.split(plain_endings, "\n").alias("lines"))
         .select(*identity, F.posexplode(runs).alias("run", "lines"))
         .repartition(*identity, "run")
         .select(*identity, "run", F.posexplode(lines).alias("nth", "line"))
