@@ -68,7 +68,7 @@ def missing_trading_days(bars: DataFrame) -> DataFrame:
         .where(F.datediff(day, "previous_date") > 1)
         .join(starts, "previous_date")
         .join(ends, "trade_date")
-        .withColumn("missing_days", F.col("days_before") - F.col("days_through"))
+        .withColumn("missing_days", (F.col("days_before") - F.col("days_through")).cast("long"))
         .where(F.col("missing_days") > 0)
         .select("symbol", "first_missing", "last_missing", "missing_days")
     )

@@ -5,10 +5,10 @@ from bisect import bisect_left, bisect_right
 import pytest
 
 from quotemart.jobs.profile import write_profile
-from quotemart.operators import constraints, profiling
+from quotemart.operators import constraints, profiling, quality
 from quotemart.schemas import DIM_COMPANY, STAGED_PRICES, Table
 from quotemart.storage.store import Store
-from tests.support import columns, frame, rows_of, run_sql, series, stored_rows, version
+from tests.support import bar, columns, day, frame, rows_of, run_sql, series, stored_rows, version
 
 
 def test_the_maximum_has_a_bin_of_its_own(spark):
@@ -52,6 +52,14 @@ def test_the_dimension_audit_also_finds_repeated_keys_and_missing_values(spark):
     ]
 
 
+def test_weekends_and_holidays_are_not_missing(spark):
+    market = [bar("MARKET", day(number), 1) for number in (3, 4, 5, 9, 10)]
+    halted = [bar("AAA", day(number), 1) for number in (3, 6, 10)]
+    gaps = quality.missing_trading_days(frame(spark, STAGED_PRICES, market + halted))
+    assert rows_of(gaps) == [("AAA", day(4), day(5), 2), ("AAA", day(9), day(9), 1)]
+    assert dict(gaps.dtypes)["missing_days"] == "bigint"
+
+
 def test_null_is_not_outside_a_domain(spark):
     flags = columns(spark, flag=["Y", "N", "y", None])
     is_bad = constraints.outside_domain("flag", constraints.FLAG_VALUES)
