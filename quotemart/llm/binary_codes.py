@@ -19,7 +19,7 @@ _MOST_BITS = 31
 
 
 class Quantiser(NamedTuple):
-    """Codes of ``tables`` substrings of ``bits`` bits; near vectors differ in at most ``radius``."""
+    """Codes of ``tables`` substrings of ``bits`` bits; near codes differ by at most ``radius``."""
 
     mean: np.ndarray
     projection: np.ndarray
@@ -63,11 +63,11 @@ def _neighbours_at(units: np.ndarray, cosine: float, random: np.random.Generator
 def fit_quantiser(
     units: np.ndarray, bits: int, cosine: float, miss_rate: float, seed: int
 ) -> Quantiser:
-    """Fit codes to a sample of unit vectors, to find all but ``miss_rate`` of the pairs at ``cosine``.
+    """Fit codes to sample unit vectors, to miss only ``miss_rate`` of the pairs at ``cosine``.
 
     Closer pairs are missed far less often. How many bits flip at that angle is measured on vectors
-    that the rotation has not seen, and sets the number of tables; substrings get fewer than ``bits``
-    bits if they would need too many. Codes longer than one rotation join several.
+    that the rotation has not seen, and sets the number of tables; substrings get fewer than
+    ``bits`` bits if they would need too many. Codes longer than one rotation join several.
     """
     random, (count, dimension) = np.random.default_rng(seed), units.shape
     mean = units.sum(axis=0) / (count + 16)

@@ -6,8 +6,8 @@
 3. The vectors of the candidates are fetched, and their cosines decide, in double precision.
 
 Pairs never become rows: a task reports a count of links and one spanning link per vector. A crowd
-of near copies large enough to show in the sample is not compared with itself at all. Its members lie
-within half the threshold angle of one centre, which proves that any two of them link.
+of near copies large enough to show in the sample is not compared with itself at all. Its members
+lie within half the threshold angle of one centre, which proves that any two of them link.
 """
 
 from __future__ import annotations
@@ -115,7 +115,8 @@ def _rerank(shortlisted: DataFrame, radius: int, min_cosine: float) -> DataFrame
 
     def rerank(tile: pa.Table) -> pa.Table:
         left, right, close = _candidates(tile, radius)
-        ids, copies, sizes = numbers(tile["id"]), numbers(tile["copies"]), list_sizes(tile["vector"])
+        ids, copies = numbers(tile["id"]), numbers(tile["copies"])
+        sizes = list_sizes(tile["vector"])
         linked = np.zeros_like(close)
         for size in np.unique(sizes):
             ours, theirs = sizes[left] == size, sizes[right] == size
@@ -155,7 +156,8 @@ def _find_links(
         "id", "size - copies AS links", "first AS target"
     )
     clans = coded.withColumn("clan", F.coalesce("first", "id"))
-    shortlisted = _retrieve(clans, coder.radius, block_rows).join(distinct.drop("fingerprint"), "id")
+    vectors = distinct.drop("fingerprint")
+    shortlisted = _retrieve(clans, coder.radius, block_rows).join(vectors, "id")
     return materialize(_rerank(shortlisted, coder.radius, min_cosine).union(in_crowds), "links")
 
 
@@ -166,7 +168,7 @@ def link_near_duplicates(
     sample_rows: int = SAMPLE_ROWS,
     block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
-    """Link the rows of ``embeddings`` (``vec_id``, ``embedding``) whose cosine is ``min_cosine`` or more.
+    """Link ``embeddings`` (``vec_id``, ``embedding``) whose cosine is ``min_cosine`` or more.
 
     Each id gives ``vec_id``, ``n_links`` (other vectors linked directly), ``component_id`` (the
     lowest id it reaches) and ``kept`` (whether that is its own). No pair below the threshold is
@@ -204,6 +206,6 @@ def link_near_duplicates(
             "coalesce(component, id) AS component_id",
         )
     )
-    linked = valid.join(as_lookup(outcomes), "fingerprint").select("vec_id", "n_links", "component_id")
+    linked = valid.join(as_lookup(outcomes), "fingerprint").drop("fingerprint", "vector")
     alone = rows.where(F.col("fingerprint").isNull()).selectExpr("vec_id", "0L", "vec_id")
     return linked.union(alone).withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))

@@ -57,7 +57,8 @@ def _shingle_sets(shard: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
     padded = np.zeros(starts[-1], np.uint64)
     padded[ranges(starts[:-1], words)] = texts.word_hashes
     counts = np.where(words > 0, np.maximum(words - width + 1, 1), 0)
-    shingles, offsets = window_hashes(padded, width)[ranges(starts[:-1], counts)], offsets_of(counts)
+    shingles = window_hashes(padded, width)[ranges(starts[:-1], counts)]
+    offsets = offsets_of(counts)
     for own in np.split(shingles, offsets[1:-1]):
         own.sort()
     fresh = np.ones(len(shingles) + 1, bool)
@@ -108,7 +109,8 @@ def _links_in_tile(tile: pa.Table, percent: int) -> tuple[np.ndarray, np.ndarray
     found = [np.zeros((3, 0), np.int64)]
     if wanted.any():
         universe, ranks = np.unique(-flat(tile["shingles"]), return_inverse=True)
-        sets = [own[::-1] for own in np.split(ranks, offsets_of(list_sizes(tile["shingles"]))[1:-1])]
+        borders = offsets_of(list_sizes(tile["shingles"]))[1:-1]
+        sets = [own[::-1] for own in np.split(ranks, borders)]
         sizes = numbers(tile["n_shingles"])
         trie = SetTrie([sets[row] for row in left], sizes[left])
         matches = trie.join([sets[row] for row in right], sizes[right], len(universe), percent)
@@ -178,7 +180,8 @@ class JaccardJoin:
             .agg(F.min("id").alias("group"), F.count("*").alias("holders"))
             .where("holders > 1")
         )
-        return postings.join(as_lookup(groups), "shingle").select("group", "id", "weight").distinct()
+        grouped = postings.join(as_lookup(groups), "shingle")
+        return grouped.select("group", "id", "weight").distinct()
 
     def _with_sets(self, tiles: DataFrame) -> DataFrame:
         placed = tiles.select(*TILE, "block", "clan", "id")
@@ -195,7 +198,7 @@ class JaccardJoin:
         return self._with_sets(tiles).groupBy(*TILE).applyInArrow(span, "source long, target long")
 
     def copies(self) -> DataFrame:
-        """Each ``doc_id`` whose set equals that of a lower one, with the lowest: ``original_id``."""
+        """Each ``doc_id`` whose set equals that of a lower one, and the lowest: ``original_id``."""
         originals = self._distinct.select("key", F.col("id").alias("original_id"))
         paired = self._keyed_sets().select("key", "doc_id").join(originals, "key")
         return paired.where("doc_id != original_id").select("doc_id", "original_id")
@@ -240,9 +243,10 @@ class JaccardJoin:
         alone = {"low_block": F.col("block"), "high_block": F.col("block"), "clan": F.col("id")}
         labels = connected_components(self._spanning_links(blocks.withColumns(alone)))
 
-        large = members.where("blocks > 1").join(labels.withColumnRenamed("node", "id"), "id", "left")
+        large = members.where("blocks > 1").join(labels, F.col("id") == F.col("node"), "left")
         large = large.select("group", "id", "weight", F.coalesce("component", "id").alias("clan"))
-        across = self._spanning_links(deal_into_tiles(materialize(large, "clans"), self._block_weight))
+        tiles = deal_into_tiles(materialize(large, "clans"), self._block_weight)
+        across = self._spanning_links(tiles)
         labels = connected_components(across.union(labels).union(self.copies()))
 
         rows = self._sets.join(labels, F.col("doc_id") == F.col("node"), "left")

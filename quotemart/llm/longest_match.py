@@ -28,11 +28,11 @@ class LongestMatchAutomaton:
     def __init__(self, initial: Iterable[bytes], continuing: Iterable[bytes]):
         pieces = {(_WORD_START, piece) for piece in initial}
         pieces |= {(_INSIDE_WORD, piece) for piece in continuing}
-        paths = {(end, root, piece[:end]) for root, piece in pieces for end in range(len(piece) + 1)}
+        paths = {(n, root, piece[:n]) for root, piece in pieces for n in range(1, len(piece) + 1)}
         nodes = {(root, b""): root for root in (_WORD_START, _INSIDE_WORD, _DEAD_END)}
         edges: dict[tuple[int, int], int] = {}
         links, pops = [_DEAD_END] * 3, [0] * 3
-        for _, root, path in sorted(entry for entry in paths if entry[0]):
+        for _, root, path in sorted(paths):
             parent, byte = nodes[root, path[:-1]], path[-1]
             edges[parent, byte] = nodes[root, path] = len(links)
             if (root, path) in pieces:
@@ -71,7 +71,8 @@ class LongestMatchAutomaton:
             advances = bitmap & bit != 0
             child = self._first_child[cell] + np.bitwise_count(bitmap & bit - 1)
             so_far += self._pops[at] * ~advances
-            at, places = np.where(advances, child, self._links[at]).astype(np.int64), places + advances
+            at = np.where(advances, child, self._links[at]).astype(np.int64)
+            places = places + advances
             done = (places == ends) | (at == _DEAD_END)
             nodes[words[done]], popped[words[done]] = at[done], so_far[done]
             going = np.flatnonzero(~done)

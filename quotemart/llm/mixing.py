@@ -38,7 +38,7 @@ def cycling_weights(cycle: Sequence[float]) -> Weigh:
 
 
 def listed_weights(weights: DataFrame) -> Weigh:
-    """Weigh the sources by the rows of ``weights`` (``source``, ``weight``); others weigh nothing."""
+    """Weigh the sources by the rows of ``weights`` (``source``, ``weight``), and others by 0."""
     totals = weights.groupBy("source").agg(F.sum(F.col("weight").cast("double")).alias("weight"))
     return lambda sources: join_on(sources, totals, ["source"], "left")
 
@@ -102,8 +102,9 @@ class Mix:
     That misses the target by at most half a document, and mostly by a few words. The same rows and
     ``seed`` give the same mix, however they are partitioned.
 
-    A null text has size 0, and null is a source like any other. Rows of one source with the same id,
-    null included, are sampled together. Other columns play no part. ``plan`` has a row per source.
+    A null text has size 0, and null is a source like any other. Rows of one source with the same
+    id, null included, are sampled together. Other columns play no part. ``plan`` has a row per
+    source.
     """
 
     def __init__(
@@ -139,7 +140,7 @@ class Mix:
         return join_on(drawn, self.plan, ["source"]).withColumn("copies", copies)
 
     def allotments(self) -> DataFrame:
-        """Per row: ``doc_id``, ``size``, ``source_size``, ``target``, words ``taken``, ``copies``."""
+        """Per row: ``doc_id``, ``size``, ``source_size``, ``target``, ``taken`` and ``copies``."""
         taken = (F.col("size") * F.col("copies")).alias("taken")
         rows = self._with_copies(self._sizes)
         return rows.select("doc_id", "size", "source_size", "target", taken, "copies")

@@ -61,7 +61,7 @@ class TextModel(NamedTuple):
 
 
 def host_and_path(url: Column | str) -> tuple[Column, Column]:
-    """A URL's host in lower case without ``www.``, and its first folder; null if it is malformed."""
+    """A URL's host in lower case without ``www.``, and its first folder; null if malformed."""
     host = F.regexp_replace(F.lower(F.try_parse_url(url, F.lit("HOST"))), r"^www\.", "")
     return host, F.regexp_extract(F.try_parse_url(url, F.lit("PATH")), "^/([^/]*)/", 1)
 

@@ -91,7 +91,7 @@ def best_fit_packing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The words taken of each document when sources weigh 5, 2 and 1 in turn, up to three epochs."""
+    """The words taken of each document when sources weigh 5, 2 and 1 in turn, up to 3 epochs."""
     docs = read_table(spark, data_dir, "documents")
     return Mix(docs, cycling_weights(SOURCE_WEIGHTS)).allotments()
 

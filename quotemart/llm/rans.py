@@ -106,7 +106,8 @@ class Coder:
         stream, checkpoints = np.append(stream, np.uint32(0)), checkpoints.reshape(-1, 1 + lanes)
         positions, states = checkpoints[:, 0].astype(np.int64), checkpoints[:, 1:].flatten()
 
-        grid, borders = np.empty((stretches, stride, lanes), "<u4"), np.arange(stretches + 1) * lanes
+        grid = np.empty((stretches, stride, lanes), "<u4")
+        borders = np.arange(stretches + 1) * lanes
         for step in range(stride):
             slots = states & (1 << PRECISION) - 1
             symbols = self._symbol_of_slot[slots.view(np.int64)].astype(np.intp)

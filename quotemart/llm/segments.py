@@ -20,7 +20,8 @@ def maximal_segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
     # An entry holds its first and last place, the totals before and after it, and the nearest
     # earlier entry that starts from a lower total. Following those links keeps the scan linear.
     found: list[tuple[int, int, float, float, int]] = []
-    for last, low, high in zip(places.tolist(), totals[places].tolist(), totals[places + 1].tolist()):
+    lows, highs = totals[places].tolist(), totals[places + 1].tolist()
+    for last, low, high in zip(places.tolist(), lows, highs):
         first, lower = last, len(found) - 1
         while True:
             while lower >= 0 and found[lower][2] >= low:

@@ -63,7 +63,7 @@ _RESULT = "doc_id long, n_bytes long, spans array<struct<start:long,end:long>>,
 
 
 class _Snippets(NamedTuple):
-    """Runs of ``windows`` consecutive windows from ``starts``, with the ``keys`` that route them."""
+    """Runs of ``windows`` consecutive windows from ``starts``, and the ``keys`` that route them."""
 
     starts: np.ndarray
     windows: np.ndarray
@@ -232,7 +232,7 @@ def _covered_bytes(contents: pa.Array, doc_ids: np.ndarray, length: int) -> Span
 
 
 def _find_repeats(parcels: pa.Table, length: int) -> pa.Table:
-    """Sort the suffixes of one bucket, some lots at a time, and answer the shards that sent them."""
+    """Sort the suffixes of one bucket, some lots at a time, and answer the sending shards."""
     codec = pa.Codec("zstd")
     packed = zip(parcels["packed"].to_pylist(), parcels["bytes"].to_pylist())
     data = b"".join(codec.decompress(part, size, asbytes=True) for part, size in packed)

@@ -37,7 +37,8 @@ def deal_into_tiles(members: DataFrame, capacity: int) -> DataFrame:
     in_main, draw = (inner > 0) & (F.col("clan") == F.col("main.clan")), F.xxhash64("id")
     block = F.when(in_main, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer))
     partners = F.sequence(F.lit(0), F.when(in_main, outer).otherwise(outer + inner) - 1)
-    copies = mixed.select(*members.columns, block.alias("block"), F.explode(partners).alias("other"))
+    other = F.explode(partners).alias("other")
+    copies = mixed.select(*members.columns, block.alias("block"), other)
     return copies.select(
         *members.columns,
         "block",
@@ -47,7 +48,7 @@ def deal_into_tiles(members: DataFrame, capacity: int) -> DataFrame:
 
 
 def sides(tile: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The rows of a tile's two blocks, and the matrix of which of their pairs are to be compared."""
+    """The rows of a tile's two blocks, and a matrix that marks the pairs to be compared."""
     blocks, clans = numbers(tile["block"]), numbers(tile["clan"])
     low, high = tile["low_block"][0].as_py(), tile["high_block"][0].as_py()
     left, right = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)

@@ -96,7 +96,7 @@ class Encoder:
         return cls(definition, end_id, _cut_marks(settings))
 
     def encode(self, batches: Iterable[pa.RecordBatch]) -> Iterator[Encoded]:
-        """For some rows at a time: their ``doc_id``, their ids end to end, and how many each has."""
+        """For some rows at a time: their ``doc_id``, their ids end to end, and their lengths."""
         tokenizer = None
         for pool in in_chunks(batches, _POOLED_BYTES if self.cut_marks else CHUNK_BYTES):
             tokenizer = tokenizer or Tokenizer.from_str(self.definition.value)

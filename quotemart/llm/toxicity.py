@@ -238,13 +238,13 @@ def score_toxicity(
     """Per input row: ``doc_id``, ``n_tokens``, a ``score`` from 0 to 1, and the toxic ``passages``.
 
     A passage has its ``start`` and ``end`` in code points from 0, its ``log_odds``, and an
-    ``e_value`` of at most ``significance``. Null and empty texts have none and get the lowest score.
-    Each row is scored on its whole text alone, in one pass without a shuffle, whatever its id.
-    Other columns are ignored.
+    ``e_value`` of at most ``significance``. Null and empty texts have none and get the lowest
+    score. Each row is scored on its whole text alone, in one pass without a shuffle, whatever its
+    id. Other columns are ignored.
     """
     scanned = _scan(valid_texts(docs, F.lit(_UNSEEN).alias("label")), model.lexicon)
     judged = F.transform(
-        "segments", lambda segment: segment.withField("e_value", F.exp(-model.tail.surprise(segment)))
+        "segments", lambda found: found.withField("e_value", F.exp(-model.tail.surprise(found)))
     )
     return scanned.select(
         "doc_id",

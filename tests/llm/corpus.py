@@ -33,8 +33,8 @@ ODD_TEXTS = [
     " \t\n\x0b\x0c\r ",
     "x",
     "one two three four",
-    "non breaking and\u0085other 　blanks \x1c here\x00and\x00there",
-    "ÄÖÜ äöü ẞß İı 漢字かな 🙂🙂 é " * 9,
+    "non\u00a0breaking\u2003and\u0085other \u3000blanks \x1c here\x00and\x00there",
+    "ÄÖÜ äöü ẞß İı 漢字かな 🙂🙂 e\u0301 " * 9,
     "a" * 700,
     "ab" * 400,
     "same line\nsame line\n\n \nsame line\r\nsame line\n \n",
@@ -124,8 +124,8 @@ def jaccard_links(rows: list[Row], width: int = 5, percent: int = 75) -> list[tu
 
 def removed_bytes(rows: list[Row], length: int = 50) -> list[tuple[int | None, bytes, bytearray]]:
     """Each row's id, its bytes, and a 1 for each byte under a string of an earlier document."""
-    ranked = [(float("inf") if key is None else key, key, (text or "").encode()) for key, text in rows]
-    earliest: dict[bytes, float] = {}
+    ranked = [(2**63 if key is None else key, key, (text or "").encode()) for key, text in rows]
+    earliest: dict[bytes, int] = {}
     for rank, _, data in ranked:
         for start in range(len(data) - length + 1):
             window = data[start : start + length]

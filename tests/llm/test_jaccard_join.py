@@ -43,7 +43,8 @@ def planted_rows():
     chain = [f"w{number}" for number in range(200)]
     texts += [" ".join(chain[start : start + 74]) for start in range(0, 120, 10)]
     texts += [" ".join(f"v{n}" for n in range(size)) for size in (12, 10, 8)]
-    texts += ["Short TEXT", "short\ttext", "short text more", "ÀB", "àb", long, edited(rng, long, 99)]
+    texts += ["Short TEXT", "short\ttext", "short text more", "ÀB", "àb"]
+    texts += [long, edited(rng, long, 99)]
     rng.shuffle(texts)
     return [*enumerate(texts), *odd_rows()]
 

@@ -54,7 +54,7 @@ def check_allotments(found, rows):
 def rows():
     """A hot source, small ones that are clamped in turn, one without words, and odd names."""
     rng = random.Random(14)
-    counts = {"B": 2, "a": 900, "b": 25, "hot": 130, "é": 60, "￿": 100, "🙂": 200, None: 70}
+    counts = {"B": 2, "a": 900, "b": 25, "hot": 130, "é": 60, "\uffff": 100, "🙂": 200, None: 70}
     sources = [source for source, count in counts.items() for _ in range(count)]
     made = [(n, "w " * rng.randint(1, 90), "en", source) for n, source in enumerate(sources)]
     made += [(-1, None, None, "silent"), (-2, "w " * 9_000, "en", "a")]

@@ -87,7 +87,7 @@ def test_bulk_plan_equals_best_fit_item_by_item(counts):
             offset = placement.offset + place * placement.length
             slots.append((placement.first_bin + step, offset, placement.length))
             ranks.append((placement.length, placement.first_rank + number))
-    assert sorted(ranks) == [(size, rank) for size in sorted(counts) for rank in range(counts[size])]
+    assert sorted(ranks) == [(size, n) for size in sorted(counts) for n in range(counts[size])]
     fixed, free = reduce_instance(counts, 40)
     expected = sum(bins for _, bins in fixed) + best_fit_bins(free.elements(), 40)
     assert assert_gapless(slots, 40) == expected

@@ -78,7 +78,7 @@ def test_its_site_decides_a_doubtful_text_but_not_a_clear_one(spark):
 
 
 def test_with_nothing_to_learn_only_blank_texts_go(spark):
-    rows = [(doc_id, text, None, None if len(text or "") % 2 else "s") for doc_id, text in odd_rows()]
+    rows = [(key, text, None, None if len(text or "") % 2 else "s") for key, text in odd_rows()]
     docs = documents(spark, rows)
     labels = spark.createDataFrame([(-5, 1), (-4, None), (None, 0), (777, 0)], LABELS)
     kept = drop_low_quality(docs, labels, "source", "lang")
@@ -90,7 +90,7 @@ def test_with_nothing_to_learn_only_blank_texts_go(spark):
 def test_held_out_accuracy(spark, sample_dir, sample_labels):
     docs, labels = (queries.read_table(spark, sample_dir, name) for name in ("documents", "labels"))
     judged = classify_quality(docs, labels.where("doc_id % 2 = 0"), queries.HOST, queries.PATH)
-    held_out = [row for row in judged.where("doc_id % 2 = 1").collect() if row.doc_id in sample_labels]
+    held_out = [row for row in judged.collect() if row.doc_id % 2 and row.doc_id in sample_labels]
     assert np.mean([row.kept == sample_labels[row.doc_id]["quality"] for row in held_out]) > 0.97
 
 

@@ -26,7 +26,7 @@ from tests.llm.corpus import ODD_TEXTS, WORD, documents, in_order, odd_rows, pro
 
 BASE = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
-fragments = st.sampled_from(["a ", "b ", "a b\n", "\n", " ", "É#", "12", "!", "X.", "longerword", "\r"])
+fragments = st.sampled_from("a ,b ,a b\n,\n, ,É#,12,!,X.,longerword,\r".split(","))
 
 
 def plain_signals(text):

@@ -31,7 +31,7 @@ def planted_rows():
     texts, passage = [prose(rng, rng.randint(5, 200)) for _ in range(60)], prose(rng, 60)
     texts += [edited(rng, rng.choice(texts), rng.randint(0, 6)) for _ in range(40)]
     texts += [f"{prose(rng, 9)} {passage} {prose(rng, 9)}" for _ in range(50)]
-    texts += [f"<{size}>{passage.encode()[:size].decode(errors='ignore')}|" for size in range(46, 54)]
+    texts += [f"<{n}>{passage.encode()[:n].decode(errors='ignore')}|" for n in range(46, 54)]
     texts += ["a" * 49, "a" * 50, "ba" * 26, "q" * 30, "q" * 30, prose(rng, 30_000) + passage]
     rng.shuffle(texts)
     return [*enumerate(texts), *odd_rows()]
@@ -65,7 +65,7 @@ def test_cuts_equal_brute_force(spark, options):
     assert tuples(found, "doc_id", "n_bytes", "spans", "kept") == expected
 
 
-def test_query_digests_equal_brute_force_and_texts_are_shuffled_once(spark, sample_dir, sample_rows):
+def test_query_equals_brute_force_and_shuffles_the_texts_once(spark, sample_dir, sample_rows):
     result = queries.suffix_array_dedup(spark, sample_dir)
     assert in_order(map(tuple, result.collect())) == [
         (doc_id, size, size - len(kept), len(spans), sha256(kept).hexdigest())

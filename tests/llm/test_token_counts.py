@@ -16,7 +16,8 @@ from tests.llm.corpus import WORD, documents, in_order, odd_rows, prose, tuples
 
 UNKNOWN = "[unknown token]"
 
-pieces = st.builds(str.__add__, st.sampled_from(["", "##", "##"]), st.text("abé#", min_size=1, max_size=4))
+spellings = st.text("abé#", min_size=1, max_size=4)
+pieces = st.builds(str.__add__, st.sampled_from(["", "##", "##"]), spellings)
 
 
 def library_splitter(vocabulary):
@@ -39,7 +40,7 @@ def test_automaton_counts_what_greedy_matching_builds(vocabulary, count, seed):
     parts = [*(piece.removeprefix("##") or "#" for piece in vocabulary), "a"]
     words = ["".join(rng.choices(parts, k=rng.randint(1, 5))) for _ in range(count)]
     counts = build_automaton(vocabulary).count(*binary_parts(pa.array(words)))
-    assert counts.tolist() == [0 if split(word) == [UNKNOWN] else len(split(word)) for word in words]
+    assert counts.tolist() == [len(split(word)) * (split(word) != [UNKNOWN]) for word in words]
 
 
 def test_odd_rows_equal_the_library(spark):

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import random
 import zlib
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -21,7 +22,8 @@ LABELS = "doc_id long, toxic int"
 
 def best_segments(scores, low, high):
     """The shortest of the best segments, then the same on either side of it."""
-    spans = [(sum(scores[a:b]), a - b, a, b) for a in range(low, high) for b in range(a + 1, high + 1)]
+    borders = combinations(range(low, high + 1), 2)
+    spans = [(sum(scores[a:b]), a - b, a, b) for a, b in borders]
     total, _, start, end = max(spans, default=(0, 0, 0, 0))
     if total <= 0:
         return []
