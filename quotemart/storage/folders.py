@@ -15,9 +15,9 @@ def _locate(spark: SparkSession, path: str):
 
 
 def qualified(spark: SparkSession, path: str) -> str:
-    """``path`` as an absolute, percent-encoded URI with its scheme."""
+    """``path`` in absolute form, with its scheme."""
     system, location = _locate(spark, path)
-    return system.makeQualified(location).toUri().toASCIIString()
+    return system.makeQualified(location).toString()
 
 
 def exists(spark: SparkSession, path: str) -> bool:

@@ -1,8 +1,10 @@
-"""Intermediate tables in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
+"""Intermediate tables in the shared folder that the cluster names in ``spark.checkpoint.dir``.
+
+Where that is unset they go under Spark's SQL warehouse, provided that all tasks can reach it.
+"""
 
 from __future__ import annotations
 
-import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -28,9 +30,10 @@ def _shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not is_single_process(spark):
+    warehouse = folders.qualified(spark, spark.conf.get("spark.sql.warehouse.dir"))
+    if warehouse.startswith("file:") and not is_single_process(spark):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    return f"file:{tempfile.gettempdir()}"
+    return f"{warehouse}/_scratch"
 
 
 @cache

@@ -17,6 +17,7 @@ import json
 import logging
 from collections import Counter
 from collections.abc import Collection
+from pathlib import PurePosixPath
 from typing import Any
 from uuid import uuid4
 
@@ -24,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
-from quotemart.operators.merge import absent_from
+from quotemart.operators.merge import absent_from, join_on
 from quotemart.schemas import Table
 from quotemart.storage import folders
 from quotemart.storage.scratch import scratch_folder
@@ -51,8 +52,12 @@ def _partition_names(table: Table, values: Collection[int]) -> set[str]:
 
 
 def _partition_of(part: str) -> str:
-    """A *part* is a folder of a table: ``load=<id>``, then a partition name if there is one."""
-    return part.partition("/")[2]
+    """A *part* is a folder of a table, ``load=<id>`` and any partition name, or a file in one."""
+    return _folder_of(part).partition("/")[2]
+
+
+def _folder_of(part: str) -> str:
+    return part.rpartition("/")[0] if part.endswith(".parquet") else part
 
 
 class Store:
@@ -94,7 +99,7 @@ class Store:
         return table.name in self._parts
 
     def paths(self, table: Table) -> list[str]:
-        """The folders that hold the table's files."""
+        """The folders, and single files, that make up the table."""
         return [self._path(table, part) for part in self._parts_of(table)]
 
     def read(self, table: Table) -> DataFrame:
@@ -106,10 +111,13 @@ class Store:
         return self._scan(table, self._parts_in(table, _partition_names(table, values)))
 
     def read_changed(self, table: Table) -> DataFrame:
-        """All rows of those partitions that have unpublished changes."""
-        unpublished = set(self._parts_of(table)) - set(self._published.get(table.name, []))
-        changed = {_partition_of(part) for part in unpublished}
-        return self._scan(table, self._parts_in(table, changed))
+        """The rows written since the last version, and any earlier rows that have their keys."""
+        published = set(self._published.get(table.name, []))
+        fresh = [part for part in self._parts_of(table) if part not in published]
+        written = self._scan(table, fresh)
+        beside = published.intersection(self._parts_in(table, set(map(_partition_of, fresh))))
+        rivals = self._scan(table, sorted(beside)).join(written, list(table.key), "left_semi")
+        return written.unionByName(rivals)
 
     def create(self, *tables: Table) -> None:
         """Add empty tables where they are absent."""
@@ -132,11 +140,25 @@ class Store:
         self._parts[table.name] = self._parts_of(table) + written
         return self._scan(table, written)
 
+    def append_batch(self, table: Table, rows: DataFrame) -> None:
+        """Add a stream's next batch to a table that others read as a plain folder.
+
+        The batch appears there at once, as ``batch=<number>``, and is never copied. If a stopped
+        run has put it there already, its replay keeps that folder.
+        """
+        part = f"batch={len(self._parts_of(table)):010d}"
+        if not folders.exists(self.spark, self._path(table, part)):
+            draft = f"{self.root}/_drafts/{self._new_part()}"
+            rows.select(*table.columns).write.parquet(draft)
+            folders.make(self.spark, f"{self.root}/{table.name}")
+            folders.move(self.spark, draft, self._path(table, part))
+        self._parts[table.name] = [*self._parts_of(table), part]
+
     def upsert(self, table: Table, rows: DataFrame, updates: str | None = None) -> None:
         """Insert ``rows`` in place of stored rows with their keys.
 
-        Only partitions that may hold such a key are rewritten. If a boolean column of ``rows``
-        marks the ``updates``, partitions that merely gain rows are spared as well.
+        Only the files that hold such a key are rewritten. If a boolean column of ``rows`` marks the
+        ``updates``, partitions that merely gain rows are not even searched for them.
         """
         if updates and table.partition and self.paths(table):
             marked = StructType([*table.schema, StructField(updates, BooleanType())])
@@ -147,7 +169,9 @@ class Store:
             written = self._write(table, rows)
             replacing = self._scan(table, written)
             touched = set(map(_partition_of, written))
-        self._rewrite(table, touched | self._scattered(table), without=replacing)
+        stale = self._files_with(table, touched, replacing)
+        self._single_out(table, stale)
+        self._rewrite(table, stale | self._scattered(table), without=replacing)
         self._parts[table.name] = self._parts_of(table) + written
 
     def new_folder(self, table: Table, keep_stored: bool = False) -> str:
@@ -168,15 +192,18 @@ class Store:
         log.info("published version %d of %s", self.version, self.root)
 
     def unused_folders(self) -> list[str]:
-        """Folders of earlier versions and stopped runs, for a retention policy to act on."""
+        """Folders and files of earlier versions and stopped runs, for a retention policy."""
         in_use = {f"{name}/{part}" for name, parts in self._parts.items() for part in parts}
-        unused = []
-        for load in folders.matching(self.spark, self.root, "*/load=v*"):
-            if load not in in_use:
-                names = folders.names_in(self.spark, f"{self.root}/{load}")
-                entries = {f"{load}/{name}" for name in names}
-                unused += entries - in_use if entries & in_use else [load]
-        return [f"{self.root}/{folder}" for folder in sorted(unused)]
+        partly_used = {str(folder) for part in in_use for folder in PurePosixPath(part).parents}
+        waiting, unused = folders.matching(self.spark, self.root, "*/load=v*"), []
+        while waiting:
+            entry = waiting.pop()
+            if entry in partly_used:
+                names = folders.names_in(self.spark, f"{self.root}/{entry}")
+                waiting += [f"{entry}/{name}" for name in names]
+            elif entry not in in_use:
+                unused.append(f"{self.root}/{entry}")
+        return sorted(unused)
 
     def _version_file(self, version: int) -> str:
         return f"{self.root}/_versions/{version:010d}.json"
@@ -194,16 +221,35 @@ class Store:
         return [part for part in self._parts_of(table) if _partition_of(part) in partitions]
 
     def _scattered(self, table: Table) -> set[str]:
-        """The partitions that loads have split into so many folders that they should be merged."""
-        counts = Counter(map(_partition_of, self._parts_of(table)))
-        return {partition for partition, count in counts.items() if count >= MAX_FOLDERS}
-
-    def _rewrite(
-        self, table: Table, partitions: set[str], without: DataFrame | None = None
-    ) -> None:
-        """Write the partitions anew, each as one folder, leaving out the keys of ``without``."""
-        if old := self._parts_in(table, partitions):
-            rows = self._scan(table, old)
+        """The parts of partitions that have so many folders that they should be merged."""
+        counts = Counter(map(_partition_of, set(map(_folder_of, self._parts_of(table)))))
+        crowded = {partition for partition, count in counts.items() if count >= MAX_FOLDERS}
+        return set(self._parts_in(table, crowded))
+
+    def _files_with(self, table: Table, partitions: set[str], keys: DataFrame) -> set[str]:
+        """The files of those partitions that hold any of the ``keys``, from their key columns."""
+        if not (parts := self._parts_in(table, partitions)):
+            return set()
+        file = F.substring_index("_metadata.file_path", "/", -3 if table.partition else -2)
+        stored = self._scan(table, parts).select(*table.key, file.alias("file"))
+        found = join_on(stored, keys.select(*table.key), table.key, "left_semi")
+        return {row.file for row in found.select("file").distinct().collect()}
+
+    def _single_out(self, table: Table, files: set[str]) -> None:
+        """List the folders of ``files`` file by file from now on, so that the others can stay."""
+        opened, parts = set(map(_folder_of, files)), []
+        for part in self._parts_of(table):
+            if part in opened:
+                names = folders.names_in(self.spark, self._path(table, part))
+                parts += [f"{part}/{name}" for name in names]
+            else:
+                parts.append(part)
+        self._parts[table.name] = parts
+
+    def _rewrite(self, table: Table, old: set[str], without: DataFrame | None = None) -> None:
+        """Write the ``old`` parts anew, a folder per partition, without the keys of ``without``."""
+        if old:
+            rows = self._scan(table, sorted(old))
             if without is not None:
                 rows = absent_from(rows, without, table.key)
             new = self._write(table, rows)

@@ -96,10 +96,10 @@ def raise_alerts(store: Store, prices: DataFrame) -> None:
     )
     concurrently(
         store.spark,
-        [lambda: store.append(ALERTS, alerts), lambda: store.upsert(AVERAGES, averages)],
+        [lambda: store.append_batch(ALERTS, alerts), lambda: store.upsert(AVERAGES, averages)],
     )
 
 
 def start(spark: SparkSession, inbox: Inbox, root: str) -> StreamingQuery:
-    """Append alerts to the store at ``root`` as prices arrive."""
+    """Append each alert once to ``<root>/alerts``, a plain Parquet folder, as prices arrive."""
     return publish_batches(inbox.rows(spark, STAGED_PRICES), inbox, root, "alerts", raise_alerts)

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -94,6 +95,41 @@ def test_partitions_that_only_gain_rows_are_not_rewritten(reopen, rows):
     assert rows_of(store.read(YEARLY), "value") == [(1,), (3,), (20,)]
 
 
+@pytest.mark.parametrize("table", [PLAIN, YEARLY], ids=lambda table: table.name)
+def test_upsert_rewrites_only_the_files_with_its_keys(reopen, rows, settings, table):
+    settings("spark.sql.files.maxRecordsPerFile", 2)
+    store = reopen()
+    store.replace(table, rows(*((name, 0, 2024) for name in "abcdef")).coalesce(1))
+    store.publish()
+    files = sorted(store.read(table).inputFiles())
+    for name in "cf":
+        store.upsert(table, rows((name, 1, 2024)))
+        store.publish()
+    assert set(files) & set(reopen().read(table).inputFiles()) == {files[0]}
+    assert rows_of(reopen().read(table), "name", "value") == [*zip("abcdef", [0, 0, 1, 0, 0, 1])]
+    unused = [Path(path).name for path in store.unused_folders()]
+    assert unused == [Path(file).name for file in files[1:]]
+
+
+def test_changed_rows_come_with_the_stored_rows_that_have_their_keys(reopen, rows):
+    store = reopen()
+    store.append(YEARLY, rows(("a", 1, 2024), ("b", 2, 2024)))
+    store.publish()
+    store.append(YEARLY, rows(("a", 3, 2024), ("c", 4, 2024)))
+    assert rows_of(store.read_changed(YEARLY), "value") == [(1,), (3,), (4,)]
+
+
+def test_a_plain_reader_sees_each_of_many_batches_once(reopen, rows):
+    for number in range(35):
+        if number % 10 == 0:
+            reopen().append_batch(PLAIN, rows(("stopped", number, 2024)))
+        store = reopen()
+        store.append_batch(PLAIN, rows(("replayed", number, 2024)))
+        store.publish()
+    plain = pq.read_table(Path(store.root, PLAIN.name))
+    assert rows_of(plain, "value") == rows_of(store.read(PLAIN), "value") == [*zip(range(35))]
+
+
 def test_many_small_loads_are_merged(reopen, rows, monkeypatch):
     monkeypatch.setattr("quotemart.storage.store.MAX_FOLDERS", 3)
     store = reopen()
@@ -131,7 +167,9 @@ def test_a_scope_removes_its_own_scratch_tables_only(spark):
 def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
     monkeypatch.setattr(scratch, "CHECKPOINT_SETTING", "spark.setting.that.is.unset")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
-    assert scratch.scratch_folder(spark, "example").startswith("file:")
+    monkeypatch.setattr(scratch, "_application_folder", lambda spark, shared: shared)
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    assert scratch.scratch_folder(spark, "example").startswith(warehouse)
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     with pytest.raises(RuntimeError, match="every executor"):
         scratch.scratch_folder(spark, "example")
