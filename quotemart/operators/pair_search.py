@@ -3,8 +3,9 @@
 Correlation is the cosine between two centred series, and a random hyperplane separates two series
 with a probability of their angle over pi (Charikar, "Similarity Estimation Techniques from
 Rounding Algorithms", 2002). Series that fall on the same side of several hyperplanes share a
-bucket, and only series within a bucket are scored. Scoring is exact, so the search can miss a pair
-but never reports a wrong one.
+bucket. Only a 256-bit signature goes there, and it weeds out most pairs that meet by chance. The
+series of the remaining candidates are fetched and scored exactly, so the search can miss a pair but
+never reports a wrong one.
 
 Each quarter is hashed by itself: symbols that share only part of a year still share most of a
 quarter, and one wild day outside the shared part cannot hide them from each other.
@@ -21,22 +22,29 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from quotemart.operators.correlation import MIN_SHARED_DAYS, STRONG_CORRELATION, in_symbol_order
-from quotemart.operators.pair_tiles import Strip, map_tiles, pack_series, pair_schema
+from quotemart.operators.correlation import MIN_SHARED_DAYS, STRONG_CORRELATION
+from quotemart.operators.pair_tiles import Strip, pack_series, to_four_places
 from quotemart.session import send_with_tasks
+from quotemart.storage.scratch import materialize
 
 send_with_tasks(__name__)
 
-# Up to this many symbols in a year, scoring all pairs is cheaper than copying series to buckets.
-HASH_ABOVE_SYMBOLS = 30_000
-BUCKET_SERIES = 256
+BUCKET_SERIES = 128
 
 _QUARTERS = 4
 _QUARTER_DAYS = 92
-# How often a pair right at the threshold may go unnoticed in any one quarter that it shares.
-_MISS_RATE = 0.15
+_FEWEST_BITS = 4
+_SIGNATURE_WORDS = 4
+_SIGNATURE_BITS = 64 * _SIGNATURE_WORDS
+_ROWS_AT_ONCE = 512
+# How often a pair right at the threshold may share no bucket in any one quarter.
+_MISS_RATE = 0.02
+
+
+def _separation(threshold: float) -> float:
+    """The chance that a hyperplane separates two series with a correlation of ``threshold``."""
+    return math.acos(min(threshold, 0.99)) / math.pi
 
 
 @dataclass(frozen=True)
@@ -48,8 +56,8 @@ class Hashing:
 
     @classmethod
     def for_market(cls, symbols: int, bucket_series: int, threshold: float) -> Hashing:
-        bits = max(1, math.ceil(math.log2(symbols / bucket_series)))
-        same_bucket = (1 - math.acos(min(threshold, 0.99)) / math.pi) ** bits
+        bits = max(_FEWEST_BITS, math.ceil(math.log2(symbols / bucket_series)))
+        same_bucket = (1 - _separation(threshold)) ** bits
         return cls(bits, math.ceil(math.log(_MISS_RATE) / math.log(1 - same_bucket)))
 
     @property
@@ -58,40 +66,95 @@ class Hashing:
         return _QUARTERS * self.tables
 
 
-def _bucket_lists(series: pa.RecordBatch, year: int, hashing: Hashing) -> pa.Array:
-    """For each of a year's series, its buckets in the quarters in which it moved."""
-    days = np.datetime64(f"{year:04d}-01-01").astype(int) + np.arange(_QUARTERS * _QUARTER_DAYS)
-    returns, known = (part.reshape(-1, _QUARTERS, _QUARTER_DAYS) for part in Strip(series).on(days))
-    means = returns.sum(axis=2, keepdims=True) / known.sum(axis=2, keepdims=True).clip(min=1)
-    centred = returns - means * known
-
-    planes = np.random.default_rng(year).standard_normal(
-        (_QUARTERS, _QUARTER_DAYS, hashing.tables * hashing.bits)
+def _by_year(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+    for batch in batches:
+        for year in batch["year_num"].unique().to_pylist():
+            rows = batch.filter(pc.equal(batch["year_num"], year))
+            for start in range(0, len(rows), _ROWS_AT_ONCE):
+                yield year, rows.slice(start, _ROWS_AT_ONCE)
+
+
+def _on_calendar(days: pa.Array, returns: pa.Array, year: int) -> tuple[np.ndarray, np.ndarray]:
+    calendar = np.datetime64(f"{year:04d}-01-01").astype(int) + np.arange(_QUARTERS * _QUARTER_DAYS)
+    return Strip(pa.record_batch({"days": days, "returns": returns})).on(calendar)
+
+
+def _centred(returns: np.ndarray, known: np.ndarray) -> np.ndarray:
+    totals, counts = (part.sum(axis=-1, keepdims=True) for part in (returns * known, known))
+    return (returns - totals / counts.clip(min=1)) * known
+
+
+def _as_lists(matrix: np.ndarray) -> pa.Array:
+    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
+    return pa.ListArray.from_arrays(offsets, matrix.ravel())
+
+
+def _signatures(series: DataFrame, hashings: dict[int, Hashing]) -> DataFrame:
+    """The ``signature`` and the ``buckets`` of each quarter in which a series moved."""
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        most_bits = max((each.tables * each.bits for each in hashings.values()), default=0)
+        shape = _QUARTERS, _QUARTER_DAYS, _SIGNATURE_BITS + most_bits
+        planes = np.random.default_rng(0).standard_normal(shape)
+        for year, rows in _by_year(batches):
+            bits, tables = hashings[year].bits, hashings[year].tables
+            calendar = _on_calendar(rows["days"], rows["returns"], year)
+            centred = _centred(*(part.reshape(-1, _QUARTERS, _QUARTER_DAYS) for part in calendar))
+            moved, quarters = np.nonzero(centred.any(axis=2))
+            sides = centred.swapaxes(0, 1) @ planes[:, :, : _SIGNATURE_BITS + tables * bits] > 0
+            signature, keys = np.hsplit(sides[quarters, moved], [_SIGNATURE_BITS])
+            keys = keys.reshape(-1, tables, bits) @ (1 << np.arange(bits))
+            buckets = (keys * tables + np.arange(tables)) * _QUARTERS + quarters[:, None]
+            yield pa.record_batch(
+                {
+                    "year_num": rows["year_num"].take(moved),
+                    "symbol": rows["symbol"].take(moved),
+                    "signature": _as_lists(np.packbits(signature, axis=1).view(np.int64)),
+                    "buckets": _as_lists(buckets),
+                }
+            )
+
+    schema = "year_num int, symbol string, signature array<long>, buckets array<long>"
+    return materialize(series.mapInArrow(sign, schema), "signatures")
+
+
+def _candidates(signatures: DataFrame, threshold: float) -> DataFrame:
+    """The distinct pairs that share a bucket and whose signatures are not too far apart."""
+    entries = signatures.withColumn("bucket", F.explode("buckets")).drop("buckets")
+    first, second = (_suffixed(entries, side, "symbol", "signature") for side in "ab")
+    distance = sum(
+        F.bit_count(F.col("signature_a")[word].bitwiseXOR(F.col("signature_b")[word]))
+        for word in range(_SIGNATURE_WORDS)
+    )
+    expected = _SIGNATURE_BITS * _separation(threshold)
+    return (
+        first.join(second, ["year_num", "bucket"])
+        .where((F.col("symbol_a") < F.col("symbol_b")) & (distance <= expected + 3 * expected**0.5))
+        .select("year_num", "symbol_a", "symbol_b")
+        .distinct()
     )
-    sides = (centred.swapaxes(0, 1) @ planes).swapaxes(0, 1) > 0
-    signatures = sides.reshape(-1, hashing.copies, hashing.bits) @ (1 << np.arange(hashing.bits))
-    buckets = signatures * hashing.copies + np.arange(hashing.copies)
-    moved = np.repeat(centred.any(axis=2), hashing.tables, axis=1)
-    offsets = np.concatenate([[0], np.cumsum(moved.sum(axis=1))]).astype(np.int32)
-    return pa.ListArray.from_arrays(offsets, buckets[moved])
 
 
-def _bucketed(series: DataFrame, hashings: dict[int, Hashing]) -> DataFrame:
-    """A copy of each series for each ``bucket`` it is in; years without a hashing have only one."""
+def _suffixed(rows: DataFrame, side: str, *names: str) -> DataFrame:
+    return rows.withColumnsRenamed({name: f"{name}_{side}" for name in names})
 
-    def add_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for year in batch["year_num"].unique().to_pylist():
-                of_year = batch.filter(pc.equal(batch["year_num"], year))
-                yield of_year.append_column("bucket", _bucket_lists(of_year, year, hashings[year]))
 
-    is_hashed = F.col("year_num").isin(list(hashings))
-    whole_years = series.where(~is_hashed).withColumn("bucket", F.lit(0).cast("long"))
-    if not hashings:
-        return whole_years
-    schema = T.StructType([*series.schema, T.StructField("bucket", T.ArrayType(T.LongType()))])
-    hashed = series.where(is_hashed).mapInArrow(add_buckets, schema)
-    return whole_years.unionByName(hashed.withColumn("bucket", F.explode("bucket")))
+def _score_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for year, pairs in _by_year(batches):
+        (x, x_known), (y, y_known) = (
+            _on_calendar(pairs[f"days_{side}"], pairs[f"returns_{side}"], year) for side in "ab"
+        )
+        shared = x_known * y_known
+        x, y = _centred(x, shared), _centred(y, shared)
+        with np.errstate(divide="ignore", invalid="ignore"):
+            correlation = (x * y).sum(axis=1) / np.sqrt((x * x).sum(axis=1) * (y * y).sum(axis=1))
+        yield pa.record_batch(
+            {
+                **{name: pairs[name] for name in ("year_num", "symbol_a", "symbol_b")},
+                "common_days": shared.sum(axis=1).astype(np.int64),
+                "correlation": pa.array(to_four_places(correlation), from_pandas=True),
+            }
+        )
 
 
 def approx_correlated_pairs(
@@ -99,28 +162,20 @@ def approx_correlated_pairs(
     threshold: float = STRONG_CORRELATION,
     min_days: int = MIN_SHARED_DAYS,
     bucket_series: int = BUCKET_SERIES,
-    hash_above: int = HASH_ABOVE_SYMBOLS,
 ) -> DataFrame:
     """Nearly all pairs of symbols whose returns correlate at ``threshold`` or more within a year.
 
-    Years with no more than ``hash_above`` symbols are scored in full and lose nothing.
+    Every year is hashed, with as many bits as keep a bucket near ``bucket_series`` series.
     """
-    labels = ["year_num", "symbol"]
-    series = pack_series(quotes, labels, min_days)
-    large_years = series.groupBy("year_num").count().where(F.col("count") > hash_above)
+    series = pack_series(quotes, ["year_num", "symbol"], min_days)
     hashings = {
         year: Hashing.for_market(symbols, bucket_series, threshold)
-        for year, symbols in large_years.collect()
+        for year, symbols in series.groupBy("year_num").count().collect()
     }
-    pairs = map_tiles(
-        _bucketed(series, hashings),
-        ["year_num", "bucket"],
-        min_days,
-        lambda tile: tile.pairs(tile.eligible & (tile.correlation >= threshold), labels),
-        pair_schema(series, labels),
-    )
-    return (
-        in_symbol_order(pairs)
-        .groupBy(F.col("year_num_a").alias("year_num"), "symbol_a", "symbol_b")
-        .agg(F.max("common_days").alias("common_days"), F.max("correlation").alias("correlation"))
-    )
+    pairs = _candidates(_signatures(series, hashings), threshold)
+    for side in "ab":
+        own = _suffixed(series, side, "symbol", "days", "returns")
+        pairs = pairs.join(own, ["year_num", f"symbol_{side}"])
+    schema = "year_num int, symbol_a string, symbol_b string, common_days long, correlation double"
+    strong = (F.col("common_days") >= min_days) & (F.col("correlation") >= threshold)
+    return pairs.mapInArrow(_score_pairs, schema).where(strong)

@@ -104,7 +104,7 @@ def test_hashing_finds_nine_in_ten_pairs_near_the_threshold_and_no_others(spark)
     market = market_of(spark, returns)
 
     strong = correlation.return_correlation(market).where("correlation >= 0.8")
-    hashed = pair_search.approx_correlated_pairs(market, bucket_series=8, hash_above=100)
+    hashed = pair_search.approx_correlated_pairs(market, bucket_series=8)
     exact, found = set(rows_of(strong)), set(rows_of(hashed.drop("year_num")))
     assert len(exact) > 150
     assert found <= exact
