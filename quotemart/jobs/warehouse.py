@@ -12,13 +12,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotemart.jobs.fact_updates import update_facts
 from quotemart.operators import companies, facts
 from quotemart.operators.bars import first_bars
 from quotemart.operators.calendar import missing_dates
-from quotemart.operators.constraints import missing_values
+from quotemart.operators.constraints import star_problems
 from quotemart.operators.indicators import BAR_INDICATORS
 from quotemart.operators.merge import absent_from, changed_rows, stack
-from quotemart.operators.profiling import duplicate_keys, orphan_keys
 from quotemart.schemas import (
     DIM_COMPANY,
     DIM_DATE,
@@ -27,21 +27,21 @@ from quotemart.schemas import (
     STAGED_COMPONENTS,
     STAGED_OVERVIEWS,
     STAGING_TABLES,
+    UNUSED_PRICES,
     WAREHOUSE_TABLES,
     Table,
 )
 from quotemart.session import concurrently
 from quotemart.sources.tables import read_bars, read_tables
-from quotemart.storage.scratch import materialize
+from quotemart.storage.scratch import materialize, scratch_scope
 from quotemart.storage.store import Store
 
-UNUSED_PRICES = Table("unused_prices")
 UNUSED_OVERVIEWS = Table("unused_overviews")
 REPAIRS = Table("repaired_indicators")
 
 
 class IntegrityError(RuntimeError):
-    """A load would break the warehouse's rules. ``violations`` counts the offences per rule."""
+    """A load would break the warehouse's rules. ``violations`` counts offending keys per rule."""
 
     def __init__(self, violations: dict[str, int]):
         super().__init__(f"the load was not published: {violations}")
@@ -66,6 +66,7 @@ def create_warehouse(spark: SparkSession, root: str, dimension: DataFrame | None
         if warehouse.paths(DIM_COMPANY):
             raise ValueError(f"{root} has a company dimension already")
         warehouse.replace(DIM_COMPANY, dimension)
+        verify(warehouse)
     warehouse.publish()
 
 
@@ -90,15 +91,22 @@ def merge_companies(
 def merge_facts(warehouse: Store, bars: DataFrame, versions: DataFrame) -> None:
     """Insert the unseen facts of whole histories of ``bars``, and bring every EMA up to date.
 
-    Only years in which a stored EMA moves are rewritten.
+    After a first load only keys are compared in full. Indicators and averages are computed from
+    each symbol's first unseen bar on.
     """
-    load_no = warehouse.next_version
-    if warehouse.paths(FACTS):
-        incoming = facts.as_facts(facts.derive_quotes(bars, versions, BAR_INDICATORS), load_no)
-        changes = facts.fact_changes(warehouse.read(FACTS), incoming)
-        warehouse.upsert(FACTS, changes, updates="is_stored")
-    else:
-        warehouse.replace(FACTS, facts.as_facts(facts.derive_quotes(bars, versions), load_no))
+    if not warehouse.paths(FACTS):
+        quotes = facts.derive_quotes(bars, versions)
+        warehouse.replace(FACTS, facts.as_facts(quotes, warehouse.next_version))
+        return
+    years = materialize(facts.unloaded_years(bars, versions, warehouse.read(FACTS)), "bar-years")
+    dated = bars.withColumn("year_num", F.year("trade_date"))
+    update_facts(
+        warehouse,
+        versions,
+        news=years.where(F.col("trade_date").isNotNull()),
+        bar_counts=years.drop("trade_date"),
+        bars_of_years=lambda wanted: dated.where(F.col("year_num").isin(wanted)),
+    )
 
 
 def restate_ema(warehouse: Store) -> None:
@@ -117,28 +125,17 @@ def repair_measures(store: Store, table: Table, fresh: DataFrame) -> DataFrame:
     return repairs
 
 
-def violations(warehouse: Store) -> DataFrame:
-    """The number of ``violations`` of each ``rule``: required values, unique keys and references.
+def verify(warehouse: Store) -> None:
+    """Raise :class:`IntegrityError` unless required values, unique keys and references are kept.
 
-    Only fact partitions with unpublished changes are examined. The others passed when they were
-    published, a key cannot repeat across years, and no load removes a dimension row.
+    Of the facts only unpublished ones are examined, with any stored rows that have their keys. The
+    others passed when they were published, and no load removes a dimension row. Odd flags and
+    oversized measures do not stop a load; :mod:`quotemart.jobs.audit` reports them.
     """
-    rows = {table: warehouse.read_changed(table) for table in WAREHOUSE_TABLES}
-    offences = {f"{DIM_DATE.name}: repeated date": duplicate_keys(rows[DIM_DATE], ["full_date"])}
-    for table, changed in rows.items():
-        offences[f"{table.name}: missing value"] = missing_values(changed, table.required)
-        offences[f"{table.name}: repeated key"] = duplicate_keys(changed, table.key)
-    for dimension in (DIM_DATE, DIM_COMPANY):
-        (key,) = dimension.key
-        unknown = orphan_keys(rows[FACTS], warehouse.read(dimension), key)
-        offences[f"{FACTS.name}: unknown {key}"] = unknown
-    named = (offenders.select(F.lit(rule).alias("rule")) for rule, offenders in offences.items())
-    return stack(named).groupBy("rule").agg(F.count("*").alias("violations"))
-
-
-def verify(warehouse: Store) -> None:
-    """Raise :class:`IntegrityError` unless the unpublished changes keep all rules."""
-    if broken := dict(violations(warehouse).collect()):
+    dimensions = warehouse.read(DIM_COMPANY), warehouse.read(DIM_DATE)
+    problems = star_problems(warehouse.read_changed(FACTS), *dimensions)
+    rule = F.concat_ws(": ", "table_name", "problem")
+    if broken := dict(problems.where("problem != 'bad_flag'").groupBy(rule).count().collect()):
         raise IntegrityError(broken)
 
 
@@ -154,20 +151,23 @@ def load_warehouse(
     if rebuild:
         warehouse.start_over()
     warehouse.create(*WAREHOUSE_TABLES)
-    versions, _ = concurrently(
-        spark,
-        [
-            lambda: merge_companies(warehouse, overviews, components, run_date),
-            lambda: extend_calendar(warehouse, prices),
-        ],
-    )
-    concurrently(
-        spark,
-        [
-            lambda: merge_facts(warehouse, first_bars(prices), versions),
-            lambda: warehouse.replace(UNUSED_PRICES, facts.unused_prices(prices, versions)),
-        ],
-    )
+    with scratch_scope(spark):
+        bars, versions, _ = concurrently(
+            spark,
+            [
+                lambda: materialize(first_bars(prices, copies=F.count("*")), "bars"),
+                lambda: merge_companies(warehouse, overviews, components, run_date),
+                lambda: extend_calendar(warehouse, prices),
+            ],
+        )
+        unused = facts.unused_prices(prices, bars, versions)
+        concurrently(
+            spark,
+            [
+                lambda: merge_facts(warehouse, bars.drop("copies"), versions),
+                lambda: warehouse.replace(UNUSED_PRICES, unused),
+            ],
+        )
     counted = (prices, warehouse.read(FACTS), versions, warehouse.read(DIM_DATE))
     _, *counts = concurrently(spark, [lambda: verify(warehouse), *(rows.count for rows in counted)])
     report = LoadReport(*counts)
@@ -181,7 +181,8 @@ def load_companies(spark: SparkSession, staging: str, root: str, run_date: date)
     """Apply only the company extract, as when prices are streamed. Returns the new dimension."""
     overviews, components = read_tables(spark, staging, STAGED_OVERVIEWS, STAGED_COMPONENTS)
     warehouse = Store(spark, root)
-    versions = merge_companies(warehouse, overviews, components, run_date)
+    with scratch_scope(spark):
+        versions = merge_companies(warehouse, overviews, components, run_date)
     verify(warehouse)
     warehouse.publish()
     return versions

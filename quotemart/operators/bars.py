@@ -23,6 +23,6 @@ def has_impossible_value() -> Column:
     return any_of(F.col(name) <= 0 for name in PRICE_COLUMNS) | (F.col("volume") < 0)
 
 
-def first_bars(prices: DataFrame) -> DataFrame:
+def first_bars(prices: DataFrame, **totals: Column) -> DataFrame:
     """The first complete delivery of each symbol and date. Later revisions are ignored."""
-    return first_per_key(prices.where(is_complete()), BAR_KEY, "row_id")
+    return first_per_key(prices.where(is_complete()), BAR_KEY, "row_id", **totals)

@@ -10,9 +10,9 @@ from pyspark.sql.types import StringType
 
 from quotemart.operators.companies import is_current
 from quotemart.operators.facts import join_valid_versions
-from quotemart.operators.merge import all_filled, any_of
+from quotemart.operators.merge import all_filled, any_of, as_lookup, stack
 from quotemart.operators.profiling import duplicate_keys
-from quotemart.schemas import BAR_KEY, DIM_COMPANY
+from quotemart.schemas import BAR_KEY, DIM_COMPANY, DIM_DATE, FACTS, Table
 
 FLAG_VALUES = ("Y", "N")
 
@@ -57,6 +57,75 @@ def oversized_values(rows: DataFrame, limits: Mapping[str, int]) -> DataFrame:
     )
 
 
+def _too_large(name: str, whole_digits: int) -> Column:
+    return F.abs(name) >= 10**whole_digits
+
+
+def oversized_measures(rows: DataFrame, key: Sequence[str], limits: Mapping[str, int]) -> DataFrame:
+    """The ``key``, ``measure`` and ``value`` of each number beyond its limit of whole digits."""
+    too_large = {name: _too_large(name, digits) for name, digits in limits.items()}
+    value = F.coalesce(*(F.when(F.col("measure") == name, F.col(name)) for name in limits))
+    found = rows.where(any_of(too_large.values())).withColumn("measure", _each_true(too_large))
+    return found.select(*key, "measure", value.cast("double").alias("value"))
+
+
+def measure_precision(rows: DataFrame, limits: Mapping[str, int]) -> DataFrame:
+    """How close each measure comes to its limit of whole digits, from one pass."""
+    totals = (
+        F.struct(
+            F.lit(name).alias("measure"),
+            F.lit(digits).alias("whole_digits"),
+            F.count(name).alias("checked_values"),
+            F.count_if(_too_large(name, digits)).alias("oversized_values"),
+            F.max(F.abs(name)).cast("double").alias("largest_size"),
+        )
+        for name, digits in limits.items()
+    )
+    return rows.agg(F.array(*totals).alias("measures")).select(F.inline("measures"))
+
+
+def _per_key(table: Table, rows: DataFrame, **offences: Column) -> DataFrame:
+    """For each key of a table, how many ``rows`` it has and how many of them have each problem."""
+    shares_key = all_filled(table.key) & (F.count("*") > 1)
+    counts = {"missing_value": ~all_filled(table.required), "repeated_key": F.lit(False)} | offences
+    counts = {problem: F.count_if(offends) for problem, offends in counts.items()}
+    counts["repeated_key"] = F.when(shares_key, F.count("*")).otherwise(counts["repeated_key"])
+    named = (count.alias(problem) for problem, count in counts.items())
+    return rows.groupBy(*table.key).agg(F.count("*").alias("rows"), *named)
+
+
+def star_problems(facts: DataFrame, companies: DataFrame, dates: DataFrame) -> DataFrame:
+    """The ``row_count`` of each ``table_name``, ``problem``, ``date_key`` and ``company_key``.
+
+    The problems are ``missing_value``, ``repeated_key`` (for a day also a repeated date), a fact's
+    ``unknown_date`` or ``unknown_company``, and a version's ``bad_flag``. A row can have several.
+    The facts are read once, and reduced to their keys before anything is joined.
+    """
+    fact_keys = _per_key(FACTS, facts)
+    for problem, table, rows in (("date", DIM_DATE, dates), ("company", DIM_COMPANY, companies)):
+        (key,) = table.key
+        known = as_lookup(rows.select(key, F.lit(True).alias("known")).distinct())
+        unknown = F.when(F.col(key).isNotNull() & F.col("known").isNull(), F.col("rows"))
+        looked_up = fact_keys.join(known, key, "left")
+        fact_keys = looked_up.withColumn(f"unknown_{problem}", unknown).drop("known")
+    days = dates.join(duplicate_keys(dates, ["full_date"]), "full_date", "left")
+    counted = {
+        FACTS: fact_keys,
+        DIM_DATE: _per_key(DIM_DATE, days, repeated_key=F.col("occurrences").isNotNull()),
+        DIM_COMPANY: _per_key(
+            DIM_COMPANY, companies, bad_flag=outside_domain("is_current", FLAG_VALUES)
+        ),
+    }
+
+    def findings(table: Table, keys: DataFrame) -> DataFrame:
+        problems = [name for name in keys.columns if name not in (*table.key, "rows")]
+        listed = keys.unpivot(list(table.key), problems, "problem", "row_count")
+        return listed.where("row_count > 0").withColumn("table_name", F.lit(table.name))
+
+    found = stack(findings(*entry) for entry in counted.items())
+    return found.select("table_name", "problem", "date_key", "company_key", "row_count")
+
+
 def unresolved_bars(bars: DataFrame, companies: DataFrame) -> DataFrame:
     """The bars that a load would lose or double, for want of exactly one valid version."""
     versions = F.col("valid_versions")

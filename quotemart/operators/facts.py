@@ -13,8 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from quotemart.functions.dates import calendar_columns
-from quotemart.operators.bars import first_bars, is_complete
+from quotemart.functions.dates import calendar_columns, date_key
+from quotemart.operators.bars import is_complete
 from quotemart.operators.indicators import (
     EMA,
     INDICATORS,
@@ -92,15 +92,44 @@ def fact_changes(stored: DataFrame, incoming: DataFrame, seed: Column | None = N
     return ema_corrections(stack([stored.withColumn("is_stored", F.lit(True)), unseen]), seed)
 
 
-def unused_prices(prices: DataFrame, companies: DataFrame) -> DataFrame:
-    """The staged rows that become no fact, each with its ``reason``."""
-    loaded = F.col("loaded")
-    bars = join_valid_versions(first_bars(prices), companies, "left").select(
-        "row_id", F.col("company_key").isNotNull().alias("loaded")
+def unused_prices(prices: DataFrame, bars: DataFrame, companies: DataFrame) -> DataFrame:
+    """The staged rows that become no fact, each with its ``reason``.
+
+    ``bars`` are the first bars of ``prices`` with their number of ``copies``, so that only the keys
+    with repeats are joined back.
+    """
+    winners = bars.where("copies > 1").select(*BAR_KEY, F.col("row_id").alias("first_id"))
+    later = prices.where(is_complete()).join(winners, list(BAR_KEY)).where("row_id != first_id")
+    unused = {
+        "incomplete": prices.where(~is_complete()),
+        "repeated": later,
+        "no_company": join_valid_versions(bars, companies, "left_anti"),
+    }
+    return stack(
+        rows.select(*prices.columns, F.lit(reason).alias("reason"))
+        for reason, rows in unused.items()
+    )
+
+
+def unloaded_years(bars: DataFrame, companies: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per symbol and year: its number of ``bars``, and the first ``trade_date`` that needs a load.
+
+    That is a bar without its fact, or a ``stored`` fact without an EMA. Only keys are compared.
+    """
+    day = F.col("trade_date")
+    due = join_valid_versions(bars, companies).withColumn("date_key", date_key(day))
+    year = F.year(day).alias("year_num")
+    unseen = absent_from(due, stored, FACTS.key).select("symbol", year, day)
+    first_gap = F.min(F.when(F.col(UNROUNDED_EMA).isNull(), F.col("date_key"))).cast("string")
+    loaded = stored.groupBy("company_key", "year_num").agg(
+        F.to_date(first_gap, "yyyyMMdd").alias("trade_date")
+    )
+    counted = bars.select("symbol", year, F.lit(1).alias("bar"))
+    return (
+        stack([counted, unseen, loaded.join(companies.select(*VERSION), "company_key")])
+        .groupBy("symbol", "year_num")
+        .agg(F.count("bar").alias("bars"), F.min(day).alias("trade_date"))
     )
-    reason = F.when(~loaded, "no_company").when(is_complete(), "repeated").otherwise("incomplete")
-    unused = prices.join(bars, "row_id", "left").where(loaded.isNull() | ~loaded)
-    return unused.select(*prices.columns, reason.alias("reason"))
 
 
 def load_counts(prices: DataFrame, companies: DataFrame) -> DataFrame:

@@ -25,13 +25,17 @@ def as_lookup(totals: DataFrame) -> DataFrame:
     return totals.hint("rebalance")
 
 
-def first_per_key(rows: DataFrame, key: Sequence[str], order: Column | str) -> DataFrame:
+def first_per_key(
+    rows: DataFrame, key: Sequence[str], order: Column | str, **totals: Column
+) -> DataFrame:
     """Of the rows that share a key, the one with the lowest ``order``, which must be unique.
 
     As an aggregate this reduces copies before the shuffle, however many of them one key has.
+    ``totals`` are further aggregates over all rows of the key.
     """
     others = (F.min_by(name, order).alias(name) for name in rows.columns if name not in key)
-    return rows.groupBy(*key).agg(*others).select(*rows.columns)
+    named = (total.alias(name) for name, total in totals.items())
+    return rows.groupBy(*key).agg(*others, *named).select(*rows.columns, *totals)
 
 
 def absent_from(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotemart.jobs.audit import check_precision
+from quotemart.jobs.warehouse import merge_facts
 from quotemart.operators import constraints, quality
 from quotemart.operators.merge import stack
 from quotemart.schemas import (
     API_RESPONSES,
     DIM_COMPANY,
+    FACTS,
     PRICE_FILES,
     STAGED_OVERVIEWS,
     STAGED_PRICES,
@@ -18,6 +21,7 @@ from quotemart.schemas import (
 )
 from quotemart.sources import price_text
 from quotemart.sources.tables import read_bars, read_table, read_tables
+from quotemart.storage.store import Store, scratch_store
 
 
 def _labelled(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
@@ -44,6 +48,17 @@ def check_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def check_fact_precision(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How close each derived measure of the stored facts comes to the precision of its column."""
+    warehouse, output = Store(spark, data_dir), scratch_store(spark, "audit")
+    if not warehouse.has(FACTS):
+        warehouse = scratch_store(spark, "warehouse")
+        merge_facts(warehouse, read_bars(spark, data_dir), read_table(spark, data_dir, DIM_COMPANY))
+    summary = check_precision(warehouse.read(FACTS), output)
+    output.publish()
+    return summary
+
+
 def check_fact_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bars that a load would silently lose or double, for want of exactly one valid version."""
     versions = read_table(spark, data_dir, DIM_COMPANY)

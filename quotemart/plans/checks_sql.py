@@ -1,8 +1,8 @@
 """The data quality checks in DuckDB SQL."""
 
 from quotemart.plans.ingestion_sql import CACHED_BARS, VENDOR_BARS
-from quotemart.plans.shared_sql import BARS
-from quotemart.schemas import STAGED_OVERVIEWS, STAGED_PRICES, STAGING_TABLES
+from quotemart.plans.shared_sql import ALL_FACTS, BARS
+from quotemart.schemas import STAGED_OVERVIEWS, STAGED_PRICES, STAGING_TABLES, WHOLE_DIGITS
 
 CHECK_REQUIRED_VALUES = "\nUNION ALL\n".join(
     f"""SELECT '{table.name}' AS table_name, row_id, '{column}' AS column_name
@@ -23,6 +23,14 @@ FROM {table.name} WHERE actual_size > size_limit"""
     for column, limit in table.sizes.items()
 )
 
+CHECK_FACT_PRECISION = f"WITH {ALL_FACTS}\n" + "\nUNION ALL\n".join(
+    f"""SELECT '{measure}' AS measure, {digits} AS whole_digits, count({measure}) AS checked_values,
+       count(*) FILTER (abs({measure}) >= {10**digits}) AS oversized_values,
+       CAST(max(abs({measure})) AS DOUBLE) AS largest_size
+FROM facts"""
+    for measure, digits in WHOLE_DIGITS.items()
+)
+
 CHECK_FACT_REFERENCES = f"""WITH {BARS}, counted AS (
     SELECT symbol, trade_date, row_id, count(company_key) AS all_versions,
            count(*) FILTER (trade_date BETWEEN valid_from AND valid_to) AS valid_versions

@@ -29,7 +29,14 @@ from quotemart.schemas import (
     Table,
     struct_of,
 )
-from quotemart.sources.tables import all_quotes, quotes_of, read_bars, read_table, read_tables
+from quotemart.sources.tables import (
+    all_quotes,
+    quotes_of,
+    read_bars,
+    read_prices,
+    read_table,
+    read_tables,
+)
 from quotemart.storage.scratch import scratch_folder
 from quotemart.storage.store import Store, scratch_store
 
@@ -188,7 +195,7 @@ def stale_indicator_repair(spark: SparkSession, data_dir: str, cutoff: date = CU
 
 def load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Table sizes after a load, accounting for every staged row that does not become a fact."""
-    return facts.load_counts(*read_tables(spark, data_dir, STAGED_PRICES, DIM_COMPANY))
+    return facts.load_counts(read_prices(spark, data_dir), read_table(spark, data_dir, DIM_COMPANY))
 
 
 def star_join(spark: SparkSession, data_dir: str) -> DataFrame:

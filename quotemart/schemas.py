@@ -214,6 +214,15 @@ FACTS = Table(
     partition="year_num",
 )
 
+# How many digits the declared columns of the derived measures allow before the decimal point.
+WHOLE_DIGITS = {"traded_value": 18, "daily_return_pct": 6, "intraday_range": 8, "volatility_20": 6}
+
+# The staged rows of a batch load that became no fact, and the streamed rows that were no bar.
+UNUSED_PRICES = Table(
+    "unused_prices", T.StructType([*STAGED_PRICES.schema, T.StructField("reason", TEXT)])
+)
+INCOMPLETE_PRICES = Table("incomplete_prices", STAGED_PRICES.schema)
+
 # All bars that a streamed warehouse has received, whether or not they have a company.
 PRICE_HISTORY = Table(
     "price_history",

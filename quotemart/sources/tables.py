@@ -5,17 +5,24 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quotemart.operators.bars import first_bars
 from quotemart.operators.companies import is_current
 from quotemart.operators.facts import derive_quotes, star_join
 from quotemart.operators.indicators import INDICATORS
+from quotemart.operators.merge import first_per_key, stack
 from quotemart.schemas import (
+    BAR_COLUMNS,
+    BAR_KEY,
     DIM_COMPANY,
     DIM_DATE,
     FACTS,
+    INCOMPLETE_PRICES,
+    PRICE_HISTORY,
     STAGED_PRICES,
     STAGING_TABLES,
+    UNUSED_PRICES,
     WAREHOUSE_TABLES,
     Table,
 )
@@ -48,9 +55,31 @@ def read_tables(spark: SparkSession, folder: str, *tables: Table) -> list[DataFr
     return [table_of(store, table) for table in tables]
 
 
+def _received_prices(warehouse: Store) -> DataFrame:
+    """The prices that a warehouse was given, put together from its facts and what it set aside.
+
+    Bars get the lowest ``row_id``, so that they still win over their repeats.
+    """
+    unused, is_bar = warehouse.read(UNUSED_PRICES), F.col("reason") == "no_company"
+    loaded = quotes_of(warehouse).withColumnRenamed("full_date", "trade_date")
+    sources = enumerate([loaded, warehouse.read(PRICE_HISTORY), unused.where(is_bar)])
+    ranked = stack(rows.select(*BAR_COLUMNS, F.lit(rank).alias("rank")) for rank, rows in sources)
+    bars = first_per_key(ranked, BAR_KEY, "rank").withColumn("row_id", F.lit(-(2**63)))
+    others = unused.where(~is_bar), warehouse.read(INCOMPLETE_PRICES)
+    return stack([*others, bars]).select(*STAGED_PRICES.columns)
+
+
+def read_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """The staged prices of a folder or, if it is a loaded warehouse, those that it has received."""
+    store = Store(spark, folder)
+    if store.has(FACTS) and not has_table(store, STAGED_PRICES):
+        return _received_prices(store)
+    return table_of(store, STAGED_PRICES)
+
+
 def read_bars(spark: SparkSession, folder: str) -> DataFrame:
-    """The staged prices as bars: the first complete row of each symbol and date."""
-    return first_bars(read_table(spark, folder, STAGED_PRICES))
+    """A folder's prices as bars: the first complete row of each symbol and date."""
+    return first_bars(read_prices(spark, folder))
 
 
 def quotes_of(

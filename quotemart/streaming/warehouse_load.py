@@ -2,29 +2,23 @@
 
 There is no watermark, because a bar must be loaded however late it comes. The price history is
 the state: it tells new bars from repeated ones, and supplies the past that indicators look at.
-
-Each symbol is recomputed only ``since`` its earliest new bar, from the twenty bars and the one fact
-before that. A count of bars per symbol and year says which years hold those, so older years are
-not read at all.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quotemart.functions.dates import date_key
-from quotemart.jobs.warehouse import extend_calendar
+from quotemart.jobs.fact_updates import SYMBOL_YEAR, update_facts
+from quotemart.jobs.warehouse import extend_calendar, verify
 from quotemart.operators.bars import first_bars, is_complete
-from quotemart.operators.facts import as_facts, derive_quotes, fact_changes
-from quotemart.operators.indicators import BAR_INDICATORS, MONTH_BARS, UNROUNDED_EMA
 from quotemart.operators.merge import absent_from, first_per_key
 from quotemart.schemas import (
     BAR_KEY,
     DIM_COMPANY,
     DIM_DATE,
-    FACTS,
+    INCOMPLETE_PRICES,
     INT,
     LONG,
     PRICE_HISTORY,
@@ -35,14 +29,11 @@ from quotemart.schemas import (
 )
 from quotemart.session import concurrently
 from quotemart.sources.tables import quotes_of
-from quotemart.storage.scratch import materialize
 from quotemart.storage.store import Store, partitions_of
 from quotemart.streaming.arrivals import Inbox, publish_batches
 
 BARS_PER_YEAR = Table("bars_per_year", struct_of(symbol=TEXT, year_num=INT, bars=LONG))
-INCOMPLETE_PRICES = Table("incomplete_prices", STAGED_PRICES.schema)
 
-_SYMBOL_YEAR = ["symbol", "year_num"]
 _HIGHEST_KEY_NOTE = "streamed_company_key"
 _LOAD_NOTE = "streamed_after_load"
 
@@ -51,11 +42,11 @@ def _extend_history(warehouse: Store, bars: DataFrame) -> DataFrame:
     """Store the bars that the history lacks, and return them."""
     bars = bars.withColumn("year_num", F.year("trade_date"))
     counts = warehouse.read(BARS_PER_YEAR)
-    revisited = bars.select(*_SYMBOL_YEAR).distinct().join(counts, _SYMBOL_YEAR, "left_semi")
+    revisited = bars.select(*SYMBOL_YEAR).distinct().join(counts, SYMBOL_YEAR, "left_semi")
     known = warehouse.read_partitions(PRICE_HISTORY, partitions_of(PRICE_HISTORY, revisited))
     added = warehouse.append(PRICE_HISTORY, absent_from(bars, known, BAR_KEY))
-    counts = counts.unionByName(added.select(*_SYMBOL_YEAR, F.lit(1).alias("bars")))
-    warehouse.replace(BARS_PER_YEAR, counts.groupBy(*_SYMBOL_YEAR).agg(F.sum("bars").alias("bars")))
+    counts = counts.unionByName(added.select(*SYMBOL_YEAR, F.lit(1).alias("bars")))
+    warehouse.replace(BARS_PER_YEAR, counts.groupBy(*SYMBOL_YEAR).agg(F.sum("bars").alias("bars")))
     return added
 
 
@@ -76,55 +67,19 @@ def _versions_not_yet_loaded(warehouse: Store) -> DataFrame:
     return versions if seen is None else versions.where(F.col("company_key") > seen)
 
 
-def _years_to_read(warehouse: Store, added: DataFrame) -> DataFrame:
-    """Per symbol, the date ``since`` which its facts may change, with each year that takes."""
-    starts = added.select("symbol", "trade_date").union(
-        _versions_not_yet_loaded(warehouse).select("symbol", "valid_from")
-    )
-    later_years = (
-        Window.partitionBy("symbol")
-        .orderBy(F.desc("year_num"))
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    past_bars = F.when(F.col("year_num") < F.year("since"), F.col("bars"))
-    return (
-        warehouse.read(BARS_PER_YEAR)
-        .join(starts.groupBy("symbol").agg(F.min("trade_date").alias("since")), "symbol")
-        .withColumn("found", F.coalesce(F.sum(past_bars).over(later_years), F.lit(0)))
-        .where(F.col("found") < MONTH_BARS)
-        .select(*_SYMBOL_YEAR, "since")
-    )
-
-
-def _tail(rows: DataFrame, series: str, time: Column, start: Column, run_up: int) -> DataFrame:
-    """Each series' rows from ``start`` on, and at least its last ``run_up`` rows before that.
-
-    All rows from ``start`` on tie for the first rank. Spark applies a limit on a rank before the
-    shuffle as well, so the rest of the past is dropped where it is read.
-    """
-    age = F.dense_rank().over(Window.partitionBy(series).orderBy(F.least(time, start).desc()))
-    return rows.withColumn("age", age).where(F.col("age") <= run_up + 1).drop("age")
-
-
 def _update_facts(warehouse: Store, added: DataFrame) -> None:
-    wanted = materialize(_years_to_read(warehouse, added), "years-to-read")
-    years, load_no = partitions_of(FACTS, wanted), warehouse.next_version
-    versions, since = warehouse.read(DIM_COMPANY), F.col("since")
-
-    history = warehouse.read_partitions(PRICE_HISTORY, years).join(wanted, _SYMBOL_YEAR)
-    bars = _tail(history, "symbol", F.col("trade_date"), since, MONTH_BARS)
-    quotes = derive_quotes(bars, versions, BAR_INDICATORS).where(F.col("full_date") >= since)
-
-    wanted_keys = wanted.join(versions, "symbol").select("company_key", "year_num", since)
-    facts = warehouse.read_partitions(FACTS, years).join(wanted_keys, ["company_key", "year_num"])
-    stored = _tail(facts, "company_key", F.col("date_key"), date_key(since), 1)
-    settled_ema = F.when(F.col("date_key") < date_key(since), F.col(UNROUNDED_EMA))
-    changes = fact_changes(stored, as_facts(quotes, load_no), seed=settled_ema)
-    warehouse.upsert(FACTS, changes, updates="is_stored")
+    new_versions = _versions_not_yet_loaded(warehouse).select("symbol", "valid_from")
+    update_facts(
+        warehouse,
+        warehouse.read(DIM_COMPANY),
+        news=added.select(*BAR_KEY).union(new_versions),
+        bar_counts=warehouse.read(BARS_PER_YEAR),
+        bars_of_years=lambda years: warehouse.read_partitions(PRICE_HISTORY, years),
+    )
 
 
 def merge_prices(warehouse: Store, prices: DataFrame) -> None:
-    """Load one batch of prices. Of two bars for one day, the stored one wins."""
+    """Load and verify one batch of prices. Of two bars for one day, the stored one wins."""
     _catch_up_with_batch_loads(warehouse)
     # The stored days are included so that a weekend between two batches is filled in as well.
     stored_days = warehouse.read(DIM_DATE).select(F.col("full_date").alias("trade_date"))
@@ -137,6 +92,7 @@ def merge_prices(warehouse: Store, prices: DataFrame) -> None:
             lambda: warehouse.append(INCOMPLETE_PRICES, prices.where(~is_complete())),
         ],
     )
+    verify(warehouse)
 
 
 def start(spark: SparkSession, inbox: Inbox, root: str) -> StreamingQuery:

@@ -12,6 +12,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from quotemart.operators.facts import derive_quotes
@@ -100,6 +101,12 @@ def rows_of(result: DataFrame | pa.Table, *names: str) -> list[tuple]:
     return in_order(zip(*(table[name].to_pylist() for name in names or table.column_names)))
 
 
+def files_by(name: str, stored: DataFrame) -> dict[object, list[str]]:
+    """The files in which each value of a column is stored."""
+    files = stored.select(name, F.input_file_name().alias("file")).groupBy(name)
+    return dict(files.agg(F.sort_array(F.collect_set("file"))).collect())
+
+
 def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -> None:
     """Equal as bags of rows. Doubles may differ in their last bits, but not in a rounded place."""
 

@@ -8,7 +8,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from quotemart.jobs.warehouse import create_warehouse, load_warehouse, repair_warehouse
+from quotemart.jobs.warehouse import (
+    IntegrityError,
+    create_warehouse,
+    load_warehouse,
+    repair_warehouse,
+)
 from quotemart.plans import streams_sql
 from quotemart.schemas import (
     DIM_COMPANY,
@@ -33,6 +38,7 @@ from tests.support import (
     arrow_table,
     bar,
     day,
+    files_by,
     frame,
     overview,
     quotes,
@@ -106,6 +112,9 @@ def test_stops_around_publishing_lose_and_repeat_nothing(spark, tmp_path, monkey
 
     assert content(bumpy) == content(smooth)
     assert [len(rows) for rows in content(bumpy)] == sizes
+    if stream is signal_alerts:
+        plain = pq.read_table(f"{bumpy}/alerts", columns=signal_alerts.ALERTS.columns)
+        assert rows_of(plain) == content(smooth)[0]
 
 
 def test_a_file_that_was_written_long_ago_is_still_read(spark, tmp_path):
@@ -211,3 +220,22 @@ def test_bars_that_came_before_their_company_are_loaded_once_it_is_known(spark,
         warehouse_load.merge_prices(store, frame(spark, STAGED_PRICES, batch))
         store.publish()
     assert rows_of(store.read(FACTS), *MEASURES) == rows_of(quotes(spark, history), *MEASURES)
+
+
+def test_a_batch_that_would_repeat_a_key_is_refused(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    store.replace(DIM_COMPANY, frame(spark, DIM_COMPANY, [version(1, "AAA"), version(1, "BBB")]))
+    store.publish()
+    prices = frame(spark, STAGED_PRICES, series([1]) + series([2], "BBB"))
+    with pytest.raises(IntegrityError, match="fact_daily_quote: repeated_key"):
+        warehouse_load.merge_prices(store, prices)
+
+
+def test_a_late_day_leaves_the_weeks_of_other_symbols_where_they_are(spark, tmp_path, settings):
+    settings("spark.sql.files.maxRecordsPerFile", 1)
+    store = Store(spark, str(tmp_path))
+    weekly_bars.merge_days(store, frame(spark, STAGED_PRICES, series([1]) + series([2], "BBB")))
+    before = files_by("symbol", store.read(weekly_bars.WEEKLY_BARS))
+    weekly_bars.merge_days(store, frame(spark, STAGED_PRICES, [bar("AAA", day(2), 3)]))
+    after = files_by("symbol", store.read(weekly_bars.WEEKLY_BARS))
+    assert after["BBB"] == before["BBB"] and after["AAA"] != before["AAA"]

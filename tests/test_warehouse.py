@@ -1,16 +1,19 @@
 from __future__ import annotations
 
 from datetime import date
+from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from quotemart.jobs import chain, warehouse
+from quotemart.jobs import audit, chain, warehouse
 from quotemart.operators import companies, facts
 from quotemart.operators.constraints import version_problems
 from quotemart.operators.indicators import BAR_INDICATORS
 from quotemart.schemas import (
     DIM_COMPANY,
+    DIM_DATE,
     EARLIEST_DATE,
     FACTS,
     LATEST_DATE,
@@ -21,8 +24,19 @@ from quotemart.schemas import (
     WAREHOUSE_TABLES,
 )
 from quotemart.sources.tables import quotes_of, read_table
+from quotemart.storage.scratch import scratch_folder
 from quotemart.storage.store import Store
-from tests.support import bar, day, frame, overview, rows_of, series, version, write_tables
+from tests.support import (
+    bar,
+    day,
+    files_by,
+    frame,
+    overview,
+    rows_of,
+    series,
+    version,
+    write_tables,
+)
 
 CLOSES = [10 + n * n % 13 for n in range(80)]
 HISTORY = series(CLOSES, first_day=-9)
@@ -147,14 +161,74 @@ def test_an_unsound_load_is_not_published(spark, tmp_path, monkeypatch):
     with pytest.raises(warehouse.IntegrityError) as refusal:
         warehouse.load_warehouse(spark, staging, root, day(2), rebuild=True)
     assert refusal.value.violations == {
-        "fact_daily_quote: missing value": 2,
-        "fact_daily_quote: repeated key": 1,
-        "fact_daily_quote: unknown company_key": 1,
-        "fact_daily_quote: unknown date_key": 1,
+        "fact_daily_quote: missing_value": 2,
+        "fact_daily_quote: repeated_key": 1,
+        "fact_daily_quote: unknown_company": 1,
+        "fact_daily_quote: unknown_date": 1,
     }
     assert content(Store(spark, root)) == before
 
 
+def test_a_late_bar_and_its_repair_spare_other_files_and_keep_no_scratch(spark, tmp_path, settings):
+    settings("spark.sql.files.maxRecordsPerFile", 40)
+    *others, late = series(CLOSES[:40]) + series(CLOSES[:39], "BBB", 2) + [bar("BBB", day(1), 5)]
+    extract, root = [overview("AAA"), overview("BBB")], str(tmp_path / "warehouse")
+    scratch = Path(scratch_folder(spark, "any").removeprefix("file:")).parent
+    scratch_before = set(scratch.iterdir())
+    warehouse.load_warehouse(spark, staged(tmp_path / "first", others, extract), root, day(50))
+    before = files_by("company_key", read_table(spark, root, FACTS))
+    second = staged(tmp_path / "second", [*others, late], extract)
+    warehouse.load_warehouse(spark, second, root, day(51))
+    assert not warehouse.repair_warehouse(spark, second, root).isEmpty()
+    after = files_by("company_key", read_table(spark, root, FACTS))
+    assert after[1] == before[1] and not set(after[2]) & set(before[2])
+    assert set(scratch.iterdir()) == scratch_before
+
+
+def test_a_dimension_is_adopted_with_overlaps_but_not_with_repeated_keys(spark, tmp_path):
+    def adopt(*versions: dict) -> None:
+        warehouse.create_warehouse(spark, str(tmp_path), frame(spark, DIM_COMPANY, versions))
+
+    with pytest.raises(warehouse.IntegrityError, match="dim_company: repeated_key"):
+        adopt(version(1, "AAA"), version(1, "BBB"))
+    adopt(version(1, "AAA"), version(2, "AAA", is_current="?"))
+
+
+def test_the_audit_finds_faults_planted_in_a_published_warehouse(spark, story, tmp_path):
+    sound, faulty = story["first"], Store(spark, str(tmp_path / "faulty"))
+    days, versions, stored = (sound.read(table).toArrow().to_pylist() for table in WAREHOUSE_TABLES)
+    fact, first_day = (min(rows, key=lambda row: row["date_key"]) for rows in (stored, days))
+    days += [first_day | {"date_key": 1}]
+    versions += [version(7, "BBB", is_current="y"), version(7, "CCC", sector=None)]
+    stored += [
+        fact | {"daily_return_pct": -1e6, "volatility_20": 999_999.9999},
+        fact | {"company_key": 8, "date_key": 2, "traded_value": Decimal(10**18)},
+        fact | {"company_key": None, "traded_value": Decimal(10**20 - 1) / 100},
+    ]
+    for table, rows in zip(WAREHOUSE_TABLES, (days, versions, stored)):
+        faulty.replace(table, frame(spark, table, rows))
+    faulty.publish()
+
+    assert audit.audit_warehouse(spark, sound.root).isEmpty()
+    audit.write_audit(spark, faulty.root, str(tmp_path / "audit"))
+    output, first_key = Store(spark, str(tmp_path / "audit")), fact["date_key"]
+    assert rows_of(output.read(audit.PROBLEMS)) == [
+        (DIM_COMPANY.name, "bad_flag", None, 7, 1),
+        (DIM_COMPANY.name, "missing_value", None, 7, 1),
+        (DIM_COMPANY.name, "repeated_key", None, 7, 2),
+        (DIM_DATE.name, "repeated_key", 1, None, 1),
+        (DIM_DATE.name, "repeated_key", first_key, None, 1),
+        (FACTS.name, "missing_value", first_key, None, 1),
+        (FACTS.name, "repeated_key", first_key, 1, 2),
+        (FACTS.name, "unknown_company", 2, 8, 1),
+        (FACTS.name, "unknown_date", 2, 8, 1),
+    ]
+    assert rows_of(output.read(audit.OVERSIZED)) == [
+        (1, first_key, "daily_return_pct", -1e6),
+        (8, 2, "traded_value", 1e18),
+    ]
+
+
 def applied(spark, dimension, extract, run_date):
     source = companies.conform_companies(
         frame(spark, STAGED_OVERVIEWS, extract), frame(spark, STAGED_COMPONENTS, [])
