@@ -10,7 +10,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotemart.jobs import chain, extraction, profile, reports, staging, warehouse
+from quotemart.jobs import audit, chain, extraction, profile, reports, staging, warehouse
 from quotemart.plans.catalog import named_queries
 from quotemart.session import build_session
 from quotemart.sources.database import Database
@@ -43,6 +43,12 @@ def _extract(spark: SparkSession, args: Arguments) -> None:
     extraction.export_sizes(spark, args.exports).show()
 
 
+def _rebase(spark: SparkSession, args: Arguments) -> None:
+    """Rescale the cached histories that the vendor has since adjusted; run it before extract."""
+    restated = extraction.run_rebase(spark, args.landing, args.cache)
+    print(f"restated bars: {restated.count()}")
+
+
 def _load_staging(spark: SparkSession, args: Arguments) -> None:
     """Replace the staging tables with the typed contents of the staging CSVs."""
     audit = staging.Audit(args.source_name)
@@ -72,6 +78,11 @@ def _repair(spark: SparkSession, args: Arguments) -> None:
     print(f"repaired facts: {repaired.count()}")
 
 
+def _audit(spark: SparkSession, args: Arguments) -> None:
+    """Check a published warehouse against its constraints and the precision of its columns."""
+    print(audit.write_audit(spark, args.warehouse, args.output))
+
+
 def _run_all(spark: SparkSession, args: Arguments) -> None:
     """Extract, stage and load, with a subfolder of the home folder for each stage."""
     layout = chain.Layout.under(args.home)
@@ -135,6 +146,7 @@ def build_parser() -> argparse.ArgumentParser:
         return command
 
     job("extract", _extract, "landing", "cache", "exports")
+    job("rebase", _rebase, "landing", "cache")
     stage = job("load-staging", _load_staging, "exports", "staging")
     stage.add_argument("--source-name", default=staging.DEFAULT_SOURCE_NAME)
     job("load-database", _load_database, "exports", "rejects")
@@ -149,6 +161,7 @@ def build_parser() -> argparse.ArgumentParser:
         load.add_argument("--rebuild", action="store_true", help="start from empty tables")
     repair = job("repair", _repair, "warehouse")
     repair.add_argument("--staging", metavar="FOLDER", help="needed unless all bars were streamed")
+    job("audit", _audit, "warehouse", "output")
     job("profile", _profile, "staging", "output")
 
     report = job("report", _report, "warehouse", "output")

@@ -16,11 +16,17 @@ from quotemart.operators.merge import absent_from, as_lookup, first_per_key, sta
 from quotemart.operators.profiling import orphan_keys
 from quotemart.schemas import (
     API_RESPONSES,
+    BAR_COLUMNS,
+    DATE,
+    DOUBLE,
     INDEX_PAGES,
+    PRICE_COLUMNS,
     PRICE_DOWNLOADS,
     PRICE_FILES,
+    TEXT,
     WATCHLIST,
     Table,
+    struct_of,
 )
 from quotemart.session import concurrently
 from quotemart.sources import exports, price_text
@@ -28,7 +34,7 @@ from quotemart.sources.index_pages import index_members, parse_pages
 from quotemart.sources.overviews import OVERVIEW_SCHEMA, parse_overviews
 from quotemart.sources.rejects import accepted, rejected
 from quotemart.sources.tables import has_table, table_of
-from quotemart.storage.scratch import materialize
+from quotemart.storage.scratch import materialize, scratch_scope
 from quotemart.storage.store import Store, no_rows
 
 log = logging.getLogger(__name__)
@@ -42,10 +48,15 @@ REJECTED_PAYLOADS = Table("rejected_payloads")
 WITHOUT_PRICES = Table("symbols_without_prices")
 WITHOUT_COMPANY = Table("symbols_without_company")
 VENDOR_BARS = Table("vendor_bars")
+ADJUSTMENTS = Table(
+    "applied_adjustments",
+    struct_of(symbol=TEXT, anchor_date=DATE, downloaded_close=DOUBLE, factor=DOUBLE),
+    key=("symbol", "anchor_date", "downloaded_close"),
+)
 
 
-def _watched(watchlist: DataFrame) -> DataFrame:
-    return as_lookup(watchlist.select("symbol").distinct())
+def _symbols_of(rows: DataFrame) -> DataFrame:
+    return as_lookup(rows.select("symbol").distinct())
 
 
 def _report_missing(output: Store, table: Table, watched: DataFrame, found: DataFrame) -> None:
@@ -56,34 +67,41 @@ def _report_missing(output: Store, table: Table, watched: DataFrame, found: Data
         log.error("%d %s, listed in %s", missing, table.name.replace("_", " "), output.root)
 
 
-def cached_price_files(cache: Store, archive: DataFrame | None = None) -> DataFrame:
-    """The price cache, one row per file.
+def price_files(cache: Store, archive: DataFrame | None = None) -> DataFrame:
+    """All price files with their ``symbol``, and an ``origin`` that is lower where it has priority.
 
-    A cache starts from the ``prices_<symbol>.csv`` files in its folder, and from an ``archive``
-    table of such files. The first run packs their texts into a Parquet table, since millions of
-    small files can neither be listed quickly nor be replaced all at once.
+    First come the published files, then the ``prices_<symbol>.csv`` that lie in the cache's folder,
+    then an ``archive`` table of such files. Landed files are read on every run, so one may arrive
+    or grow at any time. The published ones are rows of a Parquet table, since millions of small
+    files can neither be listed quickly nor be replaced all at once.
     """
-    if cache.has(PRICE_FILES):
-        return cache.read(PRICE_FILES)
     loose = price_text.read_price_files(cache.spark, cache.root)
-    if archive is None:
-        return loose
-    return loose.unionByName(absent_from(archive, loose, PRICE_FILES.key))
+    sources = [cache.read(PRICE_FILES), loose]
+    if archive is not None:
+        digests = (files.withColumn("digest", F.xxhash64("content")) for files in (archive, loose))
+        sources.append(absent_from(*digests, ["file_name", "digest"]).drop("digest"))
+    ranked = (files.withColumn("origin", F.lit(origin)) for origin, files in enumerate(sources))
+    return price_text.with_symbol(stack(ranked))
+
+
+def _files_apart_from(files: DataFrame, symbols: DataFrame) -> DataFrame:
+    """The foremost file of each of the other symbols, as it is."""
+    others = files.join(symbols, "symbol", "left_anti").select(*PRICE_FILES.columns, "origin")
+    return first_per_key(others, PRICE_FILES.key, "origin").drop("origin")
 
 
 def extract_prices(
     watchlist: DataFrame, files: DataFrame, downloads: DataFrame, cache: Store, output: Store
 ) -> DataFrame:
-    """Add downloads to the watched symbols' cache ``files``; export and return their bars."""
-    watched, files = _watched(watchlist), price_text.with_symbol(files)
-    lines = price_text.parse_price_files(files.join(watched, "symbol", "left_semi"))
+    """Merge the watched symbols' :func:`price_files` and downloads; export and return the bars."""
+    watched = _symbols_of(watchlist)
+    lines = price_text.parse_price_files(files.join(watched, "symbol", "left_semi"), "origin")
     fetched = price_text.normalize_bars(downloads.join(watched, "symbol", "left_semi"))
-    bars = price_text.merge_price_history(accepted(lines), accepted(fetched))
-    bars = materialize(bars, "price-history")
+    merged = materialize(price_text.merge_price_history(lines, accepted(fetched)), "price-history")
+    bars = accepted(merged).select(*BAR_COLUMNS)
 
-    unwatched_files = files.join(watched, "symbol", "left_anti").drop("symbol")
-    new_cache = price_text.render_price_files(bars).unionByName(unwatched_files)
-    bad_lines = rejected(lines).select("symbol", "line_no", "line", "reason")
+    new_cache = price_text.render_price_files(bars).unionByName(_files_apart_from(files, watched))
+    bad_lines = rejected(merged).select("symbol", "line_no", "line", "reason")
     concurrently(
         cache.spark,
         [
@@ -97,6 +115,26 @@ def extract_prices(
     return bars
 
 
+def rebase_prices(files: DataFrame, downloads: DataFrame, cache: Store) -> DataFrame:
+    """Rescale the cached histories that the vendor has adjusted, and return their restated bars.
+
+    Each adjustment is logged in the same version of the cache as its result. It is thus applied
+    only once, even where the rounded factor leaves the two closes slightly apart.
+    """
+    downloaded = accepted(price_text.normalize_bars(downloads))
+    lines = price_text.parse_price_files(files.join(_symbols_of(downloads), "symbol"), "origin")
+    bars = accepted(price_text.merge_price_history(lines)).select(*BAR_COLUMNS)
+    bars = materialize(bars, "price-history")
+    due = price_text.adjustment_factors(bars, downloaded)
+    applied = cache.append(ADJUSTMENTS, absent_from(due, cache.read(ADJUSTMENTS), ADJUSTMENTS.key))
+
+    rescaled = {name: F.col(name) * F.col("factor") for name in PRICE_COLUMNS}
+    restated = bars.join(applied, "symbol").withColumns(rescaled)
+    rewritten = price_text.render_price_files(restated)
+    cache.replace(PRICE_FILES, rewritten.unionByName(_files_apart_from(files, applied)))
+    return restated
+
+
 def stored_overviews(cache: Store) -> DataFrame:
     """The companies in the cache, which keeps them as JSON lines."""
     if paths := cache.paths(STORED_OVERVIEWS):
@@ -109,7 +147,7 @@ def extract_overviews(
 ) -> DataFrame:
     """Store each watched company's first good response for good, export them, and return them."""
     key = ["requested_symbol"]
-    watched = _watched(watchlist)
+    watched = _symbols_of(watchlist)
     parsed = parse_overviews(responses.join(watched, "symbol", "left_semi"))
     parsed = materialize(parsed, "overviews")
     first = first_per_key(accepted(parsed).drop("body"), key, "response_id")
@@ -160,6 +198,11 @@ def extract_vendor_bars(responses: DataFrame, output: Store) -> DataFrame:
     return stored
 
 
+def _landed_price_files(landed: Store, cache: Store) -> DataFrame:
+    archive = table_of(landed, PRICE_FILES) if has_table(landed, PRICE_FILES) else None
+    return price_files(cache, archive)
+
+
 def run_extraction(spark: SparkSession, landing: str, cache_root: str, output_root: str) -> None:
     """Extract all three sources from the tables in ``landing``.
 
@@ -169,23 +212,33 @@ def run_extraction(spark: SparkSession, landing: str, cache_root: str, output_ro
     landed, cache, output = (Store(spark, root) for root in (landing, cache_root, output_root))
     sources = (WATCHLIST, PRICE_DOWNLOADS, API_RESPONSES, INDEX_PAGES)
     watchlist, downloads, responses, pages = (table_of(landed, table) for table in sources)
-    archive = table_of(landed, PRICE_FILES) if has_table(landed, PRICE_FILES) else None
-    files = cached_price_files(cache, archive)
-    concurrently(
-        spark,
-        [
-            lambda: extract_prices(watchlist, files, downloads, cache, output),
-            lambda: extract_overviews(watchlist, responses, cache, output),
-            lambda: extract_components(pages, output),
-        ],
-    )
+    files = _landed_price_files(landed, cache)
+    steps = [
+        lambda: extract_prices(watchlist, files, downloads, cache, output),
+        lambda: extract_overviews(watchlist, responses, cache, output),
+        lambda: extract_components(pages, output),
+    ]
+    with scratch_scope(spark):
+        concurrently(spark, steps)
     cache.publish()
     output.publish()
 
 
+def run_rebase(spark: SparkSession, landing: str, cache_root: str) -> DataFrame:
+    """Publish :func:`rebase_prices` for the downloads in ``landing``, before their extraction."""
+    landed, cache = Store(spark, landing), Store(spark, cache_root)
+    downloads = table_of(landed, PRICE_DOWNLOADS)
+    restated = rebase_prices(_landed_price_files(landed, cache), downloads, cache)
+    cache.publish()
+    return restated
+
+
 def export_sizes(spark: SparkSession, output_root: str) -> DataFrame:
     """The number of records in each staging CSV, as the staging load will read it."""
+    beyond_headers = (F.count("*") - F.count_distinct("file")).alias("row_count")
+    kinds = exports.read_exports(spark, output_root)
+    records = concurrently(spark, [files.records for files in kinds.values()])
     return stack(
-        files.records.agg(F.lit(export.kind).alias("kind"), F.count("*").alias("row_count"))
-        for export, files in exports.read_exports(spark, output_root).items()
+        own.agg(F.lit(export.kind).alias("kind"), beyond_headers)
+        for export, own in zip(kinds, records)
     )

@@ -91,3 +91,21 @@ SELECT symbol, max(trade_date) AS last_date,
             WHEN last_date IS NULL THEN 'full' ELSE 'none' END AS fetch_mode,
        CASE WHEN fetch_mode = 'resume' THEN last_date + 1 END AS start_date
 FROM watchlist LEFT JOIN cached_bars USING (symbol) GROUP BY symbol"""
+
+REBASE_PRICE_CACHE = f"""WITH {CACHED_BARS}, {_DOWNLOADED_BARS}, cached AS (
+    SELECT * FROM cached_bars
+    QUALIFY row_number() OVER (PARTITION BY symbol, trade_date ORDER BY line_no) = 1
+), fetched AS (
+    SELECT * FROM downloaded_bars
+    QUALIFY row_number() OVER (PARTITION BY symbol, trade_date ORDER BY row_id) = 1
+), anchors AS (
+    SELECT symbol, trade_date AS anchor_date,
+           floor(1e6 * f.close_price / c.close_price + 0.50000001) / 1e6 AS factor
+    FROM cached c JOIN fetched f USING (symbol, trade_date)
+    WHERE c.close_price > 0 AND f.close_price > 0
+    QUALIFY trade_date = max(trade_date) OVER (PARTITION BY symbol)
+)
+SELECT symbol, trade_date, anchor_date, factor,
+       open_price * factor AS open_price, high_price * factor AS high_price,
+       low_price * factor AS low_price, close_price * factor AS close_price
+FROM cached JOIN anchors USING (symbol) WHERE factor <> 1"""

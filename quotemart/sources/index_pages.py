@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ _TAG_END = r"""(?=[\s/>])(?:=\s*"[^"]*+"|=\s*'[^']*+'|[^>])*+>"""
 _LINE_BREAK = rf"(?i)</?br{_TAG_END}"
 _ANY_TAG = rf"</?[A-Za-z][^\s/>]*+{_TAG_END}"
 _COMMENT = r"(?s)<!--.*?-->"
+_OTHER_REFERENCE = "&(?!amp;)[#A-Za-z]"
 
 
 def _element(name: str) -> str:
@@ -49,24 +51,40 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     )
 
 
-def _decode_references(texts: pd.Series) -> pd.Series:
-    return texts.map(html.unescape, na_action="ignore")
+def _decode_references(rows: pd.Series) -> pd.Series:
+    """Decode each distinct cell of a batch once."""
+    places, distinct = pd.factorize(np.concatenate([[], *rows]))
+    decoded = np.array([html.unescape(cell) for cell in distinct], object)
+    return pd.Series(list(decoded[places].reshape(-1, len(CELLS))))
 
 
-def _cell_text(cell: Column) -> Column:
-    """What a reader sees in a cell. Spark has no decoder for character references; Python does."""
-    untagged = F.regexp_replace(F.regexp_replace(cell, _LINE_BREAK, " "), _ANY_TAG, "")
-    decoded = F.pandas_udf(_decode_references, "string")(untagged)
-    return F.trim(F.regexp_replace(decoded, r"(?U)\s+", " "))
+def _without_tags(cell: Column) -> Column:
+    return F.regexp_replace(F.regexp_replace(cell, _LINE_BREAK, " "), _ANY_TAG, "")
 
 
 def index_members(good_pages: DataFrame) -> DataFrame:
-    """One row per data row of parsed pages, numbered from 1, with its cells named by position."""
-    rows = good_pages.select("page_id", F.posexplode_outer("data_rows").alias("index", "cells"))
-    texts = (_cell_text(F.get("cells", place)).alias(name) for place, name in enumerate(CELLS))
-    return (
-        rows.where(F.col("index").isNotNull())
+    """One row per data row of parsed pages, numbered from 1, with what a reader sees in its cells.
+
+    Spark has no decoder for character references. It replaces ``&amp;`` itself, and only the rows
+    with any other reference go to Python.
+    """
+    rows = (
+        good_pages.select("page_id", F.posexplode_outer("data_rows").alias("index", "cells"))
+        .where(F.col("index").isNotNull())
         .repartition("page_id", "index")
-        .select("page_id", (F.col("index") + 1).alias("row_no"), *texts)
-        .withColumns({name: empty_to_null(F.col(name)) for name in CELLS})
+        .withColumn("cells", F.transform("cells", _without_tags))
+    )
+    needs_decoder = F.array_join("cells", " ").rlike(_OTHER_REFERENCE)
+    replaced = F.transform("cells", lambda cell: F.replace(cell, F.lit("&amp;"), F.lit("&")))
+    decoded = F.pandas_udf(_decode_references, "array<string>")("cells")
+    readable = (
+        rows.where(~needs_decoder)
+        .withColumn("cells", replaced)
+        .union(rows.where(needs_decoder).withColumn("cells", decoded))
+    )
+    texts = (
+        F.trim(F.regexp_replace(F.get("cells", place), r"(?U)\s+", " ")).alias(name)
+        for place, name in enumerate(CELLS)
     )
+    members = readable.select("page_id", (F.col("index") + 1).alias("row_no"), *texts)
+    return members.withColumns({name: empty_to_null(F.col(name)) for name in CELLS})

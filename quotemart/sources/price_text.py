@@ -17,7 +17,7 @@ from quotemart.functions.text import (
     parse_double,
     parse_whole,
 )
-from quotemart.operators.merge import first_per_key
+from quotemart.operators.merge import first_per_key, stack
 from quotemart.schemas import BAR_COLUMNS, BAR_KEY, DATE, DOUBLE, LONG, PRICE_COLUMNS, struct_of
 from quotemart.sources.files import read_files
 from quotemart.sources.rejects import accepted, rejected
@@ -29,6 +29,7 @@ LINE_SCHEMA = struct_of(trade_date=DATE, **dict.fromkeys(PRICE_COLUMNS, DOUBLE),
 
 _PARSERS = {DATE: parse_date, DOUBLE: parse_double, LONG: parse_whole}
 _RUN_LINES = 1000
+_LAST_ORIGIN = 2**31 - 1
 
 
 def _field(name: str) -> Column:
@@ -84,9 +85,9 @@ def with_symbol(files: DataFrame) -> DataFrame:
     )
 
 
-def parse_price_files(files: DataFrame) -> DataFrame:
-    """The lines of cache files as bars."""
-    return _parse_lines(with_symbol(files), "content", "symbol")
+def parse_price_files(files: DataFrame, *passed_on: str) -> DataFrame:
+    """The lines of cache files as bars, with the files' columns that are to be ``passed_on``."""
+    return _parse_lines(with_symbol(files), "content", "symbol", *passed_on)
 
 
 def parse_price_payloads(responses: DataFrame) -> DataFrame:
@@ -111,15 +112,47 @@ def normalize_bars(downloads: DataFrame) -> DataFrame:
     ).withColumn("reason", F.when(F.col("trade_date").isNull(), "bad_date"))
 
 
-def merge_price_history(cached: DataFrame, downloaded: DataFrame) -> DataFrame:
-    """One bar per symbol and date. A cached bar always wins, so history is never rewritten."""
+def merge_price_history(lines: DataFrame, downloaded: DataFrame | None = None) -> DataFrame:
+    """One bar per symbol and date, and beside them each rejected ``line`` with its ``reason``.
 
-    def ranked(bars: DataFrame, priority: int, arrival: str) -> DataFrame:
-        order = F.struct(F.lit(priority).alias("source"), F.col(arrival).cast("long").alias("nth"))
-        return bars.select(*BAR_COLUMNS, order.alias("order"))
+    The file with the lowest ``origin`` wins, then its earliest line. Downloads come last, so
+    history is never rewritten. Passing the rejects through spares a second parse of the lines.
+    """
+    is_reject, details = F.col("reason").isNotNull(), ("origin", "line_no", "line", "reason")
+
+    def ranked(bars: DataFrame, origin: Column, arrival: str, *more: Column) -> DataFrame:
+        order = F.struct(origin.alias("source"), F.col(arrival).cast("long").alias("nth"))
+        return bars.select(*BAR_COLUMNS, order.alias("order"), *more)
+
+    of_rejects = (F.when(is_reject, F.col(name)).alias(name) for name in details)
+    sources = [ranked(lines, F.col("origin"), "line_no", *of_rejects)]
+    if downloaded is not None:
+        sources.append(ranked(downloaded, F.lit(_LAST_ORIGIN), "row_id"))
+    return first_per_key(stack(sources), [*BAR_KEY, *details], "order").drop("order", "origin")
+
+
+def adjustment_factors(cached: DataFrame, downloaded: DataFrame) -> DataFrame:
+    """The symbols whose cached history the vendor has since rescaled, for dividends or splits.
 
-    both = ranked(cached, 1, "line_no").unionByName(ranked(downloaded, 2, "row_id"))
-    return first_per_key(both, BAR_KEY, "order").drop("order")
+    The ``anchor_date`` is the latest day with a positive close in both. The ``factor`` is the
+    ``downloaded_close`` over the cached one on that day, to 6 places.
+    """
+    close = F.col("close_price")
+    fresh = first_per_key(downloaded.select(*BAR_KEY, "row_id", close), BAR_KEY, "row_id")
+    fresh = fresh.where(close > 0).select(*BAR_KEY, close.alias("downloaded_close"))
+    # Rounding to more places first puts a ratio that is exactly on a half back on it.
+    factor = F.round(F.round(F.max_by(F.col("downloaded_close") / close, "trade_date"), 13), 6)
+    return (
+        cached.where(close > 0)
+        .join(fresh, list(BAR_KEY))
+        .groupBy("symbol")
+        .agg(
+            F.max("trade_date").alias("anchor_date"),
+            F.max_by("downloaded_close", "trade_date").alias("downloaded_close"),
+            factor.alias("factor"),
+        )
+        .where(F.col("factor") != 1)
+    )
 
 
 def render_price_files(bars: DataFrame) -> DataFrame:

@@ -6,17 +6,25 @@ import csv
 from collections import Counter
 from html.parser import HTMLParser
 from pathlib import Path
+from urllib.parse import quote
 
 import pytest
 
 from quotemart.jobs import extraction
 from quotemart.plans import ingestion_sql
-from quotemart.schemas import API_RESPONSES, INDEX_PAGES, PRICE_FILES, WATCHLIST, Table
-from quotemart.sources import exports
-from quotemart.sources.files import read_files, unpack_files
+from quotemart.schemas import (
+    API_RESPONSES,
+    INDEX_PAGES,
+    PRICE_DOWNLOADS,
+    PRICE_FILES,
+    WATCHLIST,
+    Table,
+)
+from quotemart.sources import exports, price_text
+from quotemart.sources.files import read_files
 from quotemart.sources.tables import read_table
 from quotemart.storage.store import Store
-from tests.support import frame, in_order, rows_of, run_sql, stored_rows
+from tests.support import frame, in_order, rows_of, run_sql, stored_rows, write_tables
 
 
 class FirstTable(HTMLParser):
@@ -84,20 +92,23 @@ def test_the_exports_hold_one_record_for_each_extracted_row(result, tables):
     }
 
 
-def test_files_survive_unpacking_whatever_their_names(spark, odd_dir, tmp_path):
-    files, folder = read_table(spark, odd_dir, PRICE_FILES), str(tmp_path / "with space é")
-    unpack_files(files, folder)
-    assert rows_of(read_files(spark, folder, "*")) == rows_of(files.where("content <> ''"))
-    with pytest.raises(FileExistsError):
-        unpack_files(files, folder)
+def land_price_files(tables: str, folder: Path) -> str:
+    folder.mkdir()
+    for file in stored_rows(tables, PRICE_FILES):
+        (folder / quote(file["file_name"], safe="")).write_bytes(file["content"].encode())
+    return str(folder)
+
+
+def test_files_are_read_whatever_their_names(spark, odd_dir, tmp_path):
+    files = read_files(spark, land_price_files(odd_dir, tmp_path / "with space é"), "*")
+    assert rows_of(files) == rows_of(read_table(spark, odd_dir, PRICE_FILES).where("content <> ''"))
 
 
 @pytest.fixture(scope="module")
 def two_runs(spark, odd_dir, tmp_path_factory) -> list[tuple[Store, Store]]:
     """Cache and output after each of two runs that start from a plain folder of price files."""
     home = tmp_path_factory.mktemp("extraction")
-    cache, output = str(home / "cache"), str(home / "output")
-    unpack_files(read_table(spark, odd_dir, PRICE_FILES), cache)
+    cache, output = land_price_files(odd_dir, home / "cache"), str(home / "output")
     states = []
     for _ in range(2):
         extraction.run_extraction(spark, odd_dir, cache, output)
@@ -107,14 +118,14 @@ def two_runs(spark, odd_dir, tmp_path_factory) -> list[tuple[Store, Store]]:
 
 def test_a_second_run_changes_nothing(two_runs):
     (old_cache, old_output), (cache, output) = two_runs
-    for read in (extraction.cached_price_files, extraction.stored_overviews):
+    for read in (lambda store: store.read(PRICE_FILES), extraction.stored_overviews):
         assert rows_of(read(cache)) == rows_of(read(old_cache))
     for export in exports.EXPORTS:
         assert exported_records(output, export) == exported_records(old_output, export)
 
 
 def test_the_cache_is_rewritten_newest_first_and_keeps_unwatched_files(two_runs):
-    files = dict(extraction.cached_price_files(two_runs[0][0]).collect())
+    files = dict(two_runs[0][0].read(PRICE_FILES).collect())
     assert files["prices_NEW.csv"] == (
         "timestamp,open,high,low,close,volume\n"
         "2026-06-30,,,,,5\n"
@@ -176,3 +187,49 @@ def test_vendor_errors_are_set_aside(spark, odd_dir, tmp_path):
         "bad_date": 4,
         "wrong_field_count": 2,
     }
+
+
+def price_file(symbol: str, closes: dict[int, float]) -> dict:
+    lines = (f"2026-06-{day:02},{f'{close},' * 4}7\n" for day, close in closes.items())
+    content = f"{price_text.HEADER}\n{''.join(lines)}"
+    return {"file_name": f"prices_{symbol}.csv", "content": content}
+
+
+def test_files_that_land_later_are_read_but_stored_bars_win(spark, tmp_path):
+    cache, output = tmp_path / "cache", str(tmp_path / "output")
+
+    def run(number: int, symbols: str, archive: list[dict]) -> tuple[list, list]:
+        tables = dict.fromkeys([PRICE_DOWNLOADS, API_RESPONSES, INDEX_PAGES], [])
+        tables |= {WATCHLIST: [{"symbol": symbol} for symbol in symbols], PRICE_FILES: archive}
+        landing = write_tables(tmp_path / f"landing{number}", tables)
+        extraction.run_extraction(spark, landing, str(cache), output)
+        exported = exported_records(Store(spark, output), exports.PRICES)
+        return [row[:3] for row in exported], rows_of(Store(spark, str(cache)).read(PRICE_FILES))
+
+    run(1, "A", [price_file("A", {1: 1.0})])
+    (cache / "prices_C.csv").write_text(price_file("C", {1: 4.0})["content"])
+    landed = [price_file("A", {1: 99.0, 2: 2.0}), price_file("B", {1: 3.0})]
+    exported, cached = run(2, "ABC", landed)
+    assert exported == [
+        ("A", "2026-06-01", "1.0"),
+        ("A", "2026-06-02", "2.0"),
+        ("B", "2026-06-01", "3.0"),
+        ("C", "2026-06-01", "4.0"),
+    ]
+    assert run(3, "ABC", landed) == (exported, cached)
+
+
+def test_an_adjustment_is_applied_once_even_if_rounding_leaves_a_gap(spark, tmp_path):
+    files = [price_file("SPLIT", {2: 3e6, 1: 6e6}), price_file("SAME", {2: 5})]
+    closes = {"SPLIT": 1e5, "SAME": 5.0}
+    downloads = [
+        {"symbol": symbol, "bar_time": "2026-06-02 00:00:00+09:00", "close_price": close}
+        for symbol, close in closes.items()
+    ]
+    landing = write_tables(tmp_path / "landing", {PRICE_FILES: files, PRICE_DOWNLOADS: downloads})
+    cache = str(tmp_path / "cache")
+    rebased = [files[1], price_file("SPLIT", {2: 3e6 * 0.033333, 1: 6e6 * 0.033333})]
+    for factors in ([(0.033333,)] * 2, []):
+        assert rows_of(extraction.run_rebase(spark, landing, cache), "factor") == factors
+        stored = rows_of(Store(spark, cache).read(PRICE_FILES))
+        assert stored == [tuple(file.values()) for file in rebased]

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import csv
 import io
+import random
 from datetime import date, datetime
 from decimal import ROUND_HALF_UP, Context, Decimal, InvalidOperation
 
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from quotemart.jobs import staging
 from quotemart.plans import ingestion
@@ -19,11 +22,11 @@ from quotemart.schemas import (
     STAGING_FILES,
     STAGING_TABLES,
 )
-from quotemart.sources import exports
+from quotemart.sources import csv_records, exports
 from quotemart.sources.csv_records import CsvFiles
 from quotemart.sources.database import Database
 from quotemart.storage.store import Store
-from tests.support import in_order, rows_of, stored_rows
+from tests.support import columns, in_order, rows_of, stored_rows
 
 LOADERS = {f"load_{export.kind}": export for export in exports.EXPORTS}
 
@@ -85,18 +88,44 @@ def test_large_files_are_split_without_breaking_records(spark, odd_dir, tmp_path
         if file["kind"] == export.kind:
             marked = "\N{BYTE ORDER MARK}" + file["content"]
             (tmp_path / f"{file['file_id']}.csv").write_bytes(marked.encode())
-    settings("spark.sql.files.maxPartitionBytes", 400)
 
-    def parsed(whole_file_bytes: int) -> list:
-        files = CsvFiles.in_folder(spark, str(tmp_path), whole_file_bytes)
-        rows = exports.parse_export(export, files).toArrow().sort_by("row_id")
-        return rows.drop_columns(["row_id", "record_no"]).to_pylist()
+    def parsed(split_bytes: int) -> list:
+        settings("spark.sql.files.maxPartitionBytes", split_bytes)
+        files = CsvFiles.in_folder(spark, str(tmp_path))
+        return exports.parse_export(export, files).toArrow().sort_by("row_id").to_pylist()
 
-    in_pieces = parsed(whole_file_bytes=30)
-    assert in_pieces == parsed(whole_file_bytes=10**6)
+    in_pieces = parsed(split_bytes=400)
+    assert in_pieces == parsed(split_bytes=10**6)
     assert sum(row["reason"] is None for row in in_pieces) == len(expected_load(odd_dir, export)[0])
 
 
+def fields_of(files: CsvFiles) -> list[list[str]]:
+    records = files.records().select("record_no", csv_records.split_fields(F.col("record")))
+    return [fields for _, fields in rows_of(records)]
+
+
+@pytest.mark.parametrize(("split_bytes", "stretch_lines"), [(10**6, 10**6), (300, 3)])
+def test_inch_marks_and_quoted_line_breaks_are_read_alike_at_any_size(
+    spark, tmp_path, settings, monkeypatch, split_bytes, stretch_lines
+):
+    dice = random.Random(2)
+    fields = ['5" Disk', "plain", '"a,b"', '"\n"', '",\n\n,"', '"x\n""\n"""', '""']
+    text = "".join(",".join(dice.choices(fields, k=3)) + "\n" for _ in range(150))
+    (tmp_path / "odd.csv").write_text(text)
+    settings("spark.sql.files.maxPartitionBytes", split_bytes)
+    monkeypatch.setattr(csv_records, "STRETCH_LINES", stretch_lines)
+    expected = list(csv.reader(io.StringIO(text, newline="")))
+    assert fields_of(CsvFiles.in_folder(spark, str(tmp_path))) == expected
+
+
+def test_a_quote_left_open_swallows_no_other_records(spark, monkeypatch):
+    # Deliberately corrupted: one quote is closed too late, and the last one never.
+    lines = ['"short', 'enough"', '"too', "1", "2", 'long"', "3", '"never', "4"]
+    monkeypatch.setattr(csv_records, "MAX_RECORD_LINES", 3)
+    files = CsvFiles.in_table(columns(spark, id=[1], content=["\n".join(lines)]), "id")
+    assert fields_of(files) == [["short\nenough"], *([line] for line in lines[2:])]
+
+
 @pytest.fixture
 def loaded(spark, tmp_path):
     """An export folder in both of its layouts, and the staging root that it was loaded into."""
@@ -167,6 +196,21 @@ def test_database_tables_are_replaced_or_skipped(spark, sample_dir, odd_dir, emp
         assert rows_of(stored) == in_order(row[1:] for row in expected_load(odd_dir, export)[0])
 
 
+def test_the_database_is_asked_to_truncate_and_to_insert_in_batches(spark, odd_dir, monkeypatch):
+    sent = {}
+
+    def record_call(writer, url, table, mode, properties):
+        sent[table] = (writer._df.count(), mode, properties["truncate"], properties["batchsize"])
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", record_call)
+    monkeypatch.setattr(Database, "count_rows", lambda database, spark, table: sent[table][0])
+    ingestion.replace_database_tables(spark, odd_dir)
+    assert sent == {
+        export.table.name: (len(expected_load(odd_dir, export)[0]), "overwrite", "true", "500")
+        for export in exports.EXPORTS
+    }
+
+
 def test_the_database_comes_from_the_session(spark):
     session = spark.newSession()
     with pytest.raises(RuntimeError, match="jdbc.url"):
