@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemart.schemas import PRICE
@@ -73,6 +73,28 @@ def rounded_ratio(dividend: Column, divisor: Column | int, places: Column | int)
     return F.coalesce(nearest_quotient(scaled, divisor) / scale, estimate)
 
 
+def with_expansion(
+    rows: DataFrame, name: str, dividend: str, divisor: str, divisor_digits: int
+) -> tuple[DataFrame, int]:
+    """Add a key that orders ratios of whole decimals exactly, and is equal just for equal ratios.
+
+    The key is a struct of the ``whole`` part and of groups of decimal places from ``places_0`` on,
+    found by long division. Two different ratios whose divisors have at most ``divisor_digits``
+    digits differ within twice as many places. Also returns the number of places in a group.
+    """
+    kind, group = f"decimal({divisor_digits},0)", min(38 - divisor_digits, 18)
+    rest, by = F.col("_rest"), F.col("_divisor")
+    rows = rows.withColumn("_divisor", F.nullif(F.col(divisor).cast(kind), F.lit(0)))
+    rows = rows.withColumn("_rest", (F.col(dividend) % by).cast(kind))
+    rows = rows.withColumn("whole", (F.col(dividend) - rest) / by)
+    parts = [f"places_{step}" for step in range(-(-2 * divisor_digits // group))]
+    for part in parts:
+        shifted = rest * F.lit(Decimal(10**group))
+        rows = rows.withColumns({part: quotient(shifted, by), "_rest": (shifted % by).cast(kind)})
+    key = F.when(by.isNotNull(), F.struct("whole", *parts))
+    return rows.withColumn(name, key).drop("_divisor", "_rest", "whole", *parts), group
+
+
 def percent_change(new: Column | str, old: Column | str, places: int = 2) -> Column:
     """``100 * (new / old - 1)`` for two prices, rounded to ``places`` (at most 4)."""
     scale, base = 10**places, ticks(old)

@@ -15,17 +15,22 @@ from quotemart.operators.merge import stack
 from quotemart.schemas import FACTS, Table
 from quotemart.session import concurrently
 from quotemart.sources.tables import quotes_of
-from quotemart.storage.scratch import materialize
+from quotemart.storage.scratch import materialize, scratch_scope
 from quotemart.storage.store import Store
 
 
 @dataclass(frozen=True)
 class Report:
-    """An operator on quotes, the order to present its rows in, and which versions it reads."""
+    """An operator on quotes, the order to present its rows in, and which versions it reads.
+
+    A sort first samples its input, and so runs the last stage twice. Where that stage is ``costly``
+    its rows are stored in between.
+    """
 
     operator: Callable[[DataFrame], DataFrame]
     order: Sequence[Column | str]
     current_only: bool = True
+    costly: bool = False
 
 
 def standard_reports(chart_symbol: str, chart_years: Sequence[int]) -> dict[str, Report]:
@@ -38,6 +43,7 @@ def standard_reports(chart_symbol: str, chart_years: Sequence[int]) -> dict[str,
         "return_correlation": Report(
             correlation.return_correlation,
             [F.abs("correlation").desc_nulls_first(), "symbol_a", "symbol_b"],
+            costly=True,
         ),
         "return_quartiles": Report(
             sectors.return_quartiles, ["year_num", F.desc("quartile"), F.desc("avg_return")]
@@ -84,16 +90,19 @@ def write_reports(
 ) -> DataFrame:
     """Publish each report as a table whose files, by name, are in order. Returns the row counts."""
     source, output = Store(spark, warehouse), Store(spark, output_root)
-    quotes = quotes_of(source)
-    if not source.has(FACTS):
-        quotes = materialize(quotes, "quotes")
 
-    def write(name: str, report: Report) -> DataFrame:
+    def write(quotes: DataFrame, name: str, report: Report) -> DataFrame:
         rows = report.operator(quotes.where(is_current()) if report.current_only else quotes)
+        if report.costly:
+            rows = materialize(rows, name)
         stored = output.replace(Table(name), rows.orderBy(*report.order))
         return stored.agg(F.lit(name).alias("report"), F.count("*").alias("row_count"))
 
-    counts = concurrently(spark, [partial(write, *entry) for entry in reports.items()])
+    with scratch_scope(spark):
+        quotes = quotes_of(source)
+        if not source.has(FACTS):
+            quotes = materialize(quotes, "quotes")
+        counts = concurrently(spark, [partial(write, quotes, *entry) for entry in reports.items()])
     output.notes["warehouse_version"] = source.version
     output.publish()
     return stack(counts)

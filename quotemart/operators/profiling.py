@@ -27,7 +27,6 @@ from quotemart.operators.medians import Search, middle_values
 from quotemart.operators.merge import all_filled
 from quotemart.operators.rollups import ALL, is_total
 from quotemart.schemas import PRICE
-from quotemart.storage.scratch import materialize
 
 PERCENT_POINTS = (1, 25, 50, 75, 99)
 
@@ -89,9 +88,13 @@ def numeric_profile(rows: DataFrame, places: Mapping[str, int]) -> DataFrame:
     prices = [name for name in places if rows.schema[name].dataType == PRICE]
     counted = {name: ticks(name) if name in prices else F.col(name).cast("long") for name in places}
     whole = rows.withColumns(counted).select(*places)
-    totals = materialize(_field_totals(whole), "field-totals")
-    extents = totals.where(F.col("filled") > 0).select("field", "low", "high", "filled").collect()
-    middles = middle_values(whole, {name: Search.of_column(*extent) for name, *extent in extents})
+    per_field = _field_totals(whole).toArrow()
+    searches = {
+        field["field"]: Search.of_column(field["low"], field["high"], field["filled"])
+        for field in per_field.to_pylist()
+        if field["filled"]
+    }
+    totals, middles = rows.sparkSession.createDataFrame(per_field), middle_values(whole, searches)
 
     def of_field(values: Mapping[str, object], kind: str) -> Column:
         return F.from_json(F.lit(json.dumps(values)), f"map<string, {kind}>")[F.col("field")]

@@ -2,6 +2,7 @@
 
 from quotemart.plans.shared_sql import (
     ALL_FACTS,
+    BARS,
     CURRENT_FACTS,
     MEASURED,
     billions,
@@ -253,3 +254,24 @@ MARKET_BREADTH = f"""WITH {MEASURED}, marked AS (
 SELECT *, CAST(sum(advancers - decliners) OVER (PARTITION BY sector ORDER BY full_date) AS BIGINT)
            AS advance_decline_line
 FROM days"""
+
+SECTOR_INDEX = f"""WITH {BARS}, priced AS (
+    SELECT symbol, trade_date, CAST(close_price AS DOUBLE) AS close,
+           lag(close) OVER (PARTITION BY symbol ORDER BY trade_date) AS previous
+    FROM bars WHERE close_price > 0
+), holdings AS (
+    SELECT symbol, cap / latest AS shares
+    FROM (SELECT symbol, arg_max(close, trade_date) AS latest FROM priced GROUP BY symbol)
+    JOIN (SELECT symbol, arg_min(market_cap, row_id) AS cap FROM stg_company_overview
+          WHERE market_cap > 0 GROUP BY symbol) USING (symbol)
+), memberships AS (
+    SELECT DISTINCT sector, symbol, trade_date, shares, close, previous
+    FROM priced JOIN holdings USING (symbol) JOIN dim_company USING (symbol)
+    WHERE previous IS NOT NULL AND trade_date BETWEEN valid_from AND valid_to
+), days AS (
+    SELECT sector, trade_date AS full_date, count(*) AS members,
+           sum(shares * close) / sum(shares * previous) AS day_factor
+    FROM memberships GROUP BY sector, trade_date
+)
+SELECT *, 100 * product(day_factor) OVER (PARTITION BY sector ORDER BY full_date) AS index_level
+FROM days"""

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import random
 from datetime import date
+from functools import partial
 from pathlib import Path
 
 import pyarrow as pa
@@ -10,15 +12,32 @@ import pyarrow.parquet as pq
 import pytest
 
 from quotemart.jobs.reports import standard_reports, write_reports
-from quotemart.jobs.warehouse import create_warehouse, extend_calendar, merge_facts
+from quotemart.jobs.warehouse import create_warehouse, extend_calendar, load_warehouse, merge_facts
 from quotemart.operators import rollups, sectors, timeseries
 from quotemart.operators.bars import first_bars
-from quotemart.plans import reports_sql, risk_sql
-from quotemart.plans.defaults import CHART_SYMBOL, CHART_YEARS
-from quotemart.schemas import DIM_COMPANY, STAGED_PRICES, Table
+from quotemart.plans import reports, reports_sql, risk_sql
+from quotemart.plans.catalog import named_queries
+from quotemart.plans.defaults import CHART_SYMBOL, CHART_YEARS, RUN_DATE
+from quotemart.plans.warehouse_sql import LOAD_COUNTS
+from quotemart.schemas import DIM_COMPANY, STAGED_OVERVIEWS, STAGED_PRICES, Table
+from quotemart.session import concurrently
 from quotemart.sources.tables import read_tables
 from quotemart.storage.store import Store
-from tests.support import assert_same_rows, bar, day, quotes, rows_of, run_sql, series
+from tests.support import (
+    assert_same_rows,
+    bar,
+    columns,
+    day,
+    frame,
+    overview,
+    quotes,
+    rows_of,
+    run_sql,
+    series,
+    stored_rows,
+    version,
+    write_tables,
+)
 
 
 def test_drawdown_keeps_every_tied_date(spark):
@@ -81,6 +100,61 @@ def test_momentum_over_quotes_or_over_days(spark):
     assert rows_of(by_day) == [("Energy", day(3), -7.5, 1)]
 
 
+@pytest.mark.parametrize("report", [sectors.sector_momentum, sectors.sector_momentum_by_day])
+def test_momentum_ranks_are_exact_however_large_the_volumes(spark, report):
+    dice, huge = random.Random(1), 2**62
+    equal = [[(6.5001, dice.randint(10**12, 10**13)) for _ in range(2)] for _ in range(41)]
+    barely_apart = [[(1.0, huge + extra), (1.0001, huge)] for extra in range(3)]
+    frames = [[(9.0, 5), (1.0, -5)], *equal, *barely_apart, [(-1.0, 1), (0.0, 2)], [(-0.5, 9)] * 2]
+    returns, volumes = zip(*(quote for frame in frames for quote in frame))
+    keys = [number // 2 for number in range(len(returns))]
+    market = columns(
+        spark,
+        company_key=keys,
+        full_date=[day(1), day(2)] * len(frames),
+        daily_return_pct=returns,
+        volume=volumes,
+    ).selectExpr("*", "string(company_key) AS symbol", "string(company_key) AS sector")
+    ranked = report(market, length=2).selectExpr("int(sector)", "momentum_60d", "sector_rank")
+    assert [row[1:] for row in rows_of(ranked)] == [
+        (None, 1),
+        *[(6.5001, 2)] * 41,
+        *((1.00005, rank) for rank in (43, 44, 45)),
+        (-0.333333, 46),
+        (-0.5, 47),
+    ]
+
+
+def test_the_index_does_not_jump_when_a_company_lists(spark):
+    prices = frame(spark, STAGED_PRICES, series([10, 11, 11, 22]) + series([50, 25], "NEW", 3))
+    caps = [overview("AAA", market_cap=220), overview("NEW", market_cap=25)]
+    versions = frame(spark, DIM_COMPANY, [version(1, "AAA"), version(2, "AAA"), version(3, "NEW")])
+    index = sectors.sector_index(prices, frame(spark, STAGED_OVERVIEWS, caps), versions)
+    assert_same_rows(
+        rows_of(index, "full_date", "members", "index_level"),
+        [(day(2), 1, 110.0), (day(3), 1, 110.0), (day(4), 2, 110 * 245 / 160)],
+    )
+
+
+def test_every_report_reads_a_loaded_warehouse_like_its_staging(spark, odd_dir, tmp_path):
+    root = str(tmp_path / "warehouse")
+    load_warehouse(spark, odd_dir, root, RUN_DATE)
+    tables = {table: stored_rows(odd_dir, table) for table in (STAGED_PRICES, STAGED_OVERVIEWS)}
+    tables[DIM_COMPANY] = Store(spark, root).read(DIM_COMPANY).toArrow().to_pylist()
+    staging = write_tables(tmp_path / "staging", tables)
+    statements = vars(reports_sql) | vars(risk_sql) | {"LOAD_COUNTS": LOAD_COUNTS}
+    queries = named_queries() | {"sector_index": partial(reports.sector_index, staging=odd_dir)}
+
+    def compare(name: str) -> None:
+        statement = statements.get(name.upper())
+        expected = run_sql(staging, statement) if statement else queries[name](spark, staging)
+        assert_same_rows(rows_of(queries[name](spark, root)), rows_of(expected))
+
+    names = ["volatility_regimes", *(name for name in queries if name.upper() in statements)]
+    concurrently(spark, [partial(compare, name) for name in names])
+    assert not queries["volatility_forecast"](spark, root).isEmpty()
+
+
 @pytest.fixture(scope="module")
 def written_reports(spark, odd_dir, tmp_path_factory) -> dict[str, pa.Table]:
     """All standard reports from a stored warehouse, read in the order of their files."""
