@@ -10,6 +10,9 @@ import numpy as np
 
 from quotemart.llm.arrays import offsets_of, owners_of
 
+# Probes descend in parties whose table of elements by probes has at most this many cells.
+_MOST_CELLS = 1 << 25
+
 
 @dataclass
 class _Node:
@@ -71,6 +74,15 @@ class SetTrie:
         A probe turns back where it could not reach the threshold even if all that it has left
         matched the longest rest of the subtree. Elements are below ``universe``.
         """
+        step = max(1, _MOST_CELLS // universe)
+        for first in range(0, len(probes), step):
+            some = slice(first, first + step)
+            matches = self._descend(probes[some], sizes[some], universe, percent)
+            yield from ((stored, first + linked, overlaps) for stored, linked, overlaps in matches)
+
+    def _descend(
+        self, probes: Sequence[np.ndarray], sizes: np.ndarray, universe: int, percent: int
+    ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         lengths = np.array([len(probe) for probe in probes])
         elements, owners, ends = np.concatenate(probes), owners_of(lengths), offsets_of(lengths)[1:]
         holds = np.zeros((universe, len(probes)), np.uint8)
