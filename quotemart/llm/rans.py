@@ -7,7 +7,7 @@ some step, so that the stretches between checkpoints can be decoded side by side
 
 A coded block consists of these little-endian fields::
 
-    symbols u64 | lanes u32 | steps between checkpoints u32 | CRC-32 of the ids as u32
+    symbols u64 | lanes u32 | checkpoints u32 | steps after each u32 | CRC-32 of the ids as u32
     per checkpoint: stream position u64, then one u64 state per lane
     stream words u32 ... | CRC-32 of everything before it
 """
@@ -20,13 +20,13 @@ from functools import cached_property
 
 import numpy as np
 
-PRECISION = 22
-LANES = 512
+PRECISION = 20
+LANES = 2048
 CHECKPOINT_STEPS = 512
 
 _LOWEST_STATE = 1 << 31
-_STEPS_PER_LANE = 64
-_HEADER = "<QIII"
+_STEPS_PER_LANE = 512
+_HEADER = "<QIIII"
 _HEADER_BYTES, _CHECKSUM_BYTES = struct.calcsize(_HEADER), 4
 
 
@@ -55,6 +55,7 @@ class Coder:
         self._frequencies = np.zeros(int(symbols.max(initial=0)) + 1, np.uint64)
         self._frequencies[symbols] = frequencies
         self._starts = np.cumsum(self._frequencies) - self._frequencies
+        self._listed = np.append(self._frequencies > 0, False)
 
     @cached_property
     def _symbol_of_slot(self) -> np.ndarray:
@@ -65,32 +66,32 @@ class Coder:
     def encode(self, ids: np.ndarray, lanes: int = LANES, stride: int = CHECKPOINT_STEPS) -> bytes:
         """One independent block. Short ones get fewer lanes, since each lane costs eight bytes."""
         ids = np.asarray(ids, "<u4")
-        if ids.max(initial=0) >= len(self._frequencies) or not self._frequencies[ids].all():
+        if not self._listed.take(ids, mode="clip").all():
             raise ValueError("an id is missing from the frequency table")
-        lanes = max(1, min(lanes, len(ids) // _STEPS_PER_LANE))
-        stretches = -(-len(ids) // (lanes * stride))
-        stride = -(-len(ids) // (lanes * stretches)) if stretches else 1
-        grid = np.full((stretches, stride, lanes), self._frequencies.argmax())
-        grid.reshape(-1)[: len(ids)] = ids
+        lanes = max(1, min(lanes, -(-len(ids) // _STEPS_PER_LANE)))
+        stretches = max(1, round(len(ids) / (lanes * stride)))
+        stride = max(1, -(-len(ids) // (lanes * stretches)))
+        padding = np.full(stretches * stride * lanes - len(ids), self._frequencies.argmax(), "<u4")
+        grid = np.concatenate([ids, padding]).reshape(stretches, stride, lanes)
 
         # Coding runs backwards, so that decoding can run forwards.
         states, words, written = np.full(lanes, _LOWEST_STATE, np.uint64), [], 0
         checkpoints = np.zeros((stretches, 1 + lanes), "<u8")
-        for checkpoint, symbols in zip(checkpoints[::-1], grid[::-1, ::-1]):
-            frequencies = self._frequencies[symbols]
-            limits = frequencies << 63 - PRECISION
-            for frequency, start, limit in zip(frequencies, self._starts[symbols], limits):
-                (full,) = (states >= limit).nonzero()
+        for checkpoint, stretch in zip(checkpoints[::-1], grid[::-1]):
+            for step in stretch[::-1]:
+                symbols = step.astype(np.intp)
+                frequencies = self._frequencies[symbols]
+                (full,) = (states >= frequencies << 63 - PRECISION).nonzero()
                 words.append(states[full])
                 states[full] = words[-1] >> 32
                 written += len(full)
-                whole, rest = np.divmod(states, frequency)
-                states = (whole << PRECISION) + rest + start
+                states += states // frequencies * ((1 << PRECISION) - frequencies)
+                states += self._starts[symbols]
             checkpoint[0], checkpoint[1:] = written, states
         checkpoints[:, 0] = written - checkpoints[:, 0]
 
-        stream = np.concatenate([states[:0], *reversed(words)]).astype("<u4")
-        header = struct.pack(_HEADER, len(ids), lanes, stride, zlib.crc32(ids))
+        stream = np.concatenate(words[::-1], dtype="<u4", casting="unsafe")
+        header = struct.pack(_HEADER, len(ids), lanes, stretches, stride, zlib.crc32(ids))
         block = header + checkpoints.tobytes() + stream.tobytes()
         return block + _checksum(block)
 
@@ -99,8 +100,7 @@ class Coder:
         body, checksum = block[:-_CHECKSUM_BYTES], block[-_CHECKSUM_BYTES:]
         if len(body) < _HEADER_BYTES or _checksum(body) != checksum:
             raise CorruptBlock("the bytes of a block do not match their checksum")
-        count, lanes, stride, ids_checksum = struct.unpack_from(_HEADER, body)
-        stretches = -(-count // (lanes * stride))
+        count, lanes, stretches, stride, ids_checksum = struct.unpack_from(_HEADER, body)
         checkpoints = np.frombuffer(body, "<u8", stretches * (1 + lanes), _HEADER_BYTES)
         stream = np.frombuffer(body, "<u4", offset=_HEADER_BYTES + checkpoints.nbytes)
         stream, checkpoints = np.append(stream, np.uint32(0)), checkpoints.reshape(-1, 1 + lanes)

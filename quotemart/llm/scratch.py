@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 
 from quotemart.storage.scratch import scratch_folder
@@ -18,7 +16,7 @@ LARGE_ROWS = {
 }
 
 
-def settle(rows: DataFrame, purpose: str, options: Mapping[str, str] = LARGE_ROWS) -> DataFrame:
+def settle(rows: DataFrame, purpose: str, compression: str = "zstd") -> DataFrame:
     """Write ``rows`` to a shared scratch table, and let Spark drop the shuffles that led to them.
 
     Left alone, those shuffle files would fill the executors' disks until the next garbage
@@ -28,7 +26,7 @@ def settle(rows: DataFrame, purpose: str, options: Mapping[str, str] = LARGE_ROW
     folder, before = scratch_folder(spark, purpose), spark.conf.get(_RELEASE_SHUFFLES)
     spark.conf.set(_RELEASE_SHUFFLES, "true")
     try:
-        rows.write.options(**options).parquet(folder, compression="zstd")
+        rows.write.options(**LARGE_ROWS).parquet(folder, compression=compression)
     finally:
         spark.conf.set(_RELEASE_SHUFFLES, before)
     return spark.read.schema(rows.schema).parquet(folder)

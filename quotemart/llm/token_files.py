@@ -30,7 +30,7 @@ from quotemart.llm.texts import valid_texts
 from quotemart.llm.tokenizing import Encoded, Encoder
 from quotemart.storage.scratch import scratch_scope
 
-BLOCK_TOKENS = 1 << 20
+BLOCK_TOKENS = 1 << 21
 
 _FREQUENCIES = "token long, frequency long"
 _CODED = "shard int, start long, doc_ids array<long>, lengths array<long>, coded binary"
@@ -133,7 +133,7 @@ def write_token_files(
     """
     spark = docs.sparkSession
     with scratch_scope(spark):
-        blocks = settle(_plain_blocks(docs, encoder, block_tokens), "token-blocks")
+        blocks = settle(_plain_blocks(docs, encoder, block_tokens), "token-blocks", "none")
         frequencies = _frequency_table(blocks)
         labels = {
             "shard": F.format_string("%06d", "shard"),

@@ -1,41 +1,54 @@
 """Token ids of whole texts from a ``tokenizers`` file, encoding each distinct word only once.
 
 A byte-level BPE tokenizer splits a text by a fixed pattern before it merges bytes, so the text can
-be cut wherever that pattern is sure to cut, and the fragments encoded apart. Most fragments of a
-batch are repeats. Any other kind of tokenizer gets its texts uncut; the ids are the library's own
-either way.
+be cut wherever that pattern is sure to cut, and the *fragments* encoded apart. Nearly all of them
+are repeats, which each Python worker answers from a cache. Any other kind of tokenizer
+gets its texts uncut. The ids are the library's own either way.
 """
 
 from __future__ import annotations
 
 import json
 import os
-import string
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from quotemart.llm.arrays import (
+    GOLDEN,
     as_binaries,
     binary_parts,
     distinct_values,
+    numbers,
     offsets_of,
-    portions,
     ranges,
 )
-from quotemart.llm.texts import CHUNK_BYTES, in_chunks
+from quotemart.llm.texts import Spans, in_chunks
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
-_POOLED_BYTES = 24 << 20
-_FRAGMENTS_AT_ONCE = 2048
+_CUT_AT_ONCE = 1 << 17
+_ENCODED_AT_ONCE = 256
+
+# The cache of one worker: 64 MB of slots and 48 MB of ids.
+_SLOT_BITS, _KEY_BYTES, _POOLED_IDS = 21, 24, 12 << 20
+_KEY_MASKS = (255 * np.tri(_KEY_BYTES + 1, _KEY_BYTES, -1, np.uint8)).view(np.uint64)
+
+# The character for each byte in a byte-level vocabulary: itself if visible, else one from 256 on.
+_HIDDEN = np.array([byte == 0x20 or not chr(byte).isprintable() for byte in range(256)])
+_ALPHABET = np.where(_HIDDEN, 255 + np.cumsum(_HIDDEN), np.arange(256)).astype("<u2")
+
+# Latin, Greek or Cyrillic letters after an optional space, which the pattern never splits.
+_PLAIN_WORD = r"\A ?[A-Za-zÀ-ÖØ-öø-ȟΑ-ΡΣ-ώЀ-ҁ]+\z"
 
 Encoded = tuple[pa.Array, np.ndarray, np.ndarray]
 
@@ -45,96 +58,157 @@ def vocabulary_path(name: str, folder: str | None = None) -> str:
     return str(Path(folder or os.environ[FOLDER_VARIABLE]) / name)
 
 
-def _byte_table(characters: Iterable[str]) -> np.ndarray:
-    return np.isin(np.arange(256), [ord(character) for character in characters])
+def _allows_cuts(settings: dict) -> bool:
+    """Whether a tokenizer splits by the byte-level pattern alone, and spells out every byte."""
+    splitter, model = settings["pre_tokenizer"] or {}, settings["model"]
+    affixes = "continuing_subword_prefix", "end_of_word_suffix"
 
+    def stays_whole(added: dict) -> bool:
+        plain = all("/" <= character <= "~" for character in added["content"])
+        return plain and not (added["lstrip"] or added["rstrip"] or added["single_word"])
 
-def _cut_marks(settings: dict) -> str | None:
-    """The punctuation that may start a fragment, or None if this tokenizer's texts can't be cut."""
-    splitter, added = settings["pre_tokenizer"] or {}, settings["added_tokens"]
-    in_added = {character for token in added for character in token["content"]}
-    plain = (
+    return (
         settings["normalizer"] is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
-        and not in_added & set(string.whitespace)
-        and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
+        and model.get("type") == "BPE"
+        and not any(model.get(option) for option in ("dropout", *affixes))
+        and all(chr(code) in model["vocab"] for code in _ALPHABET)
+        and all(map(stays_whole, settings["added_tokens"]))
     )
-    return "".join(sorted(set(string.punctuation) - in_added)) if plain else None
 
 
-def _safe_cuts(data: np.ndarray, marks: str) -> np.ndarray:
-    """Mark blanks after visible characters, and punctuation after ASCII letters and digits.
+def _safe_cuts(data: np.ndarray) -> np.ndarray:
+    """Mark blanks after visible characters, and where letters meet punctuation or one line feed.
 
     The blanks beyond ASCII begin with one of the bytes C2, E1, E2 and E3. To be safe, no character
-    that begins so counts as visible.
+    that begins so counts as visible. There is one more mark than bytes, for the end.
     """
-    cuts = np.zeros(len(data), bool)
-    here, before = data[3:], data[2:-1]
-    visible = (before > 0x20) & (data[1:-2] != 0xC2) & (data[:-3] - 0xE1 > 2)
-    cuts[3:] = ((here == 0x20) | (here == 0x0A)) & visible
-    punctuation = np.flatnonzero(_byte_table(marks).take(here))
-    after_word = _byte_table(string.ascii_letters + string.digits)[before[punctuation]]
-    cuts[3 + punctuation[after_word]] = True
+    cuts, here = np.zeros(len(data) + 1, bool), data[3:]
+    is_letter = (data | 0x20) - ord("a") < 26
+    after_visible = (data[2:-1] > 0x20) & (data[1:-2] != 0xC2) & (data[:-3] - 0xE1 > 2)
+    line_feeds = (here == ord("\n")) & after_visible
+    punctuation = (here - ord("!") <= ord(".") - ord("!")) & is_letter[2:-1]
+    cuts[3:-1] = (here == ord(" ")) & after_visible | line_feeds | punctuation
+    cuts[4:-1] |= line_feeds[:-1] & is_letter[4:]
     return cuts
 
 
+class _FragmentEncoder:
+    """A byte-level tokenizer behind a direct-mapped cache of fixed size.
+
+    A slot holds the bytes of a fragment, inverted so that the padding matches no UTF-8, and then
+    the place and number of its ids in a pool. When the pool is full the cache starts again.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer, self._merger = tokenizer, Tokenizer(tokenizer.model)
+        vocabulary = tokenizer.get_vocab()
+        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
+        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        self._forget(0)
+
+    def _forget(self, room: int) -> None:
+        self._slots = np.zeros((1 << _SLOT_BITS, _KEY_BYTES // 8 + 1), np.uint64)
+        self._pool, self._used = np.empty(max(_POOLED_IDS, room), "<u4"), 0
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        data, offsets = binary_parts(texts)
+        if self._used + len(data) > len(self._pool):
+            self._forget(len(data))
+        cuts = _safe_cuts(data)
+        cuts[offsets] = True
+        borders = np.flatnonzero(cuts)
+        firsts, counts = self._look_up(data, borders[:-1], np.diff(borders))
+        lengths = np.diff(offsets_of(counts)[borders.searchsorted(offsets)])
+        return self._pool[ranges(firsts, counts)], lengths
+
+    def _look_up(self, data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> Spans:
+        """Where each fragment's ids are in the pool, and how many; missing ones are added."""
+        inverted = np.append(~data, np.zeros(_KEY_BYTES, np.uint8))
+        following = np.ndarray(len(data), f"V{_KEY_BYTES}", inverted, strides=(1,))
+        keys = _KEY_MASKS.take(sizes, axis=0, mode="clip")
+        keys &= following[starts].view(np.uint64).reshape(keys.shape)
+        mixed = reduce(lambda so_far, part: (so_far ^ so_far >> 29) * GOLDEN + part, keys.T)
+        slots = ((mixed ^ mixed >> 29) * GOLDEN >> 64 - _SLOT_BITS).view(np.int64)
+        *stored, entries = self._slots.take(slots, axis=0).T
+        differences = (ours != theirs for ours, theirs in zip(keys.T, stored))
+        missed = np.flatnonzero(reduce(np.logical_or, differences, sizes > _KEY_BYTES))
+
+        distinct, labels = distinct_values(as_binaries(data, sizes).take(missed))
+        ids, counts = self._encode_each(distinct.cast(pa.large_string()))
+        firsts = self._used + offsets_of(counts)
+        self._pool[self._used : firsts[-1]], self._used = ids, firsts[-1]
+        entries[missed] = (firsts[:-1] << 32 | counts)[labels]
+        fitting = missed[sizes[missed] <= _KEY_BYTES]
+        fitting = fitting[np.unique(slots[fitting], return_index=True)[1]]
+        self._slots[slots[fitting]] = np.column_stack([keys[fitting], entries[fitting]])
+        return (entries >> 32).view(np.int64), (entries & 0xFFFFFFFF).view(np.int64)
+
+    def _encode_each(self, fragments: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all fragments end to end, and how many each has.
+
+        Plain words go straight to the model's merges, which spares the library most of its work.
+        """
+        is_plain = numbers(pc.match_substring_regex(fragments, _PLAIN_WORD))
+        data, offsets = binary_parts(fragments.filter(is_plain))
+        spelled = np.insert(_ALPHABET[data], offsets[1:], ord(" "))
+        inputs = (
+            (self._merger, spelled.tobytes().decode("utf-16-le").split()),
+            (self._tokenizer, numbers(fragments.filter(~is_plain)).tolist()),
+        )
+        encodings = (
+            tokenizer.encode_batch_fast(
+                [words[at : at + _ENCODED_AT_ONCE]], is_pretokenized=True, add_special_tokens=False
+            )
+            for tokenizer, words in inputs
+            for at in range(0, len(words), _ENCODED_AT_ONCE)
+        )
+        ids = np.fromiter(chain.from_iterable(batch[0].ids for batch in encodings), "<u4")
+
+        # Tokens spell out every byte, so their lengths tell where each fragment's ids begin.
+        order = np.argsort(~is_plain, kind="stable")
+        borders = offsets_of(numbers(pc.binary_length(fragments))[order])
+        starts, back = offsets_of(self._token_bytes[ids]).searchsorted(borders), np.argsort(order)
+        sizes = np.diff(starts)[back]
+        return ids[ranges(starts[back], sizes)], sizes
+
+
+class _WholeTextEncoder:
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer = tokenizer
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        each = [self._tokenizer.encode(str(text), add_special_tokens=False).ids for text in texts]
+        return np.fromiter(chain(*each), "<u4"), np.fromiter(map(len, each), np.int64)
+
+
 @dataclass(frozen=True)
 class Encoder:
     """A tokenizer that tasks can take along; it appends ``end_id`` to every text."""
 
-    definition: Broadcast
+    shared: Broadcast
     end_id: int
-    cut_marks: str | None
+    cuts_texts: bool
 
     @classmethod
     def from_file(cls, spark: SparkSession, path: str, end_id: int) -> Encoder:
         """Only the application reads ``path``. Truncation and padding are switched off."""
         settings = json.loads(Path(path).read_bytes()) | {"truncation": None, "padding": None}
-        definition = spark.sparkContext.broadcast(json.dumps(settings))
-        return cls(definition, end_id, _cut_marks(settings))
+        shared = spark.sparkContext.broadcast({"definition": json.dumps(settings)})
+        return cls(shared, end_id, _allows_cuts(settings))
 
     def encode(self, batches: Iterable[pa.RecordBatch]) -> Iterator[Encoded]:
         """For some rows at a time: their ``doc_id``, their ids end to end, and their lengths."""
-        tokenizer = None
-        for pool in in_chunks(batches, _POOLED_BYTES if self.cut_marks else CHUNK_BYTES):
-            tokenizer = tokenizer or Tokenizer.from_str(self.definition.value)
-            fragments, counts = self._fragments(pool)
-            distinct, labels = distinct_values(fragments)
-            del fragments
-            known, sizes = self._encode_each(tokenizer, distinct.cast(pa.large_string()))
-            starts, bounds = offsets_of(sizes), offsets_of(counts)
-            for rows in portions(counts + 1, CHUNK_BYTES // 8):
-                used = labels[bounds[rows.start] : bounds[rows.stop]]
-                ends = offsets_of(sizes[used])[offsets_of(counts[rows])]
-                ids = np.insert(known[ranges(starts[used], sizes[used])], ends[1:], self.end_id)
-                yield pool["doc_id"][rows], ids, np.diff(ends) + 1
-
-    def _fragments(self, pool: pa.RecordBatch) -> tuple[pa.Array, np.ndarray]:
-        sizes, counts = [], []
-        for chunk in in_chunks([pool]):
-            data, offsets = binary_parts(chunk["text"])
-            cuts = np.zeros(len(data) + 1, bool)
-            if self.cut_marks:
-                cuts[:-1] = _safe_cuts(data, self.cut_marks)
-            cuts[offsets] = True
-            places = np.flatnonzero(cuts)
-            sizes.append(np.diff(places).astype(np.int32))
-            counts.append(np.diff(np.searchsorted(places, offsets)))
-        fragments = as_binaries(binary_parts(pool["text"])[0], np.concatenate(sizes))
-        return fragments, np.concatenate(counts)
-
-    def _encode_each(self, tokenizer: Tokenizer, fragments: pa.Array) -> tuple[np.ndarray, ...]:
-        """The ids of all fragments end to end, and how many each has."""
-        if not self.cut_marks:
-            texts = fragments.to_pylist()
-            each = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
-            return np.fromiter(chain(*each), "<u4"), np.fromiter(map(len, each), np.int64)
-        ids, sizes = [np.zeros(0, "<u4")], [np.zeros(0, np.int64)]
-        for first in range(0, len(fragments), _FRAGMENTS_AT_ONCE):
-            some = fragments[first : first + _FRAGMENTS_AT_ONCE].to_numpy(False).tolist()
-            encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoding.ids, "<u4"))
-            sizes.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
-        return np.concatenate(ids), np.concatenate(sizes)
+        for chunk in in_chunks(batches, _CUT_AT_ONCE):
+            ids, lengths = self._loaded().encode(chunk["text"])
+            yield chunk["doc_id"], np.insert(ids, np.cumsum(lengths), self.end_id), lengths + 1
+
+    def _loaded(self) -> _FragmentEncoder | _WholeTextEncoder:
+        """Kept in the worker's own copy of the broadcast, which lasts from one task to the next."""
+        own = self.shared.value
+        if "encoder" not in own:
+            kind = _FragmentEncoder if self.cuts_texts else _WholeTextEncoder
+            own["encoder"] = kind(Tokenizer.from_str(own["definition"]))
+        return own["encoder"]
