@@ -78,20 +78,26 @@ def with_expansion(
 ) -> tuple[DataFrame, int]:
     """Add a key that orders ratios of whole decimals exactly, and is equal just for equal ratios.
 
-    The key is a struct of the ``whole`` part and of groups of decimal places from ``places_0`` on,
-    found by long division. Two different ratios whose divisors have at most ``divisor_digits``
+    The key is a struct of the nearest whole number, first as the double ``size``, and of what is
+    left in groups of signed decimal places from ``places_0`` on. They come from a long division
+    with exact remainders. Two different ratios whose divisors have at most ``divisor_digits``
     digits differ within twice as many places. Also returns the number of places in a group.
     """
     kind, group = f"decimal({divisor_digits},0)", min(38 - divisor_digits, 18)
-    rest, by = F.col("_rest"), F.col("_divisor")
-    rows = rows.withColumn("_divisor", F.nullif(F.col(divisor).cast(kind), F.lit(0)))
-    rows = rows.withColumn("_rest", (F.col(dividend) % by).cast(kind))
-    rows = rows.withColumn("whole", (F.col(dividend) - rest) / by)
     parts = [f"places_{step}" for step in range(-(-2 * divisor_digits // group))]
+    whole, rest, by = F.col("whole"), F.col("_rest"), F.col("_divisor")
+    rows = (
+        rows.withColumn("_divisor", F.nullif(F.col(divisor).cast(kind), F.lit(0)))
+        .withColumn("whole", (F.col(dividend) / by).cast("decimal(32,0)"))
+        .withColumn("_rest", F.col(dividend) - whole * by)
+    )
     for part in parts:
-        shifted = rest * F.lit(Decimal(10**group))
-        rows = rows.withColumns({part: quotient(shifted, by), "_rest": (shifted % by).cast(kind)})
-    key = F.when(by.isNotNull(), F.struct("whole", *parts))
+        rows = (
+            rows.withColumn("_rest", rest.cast(kind) * F.lit(Decimal(10**group)))
+            .withColumn(part, (rest / by).cast("long"))
+            .withColumn("_rest", rest - F.col(part) * by)
+        )
+    key = F.when(by.isNotNull(), F.struct(whole.cast("double").alias("size"), whole, *parts))
     return rows.withColumn(name, key).drop("_divisor", "_rest", "whole", *parts), group
 
 

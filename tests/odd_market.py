@@ -114,16 +114,17 @@ def _versions() -> list[dict]:
 
 def _overviews() -> list[dict]:
     return [
-        overview("OMNIQX", sector=None),
-        overview("OMNIQX", industry="wind & TIDAL", exchange="moved"),
-        overview("OMNIQX", sector="LATER"),
-        overview("TWIN", industry="WIND & TIDAL"),
-        overview("GAPPY", country="Perú"),
+        overview("OMNIQX", sector=None, market_cap=0),
+        overview("OMNIQX", industry="wind & TIDAL", exchange="moved", market_cap=10**19),
+        overview("OMNIQX", sector="LATER", market_cap=1),
+        overview("TWIN", industry="WIND & TIDAL", market_cap=3 * 10**18),
+        overview("GAPPY", country="Perú", market_cap=500),
         overview("SPLIT", company_name="ÉLAN D'OR 21ST ТОРГ_co-op ", description="😀" * 4001),
         overview("FLAG", description="é" * 4000),
         overview("RETIRED", company_name=""),
         overview("ORPHAN ", exchange="x" * 21),
-        *(overview(symbol) for symbol in ("", "😀", "ﬀ", "WILD", "SIGNS", "ZEROS", "ONE", None)),
+        *(overview(symbol) for symbol in ("", "😀", "ﬀ")),
+        *(overview(symbol, market_cap=900) for symbol in ("WILD", "SIGNS", "ZEROS", "ONE", None)),
         overview("NAMELESS", company_name=None),
         {},
     ]
@@ -184,6 +185,12 @@ def _downloads() -> list[dict]:
 
     return [
         download("AAA", "2026-06-25 00:00:00-04:00", 8.0),
+        download("AAA", "2026-06-26", 0.0),
+        download("AAA", "2026-06-26", 7.0),
+        download("AAA", "2026-06-22", 2.0),
+        download("AAA", "2026-06-19", 3.0),
+        download("AHEAD", "2026-07-04", 1.0000005),
+        download("LONG", "2026-06-01", 1.0000004),
         download("AAA", "2026-06-17 00:00:00+09:00", 2.5),
         download("AAA", "2026-06-17 15:00:00+09:00", 3.5),
         download("NEW", "2026-06-30 23:59:00-10:00", float("nan")),

@@ -106,6 +106,7 @@ def test_momentum_ranks_are_exact_however_large_the_volumes(spark, report):
     equal = [[(6.5001, dice.randint(10**12, 10**13)) for _ in range(2)] for _ in range(41)]
     barely_apart = [[(1.0, huge + extra), (1.0001, huge)] for extra in range(3)]
     frames = [[(9.0, 5), (1.0, -5)], *equal, *barely_apart, [(-1.0, 1), (0.0, 2)], [(-0.5, 9)] * 2]
+    frames += [[(-1.0, 199), (-0.9999, 1)], [(-2.0, 199), (-2.0001, 1)]]
     returns, volumes = zip(*(quote for frame in frames for quote in frame))
     keys = [number // 2 for number in range(len(returns))]
     market = columns(
@@ -122,6 +123,8 @@ def test_momentum_ranks_are_exact_however_large_the_volumes(spark, report):
         *((1.00005, rank) for rank in (43, 44, 45)),
         (-0.333333, 46),
         (-0.5, 47),
+        (-1.0, 48),
+        (-2.000001, 49),
     ]
 
 
