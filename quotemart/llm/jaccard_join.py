@@ -32,12 +32,13 @@ from quotemart.llm.arrays import (
     ranges,
 )
 from quotemart.llm.scratch import settle
+from quotemart.llm.screening import screen
 from quotemart.llm.set_trie import SetTrie
 from quotemart.llm.shards import SHARD_BYTES, Shards, totals_from
 from quotemart.llm.texts import Texts, column, id_and_text, window_hashes
 from quotemart.llm.tiles import TILE, deal_into_tiles, lowest_linked, sides
 from quotemart.operators.components import connected_components
-from quotemart.operators.merge import as_lookup
+from quotemart.operators.merge import as_lookup, stack
 from quotemart.storage.scratch import materialize
 
 SHINGLE_WORDS = 5
@@ -263,13 +264,14 @@ def drop_near_duplicates(
     the same id, the one with the greatest text stays.
     """
     components = JaccardJoin(docs, width, percent).components()
-    later = components.where("doc_id != component_id").select("doc_id")
+    losers = components.groupBy("doc_id", "component_id").count()
+    losers = materialize(losers.where("doc_id != component_id OR count > 1"), "losers")
     rows = id_and_text(docs, F.struct(*map(column, docs.columns)).alias("row")).drop("text")
+    clear, doubtful = screen(rows.where("doc_id IS NOT NULL"), losers)
     same_id = Window.partitionBy("doc_id").orderBy(F.desc("row.text"))
     firsts = (
-        rows.where(F.col("doc_id").isNotNull())
-        .join(later, "doc_id", "left_anti")
+        doubtful.join(losers.where("doc_id != component_id"), "doc_id", "left_anti")
         .withColumn("place", F.row_number().over(same_id))
         .where("place = 1")
     )
-    return firsts.select("row.*").union(docs.where(F.col("doc_id").isNull()))
+    return stack([clear, firsts, rows.where("doc_id IS NULL")]).select("row.*")

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from quotemart.llm.arrays import numbers
 from quotemart.llm.learning import MAX_LABELS, fit_logistic, sample_labels, sigmoid
+from quotemart.llm.screening import screen
 from quotemart.llm.signals import Measures
 from quotemart.llm.texts import Texts, column, id_and_text, in_chunks
 from quotemart.operators.merge import as_lookup, join_on
@@ -236,4 +237,5 @@ def drop_low_quality(
     rows = _site_keys(docs, host, path, F.struct(*map(column, docs.columns)).alias("row"))
     verdicts = _verdicts(rows.drop("row"), labels, threshold, max_labels)
     rejected = materialize(verdicts.where(~F.col("kept")).select(*key), "rejected")
-    return join_on(rows, rejected, key, "left_anti").select("row.*")
+    clear, doubtful = screen(rows, rejected)
+    return clear.union(join_on(doubtful, rejected, key, "left_anti")).select("row.*")
