@@ -48,6 +48,7 @@ BLOCK_WEIGHT = 1 << 18
 # A set weighs its shingles and this much more, which also bounds how many short sets a block has.
 _SET_WEIGHT = 512
 _HASH_BITS = 58
+_SALTS = 256
 
 
 def _shingle_sets(shard: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -201,7 +202,10 @@ class JaccardJoin:
     def copies(self) -> DataFrame:
         """Each ``doc_id`` whose set equals that of a lower one, and the lowest: ``original_id``."""
         originals = self._distinct.select("key", F.col("id").alias("original_id"))
-        paired = self._keyed_sets().select("key", "doc_id").join(originals, "key")
+        salt = F.pmod(F.xxhash64("doc_id"), F.lit(_SALTS)).alias("salt")
+        rows = self._keyed_sets().select("key", salt, "doc_id")
+        salted = as_lookup(rows.select("key", "salt").distinct().join(originals, "key"))
+        paired = rows.join(salted, ["key", "salt"])
         return paired.where("doc_id != original_id").select("doc_id", "original_id")
 
     def pairs(self) -> DataFrame:
