@@ -8,6 +8,7 @@ source of any size is only ever aggregated, never sorted or gathered.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,8 +21,8 @@ from quotemart.storage.scratch import materialize
 MAX_EPOCHS = 3
 SEED = 0
 
-# A source's draws are summed in 2 ** 16 lots, by their leading bits.
-_LOT_SHIFT = 48
+# A *lot* is the draws that agree once shifted so far: 256 per source, 256 in each, single draws.
+_LOT_SHIFTS = (56, 48, 0)
 
 Weigh = Callable[[DataFrame], DataFrame]
 
@@ -66,29 +67,34 @@ def fill_targets(sources: DataFrame, share: float, max_epochs: float) -> DataFra
         clamped_before = clamped_count
 
 
-def _crossing(amounts: DataFrame, step: str) -> DataFrame:
-    """Per source, the first ``step`` that no longer fits what is ``wanted``, and what is left."""
-    before = F.sum("size").over(Window.partitionBy("source").orderBy(step)) - F.col("size")
-    left = amounts.withColumn("wanted", F.col("wanted") - before)
-    return left.where("wanted >= 0 AND wanted < size").select("source", step, "wanted")
+def _crossing(lots: DataFrame) -> DataFrame:
+    """Per source, the first lot that no longer fits what is ``wanted``, and what is left."""
+    before = F.sum("size").over(Window.partitionBy("source").orderBy("draw")) - F.col("size")
+    left = lots.withColumn("wanted", F.col("wanted") - before)
+    crossing = left.where("wanted >= 0 AND wanted < size")
+    return crossing.select("source", F.col("draw").alias("cutoff"), "wanted")
 
 
 def _last_epochs(sizes: DataFrame, wanted: DataFrame) -> DataFrame:
     """Choose documents of each source that add up to nearly the words ``wanted`` from it.
 
     They are those whose draw is below a ``cutoff``, and one ``filler`` that best closes the gap.
-    Only the sums of the lots are ordered, and then the one lot in which the cutoff lies.
+    The cutoff is narrowed down lot by lot, so only sums of lots are ever put in order.
     """
-    size, lot = F.sum("size").alias("size"), F.shiftright("draw", _LOT_SHIFT).alias("lot")
-    lots = join_on(sizes.groupBy("source", lot).agg(size), wanted, ["source"])
-    draws = sizes.groupBy("source", "draw").agg(size)
-    in_last_lot = join_on(draws.select("*", lot), _crossing(lots, "lot"), ["source", "lot"])
-    cutoffs = _crossing(in_last_lot, "draw").withColumnRenamed("draw", "cutoff")
+
+    def lots(shift: int) -> DataFrame:
+        leading_bits = F.shiftright("draw", shift).alias("draw")
+        return sizes.groupBy("source", leading_bits).agg(F.sum("size").alias("size"))
+
+    cutoffs = _crossing(join_on(lots(_LOT_SHIFTS[0]), wanted, ["source"]))
+    for outer, inner in pairwise(_LOT_SHIFTS):
+        parts = lots(inner).withColumn("cutoff", F.shiftright("draw", outer - inner))
+        cutoffs = _crossing(join_on(parts, cutoffs, ["source", "cutoff"]))
 
     miss = F.abs(F.col("size") - F.col("wanted"))
     helps = (F.col("draw") >= F.col("cutoff")) & (miss < F.col("wanted"))
     return (
-        join_on(draws, as_lookup(cutoffs), ["source"])
+        join_on(lots(0), as_lookup(cutoffs), ["source"])
         .groupBy("source", "cutoff")
         .agg(F.min(F.when(helps, F.struct(miss, "draw")))["draw"].alias("filler"))
     )
