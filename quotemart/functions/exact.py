@@ -75,13 +75,12 @@ def rounded_ratio(dividend: Column, divisor: Column | int, places: Column | int)
 
 def with_expansion(
     rows: DataFrame, name: str, dividend: str, divisor: str, divisor_digits: int
-) -> tuple[DataFrame, int]:
+) -> DataFrame:
     """Add a key that orders ratios of whole decimals exactly, and is equal just for equal ratios.
 
-    The key is a struct of the nearest whole number, first as the double ``size``, and of what is
-    left in groups of signed decimal places from ``places_0`` on. They come from a long division
+    The key is a struct of a whole number and groups of signed decimal places, from a long division
     with exact remainders. Two different ratios whose divisors have at most ``divisor_digits``
-    digits differ within twice as many places. Also returns the number of places in a group.
+    digits differ within twice as many places.
     """
     kind, group = f"decimal({divisor_digits},0)", min(38 - divisor_digits, 18)
     parts = [f"places_{step}" for step in range(-(-2 * divisor_digits // group))]
@@ -97,8 +96,8 @@ def with_expansion(
             .withColumn(part, (rest / by).cast("long"))
             .withColumn("_rest", rest - F.col(part) * by)
         )
-    key = F.when(by.isNotNull(), F.struct(whole.cast("double").alias("size"), whole, *parts))
-    return rows.withColumn(name, key).drop("_divisor", "_rest", "whole", *parts), group
+    key = F.when(by.isNotNull(), F.struct(whole, *parts))
+    return rows.withColumn(name, key).drop("_divisor", "_rest", "whole", *parts)
 
 
 def percent_change(new: Column | str, old: Column | str, places: int = 2) -> Column:

@@ -18,6 +18,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Shuffled bars compress well: the default of a megabyte can be a second's work for a window.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # A load has more generated classes than the default of 100, and reports share many of theirs.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
