@@ -21,7 +21,7 @@ from functools import cached_property
 import numpy as np
 
 PRECISION = 20
-LANES = 2048
+LANES = 1024
 CHECKPOINT_STEPS = 512
 
 _LOWEST_STATE = 1 << 31

@@ -30,7 +30,7 @@ from quotemart.llm.texts import valid_texts
 from quotemart.llm.tokenizing import Encoded, Encoder
 from quotemart.storage.scratch import scratch_scope
 
-BLOCK_TOKENS = 1 << 21
+BLOCK_TOKENS = 1 << 20
 
 _FREQUENCIES = "token long, frequency long"
 _CODED = "shard int, start long, doc_ids array<long>, lengths array<long>, coded binary"
@@ -68,6 +68,7 @@ def _plain_blocks(docs: DataFrame, encoder: Encoder, block_tokens: int) -> DataF
         for doc_ids, ids, lengths in _gather(encoder.encode(batches), block_tokens):
             counts = np.bincount(ids)
             tokens = np.flatnonzero(counts)
+            narrow = ids.astype(np.min_scalar_type(tokens[-1]))
             yield pa.record_batch(
                 {
                     "shard": pa.array([shard], pa.int32()),
@@ -75,7 +76,7 @@ def _plain_blocks(docs: DataFrame, encoder: Encoder, block_tokens: int) -> DataF
                     "size": [len(ids)],
                     "doc_ids": as_lists(doc_ids, [len(lengths)]),
                     "lengths": [lengths],
-                    "ids": [ids.astype(np.min_scalar_type(tokens[-1])).tobytes()],
+                    "ids": as_binaries(narrow, [len(ids)]).cast(pa.binary()),
                     "tokens": [tokens],
                     "counts": [counts[tokens]],
                 }

@@ -39,8 +39,8 @@ FOLDER_VARIABLE = "TOKENIZER_DIR"
 _CUT_AT_ONCE = 1 << 17
 _ENCODED_AT_ONCE = 256
 
-# The cache of one worker: 64 MB of slots and 48 MB of ids.
-_SLOT_BITS, _KEY_BYTES, _POOLED_IDS = 21, 24, 12 << 20
+# The cache of one worker: 32 MB of slots and 32 MB of ids.
+_SLOT_BITS, _KEY_BYTES, _POOLED_IDS = 20, 24, 8 << 20
 _KEY_MASKS = (255 * np.tri(_KEY_BYTES + 1, _KEY_BYTES, -1, np.uint8)).view(np.uint64)
 
 # The character for each byte in a byte-level vocabulary: itself if visible, else one from 256 on.
