@@ -3,7 +3,8 @@
 A window function sorts each of its partitions in one task. That suits one symbol's bars, which
 the calendar bounds, but not a sector, a year or a whole table. These operators cut the order into
 *slices* with a range shuffle, work inside each slice, and add what the earlier slices hold. Only
-one summary row per slice and group is ever ordered by a single task.
+one summary row per slice and group is ever ordered by a single task, and only the rows at a border
+or in a tie are shuffled a second time.
 
 Range boundaries come from a sample, so the sliced rows are written to scratch before they are used
 twice. Calling these operators therefore runs a job.
@@ -18,7 +19,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from quotemart.functions.exact import quotient
-from quotemart.operators.merge import join_on
+from quotemart.operators.merge import join_on, stack
+from quotemart.operators.neighbours import possible_ties, sum_along_batches
 from quotemart.storage.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -50,17 +52,25 @@ def _offsets_in_groups(sliced: DataFrame, group: Sequence[str]) -> DataFrame:
     return join_on(sliced, materialize(offsets, "offsets"), slice_key)
 
 
+def _sorted_slices(rows: DataFrame, order: Order, group: Sequence[str]) -> DataFrame:
+    ranged = rows.repartitionByRange(*group, *order).sortWithinPartitions(*group, *order)
+    marks = {"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+    return ranged.withColumns(marks)
+
+
+def _store_and_place(slices: DataFrame, group: Sequence[str]) -> DataFrame:
+    sliced = materialize(slices, "slices")
+    placed = _offsets_in_groups(sliced, group) if group else _offsets_in_table(sliced)
+    return placed.withColumn("position", F.col("_place") + F.col("_offset"))
+
+
 def with_position(rows: DataFrame, order: Order, group: Sequence[str] = ()) -> DataFrame:
     """Add each row's ``position`` in its group, from 1, and the ``group_size``.
 
     ``order`` must tell all rows of a group apart.
     """
-    ranged = rows.repartitionByRange(*group, *order).sortWithinPartitions(*group, *order)
-    marks = {"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
-    sliced = materialize(ranged.withColumns(marks), "slices")
-    placed = _offsets_in_groups(sliced, group) if group else _offsets_in_table(sliced)
-    position = F.col("_place") + F.col("_offset")
-    return placed.select(*rows.columns, position.alias("position"), "group_size")
+    placed = _store_and_place(_sorted_slices(rows, order, group), group)
+    return placed.select(*rows.columns, "position", "group_size")
 
 
 def _nulls_largest(value: str, descending: bool) -> Column:
@@ -79,15 +89,17 @@ def with_rank(
     ``rank`` is the first of those positions and ``last_rank`` the last. Null counts as the largest
     value. ``tie_break`` makes the order total, which also spreads a common value over many slices.
     """
-    placed = with_position(rows, [_nulls_largest(value, descending), *tie_break], group)
+    key, order = [*group, value], [_nulls_largest(value, descending), *tie_break]
+    placed = _store_and_place(_sorted_slices(rows, order, group), group)
     ties = (
-        placed.groupBy(*group, value)
+        possible_ties(placed.select(*key, "position", "_place"), key, "_place")
+        .groupBy(*key)
         .agg(F.min("position").alias("rank"), F.max("position").alias("last_rank"))
         .where(F.col("rank") < F.col("last_rank"))
     )
-    return join_on(placed, materialize(ties, "ties"), [*group, value], "left").withColumns(
-        {name: F.coalesce(name, "position") for name in ("rank", "last_rank")}
-    )
+    spans = (F.coalesce(name, "position").alias(name) for name in ("rank", "last_rank"))
+    ranked = join_on(placed, materialize(ties, "ties"), key, "left")
+    return ranked.select(*rows.columns, "position", "group_size", *spans)
 
 
 def with_dense_rank(
@@ -120,19 +132,25 @@ def with_trailing_sums(
 ) -> DataFrame:
     """Add the sums of exact, non-null ``amounts`` over the group's last ``length`` rows.
 
-    A group's first ``length - 1`` rows have no full frame and give no output. Each group is cut
-    into stretches, and the rows that a stretch needs from the one before are copied into it.
+    A group's first ``length - 1`` rows have no full frame and give no output. Frames are summed
+    where they were sorted. Those that cross a border are summed again from the rows around it, in
+    stretches of ``stretch_rows`` positions that each get a copy of the rows just before them.
     """
+    kinds = rows.agg(*(F.sum(value).alias(name) for name, value in amounts.items())).schema
+    widened = {f"_sum_{name}": value.cast(kinds[name].dataType) for name, value in amounts.items()}
+    slices = _sorted_slices(rows, order, group).withColumns(widened)
+    placed = _store_and_place(sum_along_batches(slices, list(widened), length), group)
+    inner = placed.where("NOT _head").withColumns(dict(zip(amounts, map(F.col, widened))))
+
     stretch_rows, position = max(stretch_rows, length), F.col("position")
     home = quotient(position, stretch_rows)
     stretches = F.sequence(home, quotient(position + (length - 1), stretch_rows))
-    copies = with_position(rows, order, group).withColumn("_stretch", F.explode(stretches))
+    copies = placed.where("_head OR _tail").withColumn("_stretch", F.explode(stretches))
     stretch = Window.partitionBy(*group, "_stretch").orderBy(position)
-    return (
-        with_frame_sums(copies, stretch, amounts, length)
-        .where((F.col("_stretch") == home) & (position >= length))
-        .drop("position", "group_size", "_stretch")
-    )
+    summed_again = with_frame_sums(copies, stretch, amounts, length)
+    crossing = summed_again.where(F.col("_head") & (F.col("_stretch") == home))
+    whole_frames = stack([inner, crossing]).where(position >= length)
+    return whole_frames.select(*dict.fromkeys([*rows.columns, *amounts]))
 
 
 def with_frame_sums(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import statistics
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import Window
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from quotemart.operators import ordering
 from quotemart.operators.medians import Search, middle_values
+from quotemart.operators.neighbours import possible_ties
 from tests.support import columns, rows_of
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
@@ -75,6 +77,25 @@ def test_trailing_sums_cross_stretches(lopsided, length, stretch_rows):
     assert rows_of(result) == rows_of(expected.where(F.col("rows") == length).drop("rows"))
 
 
+@pytest.mark.parametrize("batch_rows", [3, 16])
+def test_trailing_sums_of_wide_decimals_are_exact_across_batches(spark, settings, batch_rows):
+    settings("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
+    dice = random.Random(2)
+    values = [dice.randint(-(10**36), 10**36) >> dice.randrange(120) for _ in range(300)]
+    rows = spark.createDataFrame(enumerate(map(Decimal, values)), "id long, value decimal(38,0)")
+    result = ordering.with_trailing_sums(rows, [], ["id"], {"total": F.col("value")}, 5, 20)
+    assert {row.id: int(row.total) for row in result.collect()} == {
+        last: sum(values[last - 4 : last + 1]) for last in range(4, 300)
+    }
+
+
+def test_only_tied_rows_and_those_at_a_border_are_kept_as_possible_ties(spark):
+    places, values = [0, 1, 2, 3, 4, 5, 10, 11, 12], [1, 2, 3, 3, 4, 5, 6, 7, 8]
+    rows = columns(spark, place=places, value=values).coalesce(1).sortWithinPartitions("place")
+    kept = possible_ties(rows, ["value"], "place")
+    assert [row.place for row in kept.collect()] == [0, 2, 3, 5, 10, 12]
+
+
 @pytest.mark.parametrize("size", [200, 201])
 def test_middle_values_equal_sorting(spark, size):
     dice = random.Random(size)
