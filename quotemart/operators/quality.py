@@ -28,26 +28,19 @@ def pending_ranges(watchlist: DataFrame, history: DataFrame, today: date) -> Dat
 def _trading_calendar(bars: DataFrame) -> DataFrame:
     """For each date with a bar: the trading days before and through it, and the nearest two.
 
-    All dates fit into one array, however many symbols there are.
+    Only the distinct dates are put in order, and those are as few however many symbols there are.
     """
-    day, dates, open_days = F.col("trade_date"), F.col("dates"), F.col("open_days")
-    days_through = F.when(is_weekday(day), F.array_position(open_days, day)).otherwise(
-        F.col("index") + 1 - F.array_position("weekends", day)
-    )
-    return (
-        bars.agg(F.sort_array(F.collect_set(day)).alias("dates"))
-        .withColumn("open_days", F.filter(dates, is_weekday))
-        .withColumn("weekends", F.array_except(dates, open_days))
-        .select(open_days, "weekends", F.posexplode(dates).alias("index", "trade_date"))
-        .withColumn("days_through", days_through.cast("int"))
-        .withColumn("days_before", F.col("days_through") - is_weekday(day).cast("int"))
-        .select(
-            day,
-            "days_before",
-            "days_through",
-            F.get(open_days, F.col("days_before") - 1).alias("last_open"),
-            F.get(open_days, "days_through").alias("next_open"),
-        )
+    day = F.col("trade_date")
+    open_day, forwards = F.when(is_weekday(day), day), Window.orderBy(day)
+    earlier = forwards.rowsBetween(Window.unboundedPreceding, -1)
+    later = Window.orderBy(day.desc()).rowsBetween(Window.unboundedPreceding, -1)
+    dates = bars.select(day).distinct()
+    return dates.select(
+        day,
+        F.count(open_day).over(earlier).alias("days_before"),
+        F.count(open_day).over(forwards).alias("days_through"),
+        F.max(open_day).over(earlier).alias("last_open"),
+        F.min(open_day).over(later).alias("next_open"),
     )
 
 
@@ -68,7 +61,7 @@ def missing_trading_days(bars: DataFrame) -> DataFrame:
         .where(F.datediff(day, "previous_date") > 1)
         .join(starts, "previous_date")
         .join(ends, "trade_date")
-        .withColumn("missing_days", (F.col("days_before") - F.col("days_through")).cast("long"))
+        .withColumn("missing_days", F.col("days_before") - F.col("days_through"))
         .where(F.col("missing_days") > 0)
         .select("symbol", "first_missing", "last_missing", "missing_days")
     )
