@@ -20,6 +20,8 @@ MILLION, BILLION = 10**6, 10**9
 
 # Doubles hold every whole number up to this one.
 _EXACT_DOUBLE_LIMIT = float(2**53)
+# Twice the relative error of a scaled ratio in doubles, which is rounded four times.
+_ESTIMATE_ERROR = 8 / _EXACT_DOUBLE_LIMIT
 
 
 def _column(value: Column | str) -> Column:
@@ -65,12 +67,18 @@ def _power_of_ten(exponent: Column | int) -> Column | int:
 
 
 def rounded_ratio(dividend: Column, divisor: Column | int, places: Column | int) -> Column:
-    """The ratio of two integers or decimals, rounded to at most 6 ``places``, as a double."""
+    """The ratio of two integers or decimals, rounded to at most 6 ``places``, as a double.
+
+    Decimal division is slow, so it only decides where a double is too near a half to be trusted.
+    """
     scale = F.lit(_power_of_ten(places))
     estimate = F.try_divide(dividend.cast("double"), F.lit(divisor).cast("double"))
-    has_such_places = F.abs(estimate) * scale < _EXACT_DOUBLE_LIMIT
+    shifted = estimate * scale
+    is_clear = F.abs(shifted - F.rint(shifted)) < 0.5 - F.abs(shifted) * _ESTIMATE_ERROR
+    has_such_places = F.abs(shifted) < _EXACT_DOUBLE_LIMIT
     scaled = F.when(has_such_places, dividend * scale.cast("decimal(7,0)"))
-    return F.coalesce(nearest_quotient(scaled, divisor) / scale, estimate)
+    nearest = F.when(is_clear, F.rint(shifted).cast("long"))
+    return F.coalesce(nearest.otherwise(nearest_quotient(scaled, divisor)) / scale, estimate)
 
 
 def with_expansion(

@@ -56,6 +56,15 @@ def test_a_mean_on_a_half_rounds_away_from_zero(spark):
     assert applied(spark, lambda x: exact.exact_mean(x, 2), [-1.0, -1.01]) == [-1.01]
 
 
+def test_ratios_closer_to_a_half_than_a_double_can_tell_are_rounded_exactly(spark):
+    unit, halves = 10**18 + 3, [1, -1, 3, -2_000_001, 10**12 + 1]
+    pairs = [(half * unit + nudge, 2 * 10**6 * unit) for half in halves for nudge in (-1, 0, 1)]
+    schema = "top decimal(31,0), bottom decimal(31,0)"
+    rows = spark.createDataFrame([tuple(map(Decimal, pair)) for pair in pairs], schema)
+    result = rows.select(exact.rounded_ratio(F.col("top"), F.col("bottom"), 6))
+    assert [row[0] for row in result.collect()] == [rounded(Fraction(*pair), 6) for pair in pairs]
+
+
 def test_a_ratio_too_large_to_round_does_not_overflow(spark):
     assert applied(spark, lambda x: exact.rounded_ratio(x, 1, 6), [2**62]) == [float(2**62)]
 
