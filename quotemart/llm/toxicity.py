@@ -9,13 +9,15 @@ score ``s`` or more, and its best one follows a Gumbel law (Karlin and Altschul,
 is a passage's E-value. The passages that chance does not explain add up to a document's evidence,
 which a logistic curve turns into a probability.
 
-A *token* is a run of letters and digits, in lower case. Only the text enters a score.
+A *token* is a run of letters and digits, in lower case. Its *stems* are its first few letters. They
+are counted like tokens, and a token scores the best of its own log-odds and theirs, so that a rare
+or unseen inflection shares the evidence of its family. Only the text enters a score.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -42,6 +44,8 @@ from quotemart.storage.scratch import materialize
 
 MAX_LEXICON = 100_000
 SIGNIFICANCE = 0.05
+# Shorter stems are shared by unrelated words, and raise false alarms where labels are few.
+STEM_LETTERS = (6,)
 
 # Each token's Dirichlet pseudo-count, which the classes share by their sizes; the prior chance that
 # a token is more common in toxic text at all; and the log-odds that earn it a place in the lexicon.
@@ -54,10 +58,16 @@ _SEGMENT = pa.struct({"start": pa.int64(), "end": pa.int64(), "log_odds": pa.flo
 
 
 class Lexicon(NamedTuple):
-    """``scores`` has a row for each of the ``tokens``, and a last one for all other tokens."""
+    """``scores`` has a row for each token or stem in ``forms``, and a last one for all others."""
 
-    tokens: pa.Array
+    forms: pa.Array
     scores: np.ndarray
+    stem_letters: Sequence[int]
+
+    def look_up(self, tokens: pa.Array) -> np.ndarray:
+        """A row of scores for each token: the best of its forms."""
+        entries = (pc.index_in(form, self.forms) for form in _forms(tokens, self.stem_letters))
+        return np.max([self.scores[numbers(found.fill_null(-1))] for found in entries], axis=0)
 
 
 class Tail(NamedTuple):
@@ -95,7 +105,9 @@ class _Tokens:
             inside[np.flatnonzero(data == lead)[:, None] + np.arange(size)] = False
         self.starts, self.ends = spans_of(inside)
         self.counts = self.texts.count_per_text(self.starts)
-        self.values = as_binaries(data[inside], self.ends - self.starts)
+        self.owners = owners_of(self.counts)
+        spelled = as_binaries(data[inside], self.ends - self.starts)
+        self.distinct, self.places = distinct_values(spelled)
 
     def characters_before(self, positions: np.ndarray) -> np.ndarray:
         """Byte positions as numbers of code points from the start of their text."""
@@ -105,16 +117,31 @@ class _Tokens:
         return positions - origins - skipped
 
 
-def _count_tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many clean and toxic documents each token is; repeating it in one adds nothing."""
-    for chunk in in_chunks(batches, 4 * CHUNK_BYTES):
-        tokens = _Tokens(chunk)
-        distinct, places = distinct_values(tokens.values)
-        pairs = np.sort(places.astype(np.int64) * len(chunk) + owners_of(tokens.counts))
-        places, owners = np.divmod(pairs[equal_runs(pairs)[0]], len(chunk))
-        cells = 2 * places + numbers(chunk["label"])[owners]
-        clean, toxic = np.bincount(cells, minlength=2 * len(distinct)).reshape(-1, 2).T
-        yield pa.record_batch({"token": distinct.cast(pa.binary()), "clean": clean, "toxic": toxic})
+def _forms(tokens: pa.Array, stem_letters: Sequence[int]) -> Iterator[pa.Array]:
+    """The tokens, then their stems of each length: with a hyphen, or empty if nothing follows."""
+    words = tokens.cast(pa.large_string())
+    yield words
+    for letters in stem_letters:
+        stems = pc.utf8_replace_slice(words, letters, words.nbytes + letters, "-")
+        yield pc.if_else(pc.greater(pc.utf8_length(words), letters), stems, "")
+
+
+def _count_forms(examples: DataFrame, stem_letters: Sequence[int]) -> DataFrame:
+    """In how many clean and toxic documents each form is; repeating it in one adds nothing."""
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in in_chunks(batches, 4 * CHUNK_BYTES):
+            tokens = _Tokens(chunk)
+            for forms, places in map(distinct_values, _forms(tokens.distinct, stem_letters)):
+                pairs = np.sort(places[tokens.places].astype(np.int64) * len(chunk) + tokens.owners)
+                held, owners = np.divmod(pairs[equal_runs(pairs)[0]], len(chunk))
+                cells = 2 * held + numbers(chunk["label"])[owners]
+                clean, toxic = np.bincount(cells, minlength=2 * len(forms)).reshape(-1, 2).T
+                columns = {"form": forms.cast(pa.string()), "clean": clean, "toxic": toxic}
+                yield pa.record_batch(columns)
+
+    counts = examples.mapInArrow(count, "form string, clean long, toxic long").where("form != ''")
+    return counts.groupBy("form").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
 
 
 def _log_odds(toxic: Column, clean: Column, toxic_share: float) -> Column:
@@ -134,15 +161,13 @@ def _log_odds(toxic: Column, clean: Column, toxic_share: float) -> Column:
     return F.log(marked * odds + (1 - marked))
 
 
-def _learn_lexicon(examples: DataFrame, max_lexicon: int) -> Lexicon:
-    """The tokens with the highest log-odds, also with one clean or one toxic document left out."""
+def _learn_lexicon(examples: DataFrame, max_lexicon: int, stem_letters: Sequence[int]) -> Lexicon:
+    """The forms with the highest log-odds, also with one clean or one toxic document left out."""
     toxic, clean = F.col("toxic"), F.col("clean")
-    totals = F.sum(clean).alias("clean"), F.sum(toxic).alias("toxic")
-    counts = examples.mapInArrow(_count_tokens, "token binary, clean long, toxic long")
-    counts = materialize(counts.groupBy("token").agg(*totals), "token-counts")
-    all_clean, all_toxic = counts.agg(*totals).first()
+    counts = materialize(_count_forms(examples, stem_letters), "form-counts")
+    all_clean, all_toxic = counts.agg(F.sum(clean), F.sum(toxic)).first()
     if not all_clean or not all_toxic:
-        return Lexicon(pa.array([], pa.large_binary()), np.zeros((1, 3)))
+        return Lexicon(pa.array([], pa.large_string()), np.zeros((1, 3)), ())
 
     share = all_toxic / (all_clean + all_toxic)
     variants = {
@@ -152,7 +177,7 @@ def _learn_lexicon(examples: DataFrame, max_lexicon: int) -> Lexicon:
     }
     scored = counts.where(toxic > 0).withColumns(variants)
     marked = scored.where(F.col("as_clean") >= _LEAST_LOG_ODDS)
-    best = marked.orderBy(F.desc("as_unseen"), "token").limit(max_lexicon).toArrow()
+    best = marked.orderBy(F.desc("as_unseen"), "form").limit(max_lexicon).toArrow()
     scores = np.column_stack([numbers(best[name]) for name in variants])
 
     listed = scores[:, _UNSEEN] >= _LEAST_LOG_ODDS
@@ -160,7 +185,7 @@ def _learn_lexicon(examples: DataFrame, max_lexicon: int) -> Lexicon:
     other_clean = 1 - numbers(best["clean"])[listed].sum() / (all_clean + 1)
     background = min(math.log(other_toxic / other_clean), -1e-3)
     scores = np.vstack([np.where(scores >= _LEAST_LOG_ODDS, scores, background), [background] * 3])
-    return Lexicon(whole(best["token"]).cast(pa.large_binary()), scores)
+    return Lexicon(whole(best["form"]).cast(pa.large_string()), scores, stem_letters)
 
 
 def _scan(rows: DataFrame, lexicon: Lexicon) -> DataFrame:
@@ -169,9 +194,9 @@ def _scan(rows: DataFrame, lexicon: Lexicon) -> DataFrame:
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in in_chunks(batches, 4 * CHUNK_BYTES):
             tokens = _Tokens(chunk)
-            entries = numbers(pc.index_in(tokens.values, lexicon.tokens).fill_null(-1))
-            owners, bounds = owners_of(tokens.counts), offsets_of(tokens.counts)
-            scores = lexicon.scores[entries, numbers(chunk["label"])[owners]]
+            owners, bounds = tokens.owners, offsets_of(tokens.counts)
+            columns = numbers(chunk["label"])[owners]
+            scores = lexicon.look_up(tokens.distinct)[tokens.places, columns]
             found = [
                 (bounds[row] + first, bounds[row] + last, total)
                 for row in np.unique(owners[scores > 0])
@@ -211,17 +236,19 @@ def fit_toxicity(
     labels: DataFrame,
     max_labels: int = MAX_LABELS,
     max_lexicon: int = MAX_LEXICON,
+    stem_letters: Sequence[int] = STEM_LETTERS,
 ) -> ToxicityModel:
     """Learn from at most ``max_labels`` rows of ``labels`` (``doc_id``, ``toxic`` 0 or 1).
 
-    The model holds at most ``max_lexicon`` tokens. Equal texts with the same label count once. Each
-    example is calibrated on scores learned without it. Unless both labels occur, no token is toxic
-    and all texts get the same score, which is low without any labels.
+    The model holds at most ``max_lexicon`` tokens and stems, the latter of the lengths in
+    ``stem_letters``. Equal texts with the same label count once. Each example is calibrated on
+    scores learned without it. Unless both labels occur, no token is toxic and all texts get the
+    same score, which is low without any labels.
     """
     sample = F.broadcast(sample_labels(labels, "toxic", max_labels))
     examples = valid_texts(docs).join(sample, "doc_id").groupBy("text", "label")
     examples = settle(examples.agg(F.min("doc_id").alias("doc_id")), "examples")
-    lexicon = _learn_lexicon(examples, max_lexicon)
+    lexicon = _learn_lexicon(examples, max_lexicon, stem_letters)
     scanned = materialize(_scan(examples, lexicon), "segments")
     tail = _fit_tail(scanned.where(F.col("label") == _CLEAN))
 

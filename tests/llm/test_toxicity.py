@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from quotemart.llm import queries
 from quotemart.llm.learning import sample_labels as choose_labels
 from quotemart.llm.segments import maximal_segments
-from quotemart.llm.toxicity import fit_toxicity, score_toxicity
+from quotemart.llm.toxicity import STEM_LETTERS, fit_toxicity, score_toxicity
 from tests.llm.corpus import documents, odd_rows, prose
 
 # Invented words that stand in for insults.
@@ -70,6 +70,19 @@ def test_every_passage_of_a_very_long_text_is_located(spark, model):
     assert row.score > 0.5
 
 
+@pytest.mark.parametrize(("stem_letters", "flagged"), [(STEM_LETTERS, [1]), ((), [])])
+def test_an_unseen_inflection_is_known_by_its_stem(spark, stem_letters, flagged):
+    # Every toxic example inflects an invented insult in a way of its own.
+    rng, toxic = random.Random(9), range(0, 200, 5)
+    insults = {n: f"snib zärpel{n}en zärpel{n}te" for n in toxic}
+    rows = [(n, f"{prose(rng, 60)} {insults.get(n, '')}") for n in range(200)]
+    labels = spark.createDataFrame([(n, int(n in toxic)) for n in range(200)], LABELS)
+    model = fit_toxicity(documents(spark, rows), labels, stem_letters=stem_letters)
+    unseen = [(1, f"{prose(rng, 60)} zärpelig zärpelst zärpelnd"), (2, f"{prose(rng, 60)} zärt")]
+    scored = score_toxicity(documents(spark, unseen), model).collect()
+    assert [row.doc_id for row in scored if row.score >= 0.5] == flagged
+
+
 @pytest.mark.parametrize("rows", [[], odd_rows()], ids=["no rows", "odd rows"])
 def test_without_labels_nothing_is_toxic(spark, rows):
     docs = documents(spark, rows)
