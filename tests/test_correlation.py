@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from quotemart.operators import correlation, pair_search
+from quotemart.operators import correlation, pair_search, pair_tiles
 from quotemart.operators.components import connected_components
 from quotemart.plans import risk_sql
 from quotemart.sources.tables import current_quotes
@@ -118,3 +118,15 @@ def test_hashing_scores_an_ever_smaller_share_of_a_growing_market():
 
     assert share_of_unrelated_pairs(10**6) < 0.04
     assert share_of_unrelated_pairs(10**8) < 0.002
+
+
+def test_long_series_make_narrow_tiles_that_still_cover_every_pair(spark, monkeypatch):
+    monkeypatch.setattr(pair_tiles, "_STRIP_RETURNS", 1000, raising=False)
+    returns = np.random.default_rng(4).normal(size=(120, 250)).round(4)
+    series = pair_tiles.pack_series(market_of(spark, returns), ["symbol"], 100)
+
+    def extent(tile):
+        return {"series": [max(tile.eligible.shape)], "pairs": [tile.eligible.sum()]}
+
+    tiles = pair_tiles.map_tiles(series, [], 100, extent, "series long, pairs long")
+    assert rows_of(tiles.agg(F.max("series"), F.sum("pairs"))) == [(4, 120 * 119 // 2)]
