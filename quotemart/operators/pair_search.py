@@ -3,9 +3,12 @@
 Correlation is the cosine between two centred series, and a random hyperplane separates two series
 with a probability of their angle over pi (Charikar, "Similarity Estimation Techniques from
 Rounding Algorithms", 2002). Series that fall on the same side of several hyperplanes share a
-bucket. Only a 256-bit signature goes there, and it weeds out most pairs that meet by chance. The
-series of the remaining candidates are fetched and scored exactly, so the search can miss a pair but
-never reports a wrong one.
+bucket. A 256-bit signature weeds out most pairs that meet there by chance. The remaining candidates
+are scored exactly, so the search can miss a pair but never reports a wrong one.
+
+Companies follow their market, so a steady share of all pairs are candidates, far more than qualify.
+They are therefore never shuffled. Each pair of a year's blocks goes to one task, which looks the
+series of one block up in the buckets of the other and scores the candidates on the spot.
 
 Each quarter is hashed by itself: symbols that share only part of a year still share most of a
 quarter, and one wild day outside the shared part cannot hide them from each other.
@@ -16,17 +19,15 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from quotemart.operators.correlation import MIN_SHARED_DAYS, STRONG_CORRELATION
-from quotemart.operators.pair_tiles import Strip, pack_series, to_four_places
+from quotemart.operators.correlation import MIN_SHARED_DAYS, STRONG_CORRELATION, in_symbol_order
+from quotemart.operators.pair_tiles import Block, Strip, correlate, map_block_pairs, pack_series
 from quotemart.session import send_with_tasks
-from quotemart.storage.scratch import materialize
 
 send_with_tasks(__name__)
 
@@ -37,7 +38,7 @@ _QUARTER_DAYS = 92
 _FEWEST_BITS = 4
 _SIGNATURE_WORDS = 4
 _SIGNATURE_BITS = 64 * _SIGNATURE_WORDS
-_ROWS_AT_ONCE = 512
+_NO_BUCKET = -1
 # How often a pair right at the threshold may share no bucket in any one quarter.
 _MISS_RATE = 0.02
 
@@ -66,17 +67,14 @@ class Hashing:
         return _QUARTERS * self.tables
 
 
-def _by_year(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
-    for batch in batches:
-        for year in batch["year_num"].unique().to_pylist():
-            rows = batch.filter(pc.equal(batch["year_num"], year))
-            for start in range(0, len(rows), _ROWS_AT_ONCE):
-                yield year, rows.slice(start, _ROWS_AT_ONCE)
-
+class _Hashed(NamedTuple):
+    """Series on their year's calendar, with each quarter's signature and buckets, a row each."""
 
-def _on_calendar(days: pa.Array, returns: pa.Array, year: int) -> tuple[np.ndarray, np.ndarray]:
-    calendar = np.datetime64(f"{year:04d}-01-01").astype(int) + np.arange(_QUARTERS * _QUARTER_DAYS)
-    return Strip(pa.record_batch({"days": days, "returns": returns})).on(calendar)
+    symbols: np.ndarray
+    returns: np.ndarray
+    known: np.ndarray
+    signatures: np.ndarray
+    buckets: np.ndarray
 
 
 def _centred(returns: np.ndarray, known: np.ndarray) -> np.ndarray:
@@ -84,78 +82,79 @@ def _centred(returns: np.ndarray, known: np.ndarray) -> np.ndarray:
     return (returns - totals / counts.clip(min=1)) * known
 
 
-def _as_lists(matrix: np.ndarray) -> pa.Array:
-    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
-    return pa.ListArray.from_arrays(offsets, matrix.ravel())
-
+def _hash(strip: Strip, hashings: dict[int, Hashing], planes: np.ndarray) -> _Hashed:
+    """A quarter in which a series did not move enters no bucket."""
+    year = strip.series["year_num"][0].as_py()
+    bits, tables = hashings[year].bits, hashings[year].tables
+    calendar = np.datetime64(f"{year:04d}-01-01").astype(int) + np.arange(_QUARTERS * _QUARTER_DAYS)
+    returns, known = strip.on(calendar)
+    centred = _centred(*(part.reshape(-1, _QUARTERS, _QUARTER_DAYS) for part in (returns, known)))
+    sides = centred.swapaxes(0, 1) @ planes[:, :, : _SIGNATURE_BITS + tables * bits] > 0
+    signatures, keys = np.dsplit(sides.swapaxes(0, 1), [_SIGNATURE_BITS])
+    keys = keys.reshape(-1, _QUARTERS, tables, bits) @ (1 << np.arange(bits))
+    buckets = (keys * tables + np.arange(tables)) * _QUARTERS + np.arange(_QUARTERS)[:, None]
+    buckets[~centred.any(axis=2)] = _NO_BUCKET
+    return _Hashed(
+        strip.series["symbol"].to_numpy(),
+        returns,
+        known > 0,
+        np.ascontiguousarray(np.packbits(signatures, axis=2)).view(np.uint64),
+        buckets.reshape(len(returns), -1),
+    )
 
-def _signatures(series: DataFrame, hashings: dict[int, Hashing]) -> DataFrame:
-    """The ``signature`` and the ``buckets`` of each quarter in which a series moved."""
 
-    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        most_bits = max((each.tables * each.bits for each in hashings.values()), default=0)
-        shape = _QUARTERS, _QUARTER_DAYS, _SIGNATURE_BITS + most_bits
-        planes = np.random.default_rng(0).standard_normal(shape)
-        for year, rows in _by_year(batches):
-            bits, tables = hashings[year].bits, hashings[year].tables
-            calendar = _on_calendar(rows["days"], rows["returns"], year)
-            centred = _centred(*(part.reshape(-1, _QUARTERS, _QUARTER_DAYS) for part in calendar))
-            moved, quarters = np.nonzero(centred.any(axis=2))
-            sides = centred.swapaxes(0, 1) @ planes[:, :, : _SIGNATURE_BITS + tables * bits] > 0
-            signature, keys = np.hsplit(sides[quarters, moved], [_SIGNATURE_BITS])
-            keys = keys.reshape(-1, tables, bits) @ (1 << np.arange(bits))
-            buckets = (keys * tables + np.arange(tables)) * _QUARTERS + quarters[:, None]
-            yield pa.record_batch(
+class _Buckets:
+    """The series of a block, by the buckets that they entered."""
+
+    def __init__(self, strips: Iterator[_Hashed], threshold: float):
+        self.series = _Hashed(*map(np.concatenate, zip(*strips)))
+        order = np.argsort(self.series.buckets, axis=None)
+        self._buckets = self.series.buckets.ravel()[order]
+        rows = order // self.series.buckets.shape[1]
+        self._cells = self._buckets % _QUARTERS * len(self.series.symbols) + rows
+        self._signatures = self.series.signatures.swapaxes(0, 1).copy()
+        expected = _SIGNATURE_BITS * _separation(threshold)
+        self._farthest = expected + 3 * expected**0.5
+
+    def candidates(self, probes: _Hashed) -> Iterator[np.ndarray]:
+        """For each probe, the rows that share a bucket with it and have a near enough signature."""
+        starts = np.searchsorted(self._buckets, probes.buckets.clip(min=0))
+        stops = np.searchsorted(self._buckets, probes.buckets, side="right")
+        for signatures, *spans in zip(probes.signatures, starts.tolist(), stops.tolist()):
+            met = np.zeros((_QUARTERS, len(self.series.symbols)), dtype=bool)
+            met.ravel()[np.concatenate([self._cells[a:b] for a, b in zip(*spans)])] = True
+            near = []
+            for quarter, rows in enumerate(map(np.flatnonzero, met)):
+                apart = self._signatures[quarter].take(rows, axis=0) ^ signatures[quarter]
+                distance = sum(np.bitwise_count(apart).T, np.uint16(0))
+                near.append(rows[distance <= self._farthest])
+            yield np.unique(np.concatenate(near))
+
+
+def _strong_pairs(
+    probes: _Hashed, buckets: _Buckets, own_row: int | None, threshold: float, min_days: int
+) -> Iterator[pa.Table]:
+    """Probes that are in the buckets themselves, from ``own_row`` on, meet only later rows."""
+    others = buckets.series
+    for probe, rows in enumerate(buckets.candidates(probes)):
+        if own_row is not None:
+            rows = rows[rows > own_row + probe]
+        if not len(rows):
+            continue
+        x = probes.returns[[probe]], probes.known[[probe]].astype(float)
+        y = others.returns[rows], others.known[rows].astype(float)
+        (days,), (correlation,) = correlate(*x, *y, min_days)
+        strong = (days >= min_days) & (correlation >= threshold)
+        if strong.any():
+            yield pa.table(
                 {
-                    "year_num": rows["year_num"].take(moved),
-                    "symbol": rows["symbol"].take(moved),
-                    "signature": _as_lists(np.packbits(signature, axis=1).view(np.int64)),
-                    "buckets": _as_lists(buckets),
+                    "symbol_a": probes.symbols[[probe]].repeat(strong.sum()),
+                    "symbol_b": others.symbols[rows[strong]],
+                    "common_days": days[strong].astype(np.int64),
+                    "correlation": correlation[strong],
                 }
             )
 
-    schema = "year_num int, symbol string, signature array<long>, buckets array<long>"
-    return materialize(series.mapInArrow(sign, schema), "signatures")
-
-
-def _candidates(signatures: DataFrame, threshold: float) -> DataFrame:
-    """The distinct pairs that share a bucket and whose signatures are not too far apart."""
-    entries = signatures.withColumn("bucket", F.explode("buckets")).drop("buckets")
-    first, second = (_suffixed(entries, side, "symbol", "signature") for side in "ab")
-    distance = sum(
-        F.bit_count(F.col("signature_a")[word].bitwiseXOR(F.col("signature_b")[word]))
-        for word in range(_SIGNATURE_WORDS)
-    )
-    expected = _SIGNATURE_BITS * _separation(threshold)
-    return (
-        first.join(second, ["year_num", "bucket"])
-        .where((F.col("symbol_a") < F.col("symbol_b")) & (distance <= expected + 3 * expected**0.5))
-        .select("year_num", "symbol_a", "symbol_b")
-        .distinct()
-    )
-
-
-def _suffixed(rows: DataFrame, side: str, *names: str) -> DataFrame:
-    return rows.withColumnsRenamed({name: f"{name}_{side}" for name in names})
-
-
-def _score_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for year, pairs in _by_year(batches):
-        (x, x_known), (y, y_known) = (
-            _on_calendar(pairs[f"days_{side}"], pairs[f"returns_{side}"], year) for side in "ab"
-        )
-        shared = x_known * y_known
-        x, y = _centred(x, shared), _centred(y, shared)
-        with np.errstate(divide="ignore", invalid="ignore"):
-            correlation = (x * y).sum(axis=1) / np.sqrt((x * x).sum(axis=1) * (y * y).sum(axis=1))
-        yield pa.record_batch(
-            {
-                **{name: pairs[name] for name in ("year_num", "symbol_a", "symbol_b")},
-                "common_days": shared.sum(axis=1).astype(np.int64),
-                "correlation": pa.array(to_four_places(correlation), from_pandas=True),
-            }
-        )
-
 
 def approx_correlated_pairs(
     quotes: DataFrame,
@@ -172,10 +171,21 @@ def approx_correlated_pairs(
         year: Hashing.for_market(symbols, bucket_series, threshold)
         for year, symbols in series.groupBy("year_num").count().collect()
     }
-    pairs = _candidates(_signatures(series, hashings), threshold)
-    for side in "ab":
-        own = _suffixed(series, side, "symbol", "days", "returns")
-        pairs = pairs.join(own, ["year_num", f"symbol_{side}"])
+    most_bits = max((each.tables * each.bits for each in hashings.values()), default=0)
+
+    def search(left: Block, right: Block | None) -> Iterator[pa.Table]:
+        if not left or right == []:
+            return
+        shape = _QUARTERS, _QUARTER_DAYS, _SIGNATURE_BITS + most_bits
+        planes = np.random.default_rng(0).standard_normal(shape)
+        hashed = (_hash(strip, hashings, planes) for strip in map(Strip.open, right or left))
+        buckets, done = _Buckets(hashed, threshold), 0
+        for strip in map(Strip.open, left):
+            probes, year = _hash(strip, hashings, planes), strip.series["year_num"][0]
+            own_row = None if right else done
+            for pairs in _strong_pairs(probes, buckets, own_row, threshold, min_days):
+                yield pairs.add_column(0, "year_num", pa.repeat(year, len(pairs)))
+            done += len(strip.series)
+
     schema = "year_num int, symbol_a string, symbol_b string, common_days long, correlation double"
-    strong = (F.col("common_days") >= min_days) & (F.col("correlation") >= threshold)
-    return pairs.mapInArrow(_score_pairs, schema).where(strong)
+    return in_symbol_order(map_block_pairs(series, ["year_num"], search, schema))

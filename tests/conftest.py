@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import os
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import suppress
 from pathlib import Path
 
 import pyarrow as pa
@@ -98,3 +99,23 @@ def settings(spark):
 def many_partitions(settings):
     """Keep small shuffles from being merged into one partition, as large ones would not be."""
     settings("spark.sql.adaptive.coalescePartitions.enabled", False)
+
+
+@pytest.fixture
+def shuffled_bytes(spark):
+    """Run an action, and measure the shuffle files that it leaves on disk."""
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    roots = [Path(folder.getPath()) for folder in disk.localDirs()]
+
+    def files() -> set[Path]:
+        return {file for root in roots for file in root.glob("*/shuffle_*.data")}
+
+    def measure(action) -> int:
+        before, total = files(), 0
+        action()
+        for file in files() - before:
+            with suppress(FileNotFoundError):
+                total += file.stat().st_size
+        return total
+
+    return measure

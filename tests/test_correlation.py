@@ -130,3 +130,16 @@ def test_long_series_make_narrow_tiles_that_still_cover_every_pair(spark, monkey
 
     tiles = pair_tiles.map_tiles(series, [], 100, extent, "series long, pairs long")
     assert rows_of(tiles.agg(F.max("series"), F.sum("pairs"))) == [(4, 120 * 119 // 2)]
+
+
+def test_near_misses_of_the_pair_search_cost_no_disk(spark, settings, shuffled_bytes):
+    settings("spark.sql.autoBroadcastJoinThreshold", -1)
+    dice = np.random.default_rng(6)
+    returns = (dice.normal(size=250) + 0.75 * dice.normal(size=(600, 250))).round(4)
+    returns[1] = returns[0]
+    market, found = market_of(spark, returns), []
+    used = shuffled_bytes(
+        lambda: found.extend(rows_of(pair_search.approx_correlated_pairs(market)))
+    )
+    assert found == [(2024, "S00000", "S00001", 250, 1.0)]
+    assert used < 60 * returns.size
