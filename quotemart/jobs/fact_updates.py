@@ -2,7 +2,8 @@
 
 Each symbol is recomputed only ``since`` its earliest new bar, from the twenty bars and the one fact
 before that. A count of bars per symbol and year says which years hold those, so older years are
-not read, and only the files that hold a moved EMA are written again.
+not read, and only the files that hold a moved EMA are written again. Those bars and facts
+are picked where they are read, shuffled once, by symbol, and written where they are computed.
 """
 
 from __future__ import annotations
@@ -15,9 +16,10 @@ from pyspark.sql import functions as F
 from quotemart.functions.dates import date_key
 from quotemart.operators import facts
 from quotemart.operators.indicators import BAR_INDICATORS, MONTH_BARS, UNROUNDED_EMA
+from quotemart.operators.sizing import broadcast_if_few, spread
 from quotemart.schemas import FACTS
 from quotemart.storage.scratch import materialize
-from quotemart.storage.store import Store, partitions_of
+from quotemart.storage.store import Store
 
 SYMBOL_YEAR = ["symbol", "year_num"]
 
@@ -38,14 +40,32 @@ def _years_to_read(bar_counts: DataFrame, news: DataFrame) -> DataFrame:
     )
 
 
-def _tail(rows: DataFrame, series: str, time: Column, start: Column, run_up: int) -> DataFrame:
-    """Each series' rows from ``start`` on, and at least its last ``run_up`` rows before that.
+def _within(rows: DataFrame, series: str, bounds: DataFrame, count: int, test: Column) -> DataFrame:
+    """The rows that pass a ``test`` against the ``bounds`` of their series, one of ``count``."""
+    lookup = broadcast_if_few(bounds.withColumnRenamed(series, "_series"), count)
+    return rows.join(lookup, (F.col(series) == F.col("_series")) & test, "left_semi")
 
-    All rows from ``start`` on tie for the first rank. Spark applies a limit on a rank before the
+
+def _tail(
+    rows: DataFrame, series: str, time: str, starts: DataFrame, count: int, run_up: int
+) -> DataFrame:
+    """The rows of ``count`` series ``since`` their ``starts``, and the last ``run_up`` before that.
+
+    Where a run-up begins is found from the keys alone. Spark applies a limit on a rank before the
     shuffle as well, so the rest of the past is dropped where it is read.
     """
-    age = F.dense_rank().over(Window.partitionBy(series).orderBy(F.least(time, start).desc()))
-    return rows.withColumn("age", age).where(F.col("age") <= run_up + 1).drop("age")
+    is_past = (F.col(time) < F.col("since")) & (F.col("year_num") >= F.col("first_year"))
+    age = F.dense_rank().over(Window.partitionBy(series).orderBy(F.desc(time)))
+    beginnings = (
+        _within(rows, series, starts, count, is_past)
+        .select(series, time, age.alias("age"))
+        .where(F.col("age") <= run_up)
+        .drop("age")
+        .union(starts.select(series, "since"))
+        .groupBy(series)
+        .agg(F.min(time).alias("beginning"))
+    )
+    return _within(rows, series, beginnings, count, F.col(time) >= F.col("beginning"))
 
 
 def update_facts(
@@ -61,17 +81,24 @@ def update_facts(
     and ``year_num``, and ``bars_of_years`` supplies those bars, with their ``year_num``.
     """
     wanted = materialize(_years_to_read(bar_counts, news), "years-to-read")
-    years, since = partitions_of(FACTS, wanted), F.col("since")
+    years, symbols = wanted.agg(F.collect_set("year_num"), F.count_distinct("symbol")).first()
     warehouse.create(FACTS)
     if not years:
         return
-    history = bars_of_years(years).join(wanted, SYMBOL_YEAR)
-    bars = _tail(history, "symbol", F.col("trade_date"), since, MONTH_BARS)
-    quotes = facts.derive_quotes(bars, versions, BAR_INDICATORS).where(F.col("full_date") >= since)
-
-    keys = wanted.join(versions, "symbol").select("company_key", "year_num", since)
-    stored = warehouse.read_partitions(FACTS, years).join(keys, ["company_key", "year_num"])
-    recent = _tail(stored, "company_key", F.col("date_key"), date_key(since), 1)
-    settled_ema = F.when(F.col("date_key") < date_key(since), F.col(UNROUNDED_EMA))
-    incoming = facts.as_facts(quotes, warehouse.next_version)
-    warehouse.upsert(FACTS, facts.fact_changes(recent, incoming, settled_ema), updates="is_stored")
+    since, history = F.col("since"), bars_of_years(years)
+    starts = wanted.groupBy("symbol", "since").agg(F.min("year_num").alias("first_year"))
+    affected = versions.join(starts, "symbol")
+    size = _within(history, "symbol", starts, symbols, F.col("trade_date") >= since).count()
+    size += MONTH_BARS * symbols
+
+    bars = _tail(history, "symbol", "trade_date", starts, symbols, MONTH_BARS)
+    quotes = facts.derive_quotes(spread(bars, size, "symbol"), affected, BAR_INDICATORS)
+    due = quotes.where(F.col("full_date") >= since)
+    incoming = facts.as_facts(due, warehouse.next_version, "symbol")
+
+    keys = affected.select(*facts.VERSION, "first_year", date_key(since).alias("since"))
+    stored, key_count = warehouse.read_partitions(FACTS, years), keys.count()
+    recent = _tail(stored, "company_key", "date_key", keys, key_count, 1)
+    recent = spread(recent.join(broadcast_if_few(keys, key_count), "company_key"), size, "symbol")
+    settled_ema = F.when(F.col("date_key") < since, F.col(UNROUNDED_EMA))
+    warehouse.upsert_runs(FACTS, facts.fact_changes(recent, incoming, settled_ema), facts.RUN)

@@ -28,6 +28,7 @@ from quotemart.schemas import BAR_KEY, FACTS, PRICE
 
 # A company key implies its symbol. Naming both lets a window reuse a shuffle by symbol.
 VERSION = ("symbol", "company_key")
+RUN = "run"
 
 # The same average differs by about this much, relatively, when it is resumed at another fact.
 _FLOAT_NOISE = 1e-14
@@ -62,34 +63,46 @@ def derive_quotes(
     return with_bar_measures(dated)
 
 
-def as_facts(quotes: DataFrame, load_no: int) -> DataFrame:
-    """Quotes as rows of the fact table. If they have no EMA yet, it is null."""
+def as_facts(quotes: DataFrame, load_no: int, *others: str) -> DataFrame:
+    """Quotes as rows of the fact table, plus ``others``. If they have no EMA yet, it is null."""
     if EMA not in quotes.columns:
         blanks = {EMA: F.lit(None).cast(PRICE), UNROUNDED_EMA: F.lit(None).cast("double")}
         quotes = quotes.withColumns(blanks)
-    return quotes.withColumn("load_no", F.lit(load_no)).select(*FACTS.columns)
+    return quotes.withColumn("load_no", F.lit(load_no)).select(*FACTS.columns, *others)
+
+
+def _version_of(facts: DataFrame) -> list[str]:
+    return [name for name in VERSION if name in facts.columns]
 
 
 def ema_corrections(facts: DataFrame, seed: Column | None = None) -> DataFrame:
     """The facts whose EMA is missing or wrong, with the right one.
 
     ``facts`` holds all facts of a version, or all from one whose EMA is known as its ``seed``.
+    Corrections of consecutive facts of a version share their ``run``.
     """
     old = {"_old": F.col(EMA), "_old_unrounded": F.col(UNROUNDED_EMA)}
-    restated = with_ema(facts.withColumns(old), ["company_key"], "date_key", seed=seed)
+    restated = with_ema(facts.withColumns(old), _version_of(facts), "date_key", seed=seed)
     drift = F.abs(F.col(UNROUNDED_EMA) - F.col("_old_unrounded"))
     moved = drift > _FLOAT_NOISE * (1 + F.abs(UNROUNDED_EMA))
-    return restated.where(moved | ~F.col(EMA).eqNullSafe(F.col("_old"))).select(*facts.columns)
+    wrong = F.coalesce(moved, F.lit(False)) | ~F.col(EMA).eqNullSafe(F.col("_old"))
+    run = F.count_if(~wrong).over(Window.partitionBy(*_version_of(facts)).orderBy("date_key"))
+    return restated.withColumn(RUN, run).where(wrong).select(*facts.columns, RUN)
 
 
 def fact_changes(stored: DataFrame, incoming: DataFrame, seed: Column | None = None) -> DataFrame:
     """What a load writes: its unseen facts, and stored ones whose EMA a late bar has moved.
 
-    The latter are marked by ``is_stored``; none of their other values is ever corrected.
-    ``incoming`` facts have no EMA yet.
+    Only the latter have a ``run``; none of their other values is ever corrected. ``incoming`` facts
+    have no EMA yet. If both inputs are dealt out alike by their ``symbol``, nothing is shuffled.
     """
-    unseen = absent_from(incoming, stored, FACTS.key).withColumn("is_stored", F.lit(False))
-    return ema_corrections(stack([stored.withColumn("is_stored", F.lit(True)), unseen]), seed)
+    is_stored, day = F.col("is_stored"), F.col("date_key")
+    sides = (stored, True), (incoming, False)
+    both = stack(rows.withColumn("is_stored", F.lit(mark)) for rows, mark in sides)
+    so_far = Window.partitionBy(*_version_of(both)).orderBy(day)
+    is_taken = F.max(F.when(is_stored, day)).over(so_far).eqNullSafe(day)
+    merged = both.withColumn("_taken", is_taken).where(is_stored | ~F.col("_taken")).drop("_taken")
+    return ema_corrections(merged, seed).withColumn(RUN, F.when(is_stored, F.col(RUN)))
 
 
 def unused_prices(prices: DataFrame, bars: DataFrame, companies: DataFrame) -> DataFrame:

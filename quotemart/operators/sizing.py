@@ -1,4 +1,4 @@
-"""Sizing tasks by their rows.
+"""Sizing tasks and lookups by their rows.
 
 Spark sizes a shuffle's tasks by compressed bytes, and makes no more of them than the session names.
 Prices compress well, and each window or aggregate of a task holds them again uncompressed, so such
@@ -9,9 +9,11 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 TASK_ROWS = 500_000
+LOOKUP_ROWS = 2_000_000
 _FEWEST_TASK_ROWS = 50_000
 
 
@@ -20,3 +22,13 @@ def task_count(spark: SparkSession, rows: int) -> int:
     cores, needed = spark.sparkContext.defaultParallelism, math.ceil(rows / TASK_ROWS)
     full_waves = cores * math.ceil(needed / cores)
     return max(2, needed, min(full_waves, rows // _FEWEST_TASK_ROWS))
+
+
+def spread(rows: DataFrame, count: int, *key: str) -> DataFrame:
+    """Deal about ``count`` rows out by a ``key`` of which no value has very many."""
+    return rows.repartition(task_count(rows.sparkSession, count), *key)
+
+
+def broadcast_if_few(lookup: DataFrame, count: int) -> DataFrame:
+    """Send ``count`` narrow rows to every executor if they fit, to spare wide rows a shuffle."""
+    return F.broadcast(lookup) if count <= LOOKUP_ROWS else lookup

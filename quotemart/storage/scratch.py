@@ -18,6 +18,8 @@ from quotemart.storage import folders
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # Parquet options for large tables.
 COMPACT = {"compression": "zstd"}
+# Prices hardly repeat, but are near their neighbours: store differences instead of a dictionary.
+COMPACT_SERIES = COMPACT | {"parquet.writer.version": "v2", "parquet.enable.dictionary": "false"}
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 

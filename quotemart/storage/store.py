@@ -16,7 +16,7 @@ from __future__ import annotations
 import json
 import logging
 from collections import Counter
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from pathlib import PurePosixPath
 from typing import Any
 from uuid import uuid4
@@ -25,16 +25,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
-from quotemart.operators.merge import absent_from, join_on
+from quotemart.operators.merge import join_on
+from quotemart.operators.sizing import broadcast_if_few
 from quotemart.schemas import Table
 from quotemart.storage import folders
-from quotemart.storage.scratch import scratch_folder
+from quotemart.storage.scratch import COMPACT_SERIES, scratch_folder
 
 log = logging.getLogger(__name__)
 
 # A partition that has gathered this many folders is merged into one by the next write.
 MAX_FOLDERS = 30
 
+# Joins stored rows, in the given way, to whatever replaces them.
+Replaced = Callable[[DataFrame, str], DataFrame]
+
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty frame that the optimiser knows to be empty."""
@@ -128,15 +132,19 @@ class Store:
         """Leave every table out of the next version."""
         self._parts = {}
 
-    def replace(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the table's whole content, and return them as stored."""
-        self._parts[table.name] = self._write(table, rows)
+    def replace(self, table: Table, rows: DataFrame, rebalance: bool = True) -> DataFrame:
+        """Make ``rows`` the table's whole content, and return them as stored.
+
+        Without ``rebalance`` each task writes its own file per partition. That saves a shuffle of
+        rows that come in well-sized tasks already.
+        """
+        self._parts[table.name] = self._write(table, rows, rebalance=rebalance)
         return self._scan(table, self._parts[table.name], table.schema or rows.schema)
 
-    def append(self, table: Table, rows: DataFrame) -> DataFrame:
+    def append(self, table: Table, rows: DataFrame, rebalance: bool = True) -> DataFrame:
         """Add ``rows`` to a declared table, and return them as stored."""
         self._rewrite(table, self._scattered(table))
-        written = self._write(table, rows)
+        written = self._write(table, rows, rebalance=rebalance)
         self._parts[table.name] = self._parts_of(table) + written
         return self._scan(table, written)
 
@@ -169,9 +177,42 @@ class Store:
             written = self._write(table, rows)
             replacing = self._scan(table, written)
             touched = set(map(_partition_of, written))
-        stale = self._files_with(table, touched, replacing)
+
+        def replaced(stored: DataFrame, how: str) -> DataFrame:
+            return join_on(stored, replacing.select(*table.key), table.key, how)
+
+        stale = self._files_with(table, touched, replaced)
+        self._single_out(table, stale)
+        self._rewrite(table, stale | self._scattered(table), replaced)
+        self._parts[table.name] = self._parts_of(table) + written
+
+    def upsert_runs(self, table: Table, rows: DataFrame, run: str) -> None:
+        """As :meth:`upsert`, for a partitioned table of series that its last key column orders.
+
+        Rows of a series with the same ``run`` replace consecutive stored rows; those without one
+        are new. The two ends of each run then tell which rows stay, so these need no shuffle. Nor
+        are ``rows`` rebalanced.
+        """
+        *series, order = table.key
+        marked = StructType([*table.schema, rows.schema[run]])
+        written = self._write(table, rows, marked, rebalance=False)
+        replacing = self._scan(table, written, marked).where(F.col(run).isNotNull())
+        touched = _partition_names(table, partitions_of(table, replacing))
+        ends = F.min(order).alias("_first"), F.max(order).alias("_last")
+        renamed = (F.col(name).alias(f"_{name}") for name in series)
+        runs = replacing.groupBy(*renamed, run).agg(*ends)
+        runs = broadcast_if_few(runs.drop(run), runs.count() if touched else 0)
+        in_run = [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in series]
+        in_run.append(F.col(order).between(F.col("_first"), F.col("_last")))
+
+        def replaced(stored: DataFrame, how: str) -> DataFrame:
+            return stored.join(runs, in_run, how)
+
+        stale = self._files_with(table, touched, replaced)
         self._single_out(table, stale)
-        self._rewrite(table, stale | self._scattered(table), without=replacing)
+        scattered = self._scattered(table)
+        self._rewrite(table, stale - scattered, replaced, rebalance=False)
+        self._rewrite(table, scattered, replaced)
         self._parts[table.name] = self._parts_of(table) + written
 
     def new_folder(self, table: Table, keep_stored: bool = False) -> str:
@@ -226,13 +267,13 @@ class Store:
         crowded = {partition for partition, count in counts.items() if count >= MAX_FOLDERS}
         return set(self._parts_in(table, crowded))
 
-    def _files_with(self, table: Table, partitions: set[str], keys: DataFrame) -> set[str]:
-        """The files of those partitions that hold any of the ``keys``, from their key columns."""
+    def _files_with(self, table: Table, partitions: set[str], replaced: Replaced) -> set[str]:
+        """The files of those partitions that hold any ``replaced`` row, from their key columns."""
         if not (parts := self._parts_in(table, partitions)):
             return set()
         file = F.substring_index("_metadata.file_path", "/", -3 if table.partition else -2)
         stored = self._scan(table, parts).select(*table.key, file.alias("file"))
-        found = join_on(stored, keys.select(*table.key), table.key, "left_semi")
+        found = replaced(stored, "left_semi")
         return {row.file for row in found.select("file").distinct().collect()}
 
     def _single_out(self, table: Table, files: set[str]) -> None:
@@ -246,16 +287,24 @@ class Store:
                 parts.append(part)
         self._parts[table.name] = parts
 
-    def _rewrite(self, table: Table, old: set[str], without: DataFrame | None = None) -> None:
-        """Write the ``old`` parts anew, a folder per partition, without the keys of ``without``."""
+    def _rewrite(
+        self, table: Table, old: set[str], replaced: Replaced | None = None, rebalance: bool = True
+    ) -> None:
+        """Write the ``old`` parts anew, a folder per partition, without the ``replaced`` rows."""
         if old:
             rows = self._scan(table, sorted(old))
-            if without is not None:
-                rows = absent_from(rows, without, table.key)
-            new = self._write(table, rows)
+            if replaced:
+                rows = replaced(rows, "left_anti")
+            new = self._write(table, rows, rebalance=rebalance)
             self._parts[table.name] = [p for p in self._parts[table.name] if p not in old] + new
 
-    def _write(self, table: Table, rows: DataFrame, schema: StructType | None = None) -> list[str]:
+    def _write(
+        self,
+        table: Table,
+        rows: DataFrame,
+        schema: StructType | None = None,
+        rebalance: bool = True,
+    ) -> list[str]:
         part = self._new_part()
         folder = self._path(table, part)
         if schema := schema or table.schema:
@@ -264,9 +313,9 @@ class Store:
             rows.write.parquet(folder)
             return [part]
         # Rebalancing gives full-sized files: it joins small partitions and splits large ones.
-        packed = rows.hint("rebalance", table.partition)
+        packed = rows.hint("rebalance", table.partition) if rebalance else rows
         ordered = packed.sortWithinPartitions(table.partition, *table.key)
-        ordered.write.partitionBy(table.partition).parquet(folder)
+        ordered.write.options(**COMPACT_SERIES).partitionBy(table.partition).parquet(folder)
         return [f"{part}/{name}" for name in folders.names_in(self.spark, folder)]
 
     def _scan(self, table: Table, parts: list[str], schema: StructType | None = None) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quotemart.schemas import Table
 from quotemart.storage import folders
-from quotemart.storage.scratch import scratch_folder, scratch_scope
+from quotemart.storage.scratch import COMPACT_SERIES, scratch_folder, scratch_scope
 from quotemart.storage.store import Store
 
 REPLAY_DELIVERIES = 3
@@ -87,7 +87,7 @@ def replay(
     cuts = archive.agg(F.percentile_approx("row_id", shares or [1.0], 100)).first()[0] or []
     number = sum(((F.col("row_id") > cut).cast("int") for cut in cuts), F.lit(0))
     numbered = archive.withColumn("delivery", F.lpad(number.cast("string"), 6, "0"))
-    numbered.write.partitionBy("delivery").parquet(f"{work}/waiting")
+    numbered.write.options(**COMPACT_SERIES).partitionBy("delivery").parquet(f"{work}/waiting")
 
     inbox = Inbox(f"{work}/inbox")
     folders.make(spark, inbox.folder)

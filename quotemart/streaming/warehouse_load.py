@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from quotemart.jobs.fact_updates import SYMBOL_YEAR, update_facts
 from quotemart.jobs.warehouse import extend_calendar, verify
 from quotemart.operators.bars import first_bars, is_complete
-from quotemart.operators.merge import absent_from, first_per_key
+from quotemart.operators.merge import first_per_key
 from quotemart.schemas import (
     BAR_KEY,
     DIM_COMPANY,
@@ -44,7 +44,9 @@ def _extend_history(warehouse: Store, bars: DataFrame) -> DataFrame:
     counts = warehouse.read(BARS_PER_YEAR)
     revisited = bars.select(*SYMBOL_YEAR).distinct().join(counts, SYMBOL_YEAR, "left_semi")
     known = warehouse.read_partitions(PRICE_HISTORY, partitions_of(PRICE_HISTORY, revisited))
-    added = warehouse.append(PRICE_HISTORY, absent_from(bars, known, BAR_KEY))
+    # A bar's key is never null, and a plain join reuses the shuffle that has picked the bars.
+    unseen = bars.join(known, list(BAR_KEY), "left_anti")
+    added = warehouse.append(PRICE_HISTORY, unseen, rebalance=False)
     counts = counts.unionByName(added.select(*SYMBOL_YEAR, F.lit(1).alias("bars")))
     warehouse.replace(BARS_PER_YEAR, counts.groupBy(*SYMBOL_YEAR).agg(F.sum("bars").alias("bars")))
     return added

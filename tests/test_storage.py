@@ -173,3 +173,16 @@ def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     with pytest.raises(RuntimeError, match="every executor"):
         scratch.scratch_folder(spark, "example")
+
+
+@pytest.mark.parametrize("lookup_rows", [0, 100], ids=["shuffled", "broadcast"])
+def test_runs_replace_just_the_rows_between_their_ends(spark, reopen, monkeypatch, lookup_rows):
+    monkeypatch.setattr("quotemart.operators.sizing.LOOKUP_ROWS", lookup_rows)
+    old = columns(spark, name=[*"aaaab"], at=[1, 3, 4, 5, 1], mark=["old"] * 5, year=[1] * 5)
+    new = columns(spark, name=[*"aaaa"], at=[1, 2, 3, 5], mark=["new"] * 4, year=[1] * 4)
+    store, table = reopen(), Table("marks", old.schema, key=("name", "at"), partition="year")
+    store.replace(table, old)
+    run = F.when(F.col("at") == 5, 1).when(F.col("at") != 2, 0)
+    store.upsert_runs(table, new.withColumn("run", run), "run")
+    kept = [("a", 4, "old", 1), ("b", 1, "old", 1)]
+    assert rows_of(store.read(table)) == sorted(rows_of(new) + kept)
