@@ -19,6 +19,7 @@ from quotemart.operators.calendar import missing_dates
 from quotemart.operators.constraints import star_problems
 from quotemart.operators.indicators import BAR_INDICATORS
 from quotemart.operators.merge import absent_from, changed_rows, stack
+from quotemart.operators.sizing import spread
 from quotemart.schemas import (
     DIM_COMPANY,
     DIM_DATE,
@@ -95,8 +96,8 @@ def merge_facts(warehouse: Store, bars: DataFrame, versions: DataFrame) -> None:
     each symbol's first unseen bar on.
     """
     if not warehouse.paths(FACTS):
-        quotes = facts.derive_quotes(bars, versions)
-        warehouse.replace(FACTS, facts.as_facts(quotes, warehouse.next_version))
+        quotes = facts.derive_quotes(spread(bars, bars.count(), "symbol"), versions)
+        warehouse.replace(FACTS, facts.as_facts(quotes, warehouse.next_version), rebalance=False)
         return
     years = materialize(facts.unloaded_years(bars, versions, warehouse.read(FACTS)), "bar-years")
     dated = bars.withColumn("year_num", F.year("trade_date"))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from quotemart.functions.dates import calendar_columns, date_key
 from quotemart.operators.bars import is_complete
+from quotemart.operators.day_sets import day_set, first_day, traded_days, with_valid_days
 from quotemart.operators.indicators import (
     EMA,
     INDICATORS,
@@ -23,7 +24,7 @@ from quotemart.operators.indicators import (
     with_ema,
     with_indicators,
 )
-from quotemart.operators.merge import absent_from, side_by_side, stack
+from quotemart.operators.merge import side_by_side, stack
 from quotemart.schemas import BAR_KEY, FACTS, PRICE
 
 # A company key implies its symbol. Naming both lets a window reuse a shuffle by symbol.
@@ -127,21 +128,30 @@ def unused_prices(prices: DataFrame, bars: DataFrame, companies: DataFrame) -> D
 def unloaded_years(bars: DataFrame, companies: DataFrame, stored: DataFrame) -> DataFrame:
     """Per symbol and year: its number of ``bars``, and the first ``trade_date`` that needs a load.
 
-    That is a bar without its fact, or a ``stored`` fact without an EMA. Only keys are compared.
+    That is a bar without its fact, or a ``stored`` fact without an EMA. Only keys are compared, a
+    month at a time.
     """
-    day = F.col("trade_date")
-    due = join_valid_versions(bars, companies).withColumn("date_key", date_key(day))
-    year = F.year(day).alias("year_num")
-    unseen = absent_from(due, stored, FACTS.key).select("symbol", year, day)
+    months, year = traded_days(bars), F.year("month").alias("year_num")
+    day_of_month = F.pmod("date_key", F.lit(100))
+    month_key = (F.col("date_key") - day_of_month + 1).alias("month_key")
+    present = stored.groupBy("company_key", month_key).agg(day_set(day_of_month).alias("present"))
+    absent = F.col("valid_days").bitwiseAND(F.bitwise_not(F.coalesce("present", F.lit(0))))
+    unseen = (
+        with_valid_days(months, companies)
+        .withColumn("month_key", date_key(F.col("month")))
+        .join(present, ["company_key", "month_key"], "left")
+        .select("symbol", year, first_day(absent).alias("trade_date"))
+    )
     first_gap = F.min(F.when(F.col(UNROUNDED_EMA).isNull(), F.col("date_key"))).cast("string")
     loaded = stored.groupBy("company_key", "year_num").agg(
         F.to_date(first_gap, "yyyyMMdd").alias("trade_date")
     )
-    counted = bars.select("symbol", year, F.lit(1).alias("bar"))
+    counted = months.select("symbol", year, F.bit_count("days").alias("bars"))
     return (
         stack([counted, unseen, loaded.join(companies.select(*VERSION), "company_key")])
         .groupBy("symbol", "year_num")
-        .agg(F.count("bar").alias("bars"), F.min(day).alias("trade_date"))
+        .agg(F.sum("bars").alias("bars"), F.min("trade_date").alias("trade_date"))
+        .fillna({"bars": 0})
     )
 
 

@@ -15,6 +15,7 @@ from tests.support import day, overview, price, rows_of, series, version, write_
 SYMBOLS, DAYS = 30, 600
 BYTES_PER_BAR = {
     "stream_warehouse_load": 250,
+    "fact_incremental_merge": 140,
 }
 
 
