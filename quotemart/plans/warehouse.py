@@ -33,6 +33,7 @@ from quotemart.sources.tables import (
     all_quotes,
     quotes_of,
     read_bars,
+    read_histories,
     read_prices,
     read_table,
     read_tables,
@@ -171,7 +172,7 @@ def company_history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return, moving average, volatility, value and range of every bar, with a company or not."""
-    measured = with_bar_measures(with_indicators(read_bars(spark, data_dir)))
+    measured = with_bar_measures(with_indicators(read_histories(spark, data_dir)))
     return measured.select(*STORED_INDICATORS.columns, "traded_value", "intraday_range")
 
 

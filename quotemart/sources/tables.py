@@ -12,6 +12,7 @@ from quotemart.operators.companies import is_current
 from quotemart.operators.facts import derive_quotes, star_join
 from quotemart.operators.indicators import INDICATORS
 from quotemart.operators.merge import first_per_key, stack
+from quotemart.operators.sizing import spread
 from quotemart.schemas import (
     BAR_COLUMNS,
     BAR_KEY,
@@ -82,6 +83,15 @@ def read_bars(spark: SparkSession, folder: str) -> DataFrame:
     return first_bars(read_prices(spark, folder))
 
 
+def _histories(prices: DataFrame) -> DataFrame:
+    return spread(first_bars(prices), prices.count(), "symbol")
+
+
+def read_histories(spark: SparkSession, folder: str) -> DataFrame:
+    """As :func:`read_bars`, with each symbol's bars together, in tasks of bounded size."""
+    return _histories(read_prices(spark, folder))
+
+
 def quotes_of(
     store: Store, indicators: Sequence[str] = INDICATORS, current_only: bool = False
 ) -> DataFrame:
@@ -95,7 +105,9 @@ def quotes_of(
         companies = companies.where(is_current())
     if store.has(FACTS):
         return star_join(store.read(FACTS), companies, store.read(DIM_DATE))
-    return derive_quotes(first_bars(table_of(store, STAGED_PRICES)), companies, indicators)
+    prices = table_of(store, STAGED_PRICES)
+    bars = _histories(prices) if indicators else first_bars(prices)
+    return derive_quotes(bars, companies, indicators)
 
 
 def all_quotes(spark: SparkSession, folder: str, *indicators: str) -> DataFrame:
