@@ -14,6 +14,7 @@ from tests.support import overview, series, version, write_tables
 ON_HISTORIES = [
     "latest_screener",
     "cross_signal_outcomes",
+    "death_cross",
 ]
 
 
