@@ -15,6 +15,7 @@ ON_HISTORIES = [
     "latest_screener",
     "cross_signal_outcomes",
     "death_cross",
+    "golden_cross",
 ]
 
 
