@@ -112,7 +112,9 @@ def merge_facts(warehouse: Store, bars: DataFrame, versions: DataFrame) -> None:
 
 def restate_ema(warehouse: Store) -> None:
     """Recompute the EMA of all stored facts, and change nothing else."""
-    warehouse.upsert(FACTS, facts.ema_corrections(warehouse.read(FACTS)))
+    stored = warehouse.read(FACTS)
+    corrections = facts.ema_corrections(spread(stored, stored.count(), "company_key"))
+    warehouse.upsert_runs(FACTS, corrections, facts.RUN)
 
 
 def repair_measures(store: Store, table: Table, fresh: DataFrame) -> DataFrame:

@@ -131,8 +131,8 @@ def ema_restate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the facts without their EMA, fill it in by an update, and return it."""
     versions = read_table(spark, data_dir, DIM_COMPANY)
     warehouse = scratch_store(spark, "warehouse")
-    quotes = facts.derive_quotes(read_bars(spark, data_dir), versions, BAR_INDICATORS)
-    warehouse.replace(FACTS, facts.as_facts(quotes, load_no=1))
+    quotes = facts.derive_quotes(read_histories(spark, data_dir), versions, BAR_INDICATORS)
+    warehouse.replace(FACTS, facts.as_facts(quotes, load_no=1), rebalance=False)
     jobs.restate_ema(warehouse)
     warehouse.publish()
     return warehouse.read(FACTS).select("date_key", "company_key", "close_price", "ema_20")

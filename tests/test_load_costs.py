@@ -16,6 +16,7 @@ SYMBOLS, DAYS = 30, 600
 BYTES_PER_BAR = {
     "stream_warehouse_load": 250,
     "fact_incremental_merge": 140,
+    "ema_restate": 120,
 }
 
 
