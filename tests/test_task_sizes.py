@@ -16,6 +16,7 @@ ON_HISTORIES = [
     "cross_signal_outcomes",
     "death_cross",
     "golden_cross",
+    "top_correlated_peers",
 ]
 
 
