@@ -157,24 +157,20 @@ def unloaded_years(bars: DataFrame, companies: DataFrame, stored: DataFrame) ->
 
 def load_counts(prices: DataFrame, companies: DataFrame) -> DataFrame:
     """One row of table sizes after a load, and what became of every staged row that is no fact."""
-    copies, versions, zero = F.col("copies"), F.col("versions"), F.lit(0)
     span = F.datediff(F.max("trade_date"), F.min("trade_date")) + 1
     staged = prices.agg(
         F.count("*").alias("stage_rows"),
-        F.coalesce(span, zero).cast("long").alias("dim_date_rows"),
+        F.zeroifnull(span).cast("long").alias("dim_date_rows"),
         F.count_if(~is_complete()).alias("incomplete_rows"),
     )
-    bars = prices.where(is_complete()).groupBy(*BAR_KEY).agg(F.count("*").alias("copies"))
     loaded = (
-        join_valid_versions(bars, companies, "left")
-        .groupBy(*BAR_KEY, copies)
-        .agg(F.count("company_key").alias("versions"))
+        with_valid_days(traded_days(prices.where(is_complete())), companies, "left")
+        .groupBy("symbol", "month", F.bit_count("days").alias("bars"))
         .agg(
-            F.coalesce(F.sum(versions), zero).alias("fact_rows"),
-            F.coalesce(F.sum(copies - 1), zero).alias("repeated_rows"),
-            F.count_if(versions == 0).alias("unmatched_bars"),
-            F.coalesce(F.sum(F.greatest(versions - 1, zero)), zero).alias("extra_facts"),
+            F.sum(F.bit_count("valid_days")).alias("fact_rows"),
+            F.bit_count(F.bit_or("valid_days")).alias("matched"),
         )
+        .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in ("bars", "fact_rows", "matched")))
     )
     stored = companies.agg(F.count("*").alias("dim_company_rows"))
     return side_by_side(staged, loaded, stored).select(
@@ -183,9 +179,9 @@ def load_counts(prices: DataFrame, companies: DataFrame) -> DataFrame:
         "dim_company_rows",
         "dim_date_rows",
         "incomplete_rows",
-        "repeated_rows",
-        "unmatched_bars",
-        "extra_facts",
+        F.expr("stage_rows - incomplete_rows - bars").alias("repeated_rows"),
+        F.expr("bars - matched").alias("unmatched_bars"),
+        F.expr("fact_rows - matched").alias("extra_facts"),
     )
 
 

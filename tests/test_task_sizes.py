@@ -6,10 +6,10 @@ import re
 
 import pytest
 
-from quotemart.operators import sizing
+from quotemart.operators import facts, sizing
 from quotemart.plans.catalog import named_queries
 from quotemart.schemas import DIM_COMPANY, STAGED_OVERVIEWS, STAGED_PRICES
-from tests.support import overview, series, version, write_tables
+from tests.support import day, frame, overview, rows_of, series, version, write_tables
 
 ON_HISTORIES = [
     "latest_screener",
@@ -33,3 +33,17 @@ def test_tasks_on_histories_follow_the_rows(spark, tmp_path, monkeypatch, capsys
     named_queries()[name](spark, write_tables(tmp_path, tables)).explain()
     by_symbol = r"hashpartitioning\(symbol#\d+, (\d+)\), REPARTITION_BY_NUM"
     assert re.findall(by_symbol, capsys.readouterr().out) == [str(market // 2)]
+
+
+def test_a_load_is_counted_without_a_row_per_bar(spark, settings, shuffled_bytes):
+    settings("spark.sql.autoBroadcastJoinThreshold", -1)
+    prices = frame(spark, STAGED_PRICES, series([1] * 20_000) + series([2] * 7))
+    periods = [(day(10), day(31)), (day(31), day(61)), (day(70), day(65)), (day(101), day(30_000))]
+    versions = [
+        version(key, "AAA", valid_from=start, valid_to=end)
+        for key, (start, end) in enumerate(periods)
+    ]
+    counts, rows = facts.load_counts(prices, frame(spark, DIM_COMPANY, versions)), []
+    used = shuffled_bytes(lambda: rows.extend(rows_of(counts)))
+    assert rows == [(20_007, 22 + 31 + 19_900, 4, 20_000, 0, 7, 9 + 39, 1)]
+    assert used < 3 * 20_000
