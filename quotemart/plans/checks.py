@@ -20,7 +20,7 @@ from quotemart.schemas import (
     Table,
 )
 from quotemart.sources import price_text
-from quotemart.sources.tables import read_bars, read_table, read_tables
+from quotemart.sources.tables import read_bars, read_histories, read_table, read_tables
 from quotemart.storage.store import Store, scratch_store
 
 
@@ -62,7 +62,7 @@ def check_fact_precision(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_fact_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bars that a load would silently lose or double, for want of exactly one valid version."""
     versions = read_table(spark, data_dir, DIM_COMPANY)
-    return constraints.unresolved_bars(read_bars(spark, data_dir), versions)
+    return constraints.unresolved_bars(read_histories(spark, data_dir), versions)
 
 
 def check_company_versions(spark: SparkSession, data_dir: str) -> DataFrame:
