@@ -11,7 +11,7 @@ from quotemart.operators import patterns, rollups, sectors, timeseries
 from quotemart.operators.indicators import EMA, RETURN, SMA, VOLATILITY
 from quotemart.plans.defaults import CHART_SYMBOL, CHART_YEARS
 from quotemart.schemas import DIM_COMPANY, STAGED_OVERVIEWS
-from quotemart.sources.tables import all_quotes, current_quotes, read_bars, read_table
+from quotemart.sources.tables import all_quotes, current_quotes, read_histories, read_table
 from quotemart.storage.scratch import scratch_folder
 
 
@@ -149,11 +149,11 @@ def sector_momentum_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 def market_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sector and day: advancers, decliners, 52-week extremes and the advance-decline line."""
     versions = read_table(spark, data_dir, DIM_COMPANY)
-    return sectors.market_breadth(read_bars(spark, data_dir), versions)
+    return sectors.market_breadth(read_histories(spark, data_dir), versions)
 
 
 def sector_index(spark: SparkSession, data_dir: str, staging: str | None = None) -> DataFrame:
     """A daily price index per sector, weighted by the market caps of the staged company extract."""
     overviews = read_table(spark, staging or data_dir, STAGED_OVERVIEWS)
     versions = read_table(spark, data_dir, DIM_COMPANY)
-    return sectors.sector_index(read_bars(spark, data_dir), overviews, versions)
+    return sectors.sector_index(read_histories(spark, data_dir), overviews, versions)

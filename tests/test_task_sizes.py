@@ -18,6 +18,8 @@ ON_HISTORIES = [
     "golden_cross",
     "top_correlated_peers",
     "check_fact_references",
+    "sector_index",
+    "market_breadth",
 ]
 
 
