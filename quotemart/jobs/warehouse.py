@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from quotemart.jobs.fact_updates import update_facts
 from quotemart.operators import companies, facts
-from quotemart.operators.bars import first_bars
+from quotemart.operators.bars import marked_deliveries
 from quotemart.operators.calendar import missing_dates
 from quotemart.operators.constraints import star_problems
 from quotemart.operators.indicators import BAR_INDICATORS
@@ -34,7 +34,7 @@ from quotemart.schemas import (
 )
 from quotemart.session import concurrently
 from quotemart.sources.tables import read_bars, read_tables
-from quotemart.storage.scratch import materialize, scratch_scope
+from quotemart.storage.scratch import COMPACT_SERIES, materialize, scratch_scope
 from quotemart.storage.store import Store
 
 UNUSED_OVERVIEWS = Table("unused_overviews")
@@ -155,19 +155,20 @@ def load_warehouse(
         warehouse.start_over()
     warehouse.create(*WAREHOUSE_TABLES)
     with scratch_scope(spark):
-        bars, versions, _ = concurrently(
+        deliveries, versions, _ = concurrently(
             spark,
             [
-                lambda: materialize(first_bars(prices, copies=F.count("*")), "bars"),
+                lambda: materialize(marked_deliveries(prices), "deliveries", **COMPACT_SERIES),
                 lambda: merge_companies(warehouse, overviews, components, run_date),
                 lambda: extend_calendar(warehouse, prices),
             ],
         )
-        unused = facts.unused_prices(prices, bars, versions)
+        bars = deliveries.where("is_bar").drop("is_bar")
+        unused = facts.unused_prices(prices, deliveries, versions)
         concurrently(
             spark,
             [
-                lambda: merge_facts(warehouse, bars.drop("copies"), versions),
+                lambda: merge_facts(warehouse, bars, versions),
                 lambda: warehouse.replace(UNUSED_PRICES, unused),
             ],
         )

@@ -6,10 +6,11 @@ one row per calendar day, about 250 a year, which is what makes a window per sym
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemart.operators.merge import all_filled, any_of, first_per_key
+from quotemart.operators.sizing import spread
 from quotemart.schemas import BAR_COLUMNS, BAR_KEY, PRICE_COLUMNS
 
 
@@ -26,3 +27,15 @@ def has_impossible_value() -> Column:
 def first_bars(prices: DataFrame, **totals: Column) -> DataFrame:
     """The first complete delivery of each symbol and date. Later revisions are ignored."""
     return first_per_key(prices.where(is_complete()), BAR_KEY, "row_id", **totals)
+
+
+def marked_deliveries(prices: DataFrame) -> DataFrame:
+    """All complete deliveries; ``is_bar`` marks those that :func:`first_bars` picks.
+
+    For a caller that needs the repeats too, this takes one shuffle. A symbol's days stay together
+    by month, which compresses well and still spreads a much repeated symbol over many tasks.
+    """
+    complete = prices.where(is_complete()).withColumn("_month", F.trunc("trade_date", "month"))
+    arrival = Window.partitionBy(*BAR_KEY, "_month").orderBy(F.asc_nulls_last("row_id"))
+    dealt = spread(complete, prices.count(), "symbol", "_month")
+    return dealt.withColumn("is_bar", F.row_number().over(arrival) == 1).drop("_month")

@@ -25,7 +25,7 @@ from quotemart.operators.indicators import (
     with_indicators,
 )
 from quotemart.operators.merge import side_by_side, stack
-from quotemart.schemas import BAR_KEY, FACTS, PRICE
+from quotemart.schemas import FACTS, PRICE
 
 # A company key implies its symbol. Naming both lets a window reuse a shuffle by symbol.
 VERSION = ("symbol", "company_key")
@@ -106,18 +106,15 @@ def fact_changes(stored: DataFrame, incoming: DataFrame, seed: Column | None = N
     return ema_corrections(merged, seed).withColumn(RUN, F.when(is_stored, F.col(RUN)))
 
 
-def unused_prices(prices: DataFrame, bars: DataFrame, companies: DataFrame) -> DataFrame:
+def unused_prices(prices: DataFrame, deliveries: DataFrame, companies: DataFrame) -> DataFrame:
     """The staged rows that become no fact, each with its ``reason``.
 
-    ``bars`` are the first bars of ``prices`` with their number of ``copies``, so that only the keys
-    with repeats are joined back.
+    ``deliveries`` are the complete rows of ``prices``, with the first bars marked by ``is_bar``.
     """
-    winners = bars.where("copies > 1").select(*BAR_KEY, F.col("row_id").alias("first_id"))
-    later = prices.where(is_complete()).join(winners, list(BAR_KEY)).where("row_id != first_id")
     unused = {
         "incomplete": prices.where(~is_complete()),
-        "repeated": later,
-        "no_company": join_valid_versions(bars, companies, "left_anti"),
+        "repeated": deliveries.where("NOT is_bar"),
+        "no_company": join_valid_versions(deliveries.where("is_bar"), companies, "left_anti"),
     }
     return stack(
         rows.select(*prices.columns, F.lit(reason).alias("reason"))

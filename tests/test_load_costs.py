@@ -17,6 +17,7 @@ BYTES_PER_BAR = {
     "stream_warehouse_load": 250,
     "fact_incremental_merge": 140,
     "ema_restate": 120,
+    "warehouse_rebuild": 85,
 }
 
 
