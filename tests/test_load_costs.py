@@ -18,6 +18,7 @@ BYTES_PER_BAR = {
     "fact_incremental_merge": 140,
     "ema_restate": 120,
     "warehouse_rebuild": 85,
+    "warehouse_daily_run": 125,
 }
 
 
