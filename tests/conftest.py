@@ -1,7 +1,7 @@
 from __future__ import annotations
 
 import os
-from concurrent.futures import Future, ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor, wait
 from contextlib import suppress
 from pathlib import Path
 
@@ -102,20 +102,32 @@ def many_partitions(settings):
 
 
 @pytest.fixture
-def shuffled_bytes(spark):
-    """Run an action, and measure the shuffle files that it leaves on disk."""
+def shuffle_files(spark):
+    """The sizes of the shuffle files that are on disk at the time of a call."""
     disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
     roots = [Path(folder.getPath()) for folder in disk.localDirs()]
 
-    def files() -> set[Path]:
-        return {file for root in roots for file in root.glob("*/shuffle_*.data")}
+    def sizes() -> dict[Path, int]:
+        found = {}
+        for file in (file for root in roots for file in root.glob("*/shuffle_*.data")):
+            with suppress(FileNotFoundError):
+                found[file] = file.stat().st_size
+        return found
+
+    return sizes
+
+
+@pytest.fixture
+def shuffled_bytes(shuffle_files):
+    """Add up an action's shuffle files while it runs: any garbage collection may remove some."""
 
     def measure(action) -> int:
-        before, total = files(), 0
-        action()
-        for file in files() - before:
-            with suppress(FileNotFoundError):
-                total += file.stat().st_size
-        return total
+        before, seen = shuffle_files(), {}
+        with ThreadPoolExecutor(1) as pool:
+            running = pool.submit(action)
+            while wait([running], timeout=0.2).not_done:
+                seen |= shuffle_files()
+        running.result()
+        return sum(size for file, size in (seen | shuffle_files()).items() if file not in before)
 
     return measure
