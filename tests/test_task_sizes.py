@@ -6,9 +6,10 @@ import re
 
 import pytest
 
-from quotemart.operators import facts, sizing
+from quotemart.operators import facts, pair_tiles, sizing
 from quotemart.plans.catalog import named_queries
 from quotemart.schemas import DIM_COMPANY, STAGED_OVERVIEWS, STAGED_PRICES
+from quotemart.storage.scratch import materialize
 from tests.support import day, frame, overview, rows_of, series, version, write_tables
 
 ON_HISTORIES = [
@@ -23,10 +24,16 @@ ON_HISTORIES = [
 ]
 
 
+def explain_and_store(rows, purpose):
+    rows.explain()
+    return materialize(rows, purpose)
+
+
 @pytest.mark.parametrize("name", ON_HISTORIES)
 @pytest.mark.parametrize("market", [40, 400])
 def test_tasks_on_histories_follow_the_rows(spark, tmp_path, monkeypatch, capsys, name, market):
     monkeypatch.setattr(sizing, "TASK_ROWS", 10)
+    monkeypatch.setattr(pair_tiles, "materialize", explain_and_store)
     symbols = [f"S{number}" for number in range(market)]
     tables = {
         STAGED_PRICES: [row for symbol in symbols for row in series(range(1, 6), symbol)],
