@@ -88,16 +88,18 @@ def update_facts(
     since, history = F.col("since"), bars_of_years(years)
     starts = wanted.groupBy("symbol", "since").agg(F.min("year_num").alias("first_year"))
     affected = versions.join(starts, "symbol")
+    key_count = affected.count()
     size = _within(history, "symbol", starts, symbols, F.col("trade_date") >= since).count()
     size += MONTH_BARS * symbols
 
     bars = _tail(history, "symbol", "trade_date", starts, symbols, MONTH_BARS)
-    quotes = facts.derive_quotes(spread(bars, size, "symbol"), affected, BAR_INDICATORS)
+    bars = spread(bars, size, "symbol")
+    quotes = facts.derive_quotes(bars, broadcast_if_few(affected, key_count), BAR_INDICATORS)
     due = quotes.where(F.col("full_date") >= since)
     incoming = facts.as_facts(due, warehouse.next_version, "symbol")
 
     keys = affected.select(*facts.VERSION, "first_year", date_key(since).alias("since"))
-    stored, key_count = warehouse.read_partitions(FACTS, years), keys.count()
+    stored = warehouse.read_partitions(FACTS, years)
     recent = _tail(stored, "company_key", "date_key", keys, key_count, 1)
     recent = spread(recent.join(broadcast_if_few(keys, key_count), "company_key"), size, "symbol")
     settled_ema = F.when(F.col("date_key") < since, F.col(UNROUNDED_EMA))

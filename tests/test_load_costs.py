@@ -14,8 +14,8 @@ from tests.support import day, overview, price, rows_of, series, version, write_
 
 SYMBOLS, DAYS = 30, 600
 BYTES_PER_BAR = {
-    "stream_warehouse_load": 250,
-    "fact_incremental_merge": 140,
+    "stream_warehouse_load": 190,
+    "fact_incremental_merge": 180,
     "ema_restate": 120,
     "warehouse_rebuild": 85,
     "warehouse_daily_run": 125,
