@@ -19,7 +19,7 @@ from quotemart.operators.calendar import missing_dates
 from quotemart.operators.constraints import star_problems
 from quotemart.operators.indicators import BAR_INDICATORS
 from quotemart.operators.merge import absent_from, changed_rows, stack
-from quotemart.operators.sizing import spread
+from quotemart.operators.sizing import broadcast_if_few, spread
 from quotemart.schemas import (
     DIM_COMPANY,
     DIM_DATE,
@@ -164,7 +164,8 @@ def load_warehouse(
             ],
         )
         bars = deliveries.where("is_bar").drop("is_bar")
-        unused = facts.unused_prices(prices, deliveries, versions)
+        lookup = broadcast_if_few(versions, versions.count())
+        unused = facts.unused_prices(prices, deliveries, lookup)
         concurrently(
             spark,
             [

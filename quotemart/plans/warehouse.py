@@ -12,6 +12,7 @@ from quotemart.jobs.chain import Layout, run_chain
 from quotemart.operators import companies, facts
 from quotemart.operators.bars import first_bars
 from quotemart.operators.indicators import BAR_INDICATORS, with_bar_measures, with_indicators
+from quotemart.operators.sizing import broadcast_if_few
 from quotemart.plans.defaults import CUTOFF, RUN_DATE
 from quotemart.schemas import (
     BAR_KEY,
@@ -82,6 +83,7 @@ def warehouse_rebuild(spark: SparkSession, data_dir: str, run_date: date = RUN_D
     root = scratch_folder(spark, "warehouse")
     jobs.load_warehouse(spark, data_dir, root, run_date, rebuild=True)
     stored, versions = read_tables(spark, root, FACTS, DIM_COMPANY)
+    versions = broadcast_if_few(versions, versions.count())
     named = stored.join(versions, "company_key").select("symbol", *FACTS.columns)
     return named.drop("ema_unrounded", "load_no", "year_num")
 
