@@ -5,6 +5,7 @@ from datetime import date, timedelta
 
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -143,3 +144,19 @@ def test_near_misses_of_the_pair_search_cost_no_disk(spark, settings, shuffled_b
     )
     assert found == [(2024, "S00000", "S00001", 250, 1.0)]
     assert used < 60 * returns.size
+
+
+def test_the_symbols_of_a_stored_matrix_take_little_room(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(pair_tiles, "_SMALLEST_BLOCK", 1_000_000)
+    dice = np.random.default_rng(7)
+    returns = dice.normal(size=(760, 200)).round(4)
+    for row in returns:
+        row[: dice.integers(100)] = np.nan
+    market = market_of(spark, returns)
+    correlation.return_correlation(market).write.parquet(str(tmp_path / "matrix"))
+    files = [pq.read_metadata(file) for file in tmp_path.glob("matrix/*.parquet")]
+    groups = [file.row_group(number) for file in files for number in range(file.num_row_groups)]
+    pairs = sum(group.num_rows for group in groups)
+    used = sum(group.column(side).total_compressed_size for group in groups for side in (0, 1))
+    assert pairs == 760 * 759 // 2
+    assert used < 0.5 * pairs
