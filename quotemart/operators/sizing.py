@@ -29,6 +29,16 @@ def spread(rows: DataFrame, count: int, *key: str) -> DataFrame:
     return rows.repartition(task_count(rows.sparkSession, count), *key)
 
 
+def spread_if_many(rows: DataFrame, count: int, *key: str) -> DataFrame:
+    """Prepare ``count`` rows for an aggregate by a ``key`` that is unique for most of them.
+
+    While the session's shuffle partitions are enough, the aggregate keeps its own shuffle and drops
+    repeats before it. Beyond that, a key's repeats meet in one task, which folds them as they come.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return spread(rows, count, *key) if count > partitions * TASK_ROWS else rows
+
+
 def broadcast_if_few(lookup: DataFrame, count: int) -> DataFrame:
     """Send ``count`` narrow rows to every executor if they fit, to spare wide rows a shuffle."""
     return F.broadcast(lookup) if count <= LOOKUP_ROWS else lookup

@@ -12,7 +12,7 @@ from quotemart.operators.companies import is_current
 from quotemart.operators.facts import derive_quotes, star_join
 from quotemart.operators.indicators import INDICATORS
 from quotemart.operators.merge import first_per_key, stack
-from quotemart.operators.sizing import spread
+from quotemart.operators.sizing import spread, spread_if_many
 from quotemart.schemas import (
     BAR_COLUMNS,
     BAR_KEY,
@@ -78,13 +78,19 @@ def read_prices(spark: SparkSession, folder: str) -> DataFrame:
     return table_of(store, STAGED_PRICES)
 
 
+def _bars(prices: DataFrame, count: int) -> DataFrame:
+    return first_bars(spread_if_many(prices, count, *BAR_KEY))
+
+
 def read_bars(spark: SparkSession, folder: str) -> DataFrame:
     """A folder's prices as bars: the first complete row of each symbol and date."""
-    return first_bars(read_prices(spark, folder))
+    prices = read_prices(spark, folder)
+    return _bars(prices, prices.count())
 
 
 def _histories(prices: DataFrame) -> DataFrame:
-    return spread(first_bars(prices), prices.count(), "symbol")
+    count = prices.count()
+    return spread(_bars(prices, count), count, "symbol")
 
 
 def read_histories(spark: SparkSession, folder: str) -> DataFrame:
@@ -106,7 +112,7 @@ def quotes_of(
     if store.has(FACTS):
         return star_join(store.read(FACTS), companies, store.read(DIM_DATE))
     prices = table_of(store, STAGED_PRICES)
-    bars = _histories(prices) if indicators else first_bars(prices)
+    bars = _histories(prices) if indicators else _bars(prices, prices.count())
     return derive_quotes(bars, companies, indicators)
 
 

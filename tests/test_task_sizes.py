@@ -22,6 +22,9 @@ ON_HISTORIES = [
     "sector_index",
     "market_breadth",
 ]
+ON_REPEATED_PRICES = [
+    "cross_signal_outcomes",
+]
 
 
 def explain_and_store(rows, purpose):
@@ -57,3 +60,30 @@ def test_a_load_is_counted_without_a_row_per_bar(spark, settings, shuffled_bytes
     used = shuffled_bytes(lambda: rows.extend(rows_of(counts)))
     assert rows == [(20_007, 22 + 31 + 19_900, 4, 20_000, 0, 7, 9 + 39, 1)]
     assert used < 3 * 20_000
+
+
+@pytest.fixture(scope="module")
+def swinging_market(tmp_path_factory) -> str:
+    """Twenty symbols whose 120 closes keep crossing their averages; 30 of each are revised."""
+    symbols, prices = [f"S{number}" for number in range(20)], []
+    for number, symbol in enumerate(symbols):
+        prices += series([50 + abs((step + number) % 30 - 15) for step in range(120)], symbol)
+        prices += series([1] * 30, symbol, first_day=40)
+    versions = [version(*entry, industry="Oil") for entry in enumerate(symbols)]
+    tables = {STAGED_PRICES: prices, DIM_COMPANY: versions}
+    return write_tables(tmp_path_factory.mktemp("swinging"), tables)
+
+
+@pytest.mark.parametrize("name", ON_REPEATED_PRICES)
+def test_tasks_that_drop_repeats_follow_the_rows(
+    spark, swinging_market, settings, monkeypatch, capsys, name
+):
+    settings("spark.sql.autoBroadcastJoinThreshold", -1)
+    usual = rows_of(named_queries()[name](spark, swinging_market))
+    monkeypatch.setattr(sizing, "TASK_ROWS", 200)
+    result = named_queries()[name](spark, swinging_market)
+    result.explain()
+    by_symbol = r"Exchange hashpartitioning\(\w*symbol#\d+, (?:trade_date#\d+, )?(\d+)\)"
+    assert re.findall(by_symbol, capsys.readouterr().out) == ["15"] * 3
+    assert usual
+    assert rows_of(result) == usual
