@@ -24,6 +24,7 @@ ON_HISTORIES = [
 ]
 ON_REPEATED_PRICES = [
     "cross_signal_outcomes",
+    "death_cross",
 ]
 
 
