@@ -25,6 +25,7 @@ ON_HISTORIES = [
 ON_REPEATED_PRICES = [
     "cross_signal_outcomes",
     "death_cross",
+    "golden_cross",
 ]
 
 
