@@ -89,3 +89,15 @@ def test_tasks_that_drop_repeats_follow_the_rows(
     assert re.findall(by_symbol, capsys.readouterr().out) == ["15"] * 3
     assert usual
     assert rows_of(result) == usual
+
+
+def test_tasks_that_compress_blocks_follow_the_returns(spark, swinging_market, monkeypatch, capsys):
+    query = named_queries()["top_correlated_peers"]
+    usual = rows_of(query(spark, swinging_market))
+    monkeypatch.setattr(sizing, "TASK_ROWS", 200)
+    result = query(spark, swinging_market)
+    result.explain()
+    by_block = r"Exchange hashpartitioning\(industry#\d+, block#\d+L, (\d+)\)"
+    assert re.findall(by_block, capsys.readouterr().out) == ["12"]
+    assert len(usual) == 20 * 5
+    assert rows_of(result) == usual
