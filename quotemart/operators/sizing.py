@@ -32,11 +32,14 @@ def spread(rows: DataFrame, count: int, *key: str) -> DataFrame:
 def spread_if_many(rows: DataFrame, count: int, *key: str) -> DataFrame:
     """Prepare ``count`` rows for an aggregate by a ``key`` that is unique for most of them.
 
-    While the session's shuffle partitions are enough, the aggregate keeps its own shuffle and drops
-    repeats before it. Beyond that, a key's repeats meet in one task, which folds them as they come.
+    While one wave of tasks is enough, the aggregate keeps its own shuffle and drops repeats before
+    it. Beyond that, a key's repeats meet in one task, which folds them as they come. More shuffle
+    partitions than cores don't help: Spark merges them, and cuts files, to about a task per core.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return spread(rows, count, *key) if count > partitions * TASK_ROWS else rows
+    spark = rows.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    wave = min(partitions, spark.sparkContext.defaultParallelism)
+    return spread(rows, count, *key) if count > wave * TASK_ROWS else rows
 
 
 def broadcast_if_few(lookup: DataFrame, count: int) -> DataFrame:

@@ -5,10 +5,13 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark import SparkContext
+from pyspark.sql import functions as F
 
 from quotemart.operators import facts, pair_tiles, sizing
 from quotemart.plans.catalog import named_queries
 from quotemart.schemas import DIM_COMPANY, STAGED_OVERVIEWS, STAGED_PRICES
+from quotemart.sources.tables import read_bars
 from quotemart.storage.scratch import materialize
 from tests.support import day, frame, overview, rows_of, series, version, write_tables
 
@@ -91,6 +94,22 @@ def test_tasks_that_drop_repeats_follow_the_rows(
     assert rows_of(result) == usual
 
 
+@pytest.fixture
+def more_partitions_than_cores(settings, monkeypatch):
+    settings("spark.sql.shuffle.partitions", 200)
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 4)
+
+
+def test_spare_shuffle_partitions_leave_few_bars_in_a_task(
+    spark, swinging_market, more_partitions_than_cores, monkeypatch
+):
+    monkeypatch.setattr(sizing, "TASK_ROWS", 200)
+    tasks = read_bars(spark, swinging_market).select(F.spark_partition_id().alias("task"))
+    sizes = [size for (size,) in rows_of(tasks.groupBy("task").count(), "count")]
+    assert sum(sizes) == 20 * 120
+    assert max(sizes) <= 200
+
+
 def test_tasks_that_compress_blocks_follow_the_returns(spark, swinging_market, monkeypatch, capsys):
     query = named_queries()["top_correlated_peers"]
     usual = rows_of(query(spark, swinging_market))
