@@ -110,6 +110,21 @@ def test_spare_shuffle_partitions_leave_few_bars_in_a_task(
     assert max(sizes) <= 200
 
 
+@pytest.mark.parametrize("name", ON_REPEATED_PRICES)
+def test_crosses_keep_their_tasks_with_spare_shuffle_partitions(
+    spark, swinging_market, more_partitions_than_cores, settings, monkeypatch, capsys, name
+):
+    settings("spark.sql.autoBroadcastJoinThreshold", -1)
+    usual = rows_of(named_queries()[name](spark, swinging_market))
+    monkeypatch.setattr(sizing, "TASK_ROWS", 200)
+    result = named_queries()[name](spark, swinging_market)
+    result.explain()
+    by_symbol = r"Exchange hashpartitioning\(\w*symbol#\d+, (?:trade_date#\d+, )?(\d+)\)"
+    assert re.findall(by_symbol, capsys.readouterr().out) == ["15"] * 3
+    assert usual
+    assert rows_of(result) == usual
+
+
 def test_tasks_that_compress_blocks_follow_the_returns(spark, swinging_market, monkeypatch, capsys):
     query = named_queries()["top_correlated_peers"]
     usual = rows_of(query(spark, swinging_market))
